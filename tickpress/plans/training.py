@@ -1,12 +1,16 @@
-"""The training jobs. Each leaves `model` and `report` in its output folder and returns its predictions."""
+"""The training jobs. A job's output folder gets its `model` and, after a test, its `report`."""
 
 import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickpress.functions.text import words
 from tickpress.models.direction import direction_quality, fit_direction, labelled_days, predict_direction
 from tickpress.models.tone import fit_tone, link_texts, predict_tone, rated, tone_accuracy
+from tickpress.models.topics import company_topics, fit_topics, theme_vocabulary
+from tickpress.operators.articles import cleaned, distinct_articles
+from tickpress.operators.market_news import NewsRules
 from tickpress.session import cached, materialize
 from tickpress.sinks.tables import FolderTable
 
@@ -29,6 +33,17 @@ def train_direction(spreads: DataFrame, media: DataFrame, output: str, test_from
     return predictions.select("company", "trade_date", "next_date", "went_up", "is_test", "up_probability")
 
 
+def train_topics(items: DataFrame, rules: NewsRules, count: int = 10, output: str | None = None) -> DataFrame:
+    """Learn `count` themes from all articles, and return each company's coverage and tone by theme."""
+    texts = cleaned(distinct_articles(items.where(F.isnotnull("description"))))
+    tagged = rules.matcher.tag(rules.scorer(texts))
+    articles = materialize(tagged.select("mentioned", "sentiment", words(F.col("description")).alias("words")))
+    model = fit_topics(articles, theme_vocabulary(articles, rules.matcher), count)
+    if output and model is not None:
+        model.write().overwrite().save(f"{output}/model")
+    return company_topics(articles, model, rules.aliases)
+
+
 def _save(output: str, model, report: DataFrame) -> None:
     if model is not None:
         model.write().overwrite().save(f"{output}/model")

@@ -8,7 +8,7 @@ from tickpress.models.clusters import stability_clusters, typical_swings
 from tickpress.models.regression import company_effects, huber_line
 from tickpress.operators.bars import daily_bars, price_spreads
 from tickpress.plans.market import FIRST_TRADE_DATE
-from tickpress.plans.training import train_direction, train_tone
+from tickpress.plans.training import train_direction, train_tone, train_topics
 from tickpress.queries.inputs import Inputs
 
 
@@ -39,3 +39,9 @@ def predict_next_day_direction(spark: SparkSession, data_dir: str, test_from: st
     """The chance that a company's shares rise on its next trading day, learnt up to `test_from`."""
     data = Inputs(spark, data_dir)
     return train_direction(data.followed_spreads(), data.dated_media(), data.output("direction"), parse_day(test_from))
+
+
+def discover_news_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten themes learnt from the articles, with each one's share and tone in each company's coverage."""
+    data = Inputs(spark, data_dir)
+    return train_topics(data.table("rss_items"), data.rules)
