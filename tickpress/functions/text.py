@@ -1,35 +1,33 @@
-"""Turning feed markup into plain text and words."""
+"""Turning feed markup into plain text and words, and searching it for many names at once.
+
+Spark has no function for HTML entities or for multi-pattern search, so those two run in Python on
+Arrow batches. Applied one after the other they share a single trip to the Python worker. Their
+helpers are nested functions, which travel with the task, so executors need no copy of this package.
+"""
 
 import html
-import re
+from collections.abc import Collection, Mapping
 
+import ahocorasick
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 TAG = "<[^>]+>"
 
 
-def decode_entities(text: Column) -> Column:
-    """Decode HTML5 character references once.
-
-    Spark has no function for this. Only texts with an ampersand are sent to Python, in Arrow
-    batches. The function is nested so that it travels with the task and needs no installation.
-    """
-    # Python refuses integers of thousands of digits; eight digits are already beyond Unicode.
-    long_reference = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
-
-    def unescape(texts: pa.Array) -> pa.Array:
-        decoded = [text and html.unescape(long_reference.sub(r"&#\1", text)) for text in texts.to_pylist()]
-        return pa.array(decoded, texts.type)
-
-    return F.coalesce(F.arrow_udf(unescape, StringType())(F.when(text.contains("&"), text)), text)
+def clean_html(text: Column) -> Column:
+    """Decode HTML5 character references once, then strip tags, escaped ones too. White space stays."""
 
+    def clean(texts: pa.Array) -> pa.Array:
+        # Python refuses integers of thousands of digits, and eight digits are already beyond Unicode.
+        safe = pc.replace_substring_regex(texts, "&#0*([0-9]{1,8})[0-9]*", r"&#\1")
+        decoded = [markup and html.unescape(markup) for markup in safe.to_numpy(zero_copy_only=False)]
+        return pc.replace_substring_regex(pa.array(decoded, texts.type), TAG, "")
 
-def clean_html(text: Column) -> Column:
-    """Decode entities, then strip tags, so that escaped tags vanish too. White space stays."""
-    return F.regexp_replace(decode_entities(text), TAG, "")
+    return F.arrow_udf(clean, StringType())(F.make_valid_utf8(text))
 
 
 def words(text: Column) -> Column:
@@ -39,11 +37,40 @@ def words(text: Column) -> Column:
 
 def collapse_space(text: Column) -> Column:
     """Turn each run of spaces, tabs and line ends into one space, and trim."""
-    return F.trim(F.regexp_replace(text, r"[ \t\r\n]+", " "))
+    return F.trim(F.regexp_replace(text, r"[ \t\r\n]{2,}|[\t\r\n]", " "))
 
 
-def fold_case(text: Column) -> Column:
-    """Lower-case text so that it contains an ASCII name just where a case-blind regex finds it."""
-    for variant, letter in (("İ", "i"), ("ı", "i"), ("ſ", "s")):
-        text = F.replace(text, F.lit(variant), F.lit(letter))
-    return F.lower(text)
+def find_names(text: Column, labels_by_name: Mapping[str, Collection[str]], whole_words: bool = False) -> Column:
+    """The labels of all names that occur in the text, ignoring case. Overlapping names all count.
+
+    An Aho-Corasick automaton reads the text once, so the cost does not grow with the number of
+    names. With `whole_words`, a name next to a letter, digit or underscore does not count.
+    """
+    if not labels_by_name:
+        return F.array().cast("array<string>")
+
+    def fold(texts: pa.Array) -> list[str]:
+        """Letter for letter, as case-blind regular expressions compare: ς equals σ, but ß is not ss."""
+        return pc.utf8_lower(pc.utf8_upper(texts.fill_null(""))).to_numpy(zero_copy_only=False).tolist()
+
+    automaton = ahocorasick.Automaton()
+    for name, labels in zip(fold(pa.array(list(labels_by_name))), labels_by_name.values()):
+        _, known = automaton.get(name, (0, ()))
+        automaton.add_word(name, (len(name), (*known, *labels)))
+    automaton.make_automaton()
+
+    def stands_alone(value: str, start: int, end: int) -> bool:
+        neighbours = value[max(start - 1, 0) : start] + value[end : end + 1]
+        return not any(letter.isalpha() or letter.isdecimal() or letter == "_" for letter in neighbours)
+
+    def labels_in(value: str) -> list[str]:
+        found = set()
+        for last, (length, labels) in automaton.iter(value):
+            if not whole_words or stands_alone(value, last + 1 - length, last + 1):
+                found.update(labels)
+        return sorted(found)
+
+    def search(texts: pa.Array) -> pa.Array:
+        return pa.array([labels_in(value) for value in fold(texts)], pa.list_(texts.type))
+
+    return F.arrow_udf(search, ArrayType(StringType()))(text)

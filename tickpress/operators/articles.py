@@ -56,11 +56,12 @@ def alias_mentions(tagged: DataFrame, *columns: str | Column) -> DataFrame:
 
 def enriched_articles(items: DataFrame, matcher: CompanyMatcher, scorer: Scorer) -> DataFrame:
     """The rows of the enriched table: each article cleaned, scored and with a flag per alias."""
-    tagged = matcher.tag(scorer(cleaned(distinct_articles(items))))
-    return enriched_layout(tagged, flag_columns(matcher.aliases()))
+    scored = scorer(matcher.tag(cleaned(distinct_articles(items))))
+    return enriched_layout(scored, flag_columns(matcher.aliases()))
 
 
 def enriched_layout(articles: DataFrame, flags: Sequence[Column]) -> DataFrame:
+    """The columns of the enriched table in their order, with `flags` ahead of the partition columns."""
     return articles.select("title", "link", "description", "pub_date", "sentiment", *flags, "feed_day", "channel_code")
 
 

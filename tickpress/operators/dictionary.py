@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickpress.functions.expressions import constant, quoted
 from tickpress.functions.text import clean_html
 from tickpress.operators.articles import cleaned, identified
-from tickpress.operators.mentions import CompanyMatcher, flag_name, flagged_aliases, whole_word_pattern
+from tickpress.operators.mentions import CompanyMatcher, flag_name, flagged_aliases, matches
 
 
 def dictionary_findings(matcher: CompanyMatcher, aliases: DataFrame, ticks: DataFrame, items: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def rule_audit(items: DataFrame, matcher: CompanyMatcher) -> DataFrame:
     tagged = matcher.tag(matcher.tag(articles), "title", "in_title")
     hits = tagged.withColumn("company_alias", F.explode(F.array_union("mentioned", "in_title")))
     in_text = F.array_contains("mentioned", F.col("company_alias"))
-    whole_word = F.rlike("description", F.concat(F.lit("(?iu)"), whole_word_pattern(F.col("name_pattern"))))
+    whole_word = matches(F.col("description"), F.col("name_pattern"), whole_words=True)
     kinds = {"substring_count": in_text, "whole_word_count": in_text & whole_word, "title_only_count": ~in_text}
     counts = (
         hits.join(matcher.patterns, "company_alias")

@@ -4,92 +4,92 @@ The dictionary has two tables. `company_patterns` gives each alias a regular exp
 searched anywhere in the text, ignoring case. `company_aliases` gives each ticker its alias.
 """
 
+import itertools
 import re
-from collections import Counter
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import IllegalArgumentException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tickpress.functions.expressions import bind, constant, digest, quoted, sql_text
-from tickpress.functions.text import fold_case
-from tickpress.operators.shaping import join_summary, rows_if_few
+from tickpress.functions.expressions import quoted, sql_text
+from tickpress.functions.text import find_names
+from tickpress.operators.shaping import rows_if_few
+from tickpress.session import materialize
 
-# Up to this many patterns are searched within each row. Beyond it, plain names are joined instead.
-INLINE_PATTERNS = 1_000
-# Regular expressions and flag columns become part of the query plan, which must stay workable.
-PLAN_PATTERNS = 10_000
+# At most this many patterns, some tens of megabytes once compiled, are sent to the executors at a time.
+PATTERNS_PER_PASS = 50_000
 
-_NAME = "[A-Za-z0-9_ &,'/:@-]+"
-_PLAIN_NAMES = rf"{_NAME}(?:\|{_NAME})*"
-_JOIN_KEY_LENGTH = 8
+# A plain name has no character with a meaning in regular expressions, except as escaped punctuation.
+_PLAIN_NAME = r"(?:[^\\.^$*+?()\[\]{}|]|\\[^0-9A-Za-z])+"
 _FLAG = re.compile("is_(.*)_mentioned", re.DOTALL)
 
 
 class CompanyMatcher:
     """Tags texts with the aliases that they mention. Fails at once on a pattern that is no regex.
 
-    Most patterns are plain names joined by `|`. Those are found by substring search in the text,
-    lower-cased once, at a fraction of the cost of a case-blind regular expression per company.
+    Most patterns are plain names joined by `|`. All of those are found in one reading of the text;
+    only true regular expressions cost a search each. Nothing is shuffled. A dictionary of more than
+    `patterns_per_pass` entries is applied in several passes, with the rows stored in between.
     """
 
-    def __init__(self, patterns: DataFrame, whole_words: bool = False, inline_limit: int = INLINE_PATTERNS):
-        pattern = whole_word_pattern(F.col("name_pattern")) if whole_words else F.col("name_pattern")
-        self.patterns = patterns.select("company_alias", pattern.alias("name_pattern"))
-        self._inline = rows_if_few(self.patterns, inline_limit)
-        self._joined = None
-        if self._inline is None:
-            is_plain = F.col("name_pattern").rlike(rf"^{_PLAIN_NAMES}\z")
-            self._joined = self.patterns.where(is_plain)
-            self._inline = _for_plan(self.patterns.where(~is_plain), "regular expressions")
-        for alias, expression in self._inline:
-            if not re.fullmatch(_PLAIN_NAMES, expression):
-                _check_regex(patterns, alias, expression)
+    def __init__(self, patterns: DataFrame, whole_words: bool = False, patterns_per_pass: int = PATTERNS_PER_PASS):
+        self.patterns = patterns.select("company_alias", "name_pattern")
+        self._whole_words = whole_words
+        self._patterns_per_pass = patterns_per_pass
+        self._only_pass = rows_if_few(self.patterns, patterns_per_pass)
+        for alias, pattern in itertools.chain.from_iterable(self._passes()):
+            if not plain_names(pattern):
+                _check_regex(patterns.sparkSession, alias, pattern)
 
     def aliases(self) -> list[str]:
-        """All aliases, in code point order."""
-        rows = self._inline if self._joined is None else _for_plan(self.patterns, "flag columns")
-        return sorted({row.company_alias for row in rows})
+        """All aliases, in code point order, for naming a column after each."""
+        return sorted({alias for entries in self._passes() for alias, _ in entries})
 
     def tag(self, rows: DataFrame, text: str = "description", output: str = "mentioned") -> DataFrame:
         """Add the sorted array of the aliases that `text` mentions. It is empty, never null."""
-        found = self._search(F.col(text))
-        if self._joined is not None:
-            keyed = rows.withColumn("text_id", digest(F.col(text)))
-            rows = join_summary(keyed, self._join_names(keyed, text), ["text_id"], "left")
-            found = F.concat(found, F.coalesce("joined_aliases", F.array()))
-        aliases = F.coalesce(F.sort_array(F.array_distinct(F.array_compact(found))), F.array())
-        return rows.withColumn(output, aliases).drop("text_id", "joined_aliases")
-
-    def _search(self, text: Column) -> Column:
-        names, matches = [], []
-        for alias, pattern in self._inline:
-            if re.fullmatch(_PLAIN_NAMES, pattern):
-                names += [{"company_alias": alias, "name": name} for name in pattern.lower().split("|")]
+        for number, entries in enumerate(self._passes()):
+            found = self._search(F.col(text), entries)
+            if number > 0:
+                rows, found = materialize(rows), F.array_union(output, found)
+            rows = rows.withColumn(output, F.sort_array(found))
+        return rows
+
+    def _passes(self) -> Iterable[Sequence[Row]]:
+        if self._only_pass is not None:
+            return [self._only_pass]
+        return itertools.batched(self.patterns.toLocalIterator(), self._patterns_per_pass)
+
+    def _search(self, text: Column, entries: Sequence[Row]) -> Column:
+        aliases_by_name, regex_matches = defaultdict(list), []
+        for alias, pattern in entries:
+            if names := plain_names(pattern):
+                for name in names:
+                    aliases_by_name[name].append(alias)
             else:
-                matches.append(F.when(text.rlike(f"(?iu){pattern}"), alias))
-        listed = constant(names, "array<struct<company_alias: string, name: string>>")
-        found = bind(fold_case(text), lambda folded: F.filter(listed, lambda entry: folded.contains(entry["name"])))
-        return F.concat(found["company_alias"], F.array(*matches))
+                regex_matches.append(F.when(matches(text, F.lit(pattern), self._whole_words), alias))
+        named = find_names(text, aliases_by_name, self._whole_words)
+        return F.array_union(named, F.array_compact(F.array(*regex_matches))) if regex_matches else named
 
-    def _join_names(self, rows: DataFrame, text: str) -> DataFrame:
-        """Join every position of every text to the names that begin with the same few characters."""
-        names = self._joined.select("company_alias", F.explode(F.split(F.lower("name_pattern"), r"\|")).alias("name"))
-        names = names.withColumn("start", F.left("name", F.lit(_JOIN_KEY_LENGTH)))
-        key_lengths, longest = names.agg(F.collect_set(F.length("start")), F.max(F.length("name"))).first()
-        onwards = F.regexp_extract_all(fold_case(F.col(text)), F.lit(f"(?s)(?=(.{{1,{longest or 1}}}))"), 1)
-        positions = rows.select("text_id", F.explode(onwards).alias("onwards"))
-        starts = F.array(*(F.left("onwards", F.lit(length)) for length in key_lengths or [1]))
-        hits = positions.withColumn("start", F.explode(starts)).join(names, "start")
-        found = hits.where(F.col("onwards").startswith(F.col("name")))
-        return found.groupBy("text_id").agg(F.collect_set("company_alias").alias("joined_aliases"))
 
+def plain_names(pattern: str) -> list[str]:
+    """The names in a pattern that is nothing but names joined by `|`; none for any other pattern."""
+    names = re.findall(_PLAIN_NAME, pattern)
+    if "|".join(names) != pattern:
+        return []
+    return [re.sub(r"\\(.)", r"\1", name, flags=re.DOTALL) for name in names]
 
-def whole_word_pattern(pattern: Column) -> Column:
-    """The pattern, allowed to match only where no letter, digit or underscore adjoins."""
-    return F.concat(F.lit(r"(?<![\p{L}\p{Nd}_])(?:"), pattern, F.lit(r")(?![\p{L}\p{Nd}_])"))
+
+def matches(text: Column, pattern: Column, whole_words: bool = False) -> Column:
+    """Whether the regular expression occurs in the text, ignoring case.
+
+    With `whole_words`, no letter, digit or underscore may adjoin the match.
+    """
+    if whole_words:
+        pattern = F.concat(F.lit(r"(?<![\p{L}\p{Nd}_])(?:"), pattern, F.lit(r")(?![\p{L}\p{Nd}_])"))
+    return F.rlike(text, F.concat(F.lit("(?iu)"), pattern))
 
 
 def by_ticker(rows: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -103,6 +103,7 @@ def followed(rows: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def flag_name(alias: str) -> str:
+    """The name of an alias's 0/1 column in the enriched table."""
     return f"is_{alias}_mentioned"
 
 
@@ -128,15 +129,9 @@ def mentioned_from_flags(rows: DataFrame) -> Column:
     return F.array_compact(F.expr(f"array({', '.join(flags)})").cast("array<string>"))
 
 
-def _for_plan(patterns: DataFrame, use: str) -> list:
-    rows = rows_if_few(patterns, PLAN_PATTERNS)
-    if rows is None:
-        raise ValueError(f"The dictionary needs more than {PLAN_PATTERNS} {use}; split it over several runs.")
-    return rows
-
-
-def _check_regex(patterns: DataFrame, alias: str, pattern: str) -> None:
+def _check_regex(spark: SparkSession, alias: str, pattern: str) -> None:
+    """Spark runs Java's dialect, so Java is asked, and before a job has replaced any output."""
     try:
-        patterns.sparkSession._jvm.java.util.regex.Pattern.compile(pattern)
+        getattr(spark._jvm, "java.util.regex.Pattern").compile(pattern)
     except (IllegalArgumentException, Py4JJavaError) as error:
         raise ValueError(f"The pattern of {alias} is not a regular expression: {pattern}") from error

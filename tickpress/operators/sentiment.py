@@ -3,57 +3,22 @@
 A scorer is any function that adds `sentiment` to rows with a cleaned `description`.
 """
 
-import re
 import zlib
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickpress.functions.expressions import array_sum, bind, constant, digest
-from tickpress.functions.stats import clamp
+from tickpress.functions.expressions import array_sum, constant, digest
+from tickpress.functions.phrases import last_word, phrase_tally, phrases
 from tickpress.functions.text import words
 from tickpress.operators.shaping import join_summary, rows_if_few
 
 Scorer = Callable[[DataFrame], DataFrame]
 
-# Up to this many words are looked up within each row. A larger lexicon is joined instead.
+# Up to this many words are looked up within each row, without a shuffle. A larger lexicon is joined.
 INLINE_WORDS = 20_000
 
-# A negated word counts half and with the opposite sign; an exclamation mark adds a quarter.
-NEGATION_FACTOR = -0.5
-EXCLAMATION_FACTOR = 1.25
-NEGATIONS = ["no", "not", "never"]
-
-# The factor by which each adverb scales the word after it.
-INTENSIFIERS = {
-    **dict.fromkeys(["absolutely", "exceptionally", "extremely", "incredibly", "utterly"], 1.5),
-    **dict.fromkeys(["deeply", "especially", "highly", "really", "remarkably", "totally", "truly", "very"], 1.3),
-    **dict.fromkeys(["fairly", "moderately", "somewhat"], 0.8),
-    **dict.fromkeys(["barely", "marginally", "slightly"], 0.5),
-}
-
-# The polarity of each emoticon, in lower case.
-EMOTICONS = {
-    **dict.fromkeys(["<3", ":d", ":-d", "=d"], 1.0),
-    **dict.fromkeys([":p", ":-p"], 0.75),
-    **dict.fromkeys([":)", ":-)", "=)", ":]"], 0.5),
-    **dict.fromkeys([";)", ";-)"], 0.25),
-    **dict.fromkeys([":/", ":-/", ":s", ":-s"], -0.25),
-    **dict.fromkeys([":(", ":-(", "=(", ":["], -0.75),
-    ":'(": -1.0,
-}
-
-# An emoticon between spaces, a run of exclamation marks, or a word with the negations and adverbs
-# that lead up to it. Their effect carries across "a" and "an", as in "not a good year".
-_PHRASE = "|".join(
-    [
-        rf"(?<!\S)(?:{'|'.join(map(re.escape, EMOTICONS))})(?![^\s.,!?])",
-        "!+",
-        rf"(?:(?:{'|'.join([*NEGATIONS, *INTENSIFIERS])}) (?:an? )?(?=[a-z]))*+[a-z]+",
-    ]
-)
-
 
 class Lexicon:
     """Word polarities, and the two scorers that rest on them."""
@@ -67,16 +32,7 @@ class Lexicon:
         rows = rows.withColumn("words", tokens)
         if self._inline is None:
             return self._join_polarities(rows)
-        # Spark searches a map entry by entry, so the words are spread over many tiny maps.
-        maps = [{} for _ in range(len(self._inline) // 2 + 1)]
-        for word, polarity in self._inline:
-            maps[zlib.crc32(word.encode()) % len(maps)][word] = polarity
-        table = constant(maps, "array<map<string, double>>")
-
-        def polarity_of(word: Column) -> Column:
-            return F.try_element_at(table[(F.crc32(word.cast("binary")) % len(maps)).cast("int")], word)
-
-        return rows.withColumn("polarities", F.transform("words", polarity_of))
+        return rows.withColumn("polarities", F.transform("words", self._polarity))
 
     def score_words(self, rows: DataFrame) -> DataFrame:
         """Add `sentiment`, the mean polarity of the listed words or 0, and the counts behind it."""
@@ -91,71 +47,27 @@ class Lexicon:
     def score_phrases(self, rows: DataFrame) -> DataFrame:
         """Add `sentiment` that heeds negation, intensifiers, exclamation marks and emoticons.
 
-        "very good" is stronger than "good", "not good" is mildly bad, and "not very good" milder
-        still. Exclamation marks strengthen the last phrase scored. The result is the mean over the
-        scored phrases, or 0; `phrase_count` and `negated_count` say how many there were.
+        `phrase_count` says how many phrases were scored, and `negated_count` how many of them negated.
         """
-        spelled_out = F.regexp_replace(F.lower("description"), r"n['’]t\b|(?<=\bcan)not\b", " not")
-        text = F.regexp_replace(spelled_out, r"[\s ]+", " ")
-        rows = rows.withColumn("phrases", F.regexp_extract_all(text, F.lit(_PHRASE), 0))
-        rows = self.look_up(rows, F.transform("phrases", lambda phrase: F.substring_index(phrase, " ", -1)))
-        tally = F.aggregate(F.zip_with("phrases", "polarities", _assess), _tally(0.0, 0.0, 0, 0), _count_in)
-        measures = {
-            "phrase_count": F.col("tally.phrases").cast("bigint"),
-            "negated_count": F.col("tally.negated").cast("bigint"),
-            "sentiment": (F.col("tally.earlier") + F.col("tally.last")) / F.greatest("tally.phrases", F.lit(1)),
-        }
-        return rows.withColumn("tally", tally).withColumns(measures).drop("phrases", "words", "polarities", "tally")
+        rows = rows.withColumn("phrases", phrases(F.col("description")))
+        rows = self.look_up(rows, F.transform("phrases", last_word))
+        tallied = rows.withColumn("tally", phrase_tally(F.col("phrases"), F.col("polarities")))
+        return tallied.select("*", "tally.*").drop("phrases", "words", "polarities", "tally")
+
+    def _polarity(self, word: Column) -> Column:
+        """Spark searches a map entry by entry, so the words are spread over many tiny maps by a hash."""
+        maps = [{} for _ in range(len(self._inline) // 2 + 1)]
+        for listed, polarity in self._inline:
+            maps[zlib.crc32(listed.encode()) % len(maps)][listed] = polarity
+        place = (F.crc32(word.cast("binary")) % len(maps)).cast("int")
+        return F.try_element_at(constant(maps, "array<map<string, double>>")[place], word)
 
     def _join_polarities(self, rows: DataFrame) -> DataFrame:
+        """Each distinct text is joined word by word, and put together again in its own order."""
         keyed = rows.withColumn("text_id", digest(F.array_join("words", " ")))
-        tokens = keyed.select("text_id", "words").distinct().select("text_id", F.posexplode("words").alias("at", "word"))
+        texts = keyed.select("text_id", "words").distinct()
+        tokens = texts.select("text_id", F.posexplode("words").alias("at", "word"))
         in_order = F.sort_array(F.collect_list(F.struct("at", "polarity")))["polarity"]
         found = tokens.join(self.entries, "word", "left").groupBy("text_id").agg(in_order.alias("polarities"))
         polarities = F.when(F.isnotnull("words"), F.coalesce("polarities", F.array()))
         return join_summary(keyed, found, ["text_id"], "left").withColumn("polarities", polarities).drop("text_id")
-
-
-def _assess(phrase: Column, polarity: Column) -> Column:
-    """A phrase's score, null if it has none; whether it is negated; and its exclamation marks."""
-    factors = constant(INTENSIFIERS, "map<string, double>")
-
-    def scored(lead: Column) -> Column:
-        negated = F.arrays_overlap(lead, constant(NEGATIONS, "array<string>"))
-        strength = F.aggregate(
-            lead, F.lit(1.0), lambda product, word: product * F.coalesce(F.try_element_at(factors, word), F.lit(1.0))
-        )
-        weakened = NEGATION_FACTOR * clamp(F.coalesce(F.try_divide(polarity, strength), F.signum(polarity)))
-        score = F.when(polarity == 0, 0.0).when(negated, weakened).otherwise(clamp(polarity * strength))
-        return _assessment(score, negated, F.lit(0))
-
-    lead = F.split(F.left(phrase, F.length(phrase) - F.length(F.substring_index(phrase, " ", -1))), " ")
-    emoticon = F.try_element_at(constant(EMOTICONS, "map<string, double>"), phrase)
-    marks = F.when(phrase.startswith("!"), F.length(phrase)).otherwise(0)
-    return F.when(polarity.isNotNull(), bind(lead, scored)).otherwise(_assessment(emoticon, F.lit(False), marks))
-
-
-def _assessment(score: Column, negated: Column, marks: Column) -> Column:
-    return F.struct(score.alias("score"), negated.alias("negated"), marks.alias("marks"))
-
-
-def _count_in(tally: Column, phrase: Column) -> Column:
-    """The tally after one more phrase. The last score is kept apart, as a later mark may boost it."""
-    with_phrase = _tally(
-        tally["earlier"] + tally["last"],
-        phrase["score"],
-        tally["phrases"] + 1,
-        tally["negated"] + phrase["negated"].cast("int"),
-    )
-    boosted = clamp(tally["last"] * F.pow(F.lit(EXCLAMATION_FACTOR), phrase["marks"]))
-    exclaimed = (phrase["marks"] > 0) & (tally["last"] != 0)
-    return (
-        F.when(phrase["score"].isNotNull(), with_phrase)
-        .when(exclaimed, tally.withField("last", boosted))
-        .otherwise(tally)
-    )
-
-
-def _tally(earlier, last, phrases, negated) -> Column:
-    values = {"earlier": earlier, "last": last, "phrases": phrases, "negated": negated}
-    return F.struct(*(F.lit(value).alias(name) for name, value in values.items()))

@@ -9,9 +9,12 @@ from tickpress.session import materialize
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits. Large scans are left alone."""
+    """Give every core an equal share of a small scan, ahead of costly work on each row.
+
+    The few splits of such a scan are uneven or empty. One with more splits than cores is left alone.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
 
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -7,6 +7,7 @@ from tickpress.functions.text import words
 from tickpress.operators.articles import alias_mentions
 from tickpress.operators.mentions import by_ticker
 from tickpress.operators.sentiment import Lexicon
+from tickpress.session import materialize
 
 
 def word_drivers(tagged: DataFrame, lexicon: Lexicon, aliases: DataFrame, count: int = 10) -> DataFrame:
@@ -16,8 +17,9 @@ def word_drivers(tagged: DataFrame, lexicon: Lexicon, aliases: DataFrame, count:
     mentions = alias_mentions(looked_up, F.sort_array(F.array_compact(charged)).alias("words"))
     # In a sorted array, an article's first use of a word is the one that follows another word.
     first_use = ~F.get("words", F.col("at") - 1).eqNullSafe(F.col("word"))
+    # For a plain explode, Catalyst would compute the words a second time just to skip empty arrays.
     uses = (
-        mentions.select("company_alias", "words", F.posexplode("words").alias("at", "word"))
+        mentions.select("company_alias", "words", F.posexplode_outer("words").alias("at", "word"))
         .groupBy("company_alias", "word")
         .agg(F.count("*").alias("occurrences"), F.count_if(first_use).alias("article_count"))
         .join(lexicon.entries, "word")
@@ -34,6 +36,6 @@ def unscored_words(articles: DataFrame, entries: DataFrame, min_share: float = 0
     Each task sends one count per word, which is cheap enough for the counts to be exact.
     """
     counts = articles.select(F.explode(words(F.col("description"))).alias("word")).groupBy("word").count()
-    unlisted = counts.join(entries, "word", "left_anti")
+    unlisted = materialize(counts.join(entries, "word", "left_anti"))
     shares = unlisted.withColumn("total_words", unlisted.agg(F.sum("count")).scalar())
     return shares.where(F.col("count") / F.col("total_words") >= min_share)

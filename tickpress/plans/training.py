@@ -36,8 +36,8 @@ def train_direction(spreads: DataFrame, media: DataFrame, output: str, test_from
 def train_topics(items: DataFrame, rules: NewsRules, count: int = 10, output: str | None = None) -> DataFrame:
     """Learn `count` themes from all articles, and return each company's coverage and tone by theme."""
     texts = cleaned(distinct_articles(items.where(F.isnotnull("description"))))
-    tagged = rules.matcher.tag(rules.scorer(texts))
-    articles = materialize(tagged.select("mentioned", "sentiment", words(F.col("description")).alias("words")))
+    scored = rules.scorer(rules.matcher.tag(texts))
+    articles = materialize(scored.select("mentioned", "sentiment", words(F.col("description")).alias("words")))
     model = fit_topics(articles, theme_vocabulary(articles, rules.matcher), count)
     if output and model is not None:
         model.write().overwrite().save(f"{output}/model")
