@@ -19,6 +19,7 @@ from tickpress.streaming.running import Run
 
 
 def clock_shift(text: str) -> dt.timedelta | None:
+    """The value of `--shift`: a number of hours, or None for `utc`."""
     return None if text == "utc" else dt.timedelta(hours=float(text))
 
 
@@ -55,6 +56,7 @@ _HELP = {
     "lexicon": "table or YAML file that gives words their polarity",
     "media": "the media aggregate table",
     "messages": "table of archived tick messages",
+    "model": "model saved by train-direction",
     "name": "one of: %(choices)s",
     "output": "where the result goes",
     "patterns": "table or YAML file that gives each alias its regular expression",
@@ -90,6 +92,7 @@ def parse(argv: Sequence[str] | None) -> tuple[Callable, dict]:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that `argv` names, in a session of its own."""
     command, arguments = parse(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tickpress").setLevel(logging.INFO)

@@ -5,14 +5,17 @@ parameter `news` stands for the options that say how articles are read.
 """
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickpress import schemas
 from tickpress.functions.times import moment
+from tickpress.models.direction import predict_direction
 from tickpress.models.tone import tone_scorer
 from tickpress.operators import analysis
 from tickpress.operators.bars import volatility_baselines
@@ -26,19 +29,22 @@ from tickpress.plans.market import FIRST_TRADE_DATE
 from tickpress.plans.messages import write_decoded
 from tickpress.plans.rebuild import rebuild
 from tickpress.queries import catalogue
+from tickpress.session import materialize
 from tickpress.sinks.tables import open_table
 from tickpress.sources.config import read_dictionary, read_feed_lines, read_tickers
 from tickpress.sources.landing import read_landing_folder, stream_landing_folder
+from tickpress.sources.messages import MessageSink, MessageSource
 from tickpress.sources.tables import read_table, stream_table
 from tickpress.streaming import tables, windows
-from tickpress.streaming.running import run_to_end
+from tickpress.streaming.running import Run, run_to_end
 
-COMMANDS = {}
+COMMANDS: dict[str, Callable] = {}
 
 _ITEMS = schemas.TABLES["rss_items"]
 
 
-def command(function):
+def command(function: Callable) -> Callable:
+    """Offer a function as the command of its name, with hyphens for underscores."""
     COMMANDS[function.__name__.replace("_", "-")] = function
     return function
 
@@ -58,20 +64,23 @@ class NewsOptions:
             raise ValueError("Give either --lexicon or --tone-model.")
 
     def matcher(self, spark: SparkSession) -> CompanyMatcher:
+        """A matcher for the patterns."""
         return CompanyMatcher(read_dictionary(spark, self.patterns, "company_patterns"), self.whole_words)
 
     def scorer(self, spark: SparkSession) -> Scorer:
+        """The saved tone model if there is one, else the lexicon by words or by phrases."""
         if self.tone_model:
             return tone_scorer(PipelineModel.load(self.tone_model))
         lexicon = Lexicon(read_dictionary(spark, self.lexicon, "sentiment_lexicon"))
         return lexicon.score_phrases if self.phrases else lexicon.score_words
 
     def rules(self, spark: SparkSession, aliases: str) -> NewsRules:
+        """The matcher and the scorer, with the tickers of the dictionary at `aliases`."""
         return NewsRules(self.matcher(spark), self.scorer(spark), read_dictionary(spark, aliases, "company_aliases"))
 
 
 @command
-def query(spark, name, data_dir, output=None):
+def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:
     """Run a ready-made query on a data folder; store its result or show its first rows."""
     result = catalogue()[name](spark, data_dir)
     if output:
@@ -81,101 +90,132 @@ def query(spark, name, data_dir, output=None):
 
 
 @command
-def show(spark, table):
+def show(spark: SparkSession, table: str) -> None:
     """Show a stored table's columns and first rows."""
     _preview(open_table(spark, table).read())
 
 
 @command
-def load_increment(spark, quotes, state, landing, tickers=None, shift=TICK_CLOCK_SHIFT):
+def load_increment(
+    spark: SparkSession,
+    quotes: str,
+    state: str,
+    landing: str,
+    tickers: str | None = None,
+    shift: dt.timedelta | None = TICK_CLOCK_SHIFT,
+) -> None:
     """Land the polled ticks that are newer than the saved marks, and move the marks."""
     loaders.load_increment(_quotes(spark, quotes, tickers), state, landing, shift)
 
 
 @command
-def advance_marks(spark, quotes, state, tickers=None, shift=TICK_CLOCK_SHIFT):
+def advance_marks(
+    spark: SparkSession,
+    quotes: str,
+    state: str,
+    tickers: str | None = None,
+    shift: dt.timedelta | None = TICK_CLOCK_SHIFT,
+) -> None:
     """Move the saved marks past the polled ticks without landing them."""
     loaders.advance_marks(_quotes(spark, quotes, tickers), state, shift)
 
 
 @command
-def backfill(spark, quotes, state, landing, day=None, days=loaders.BACKFILL_DAYS, tickers=None, shift=TICK_CLOCK_SHIFT):
+def backfill(
+    spark: SparkSession,
+    quotes: str,
+    state: str,
+    landing: str,
+    day: dt.date | None = None,
+    days: int = loaders.BACKFILL_DAYS,
+    tickers: str | None = None,
+    shift: dt.timedelta | None = TICK_CLOCK_SHIFT,
+) -> None:
     """Land the ticks of the days before a run date, by company and day."""
     loaders.backfill(_quotes(spark, quotes, tickers), day or dt.date.today(), state, landing, days, shift)
 
 
 @command
-def ingest(spark, landing, output, errors):
+def ingest(spark: SparkSession, landing: str, output: str, errors: str) -> None:
     """Add the landed CSV lines to a table of typed ticks."""
     landing_jobs.ingest(read_landing_folder(spark, landing), output, errors)
 
 
 @command
-def publish(spark, landing, sink, errors):
+def publish(spark: SparkSession, landing: str, sink: MessageSink, errors: str) -> None:
     """Send the online loader's lines as JSON tick messages."""
     landing_jobs.publish(read_landing_folder(spark, landing), sink, errors)
 
 
 @command
-def merge(spark, landing, history):
+def merge(spark: SparkSession, landing: str, history: str) -> None:
     """Upsert the landed ticks into the tick history."""
     landing_jobs.merge_into_history(read_landing_folder(spark, landing), history)
 
 
 @command
-def decode(spark, messages, output, errors):
+def decode(spark: SparkSession, messages: str, output: str, errors: str) -> None:
     """Decode an archived tick topic into typed ticks."""
     write_decoded(read_table(spark, messages, schemas.TABLES["tick_messages"]), output, errors)
 
 
 @command
-def channels(spark, feeds, output, errors):
+def channels(spark: SparkSession, feeds: str, output: str, errors: str) -> None:
     """Turn the feed list into one record per channel."""
     articles.write_channels(read_feed_lines(spark, feeds), output, errors)
 
 
 @command
-def enrich(spark, items, news, output):
+def enrich(spark: SparkSession, items: str, news: NewsOptions, output: str) -> None:
     """Rebuild the enriched table: articles without repeats, cleaned, scored and flagged."""
     articles.write_enriched(read_table(spark, items, schemas.ARTICLES), news.matcher(spark), news.scorer(spark), output)
 
 
 @command
-def enrich_day(spark, items, news, output, day=None):
+def enrich_day(spark: SparkSession, items: str, news: NewsOptions, output: str, day: dt.date | None = None) -> None:
     """Replace one day of the enriched table."""
     raw = read_table(spark, items, schemas.ARTICLES)
     articles.write_enriched_day(raw, news.matcher(spark), news.scorer(spark), output, day)
 
 
 @command
-def add_flags(spark, patterns, enriched, whole_words=False):
+def add_flags(spark: SparkSession, patterns: str, enriched: str, whole_words: bool = False) -> None:
     """Extend the enriched table by the flags of new companies."""
     articles.add_flags(read_dictionary(spark, patterns, "company_patterns"), enriched, whole_words)
 
 
 @command
-def upsert_articles(spark, items, output, errors):
+def upsert_articles(spark: SparkSession, items: str, output: str, errors: str) -> None:
     """Fold feed items into the table of each link's current version."""
     articles.upsert_articles(read_table(spark, items, _ITEMS), output, errors)
 
 
 @command
-def join(spark, history, enriched, aliases, output, since=FIRST_TRADE_DATE):
+def join(
+    spark: SparkSession, history: str, enriched: str, aliases: str, output: str, since: dt.date = FIRST_TRADE_DATE
+) -> None:
     """Rebuild the joined table: daily bars with the articles that mention the company."""
     ticks, stored = read_table(spark, history, schemas.TICK_PRICES), articles.enriched_table(spark, enriched).read()
     market.write_joined(ticks, stored, read_dictionary(spark, aliases, "company_aliases"), output, since)
 
 
 @command
-def aggregate(spark, joined, media, financial):
+def aggregate(spark: SparkSession, joined: str, media: str, financial: str) -> None:
     """Rebuild the media and the financial aggregate table from the joined table."""
-    rows = market.joined_table(spark, joined).read()
-    market.write_media_aggregates(rows, media)
-    market.write_financial_aggregates(rows, financial)
+    market.write_aggregates(market.joined_table(spark, joined).read(), media, financial)
 
 
 @command
-def refresh_media(spark, items, fetched_from, history, news, aliases, media, since=FIRST_TRADE_DATE):
+def refresh_media(
+    spark: SparkSession,
+    items: str,
+    fetched_from: dt.datetime,
+    history: str,
+    news: NewsOptions,
+    aliases: str,
+    media: str,
+    since: dt.date = FIRST_TRADE_DATE,
+) -> None:
     """Update the days of the media aggregate table that have gained items."""
     known, ticks = read_table(spark, items, _ITEMS), read_table(spark, history, schemas.TICK_PRICES)
     new = known.where(F.col("fetched_at") >= moment(fetched_from))
@@ -183,9 +223,9 @@ def refresh_media(spark, items, fetched_from, history, news, aliases, media, sin
 
 
 @command
-def charts(spark, financial, media, output, day=None):
+def charts(spark: SparkSession, financial: str, media: str, output: str, day: dt.date | None = None) -> None:
     """Write the data of the ranking, scatter and box charts as tables under a folder."""
-    days = market.read_analysis(spark, financial, media)
+    days = materialize(market.read_analysis(spark, financial, media))
     views = {
         "ranking": analysis.mention_ranking(days.where(F.col("trade_date") == (day or dt.date.today()))),
         "scatter_points": analysis.scatter_points(days),
@@ -198,72 +238,98 @@ def charts(spark, financial, media, output, day=None):
 
 
 @command
-def rebuild_all(spark, landing, history, items, news, aliases, output, run_id, since=FIRST_TRADE_DATE):
+def rebuild_all(
+    spark: SparkSession,
+    landing: str,
+    history: str,
+    items: str,
+    news: NewsOptions,
+    aliases: str,
+    output: str,
+    run_id: str,
+    since: dt.date = FIRST_TRADE_DATE,
+) -> None:
     """Run the whole batch chain into a folder, or resume the run with this id."""
     ticks, raw = read_table(spark, history, schemas.TICKS), read_table(spark, items, schemas.ARTICLES)
     rebuild(read_landing_folder(spark, landing), ticks, raw, news.rules(spark, aliases), output, run_id, since)
 
 
 @command
-def train_tone(spark, items, labels, test_from, output):
+def train_tone(spark: SparkSession, items: str, labels: str, test_from: dt.date, output: str) -> None:
     """Learn article tone from readers' ratings; save the model and its test report."""
     ratings = read_table(spark, labels, schemas.TABLES["tone_labels"])
     training.train_tone(read_table(spark, items, _ITEMS), ratings, output, test_from)
 
 
 @command
-def train_direction(spark, financial, media, test_from, output):
+def train_direction(spark: SparkSession, financial: str, media: str, test_from: dt.date, output: str) -> None:
     """Learn the next day's price direction; save the model and its test report."""
     spreads, days = (market.aggregate_table(spark, location).read() for location in (financial, media))
     training.train_direction(spreads, days, output, test_from)
 
 
 @command
-def stream_windows(spark, source, sink, run):
+def forecast(
+    spark: SparkSession, financial: str, media: str, model: str, output: str, day: dt.date | None = None
+) -> None:
+    """Give each company mentioned on a day its chance of rising on its next trading day."""
+    days = market.read_analysis(spark, financial, media).where(F.col("trade_date") == (day or dt.date.today()))
+    predictions = predict_direction(days, LogisticRegressionModel.load(model))
+    market.aggregate_table(spark, output).replace_partitions(predictions)
+
+
+@command
+def stream_windows(spark: SparkSession, source: MessageSource, sink: MessageSink, run: Run) -> None:
     """Publish five-minute statistics of the tick messages as JSON."""
     run_to_end(windows.start_window_stats(source.read_stream(spark), sink, run))
 
 
 @command
-def stream_alerts(spark, source, history, output, run, day=None):
+def stream_alerts(
+    spark: SparkSession, source: MessageSource, history: str, output: str, run: Run, day: dt.date | None = None
+) -> None:
     """Store the windows that are far more volatile than the company's history before a day."""
     baselines = volatility_baselines(read_table(spark, history, schemas.TICKS), moment(day or dt.date.today()))
     run_to_end(windows.start_volatility_alerts(source.read_stream(spark), baselines, output, run))
 
 
 @command
-def stream_sessions(spark, source, output, run):
+def stream_sessions(spark: SparkSession, source: MessageSource, output: str, run: Run) -> None:
     """Store each company's unbroken runs of ticks as they end."""
     run_to_end(windows.start_feed_sessions(source.read_stream(spark), output, run))
 
 
 @command
-def stream_bars(spark, source, output, run):
+def stream_bars(spark: SparkSession, source: MessageSource, output: str, run: Run) -> None:
     """Keep a table of daily bars current."""
     run_to_end(tables.start_daily_bars(source.read_stream(spark), output, run))
 
 
 @command
-def stream_archive(spark, source, output, errors, run):
+def stream_archive(spark: SparkSession, source: MessageSource, output: str, errors: str, run: Run) -> None:
     """Archive the tick messages as typed ticks, each once."""
     run_to_end(tables.start_tick_archive(source.read_stream(spark), output, errors, run))
 
 
 @command
-def stream_landing(spark, landing, output, errors, ledger, run):
+def stream_landing(spark: SparkSession, landing: str, output: str, errors: str, ledger: str, run: Run) -> None:
     """Watch the landing folder and add each new file's ticks to a table."""
     run_to_end(tables.start_landing_watch(stream_landing_folder(spark, landing), output, errors, ledger, run))
 
 
 @command
-def stream_media(spark, items, news, aliases, state, output, run):
+def stream_media(
+    spark: SparkSession, items: str, news: NewsOptions, aliases: str, state: str, output: str, run: Run
+) -> None:
     """Keep each company's daily mentions and tone current."""
     arriving = stream_table(spark, items, schemas.ARTICLES)
     run_to_end(tables.start_media_aggregates(arriving, news.rules(spark, aliases), state, output, run))
 
 
 @command
-def stream_hours(spark, source, items, news, aliases, output, run):
+def stream_hours(
+    spark: SparkSession, source: MessageSource, items: str, news: NewsOptions, aliases: str, output: str, run: Run
+) -> None:
     """Keep each company's hourly price range beside that hour's news."""
     messages, arriving = source.read_stream(spark), stream_table(spark, items, _ITEMS)
     run_to_end(tables.start_hourly_news_join(messages, arriving, news.rules(spark, aliases), output, run))

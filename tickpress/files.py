@@ -2,19 +2,25 @@
 
 from pyspark.sql import SparkSession
 
+# Reader and writer options that switch off Hadoop's checksum side files on `file:` paths. Those double
+# the number of files, and cannot be named for a file with a colon. Other file systems are unaffected.
+NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path in that system's terms."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
     system, hadoop_path = locate(spark, path)
     return system.exists(hadoop_path)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a file, as opposed to a folder or nothing."""
     system, hadoop_path = locate(spark, path)
     return system.isFile(hadoop_path)
 
@@ -49,6 +55,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file, in place of any that is there."""
     system, hadoop_path = locate(spark, path)
     stream = system.create(hadoop_path, True)
     try:

@@ -34,6 +34,7 @@ def digest(*columns: Column) -> Column:
 
 
 def array_sum(numbers: Column) -> Column:
+    """The sum of an array of doubles, 0 if it is empty."""
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
 
 

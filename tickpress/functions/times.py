@@ -37,6 +37,7 @@ def moment(value: dt.datetime | str) -> Column:
 
 
 def micros_between(start: Column, end: Column) -> Column:
+    """`end - start` in microseconds."""
     return F.call_function("div", end - start, F.expr("INTERVAL 1 MICROSECOND"))
 
 
@@ -51,10 +52,12 @@ def floor_divide(number: Column, divisor: int) -> Column:
 
 
 def epoch_micros(time: Column) -> Column:
+    """Microseconds since the start of 1970 on the same clock."""
     return micros_between(moment("1970-01-01"), time)
 
 
 def micros(span: dt.timedelta) -> int:
+    """A time span in microseconds."""
     return span // dt.timedelta(microseconds=1)
 
 
@@ -80,6 +83,7 @@ def offset_minutes(offset: Column) -> Column:
 
 
 def to_utc(wall_clock: Column, offset: Column) -> Column:
+    """The UTC time of a wall clock with this offset text."""
     return wall_clock - F.expr("INTERVAL 1 MINUTE") * offset_minutes(offset)
 
 

@@ -21,7 +21,10 @@ def labelled_days(spreads: DataFrame, media: DataFrame, test_from: dt.date) -> D
     The split goes by the date of the outcome, so no training row looks into the test period.
     """
     sessions = Window.partitionBy("company").orderBy("trade_date")
-    ahead = {"next_date": F.lead("trade_date").over(sessions), "went_up": F.lead("close_open_difference").over(sessions) > 0}
+    ahead = {
+        "next_date": F.lead("trade_date").over(sessions),
+        "went_up": F.lead("close_open_difference").over(sessions) > 0,
+    }
     days = media_market(spreads.withColumns(ahead), media).where(F.isnotnull("went_up"))
     return days.withColumn("is_test", F.col("next_date") >= test_from)
 

@@ -4,7 +4,7 @@ The model is naive Bayes on which words occur. It trains in one pass of counting
 examples give the same model, and on short noisy texts it does as well as logistic regression.
 """
 
-import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
@@ -12,18 +12,19 @@ from pyspark.ml.feature import CountVectorizer, IndexToString
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickpress.functions.stats import pearson
 from tickpress.functions.text import words
-from tickpress.functions.times import moment
 from tickpress.operators.articles import as_versions, cleaned, latest_versions
 from tickpress.operators.sentiment import Scorer
+from tickpress.operators.shaping import join_summary
 
 TONES = (-1, 0, 1)
 
 
-def link_texts(items: DataFrame, test_from: dt.date) -> DataFrame:
-    """Each link's current clean `description`, and whether it is new enough to be held out."""
+def link_texts(items: DataFrame) -> DataFrame:
+    """Each link's current clean `description`, if it has one, and when it was first fetched."""
     current = cleaned(latest_versions(as_versions(items)).where(F.isnotnull("description")))
-    return current.select("link", (F.col("first_fetched_at") >= moment(test_from)).alias("is_test"), "description")
+    return current.select("link", "first_fetched_at", "description")
 
 
 def rated(links: DataFrame, labels: DataFrame) -> DataFrame:
@@ -74,5 +75,31 @@ def tone_accuracy(examples: DataFrame) -> DataFrame:
     )
 
 
+def scorer_agreement(
+    items: DataFrame, labels: DataFrame, scorers: Mapping[str, Scorer], neutral_within: float = 0.1
+) -> DataFrame:
+    """Per named scorer, how well the sentiment of a link's current text agrees with its ratings.
+
+    For `accuracy`, a sentiment within `neutral_within` of 0 is neutral, and any other has its sign.
+    Each rated link is scored once, however often it was rated.
+    """
+    ratings = labels.where(F.col("tone").isin(*TONES))
+    links = link_texts(join_summary(items, ratings.select("link").distinct(), ["link"], "left_semi"))
+    for name, scorer in scorers.items():
+        links = scorer(links).select(*links.columns, F.col("sentiment").alias(name))
+    compared = join_summary(ratings, links.select("link", *scorers), ["link"])
+    sentiment, tone = F.col("sentiment"), F.col("tone")
+    verdict = F.when(F.abs(sentiment) <= neutral_within, 0).otherwise(F.signum(sentiment))
+    return (
+        compared.unpivot("tone", list(scorers), "scorer", "sentiment")
+        .groupBy("scorer")
+        .agg(
+            F.count("*").alias("rating_count"),
+            F.avg((verdict == tone).cast("double")).alias("accuracy"),
+            pearson(sentiment, tone).alias("correlation"),
+        )
+    )
+
+
 def _with_words(articles: DataFrame) -> DataFrame:
     return articles.withColumn("words", F.coalesce(words(F.col("description")), F.array()))

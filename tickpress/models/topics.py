@@ -1,80 +1,86 @@
-"""Learning the themes of the news by latent Dirichlet allocation."""
+"""Learning the themes of the news by latent semantic analysis.
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+Short articles share too few words to be clustered as they are. So each is first projected onto the
+few directions in which word use varies most, found in one pass over the articles, and k-means then
+groups the projections. Each cluster is a theme.
+"""
+
+import numpy as np
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import PCA, CountVectorizerModel, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickpress.functions.expressions import constant
-from tickpress.operators.mentions import CompanyMatcher, by_ticker
-from tickpress.operators.shaping import spread
+from tickpress.operators.mentions import by_ticker
 from tickpress.session import cached
 
-# The model holds a weight per theme and word, so the vocabulary is what bounds its size.
-VOCABULARY_SIZE = 5_000
+# The projection comes from a matrix with a row and a column per word, so this bounds the model.
+VOCABULARY_SIZE = 500
 # A word in more than this share of the articles says nothing about their theme, in any language.
 _COMMON_SHARE = 0.15
 _LABEL_WORDS = 8
 
 
-def theme_vocabulary(articles: DataFrame, matcher: CompanyMatcher, size: int = VOCABULARY_SIZE) -> list[str]:
-    """The most widespread of the articles' `words` that are neither common words nor company names."""
+def theme_vocabulary(articles: DataFrame, excluded: DataFrame, size: int = VOCABULARY_SIZE) -> list[str]:
+    """The most widespread of the articles' `words`, without the commonest and any `word` of `excluded`."""
     counts = articles.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    telling = matcher.tag(counts.where(F.col("count").between(2, _COMMON_SHARE * articles.count())), "word")
-    ranked = telling.where(F.array_size("mentioned") == 0).orderBy(F.desc("count"), "word")
+    telling = counts.where(F.col("count").between(2, _COMMON_SHARE * articles.count()))
+    ranked = telling.join(excluded, "word", "left_anti").orderBy(F.desc("count"), "word")
     return [row.word for row in ranked.take(size)]
 
 
-def fit_topics(articles: DataFrame, vocabulary: list[str], count: int = 10, passes: int = 10) -> PipelineModel | None:
-    """Learn `count` themes from all articles' `words`; None without a vocabulary."""
+def fit_topics(articles: DataFrame, vocabulary: list[str], count: int, seed: int = 1) -> PipelineModel | None:
+    """Learn up to `count` themes from all articles' `words`; None without a vocabulary."""
     if not vocabulary:
         return None
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    # A short article has one theme or two, which a low concentration expresses.
-    learner = LDA(
-        k=count,
-        maxIter=passes,
-        subsamplingRate=1.0,
-        learningOffset=1.0,
-        docConcentration=[0.02],
-        optimizeDocConcentration=False,
-        seed=1,
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "word_use", binary=True)
+    learner = Pipeline(
+        stages=[
+            Normalizer(inputCol="word_use", outputCol="word_shares"),
+            PCA(k=min(count, len(vocabulary)), inputCol="word_shares", outputCol="projection"),
+            Normalizer(inputCol="projection", outputCol="features"),
+            KMeans(k=count, seed=seed, tol=0.01, initSteps=3),
+        ]
     )
-    with cached(counter.transform(spread(articles.select("words"))).select("features")) as documents:
-        return PipelineModel([counter, learner.fit(documents)])
+    with cached(counter.transform(articles).select("word_use")) as documents:
+        return PipelineModel([counter, *learner.fit(documents).stages])
 
 
-def company_topics(articles: DataFrame, model: PipelineModel | None, aliases: DataFrame) -> DataFrame:
-    """Per company and theme, the theme's words, its share of the coverage and its tone.
+def topic_labels(model: PipelineModel) -> list[str]:
+    """Each theme's most typical words: those that weigh most in its centre."""
+    counter, _, projection, _, clusters = model.stages
+    vocabulary, directions = np.array(counter.vocabulary), projection.pc.toArray()
+    weights = (directions @ centre for centre in clusters.clusterCenters())
+    return [" ".join(vocabulary[np.argsort(-weight)[:_LABEL_WORDS]]) for weight in weights]
 
-    An article counts towards each theme in proportion, so `article_weight` can be a fraction.
-    Articles without any word of the vocabulary make up theme 0, which has no words.
-    """
-    articles, labels = articles.where(F.array_size("mentioned") > 0), [""]
-    shares = F.array().cast("array<double>")
-    if model is not None:
-        counter, topics = model.stages
-        vocabulary, described = counter.vocabulary, sorted(topics.describeTopics(_LABEL_WORDS).collect())
-        labels += [" ".join(vocabulary[place] for place in topic.termIndices) for topic in described]
-        articles, shares = model.transform(articles), vector_to_array("topicDistribution")
-    unthemed = (~F.exists("shares", lambda share: share > 0)).cast("double")
-    weighted = articles.withColumn("shares", shares).select(
-        "mentioned", "sentiment", F.posexplode(F.array_prepend("shares", unthemed)).alias("topic_no", "weight")
-    )
+
+def assign_topics(articles: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """Add `topic_no`, counted from 1. It is 0 for an article without any word of the vocabulary."""
+    if model is None:
+        return articles.withColumn("topic_no", F.lit(0))
+    has_words = F.exists(vector_to_array(F.col("projection")), lambda value: value != 0)
+    topic_no = F.when(has_words, F.col("prediction") + 1).otherwise(0)
+    return model.transform(articles).select(*articles.columns, topic_no.alias("topic_no"))
+
+
+def company_topics(articles: DataFrame, model: PipelineModel | None, aliases: DataFrame) -> DataFrame:
+    """Per company and theme, the theme's words, its share of the company's coverage and its tone."""
+    labels = constant(["", *(topic_labels(model) if model else [])], "array<string>")
     totals = (
-        weighted.where(F.col("weight") > 0)
+        assign_topics(articles, model)
         .withColumn("company_alias", F.explode("mentioned"))
         .groupBy("company_alias", "topic_no")
-        .agg(F.sum("weight").alias("article_weight"), F.sum(F.col("weight") * F.col("sentiment")).alias("tone"))
+        .agg(F.count("*").alias("article_count"), F.avg("sentiment").alias("mean_sentiment"))
     )
-    weight = F.col("article_weight")
+    share = F.col("article_count") / F.sum("article_count").over(Window.partitionBy("company"))
     return by_ticker(totals, aliases).select(
         "company",
         "topic_no",
-        constant(labels, "array<string>")[F.col("topic_no")].alias("top_words"),
-        weight,
-        (weight / F.sum(weight).over(Window.partitionBy("company"))).alias("coverage_share"),
-        (F.col("tone") / weight).alias("mean_sentiment"),
+        labels[F.col("topic_no")].alias("top_words"),
+        "article_count",
+        share.alias("coverage_share"),
+        "mean_sentiment",
     )

@@ -4,7 +4,7 @@ A window by company holds one row per day and a window by day one row per dictio
 many ticks and articles lie behind them.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickpress.functions.stats import pearson
@@ -117,12 +117,7 @@ def busy_and_quiet_days(spreads: DataFrame, media: DataFrame) -> DataFrame:
 
 def lead_lag(spreads: DataFrame, media: DataFrame, max_lag: int = 3) -> DataFrame:
     """Correlate a company's daily sentiment with its move `lag_days` trading days later."""
-    sessions = Window.partitionBy("company").orderBy("trade_date")
-    moves = (
-        F.struct(F.lit(lag).alias("lag_days"), F.lead(_MOVE, lag).over(sessions).alias("move"))
-        for lag in range(-max_lag, max_lag + 1)
-    )
-    days = spreads.select(*BAR_KEY, F.array(*moves).alias("moves")).join(media, BAR_KEY)
+    days = spreads.select(*BAR_KEY, _moves_around(_MOVE, max_lag).alias("moves")).join(media, BAR_KEY)
     return (
         days.select("company", "mean_sentiment", F.inline("moves"))
         .groupBy("company", "lag_days")
@@ -133,23 +128,38 @@ def lead_lag(spreads: DataFrame, media: DataFrame, max_lag: int = 3) -> DataFram
     )
 
 
-def move_correlations(spreads: DataFrame, min_days: int = 5) -> DataFrame:
-    """The correlation matrix of the companies' relative moves, over the days that two share.
+def event_returns(spreads: DataFrame, events: DataFrame, max_lag: int = 3, neutral_within: float = 0.05) -> DataFrame:
+    """The typical excess move from `max_lag` trading days before to as many after events, by their tone.
 
-    A matrix has a cell per two companies, so pass only the dictionary's, not the whole market.
+    An event is a company and trade date with a `mean_sentiment`. A day's excess move is its move in
+    percent less that day's median over all companies of `spreads`, which takes the market out.
     """
-    moves = percent_moves(spreads)
-    first, second = (
-        moves.select("trade_date", F.col("company").alias(f"company_{side}"), F.col("move_pct").alias(side))
-        for side in "ab"
-    )
+    market = F.percentile("move_pct", 0.5).over(Window.partitionBy("trade_date"))
+    days = percent_moves(spreads).withColumn("excess", F.col("move_pct") - market)
+    # Rounded, or the order of summation would decide the tone of an event on the border.
+    sentiment = F.round("mean_sentiment", 9)
+    tone = F.when(F.abs(sentiment) <= neutral_within, "neutral").when(sentiment > 0, "positive").otherwise("negative")
     return (
-        first.join(second, "trade_date")
-        .where(F.col("company_a") < F.col("company_b"))
-        .groupBy("company_a", "company_b")
-        .agg(F.count("*").alias("day_count"), pearson(F.col("a"), F.col("b")).alias("correlation"))
-        .where(F.col("day_count") >= min_days)
+        days.select(*BAR_KEY, _moves_around("excess", max_lag).alias("moves"))
+        .join(events, BAR_KEY)
+        .select(tone.alias("tone"), F.inline("moves"))
+        .groupBy("tone", "lag_days")
+        .agg(
+            F.count("move").alias("event_count"),
+            F.avg("move").alias("mean_excess_pct"),
+            F.try_divide(F.stddev_samp("move"), F.sqrt(F.count("move"))).alias("standard_error"),
+        )
+    )
+
+
+def _moves_around(column: str, max_lag: int) -> Column:
+    """An array of `lag_days` and `move`: the column's value that many of the company's rows later."""
+    sessions = Window.partitionBy("company").orderBy("trade_date")
+    moves = (
+        F.struct(F.lit(lag).alias("lag_days"), F.lead(column, lag).over(sessions).alias("move"))
+        for lag in range(-max_lag, max_lag + 1)
     )
+    return F.array(*moves)
 
 
 def _with_fences(analysis: DataFrame) -> DataFrame:

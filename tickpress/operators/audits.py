@@ -10,6 +10,7 @@ from tickpress import schemas
 from tickpress.functions.times import clock_time, epoch_micros, micros, moment, seconds_between, time_slot
 from tickpress.operators.bars import BAR_KEY, WINDOW_WIDTH, dated_ticks
 from tickpress.operators.quotes import NEVER_LOADED
+from tickpress.operators.screening import defect_tests
 from tickpress.operators.shaping import with_max_before
 from tickpress.session import materialize
 
@@ -19,13 +20,7 @@ def history_defects(ticks: DataFrame) -> DataFrame:
 
     Counts roll up from distinct rows to tick times to days, so no step holds a company's day.
     """
-    prices = [F.col(name) for name in schemas.PRICES]
-    defects = {
-        "bad_time": F.isnull("tick_time") | (F.col("tick_time").cast("date") != F.col("trade_date")),
-        "missing_price": F.greatest(*map(F.isnull, prices)),
-        "bad_value": (F.least(*prices) <= 0) | (F.col("volume") < 0),
-        "bad_range": (F.col("low_price") > F.least(*prices)) | (F.col("high_price") < F.greatest(*prices)),
-    }
+    defects = defect_tests()
     distinct_rows = ticks.groupBy(*schemas.TICKS).agg(F.count("*").alias("copies"))
     times = distinct_rows.groupBy(*BAR_KEY, "tick_time").agg(
         F.sum("copies").alias("row_count"),
@@ -72,8 +67,8 @@ def late_ticks(
 ) -> DataFrame:
     """Per company and allowed delay, the ticks whose window a watermark could already have closed.
 
-    A tick's *front* is the newest tick time at any smaller offset. Offsets are unique, so cutting
-    their bits in three bounds every sorted block to a few million rows, however long the topic.
+    A tick's *front* is the newest tick time at any smaller offset. Offsets are unique, so ticks are
+    sorted in blocks of at most 65,536, and beyond those only one maximum per block is.
     """
     arrivals = materialize(
         ticks.select(
@@ -83,7 +78,7 @@ def late_ticks(
             ((time_slot(F.col("tick_time"), width) + 1) * micros(width)).alias("window_end"),
         )
     )
-    blocks = {"block": F.shiftright("msg_offset", 21), "segment": F.shiftright("msg_offset", 42)}
+    blocks = {"block": F.shiftright("msg_offset", 16), "segment": F.shiftright("msg_offset", 40)}
     fronts = with_max_before(arrivals.withColumns(blocks), "front", "time", [], "msg_offset", list(blocks))
     overdue = F.col("front") - F.col("window_end")
     late_counts = (

@@ -46,6 +46,25 @@ def daily_bars(ticks: DataFrame, since: dt.date | None = None, extra: Sequence[C
     return dated_ticks(ticks, since).groupBy(*BAR_KEY).agg(*ohlc(), *extra)
 
 
+def intraday_bars(ticks: DataFrame, width: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
+    """One bar per company and `width` of tick time, with its volume and volume-weighted mean close.
+
+    Unlike prices, volumes would add up over repeats. So a tick time counts once, with its greatest
+    volume and then its highest close, and only if both are above 0.
+    """
+    traded = F.when((F.col("volume") > 0) & (F.col("close_price") > 0), F.struct("volume", "close_price"))
+    times = ticks.dropna(subset=["company", "tick_time"]).groupBy("company", "tick_time")
+    return (
+        times.agg(*ohlc(), F.max(traded).alias("trade"))
+        .groupBy("company", F.window("tick_time", duration(width))["start"].alias("bar_start"))
+        .agg(
+            *ohlc(),
+            F.coalesce(F.sum("trade.volume"), F.lit(0)).alias("volume"),
+            (F.sum(F.col("trade.volume") * F.col("trade.close_price")) / F.sum("trade.volume")).alias("weighted_price"),
+        )
+    )
+
+
 def price_spreads(bars: DataFrame) -> DataFrame:
     """Each bar with its move from open to close and its range from low to high."""
     return bars.select(

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from tickpress.session import materialize, settings
 
-# A task contracts this many edges at a time, which bounds its memory whatever its partition holds.
+# A task collapses this many edges at a time, which bounds its memory whatever its partition holds.
 EDGES_PER_CHUNK = 500_000
 
 
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
     """Label each `node` of the two-column `edges` with a `component`, the name of one of its nodes.
 
-    In each pass every chunk of edges is contracted by itself, to one root per piece. A node that
+    In each pass every chunk of edges is collapsed by itself, to one root per piece. A node that
     got several roots, from several chunks, joins them by new edges, and these are the next pass's
     graph. Roots are drawn by a fresh hash each time, so that even a path shrinks geometrically.
     Edges are spread by both ends, so a node with a huge number of them is shared by many tasks.
@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     edges, levels = edges.toDF("node", "root"), []
     for seed in itertools.count():
         with settings(edges.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(edges_per_chunk)}):
-            roots = materialize(_contract_chunks(edges.distinct(), seed))
+            roots = materialize(_collapse_chunks(edges.distinct(), seed))
         precedence = F.struct(F.xxhash64(F.lit(seed), "root"), "root")
         labels = roots.groupBy("node").agg(F.min_by("root", precedence).alias("component"))
         levels.append(labels)
@@ -41,10 +41,10 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     return labels
 
 
-def _contract_chunks(edges: DataFrame, seed: int) -> DataFrame:
+def _collapse_chunks(edges: DataFrame, seed: int) -> DataFrame:
     """For each chunk of edges, every node in it with the root of its piece: the least by hash."""
 
-    def contract(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def collapse(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks:
             ends = pa.concat_arrays([chunk["node"], chunk["root"]]).dictionary_encode()
             codes = ends.indices.to_numpy()
@@ -62,4 +62,4 @@ def _contract_chunks(edges: DataFrame, seed: int) -> DataFrame:
             yield pa.record_batch({"node": nodes, "root": nodes.take(parent)})
 
     hashed = edges.withColumns({f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in edges.columns})
-    return hashed.mapInArrow(contract, edges.schema.toNullable())
+    return hashed.mapInArrow(collapse, edges.schema.toNullable())

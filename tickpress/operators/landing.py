@@ -61,6 +61,7 @@ def landed_ticks(lines: DataFrame) -> DataFrame:
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
+    """The lines that give no tick, each with its file, line number and problem."""
     return lines.where(F.isnotnull("problem")).select("file_path", "line_no", "line", "problem")
 
 

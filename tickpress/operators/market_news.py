@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from tickpress import schemas
 from tickpress.functions.times import time_slot
 from tickpress.operators.articles import alias_mentions, mentioning
-from tickpress.operators.bars import BAR_KEY, dated_ticks, price_spreads
+from tickpress.operators.bars import BAR_KEY, dated_ticks
 from tickpress.operators.mentions import CompanyMatcher, by_ticker, followed, mentioned_from_flags
 from tickpress.operators.sentiment import Scorer
+from tickpress.operators.shaping import join_summary
 from tickpress.session import materialize
 
 
@@ -55,26 +56,36 @@ class NewsRules:
 def bars_with_articles(bars: DataFrame, enriched: DataFrame, aliases: DataFrame) -> DataFrame:
     """Each bar once per article of its day that mentions the company, or once with null articles.
 
-    Flags are unfolded to one row per ticker, which makes this an equi-join on company and date.
-    Testing the flags in the join condition would leave the date as the only key.
+    Flags are unfolded to one row per alias, which makes this an equi-join on alias and date; testing
+    them in the join condition would leave the date as the only key. It is not written as an outer
+    join, in which Spark can neither broadcast the bars nor split a company-day with many articles.
+    The bars without news are found apart, from the flag columns alone.
     """
-    articles = enriched.withColumn("company_alias", F.explode(mentioned_from_flags(enriched)))
-    articles = by_ticker(articles, aliases).drop("company_alias").withColumnRenamed("feed_day", "rss_date")
-    # Stored bars reach the join through a plain shuffle, which lets Spark split a hot company-day.
-    return materialize(bars).join(articles.withColumn("trade_date", F.col("rss_date")), BAR_KEY, "left")
-
-
-def media_aggregates(joined: DataFrame) -> DataFrame:
-    """Mean sentiment and number of articles for each company-day of the joined table that has any."""
-    days = joined.groupBy(*BAR_KEY).agg(
-        F.avg("sentiment").alias("mean_sentiment"), F.count("description").alias("mention_count")
+    day = ["company_alias", "trade_date"]
+    bars = materialize(bars.join(aliases.withColumnRenamed("ticker", "company"), "company", "left"))
+    mentions = (
+        enriched.withColumn("company_alias", F.explode(mentioned_from_flags(enriched)))
+        .withColumn("trade_date", F.col("feed_day"))
+        .withColumnRenamed("feed_day", "rss_date")
+    )
+    with_news = join_summary(mentions, bars.where(F.isnotnull("company_alias")), day)
+    without_news = bars.join(mentions.select(day).distinct(), day, "left_anti").select(*BAR_KEY, *schemas.PRICES)
+    return without_news.unionByName(with_news.drop("company_alias"), allowMissingColumns=True)
+
+
+def company_days(joined: DataFrame) -> DataFrame:
+    """The joined table reduced to one row per bar, with the number and mean sentiment of its articles."""
+    return joined.groupBy(*BAR_KEY).agg(
+        *(F.any_value(price).alias(price) for price in schemas.PRICES),
+        F.avg("sentiment").alias("mean_sentiment"),
+        # Every joined article has a date, so the texts need not be read in order to be counted.
+        F.count("rss_date").alias("mention_count"),
     )
-    return days.where(F.col("mention_count") > 0)
 
 
-def financial_aggregates(joined: DataFrame) -> DataFrame:
-    """The price spreads of the bars in the joined table, each once."""
-    return price_spreads(joined.select(*BAR_KEY, *schemas.PRICES).distinct())
+def media_aggregates(days: DataFrame) -> DataFrame:
+    """The media figures of those `company_days` that have an article."""
+    return days.where(F.col("mention_count") > 0).select(*BAR_KEY, "mean_sentiment", "mention_count")
 
 
 def media_market(financial: DataFrame, media: DataFrame) -> DataFrame:

@@ -13,12 +13,20 @@ def shared_articles(tagged: DataFrame, *measures: str) -> DataFrame:
     """For each two aliases, the articles that name both and the sum of each measure over them.
 
     Pairs come in both orders, and an alias paired with itself gives all its articles. Articles are
-    first merged by the set of aliases that they name, so pairs are unfolded once per set.
+    never paired with each other. They are merged by the set of aliases that they name, and each
+    set adds to the counts of its pairs within the task, so no more is shuffled than the result.
     """
     sums = [F.sum(measure).alias(measure) for measure in measures]
     sets = once_per_article(tagged, "mentioned", *measures).groupBy("mentioned").agg(F.count("*").alias("size"), *sums)
-    pairs = sets.withColumn("alias_a", F.explode("mentioned")).withColumn("alias_b", F.explode("mentioned"))
-    return pairs.groupBy("alias_a", "alias_b").agg(F.sum("size").alias("shared_count"), *sums)
+    ordered_pairs = (
+        sets.select("*", F.posexplode("mentioned").alias("place", "first"))
+        .withColumn("second", F.explode(F.slice("mentioned", F.col("place") + 1, F.array_size("mentioned"))))
+        .groupBy("first", "second")
+        .agg(F.sum("size").alias("shared_count"), *sums)
+    )
+    either_first = ordered_pairs.withColumn("alias_a", F.explode(F.array_distinct(F.array("first", "second"))))
+    other = F.when(F.col("alias_a") == F.col("first"), F.col("second")).otherwise(F.col("first"))
+    return either_first.select("alias_a", other.alias("alias_b"), "shared_count", *measures)
 
 
 def with_overlap(shared: DataFrame) -> DataFrame:
@@ -39,7 +47,7 @@ def with_shared_articles(pairs: DataFrame, tagged: DataFrame, aliases: DataFrame
     """Add to pairs of tickers, `company_a` and `company_b`, the articles that name both."""
     shared = shared_articles(tagged)
     for side in "ab":
-        tickers = aliases.select(F.col("company_alias").alias(f"alias_{side}"), F.col("ticker").alias(f"company_{side}"))
+        tickers = aliases.withColumnsRenamed({"company_alias": f"alias_{side}", "ticker": f"company_{side}"})
         shared = shared.join(tickers, f"alias_{side}")
     counts = shared.select("company_a", "company_b", F.col("shared_count").alias("shared_articles"))
     return pairs.join(counts, ["company_a", "company_b"], "left").fillna(0, ["shared_articles"])

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tickpress import schemas
 from tickpress.functions.times import clock_time, moment, quoted_wall_clock, seconds_between, to_utc
 from tickpress.operators.shaping import computed_once, join_summary, with_max_before
+from tickpress.session import materialize
 
 TICK_CLOCK_SHIFT = dt.timedelta(hours=6)
 NEVER_LOADED = "1000-01-01 00:00:00"
@@ -49,7 +50,7 @@ def new_ticks(quotes: DataFrame, marks: DataFrame, shift: dt.timedelta | None =
     has `saved_mark`, the company's mark before the first poll.
     """
     due = computed_once(quotes, "tick_time", quote_time(shift)).where(F.col("tick_time") <= F.col("polled_at"))
-    polls = due.groupBy("company", "polled_at").agg(F.max("tick_time").alias("newest"))
+    polls = materialize(due.groupBy("company", "polled_at").agg(F.max("tick_time").alias("newest")))
     polls = polls.withColumn("poll_day", F.col("polled_at").cast("date"))
     polls = with_max_before(polls, "mark", "newest", ["company"], "polled_at", ["poll_day"])
     polls = polls.join(marks, "company", "left").withColumn("saved_mark", saved_mark())

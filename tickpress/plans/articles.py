@@ -12,13 +12,15 @@ from tickpress.operators.articles import as_versions, enriched_articles, enriche
 from tickpress.operators.channels import listed_channels, rejected_feed_lines
 from tickpress.operators.mentions import CompanyMatcher, flag_columns, flag_name, flagged_aliases
 from tickpress.operators.sentiment import Scorer
-from tickpress.sinks.tables import FolderTable, KeyBuckets, Table, open_table
+from tickpress.sinks.partitions import KeyBuckets
+from tickpress.sinks.tables import FolderTable, Table, open_table
 from tickpress.sources.tables import require_columns
 
 ENRICHED_PARTITIONS = ("feed_day", "channel_code")
 
 
 def enriched_table(spark: SparkSession, location: str) -> Table:
+    """The enriched article table, partitioned by feed day and channel."""
     return open_table(spark, location, ENRICHED_PARTITIONS)
 
 
@@ -71,7 +73,8 @@ def upsert_articles(items: DataFrame, path: str, quarantine: str, buckets: int =
     spark = items.sparkSession
     layout = KeyBuckets("link", buckets)
     table = FolderTable(spark, path, (layout.column,))
-    FolderTable(spark, quarantine).append_missing(items.where(F.isnull("link")), items.columns)
+    unlinked = items.where(F.isnull("link")).groupBy(*items.columns).agg(F.count("*").alias("copies"))
+    FolderTable(spark, quarantine).append_missing(unlinked, items.columns)
     load = layout.assign(latest_versions(as_versions(items)))
     table.merge(load, lambda stored, new: layout.assign(_fold_versions(stored, new)))
     return table.read().drop(layout.column)

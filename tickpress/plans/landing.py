@@ -15,13 +15,15 @@ from tickpress.operators.landing import (
 )
 from tickpress.operators.shaping import join_summary
 from tickpress.session import materialize
-from tickpress.sinks.tables import FolderTable, partition_values
+from tickpress.sinks.partitions import partition_values
+from tickpress.sinks.tables import FolderTable
 from tickpress.sources.messages import MessageSink
 
 _LINE_KEY = ["file_path", "line_no"]
 
 
 def history_table(spark: SparkSession, path: str) -> FolderTable:
+    """A table of ticks, partitioned by trade date."""
     return FolderTable(spark, path, ("trade_date",))
 
 

@@ -18,7 +18,8 @@ from tickpress.operators.quotes import (
 )
 from tickpress.session import materialize
 from tickpress.sinks.landing import write_landing_files
-from tickpress.sinks.tables import FolderTable, KeyBuckets
+from tickpress.sinks.partitions import KeyBuckets
+from tickpress.sinks.tables import FolderTable
 
 BACKFILL_DAYS = 28
 

@@ -6,15 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickpress.functions.expressions import among
-from tickpress.operators.bars import daily_bars
-from tickpress.operators.market_news import (
-    NewsRules,
-    bars_with_articles,
-    financial_aggregates,
-    media_aggregates,
-    media_market,
-)
-from tickpress.sinks.tables import Table, open_table, partition_values
+from tickpress.operators.bars import daily_bars, price_spreads
+from tickpress.operators.market_news import NewsRules, bars_with_articles, company_days, media_aggregates, media_market
+from tickpress.session import materialize
+from tickpress.sinks.partitions import partition_values
+from tickpress.sinks.tables import Table, open_table
 
 # The first trade date of the joined and aggregate tables, unless a job is given another.
 FIRST_TRADE_DATE = dt.date(2024, 1, 8)
@@ -24,10 +20,12 @@ _JOINED_PARTITIONS = {"partition_by_date": "trade_date", "partition_by_company":
 
 
 def joined_table(spark: SparkSession, location: str) -> Table:
+    """The table of bars with articles, partitioned by date and company."""
     return open_table(spark, location, list(_JOINED_PARTITIONS))
 
 
 def aggregate_table(spark: SparkSession, location: str) -> Table:
+    """The media or the financial aggregate table, partitioned by date."""
     return open_table(spark, location, ["trade_date"])
 
 
@@ -41,17 +39,17 @@ def write_joined(
     return table
 
 
-def write_media_aggregates(joined: DataFrame, output: str) -> Table:
-    """Replace the media aggregate table from the rows of the joined table."""
-    table = aggregate_table(joined.sparkSession, output)
-    table.overwrite(media_aggregates(joined))
-    return table
+def write_aggregates(joined: DataFrame, media: str, financial: str) -> None:
+    """Replace the media and the financial aggregate table, in one reading of the joined table."""
+    days = materialize(company_days(joined))
+    aggregate_table(joined.sparkSession, media).overwrite(media_aggregates(days))
+    aggregate_table(joined.sparkSession, financial).overwrite(price_spreads(days))
 
 
-def write_financial_aggregates(bars: DataFrame, output: str) -> Table:
-    """Replace the financial aggregate table from daily bars, or from the rows of the joined table."""
-    table = aggregate_table(bars.sparkSession, output)
-    table.overwrite(financial_aggregates(bars))
+def write_financial_from_ticks(ticks: DataFrame, output: str, since: dt.date = FIRST_TRADE_DATE) -> Table:
+    """Replace the financial aggregate table straight from ticks, where no joined table is kept."""
+    table = aggregate_table(ticks.sparkSession, output)
+    table.overwrite(price_spreads(daily_bars(ticks, since)))
     return table
 
 

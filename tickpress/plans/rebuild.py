@@ -15,7 +15,8 @@ from tickpress.plans.landing import history_table
 from tickpress.session import materialize
 from tickpress.sources.tables import require_columns
 
-STAGES = ("history", "enriched", "joined", "media", "financial")
+STAGES = ("history", "enriched", "joined", "aggregates")
+TABLES = ("history", "enriched", "joined", "media", "financial")
 
 _log = logging.getLogger(__name__)
 
@@ -29,9 +30,9 @@ def rebuild(
     run_id: str,
     since: dt.date = market.FIRST_TRADE_DATE,
 ) -> DataFrame:
-    """Write one table per stage under the folder `root`, in order, and return the analysis table.
+    """Write the `TABLES` under the folder `root`, stage by stage, and return the analysis table.
 
-    A stage is recorded in `root` once its table is complete, and only then do later stages read it.
+    A stage is recorded in `root` once its output is complete, and only then do later stages read it.
     Calling again with the same `run_id` resumes after the last recorded stage; another starts over.
     """
     spark = ticks.sparkSession
@@ -39,7 +40,7 @@ def rebuild(
     require_columns(ticks, schemas.TICKS, "the tick history")
     require_columns(items, schemas.ARTICLES, "the feed items")
     require_columns(rules.aliases, schemas.TABLES["company_aliases"], "the company aliases")
-    history, enriched, joined, media, financial = (f"{root}/{stage}" for stage in STAGES)
+    history, enriched, joined, media, financial = (f"{root}/{table}" for table in TABLES)
 
     def write_history() -> None:
         winners = materialize(winning_ticks(landed_ticks(landing_lines(landing_files))))
@@ -53,8 +54,7 @@ def rebuild(
         "history": write_history,
         "enriched": lambda: write_enriched(items, rules.matcher, rules.scorer, enriched),
         "joined": write_joined,
-        "media": lambda: market.write_media_aggregates(market.joined_table(spark, joined).read(), media),
-        "financial": lambda: market.write_financial_aggregates(market.joined_table(spark, joined).read(), financial),
+        "aggregates": lambda: market.write_aggregates(market.joined_table(spark, joined).read(), media, financial),
     }
     progress = f"{root}/_progress.json"
     finished = json.loads(files.read_text(spark, progress) or "{}").get(run_id, [])

@@ -2,22 +2,26 @@
 
 import datetime as dt
 
+from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickpress.functions.text import words
+from tickpress.functions.times import moment
 from tickpress.models.direction import direction_quality, fit_direction, labelled_days, predict_direction
 from tickpress.models.tone import fit_tone, link_texts, predict_tone, rated, tone_accuracy
 from tickpress.models.topics import company_topics, fit_topics, theme_vocabulary
 from tickpress.operators.articles import cleaned, distinct_articles
-from tickpress.operators.market_news import NewsRules
+from tickpress.operators.mentions import CompanyMatcher
+from tickpress.operators.sentiment import Lexicon
 from tickpress.session import cached, materialize
 from tickpress.sinks.tables import FolderTable
 
 
 def train_tone(items: DataFrame, labels: DataFrame, output: str, test_from: dt.date) -> DataFrame:
     """Learn tone from the links first fetched before `test_from`, test on the rest, score them all."""
-    links = materialize(link_texts(items, test_from))
+    is_test = (F.col("first_fetched_at") >= moment(test_from)).alias("is_test")
+    links = materialize(link_texts(items).select("link", is_test, "description"))
     with cached(rated(links.where(~F.col("is_test")), labels)) as examples:
         model = fit_tone(examples)
     _save(output, model, tone_accuracy(predict_tone(rated(links.where("is_test"), labels), model)))
@@ -33,18 +37,25 @@ def train_direction(spreads: DataFrame, media: DataFrame, output: str, test_from
     return predictions.select("company", "trade_date", "next_date", "went_up", "is_test", "up_probability")
 
 
-def train_topics(items: DataFrame, rules: NewsRules, count: int = 10, output: str | None = None) -> DataFrame:
-    """Learn `count` themes from all articles, and return each company's coverage and tone by theme."""
+def discover_topics(
+    items: DataFrame, matcher: CompanyMatcher, lexicon: Lexicon, aliases: DataFrame, count: int = 8
+) -> DataFrame:
+    """Learn `count` themes from all articles, and return each company's coverage and tone by theme.
+
+    Company names and words of praise or blame take no part, or they would become the themes.
+    """
     texts = cleaned(distinct_articles(items.where(F.isnotnull("description"))))
-    scored = rules.scorer(rules.matcher.tag(texts))
+    scored = lexicon.score_words(matcher.tag(texts))
     articles = materialize(scored.select("mentioned", "sentiment", words(F.col("description")).alias("words")))
-    model = fit_topics(articles, theme_vocabulary(articles, rules.matcher), count)
-    if output and model is not None:
-        model.write().overwrite().save(f"{output}/model")
-    return company_topics(articles, model, rules.aliases)
+    names = matcher.patterns.select(F.explode(words(F.col("name_pattern"))).alias("word"))
+    charged = lexicon.entries.where(F.col("polarity") != 0).select("word")
+    model = fit_topics(articles, theme_vocabulary(articles, names.union(charged)), count)
+    return company_topics(articles, model, aliases)
 
 
-def _save(output: str, model, report: DataFrame) -> None:
-    if model is not None:
+def _save(output: str, model: MLWritable | None, report: DataFrame) -> None:
+    """If there was nothing to learn from, an earlier model stays, and the report says so."""
+    trained = model is not None
+    if trained:
         model.write().overwrite().save(f"{output}/model")
-    FolderTable(report.sparkSession, f"{output}/report").overwrite(report.withColumn("trained", F.lit(model is not None)))
+    FolderTable(report.sparkSession, f"{output}/report").overwrite(report.withColumn("trained", F.lit(trained)))

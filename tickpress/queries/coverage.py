@@ -19,8 +19,7 @@ def channel_company_tone(spark: SparkSession, data_dir: str) -> DataFrame:
 def mention_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a company got over twice its mean coverage of the week before."""
     data = Inputs(spark, data_dir)
-    first_day = data.table("rss_items").agg(F.min("feed_day")).scalar()
-    return coverage.spikes(data.rules.daily_media(data.items), first_day)
+    return coverage.spikes(data.rules.daily_media(data.items), data.first_feed_day())
 
 
 def smoothed_sentiment_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,8 @@ CHANNEL_COMPANY_TONE = statement(
     SELECT *,
         mention_count / (SELECT count(*) FROM articles WHERE channel_code IS NOT DISTINCT FROM own.channel_code)
             AS coverage_share,
-        (SELECT avg(sentiment) FROM pairs WHERE company = own.company AND channel_code IS DISTINCT FROM own.channel_code)
+        (SELECT avg(sentiment) FROM pairs
+            WHERE company = own.company AND channel_code IS DISTINCT FROM own.channel_code)
             AS others_sentiment
     FROM (SELECT channel_code, company, count(*) AS mention_count, avg(sentiment) AS mean_sentiment
         FROM pairs GROUP BY ALL) own""",
@@ -35,7 +36,8 @@ MENTION_SPIKES = statement(
             FROM pairs GROUP BY ALL) own)""",
     """
     SELECT company, feed_day, mention_count, week_before / 7 AS baseline, mean_sentiment FROM days
-    WHERE feed_day >= (SELECT min(feed_day) + 7 FROM rss_items) AND mention_count >= 3 AND mention_count > 2 * baseline""",
+    WHERE feed_day >= (SELECT min(feed_day) + 7 FROM rss_items) AND mention_count >= 3
+        AND mention_count > 2 * baseline""",
 )
 
 SMOOTHED_SENTIMENT_INDEX = statement(

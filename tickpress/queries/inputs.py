@@ -4,7 +4,8 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickpress import schemas
 from tickpress.operators.articles import mentioning
@@ -26,9 +27,11 @@ class Inputs:
     data_dir: str
 
     def table(self, name: str) -> DataFrame:
+        """The named table, with its columns checked."""
         return read_table(self.spark, self._path(name), schemas.TABLES[name])
 
     def stream(self, name: str) -> DataFrame:
+        """The named table as a stream's backlog."""
         return stream_table(self.spark, self._path(name), schemas.TABLES[name])
 
     def output(self, name: str) -> str:
@@ -37,6 +40,7 @@ class Inputs:
 
     @cached_property
     def ticks(self) -> DataFrame:
+        """The tick history."""
         return self.table("tick_history")
 
     @cached_property
@@ -46,36 +50,48 @@ class Inputs:
 
     @cached_property
     def messages(self) -> DataFrame:
+        """The tick messages, spread over the cores for parsing."""
         return spread(self.table("tick_messages"))
 
     @cached_property
     def landing_files(self) -> DataFrame:
+        """The landing files, spread over the cores for parsing."""
         return spread(self.table("tick_files"))
 
     @cached_property
     def aliases(self) -> DataFrame:
+        """Each followed ticker with its alias."""
         return self.table("company_aliases")
 
     @cached_property
     def matcher(self) -> CompanyMatcher:
+        """A matcher for the company patterns."""
         return CompanyMatcher(self.table("company_patterns"))
 
     @cached_property
     def lexicon(self) -> Lexicon:
+        """The sentiment lexicon."""
         return Lexicon(self.table("sentiment_lexicon"))
 
     @cached_property
     def rules(self) -> NewsRules:
+        """Articles are read by substring matching and scored by the word list."""
         return NewsRules(self.matcher, self.lexicon.score_words, self.aliases)
 
     def mentioning(self) -> DataFrame:
+        """The cleaned feed items that name a company."""
         return mentioning(self.items, self.matcher)
 
+    def first_feed_day(self) -> Column:
+        """The day on which the news archive starts, as a subquery."""
+        return self.table("rss_items").agg(F.min("feed_day")).scalar()
+
     def followed_spreads(self, since: dt.date | None = FIRST_TRADE_DATE) -> DataFrame:
         """Daily price spreads of the dictionary's tickers. The rest of the market is not aggregated."""
         return price_spreads(daily_bars(followed(self.ticks, self.aliases), since))
 
     def dated_media(self) -> DataFrame:
+        """Mentions and tone per company and day, from the first trade date of the analysis on."""
         return self.rules.dated_media(self.items, FIRST_TRADE_DATE)
 
     def analysis(self) -> DataFrame:

@@ -21,6 +21,7 @@ def statement(*parts: str) -> str:
 
 
 def plain_text(column: str) -> str:
+    """The column with its character references decoded and its tags removed."""
     return f"""regexp_replace(array_to_string(list_transform(
         regexp_extract_all({column}, '&#?[0-9A-Za-z]+;?|[^&]+|&'),
         lambda piece: coalesce(chr(coalesce(
@@ -31,11 +32,13 @@ def plain_text(column: str) -> str:
 
 
 def decimal_number(text: str) -> str:
+    """The text as a double if it is a finite decimal number."""
     return rf"""CASE WHEN regexp_full_match({text}, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
         AND isfinite(try_cast({text} AS DOUBLE)) THEN try_cast({text} AS DOUBLE) END"""
 
 
 def clock_time(text: str) -> str:
+    """The text as a timestamp if it is exactly a date and a time of day."""
     return f"CASE WHEN regexp_full_match({text}, '{CLOCK}') THEN try_cast({text} AS TIMESTAMP) END"
 
 
@@ -47,7 +50,9 @@ def zone_offset(text: str) -> str:
 
 
 def correlation(x: str, y: str, min_points: int = 2) -> str:
-    return f"CASE WHEN count({y}) >= {min_points} AND min({x}) < max({x}) AND min({y}) < max({y}) THEN corr({x}, {y}) END"
+    """Pearson's coefficient, null with too few points or a constant side."""
+    varying = f"min({x}) < max({x}) AND min({y}) < max({y})"
+    return f"CASE WHEN count({y}) >= {min_points} AND {varying} THEN corr({x}, {y}) END"
 
 
 OHLC = """first(open_price ORDER BY tick_time, open_price NULLS FIRST) AS open_price,
@@ -164,9 +169,12 @@ SCORED = (ARTICLES, _SCORES)
 
 _MATCHES = """
 matches AS MATERIALIZED (
-    SELECT article_no, company_alias FROM articles JOIN company_patterns ON regexp_matches(description, name_pattern, 'i')
+    SELECT article_no, company_alias
+    FROM articles JOIN company_patterns ON regexp_matches(description, name_pattern, 'i')
 ),
-mentions AS (SELECT article_no, company_alias, ticker AS company FROM matches JOIN company_aliases USING (company_alias))"""
+mentions AS (
+    SELECT article_no, company_alias, ticker AS company FROM matches JOIN company_aliases USING (company_alias)
+)"""
 MENTIONS = (ARTICLES, _MATCHES)
 
 _PAIRS = """

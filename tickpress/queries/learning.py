@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tickpress.functions.times import parse_day
 from tickpress.models.clusters import stability_clusters, typical_swings
 from tickpress.models.regression import company_effects, huber_line
+from tickpress.models.tone import scorer_agreement
 from tickpress.operators.bars import daily_bars, price_spreads
 from tickpress.plans.market import FIRST_TRADE_DATE
-from tickpress.plans.training import train_direction, train_tone, train_topics
+from tickpress.plans.training import discover_topics, train_direction, train_tone
 from tickpress.queries.inputs import Inputs
 
 
@@ -42,6 +43,13 @@ def predict_next_day_direction(spark: SparkSession, data_dir: str, test_from: st
 
 
 def discover_news_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten themes learnt from the articles, with each one's share and tone in each company's coverage."""
+    """Eight themes learnt from the articles, with each one's share and tone in each company's coverage."""
     data = Inputs(spark, data_dir)
-    return train_topics(data.table("rss_items"), data.rules)
+    return discover_topics(data.table("rss_items"), data.matcher, data.lexicon, data.aliases)
+
+
+def compare_sentiment_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the word-list scorer and the rule-based scorer agree with readers' ratings."""
+    data = Inputs(spark, data_dir)
+    scorers = {"word_list": data.lexicon.score_words, "rule_based": data.lexicon.score_phrases}
+    return scorer_agreement(data.table("rss_items"), data.table("tone_labels"), scorers)

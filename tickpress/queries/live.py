@@ -32,7 +32,8 @@ def stream_tick_window_restart(spark: SparkSession, data_dir: str, stop_at: str
         run_to_end(windows.start_window_stats(topic.read_stream(spark), sink, _backlog_run(data)))
         return sink.read(spark)
 
-    first_files = materialize(deliver_and_run(messages.where(early)).select("file_name", F.lit(1).alias("run_no")).distinct())
+    sent_first = deliver_and_run(messages.where(early))
+    first_files = materialize(sent_first.select("file_name", F.lit(1).alias("run_no")).distinct())
     sent = deliver_and_run(messages.where(~early)).join(first_files, "file_name", "left").fillna({"run_no": 2})
     return windows.decode_windows(sent, "run_no")
 

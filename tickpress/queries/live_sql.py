@@ -27,7 +27,8 @@ STREAM_TICK_WINDOW_RESTART = statement(
     """
     runs AS (
         SELECT *, CASE WHEN window_end <= (
-            SELECT max(tick_time) - INTERVAL 5 MINUTE FROM live_ticks WHERE broker_time < TIMESTAMP '2024-01-31 18:02:00')
+            SELECT max(tick_time) - INTERVAL 5 MINUTE FROM live_ticks
+            WHERE broker_time < TIMESTAMP '2024-01-31 18:02:00')
             THEN 1 ELSE 2 END AS run_no
         FROM windowed)""",
     f"""
@@ -41,7 +42,8 @@ STREAM_VOLATILITY_ALERTS = statement(
     f"""
     baselines AS (
         SELECT company AS company_name, avg(volatility) AS baseline FROM (
-            SELECT company, stddev_pop(high_price) AS volatility FROM tick_history WHERE tick_time < TIMESTAMP '2024-01-26'
+            SELECT company, stddev_pop(high_price) AS volatility
+            FROM tick_history WHERE tick_time < TIMESTAMP '2024-01-26'
             GROUP BY company, {WINDOW_START} HAVING count(high_price) >= 2)
         GROUP BY ALL)""",
     """
@@ -53,10 +55,12 @@ STREAM_FEED_SESSIONS = statement(
     MESSAGES,
     """
     named AS (
-        SELECT *, tick_time > lag(tick_time) OVER (PARTITION BY company_name ORDER BY tick_time) + INTERVAL 10 MINUTE AS starts
+        SELECT *, tick_time > lag(tick_time) OVER (PARTITION BY company_name ORDER BY tick_time) + INTERVAL 10 MINUTE
+            AS starts
         FROM live_ticks WHERE company_name IS NOT NULL),
     numbered AS (
-        SELECT *, count(*) FILTER (starts) OVER (PARTITION BY company_name ORDER BY tick_time) AS session_no FROM named)""",
+        SELECT *, count(*) FILTER (starts) OVER (PARTITION BY company_name ORDER BY tick_time) AS session_no
+        FROM named)""",
     """
     SELECT company_name, min(tick_time) AS first_time, max(tick_time) AS last_time, count(*) AS tick_count,
         sum(volume) AS total_volume

@@ -34,11 +34,14 @@ LOAD_TICK_INCREMENT = statement(
     _QUOTES,
     _MARKS,
     f"""
-    numbered AS MATERIALIZED (SELECT *, dense_rank() OVER (PARTITION BY company ORDER BY polled_at) AS poll_no FROM quotes),
+    numbered AS MATERIALIZED (
+        SELECT *, dense_rank() OVER (PARTITION BY company ORDER BY polled_at) AS poll_no FROM quotes),
     replay AS (
-        SELECT DISTINCT company, 1 AS poll_no, coalesce(mark, {_NEVER}) AS mark FROM quotes LEFT JOIN marks USING (company)
+        SELECT DISTINCT company, 1 AS poll_no, coalesce(mark, {_NEVER}) AS mark
+        FROM quotes LEFT JOIN marks USING (company)
         UNION ALL
-        SELECT company, replay.poll_no + 1, coalesce(max(tick_time) FILTER (tick_time > mark AND tick_time <= polled_at), mark)
+        SELECT company, replay.poll_no + 1,
+            coalesce(max(tick_time) FILTER (tick_time > mark AND tick_time <= polled_at), mark)
         FROM replay JOIN numbered USING (company, poll_no) GROUP BY company, replay.poll_no, mark)""",
     f"""
     SELECT company, polled_at, tick_time, {MEASURES} FROM numbered JOIN replay USING (company, poll_no)
@@ -69,7 +72,8 @@ LOAD_FRESHNESS_REPORT = statement(
     SELECT company, nullif(mark, {_NEVER}) AS mark_time, max(tick_time) AS newest_tick,
         count(DISTINCT tick_time) FILTER (nullif(mark, {_NEVER}) IS NULL OR tick_time > mark) AS ticks_after_mark,
         CASE WHEN mark_time IS NULL THEN 'never_loaded' WHEN newest_tick IS NULL THEN 'no_history'
-            WHEN mark_time < newest_tick THEN 'behind' WHEN mark_time > newest_tick THEN 'ahead' ELSE 'current' END AS status
+            WHEN mark_time < newest_tick THEN 'behind' WHEN mark_time > newest_tick THEN 'ahead'
+            ELSE 'current' END AS status
     FROM marks FULL JOIN (FROM tick_history WHERE company IS NOT NULL AND tick_time IS NOT NULL) USING (company)
     GROUP BY company, mark""",
 )

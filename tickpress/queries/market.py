@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickpress.functions.times import moment, parse_day, publication_time
-from tickpress.operators import analysis, market_news
-from tickpress.operators.bars import BAR_KEY, daily_bars
+from tickpress.operators import analysis, coverage, market_news
+from tickpress.operators.articles import enriched_articles
+from tickpress.operators.bars import BAR_KEY
+from tickpress.operators.correlations import move_correlations
 from tickpress.operators.mentions import followed
 from tickpress.operators.peers import with_shared_articles
 from tickpress.operators.shaping import computed_once
 from tickpress.plans import market as jobs
-from tickpress.plans.articles import write_enriched
 from tickpress.plans.rebuild import rebuild
 from tickpress.queries.inputs import Inputs
 from tickpress.schemas import PRICES
@@ -21,7 +22,9 @@ from tickpress.sinks.tables import FolderTable
 def join_bars_with_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the enriched and the joined table, and return each daily bar with its day's articles."""
     data = Inputs(spark, data_dir)
-    enriched = write_enriched(data.table("rss_items"), data.matcher, data.lexicon.score_words, data.output("enriched"))
+    # The join selects articles by day only, so this copy of its input goes without channel folders.
+    enriched = FolderTable(spark, data.output("enriched"), ("feed_day",))
+    enriched.overwrite(enriched_articles(data.table("rss_items"), data.matcher, data.lexicon.score_words))
     joined = jobs.write_joined(data.ticks, enriched.read(), data.aliases, data.output("joined"))
     article = ("title", "link", "description", "pub_date", "sentiment", "channel_code", "rss_date")
     return joined.read().select(*BAR_KEY, *PRICES, *article)
@@ -36,7 +39,7 @@ def media_daily_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
 def media_market_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write both aggregate tables and join them: price spreads beside attention, per company and day."""
     data = Inputs(spark, data_dir)
-    jobs.write_financial_aggregates(daily_bars(data.ticks, jobs.FIRST_TRADE_DATE), data.output("financial"))
+    jobs.write_financial_from_ticks(data.ticks, data.output("financial"))
     jobs.write_media_from_items(data.items, data.ticks, data.rules, data.output("media"))
     return jobs.read_analysis(spark, data.output("financial"), data.output("media"))
 
@@ -109,6 +112,15 @@ def next_session_media(spark: SparkSession, data_dir: str) -> DataFrame:
     return market_news.carry_to_next_session(data.rules.daily_media(data.items), data.followed_spreads(since=None))
 
 
+def mention_spike_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How shares moved against the median followed company around a spike in coverage, by its tone."""
+    data = Inputs(spark, data_dir)
+    spreads = materialize(data.followed_spreads(since=None))
+    spikes = coverage.spikes(data.rules.daily_media(data.items), data.first_feed_day())
+    spikes = spikes.withColumn("sentiment_sum", F.col("mean_sentiment") * F.col("mention_count"))
+    return analysis.event_returns(spreads, market_news.carry_to_next_session(spikes, spreads))
+
+
 def article_price_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a company's price moved in the half hour after an article about it was published."""
     data = Inputs(spark, data_dir)
@@ -121,4 +133,4 @@ def article_price_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_move_correlation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which followed companies move together, and how many articles name them together."""
     data = Inputs(spark, data_dir)
-    return with_shared_articles(analysis.move_correlations(data.followed_spreads()), data.mentioning(), data.aliases)
+    return with_shared_articles(move_correlations(data.followed_spreads()), data.mentioning(), data.aliases)

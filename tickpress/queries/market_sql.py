@@ -1,5 +1,6 @@
 """What the market queries return, in DuckDB SQL."""
 
+from tickpress.queries.coverage_sql import MENTION_SPIKES
 from tickpress.queries.inputs_sql import (
     ANALYSIS,
     ANALYSIS_OF_BARS,
@@ -20,7 +21,8 @@ _FENCED = """
             close_open_difference BETWEEN lower_fence AND upper_fence AS inside
         FROM analysis JOIN (
             SELECT company, quantile_cont(close_open_difference, 0.25) AS q1,
-                quantile_cont(close_open_difference, 0.5) AS median_value, quantile_cont(close_open_difference, 0.75) AS q3
+                quantile_cont(close_open_difference, 0.5) AS median_value,
+                quantile_cont(close_open_difference, 0.75) AS q3
             FROM analysis GROUP BY ALL) USING (company)
         WHERE close_open_difference IS NOT NULL)"""
 
@@ -51,14 +53,16 @@ REBUILD_ALL_TABLES = statement(
 MENTION_RANKING_FOR_DAY = statement(
     *ANALYSIS,
     """
-    SELECT company, mention_count, mean_sentiment, row_number() OVER (ORDER BY mention_count, company)::INTEGER AS rank_no
+    SELECT company, mention_count, mean_sentiment,
+        row_number() OVER (ORDER BY mention_count, company)::INTEGER AS rank_no
     FROM analysis WHERE trade_date = DATE '2024-01-09'""",
 )
 
 TOP_MENTIONED_PER_DAY = statement(
     *ANALYSIS,
     """
-    SELECT trade_date, row_number() OVER (PARTITION BY trade_date ORDER BY mention_count DESC, company)::INTEGER AS rank_no,
+    SELECT trade_date,
+        row_number() OVER (PARTITION BY trade_date ORDER BY mention_count DESC, company)::INTEGER AS rank_no,
         company, mention_count, mention_count / sum(mention_count) OVER (PARTITION BY trade_date) AS mention_share,
         mean_sentiment, close_open_difference
     FROM analysis QUALIFY rank_no <= 3""",
@@ -80,7 +84,8 @@ PRICE_STABILITY_BOX_SUMMARY = statement(
     *ANALYSIS,
     _FENCED,
     """
-    SELECT company, count(*) AS day_count, q1, median_value, q3, min(close_open_difference) FILTER (inside) AS whisker_low,
+    SELECT company, count(*) AS day_count, q1, median_value, q3,
+        min(close_open_difference) FILTER (inside) AS whisker_low,
         max(close_open_difference) FILTER (inside) AS whisker_high, count(*) FILTER (NOT inside) AS outlier_count
     FROM fenced GROUP BY ALL""",
 )
@@ -98,7 +103,8 @@ BUSY_VERSUS_QUIET_NEWS_DAYS = statement(
     *ANALYSIS,
     """
     days AS (
-        SELECT financial.*, coalesce(mention_count, 0) AS mentions FROM financial LEFT JOIN media USING (company, trade_date)
+        SELECT financial.*, coalesce(mention_count, 0) AS mentions
+        FROM financial LEFT JOIN media USING (company, trade_date)
         WHERE company IN (SELECT ticker FROM company_aliases))""",
     """
     SELECT company, CASE WHEN mentions > usual THEN 'busy' ELSE 'quiet' END AS day_kind, count(*) AS day_count,
@@ -115,9 +121,13 @@ SENTIMENT_LEAD_LAG = statement(
         SELECT company, mean_sentiment, bar_no, unnest([-3, -2, -1, 0, 1, 2, 3]) AS lag_days
         FROM media JOIN numbered USING (company, trade_date)),
     points AS (
-        SELECT lagged.company, lag_days, close_open_difference AS y, CASE WHEN y IS NOT NULL THEN mean_sentiment END AS x
-        FROM lagged LEFT JOIN numbered ON numbered.company = lagged.company AND numbered.bar_no = lagged.bar_no + lag_days)""",
-    f"SELECT company, lag_days, count(y) AS pair_count, {correlation('x', 'y', 3)} AS correlation FROM points GROUP BY ALL",
+        SELECT lagged.company, lag_days, close_open_difference AS y,
+            CASE WHEN y IS NOT NULL THEN mean_sentiment END AS x
+        FROM lagged
+        LEFT JOIN numbered ON numbered.company = lagged.company AND numbered.bar_no = lagged.bar_no + lag_days)""",
+    f"""
+    SELECT company, lag_days, count(y) AS pair_count, {correlation("x", "y", 3)} AS correlation
+    FROM points GROUP BY ALL""",
 )
 
 NEXT_SESSION_MEDIA = statement(
@@ -125,7 +135,8 @@ NEXT_SESSION_MEDIA = statement(
     *PAIRS,
     """
     assigned AS (
-        SELECT *, (SELECT min(trade_date) FROM bars WHERE company = pairs.company AND trade_date >= feed_day) AS trade_date
+        SELECT *,
+            (SELECT min(trade_date) FROM bars WHERE company = pairs.company AND trade_date >= feed_day) AS trade_date
         FROM pairs)""",
     """
     SELECT company, trade_date, count(*) AS mention_count, count(*) FILTER (feed_day < trade_date) AS carried_count,
@@ -133,6 +144,29 @@ NEXT_SESSION_MEDIA = statement(
     FROM assigned JOIN bars USING (company, trade_date) GROUP BY ALL""",
 )
 
+MENTION_SPIKE_RETURNS = statement(
+    *BARS,
+    f"""
+    spike_days AS (
+        SELECT bars.company, trade_date, round(weighted_avg(mean_sentiment, mention_count), 9) AS sentiment
+        FROM ({MENTION_SPIKES}) spikes ASOF JOIN bars ON spikes.company = bars.company AND feed_day <= trade_date
+        GROUP BY ALL),
+    moves AS (
+        SELECT company, trade_date, move - median(move) OVER (PARTITION BY trade_date) AS excess,
+            row_number() OVER (PARTITION BY company ORDER BY trade_date) AS bar_no
+        FROM (SELECT *, 100 * (close_price - open_price) / open_price AS move FROM bars)
+        WHERE open_price > 0 AND close_price > 0 AND company IN (SELECT ticker FROM company_aliases)),
+    wanted AS (
+        SELECT company, bar_no, unnest([-3, -2, -1, 0, 1, 2, 3]) AS lag_days,
+            CASE WHEN sentiment > 0.05 THEN 'positive' WHEN sentiment < -0.05 THEN 'negative' ELSE 'neutral' END AS tone
+        FROM spike_days JOIN moves USING (company, trade_date))""",
+    """
+    SELECT tone, lag_days, count(excess) AS event_count, avg(excess) AS mean_excess_pct,
+        stddev_samp(excess) / sqrt(count(excess)) AS standard_error
+    FROM wanted LEFT JOIN moves ON moves.company = wanted.company AND moves.bar_no = wanted.bar_no + lag_days
+    GROUP BY ALL""",
+)
+
 ARTICLE_PRICE_REACTION = statement(
     *PAIRS,
     PUBLISHED,

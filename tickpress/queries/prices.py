@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickpress.operators import audits, bars
+from tickpress.operators import audits, bars, screening
 from tickpress.operators.messages import timed_ticks
-from tickpress.plans.market import FIRST_TRADE_DATE, write_financial_aggregates
+from tickpress.plans.market import FIRST_TRADE_DATE, write_financial_from_ticks
 from tickpress.plans.messages import write_decoded
 from tickpress.queries.inputs import Inputs
 
@@ -19,7 +19,17 @@ def daily_ohlc_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def financial_daily_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the financial aggregate table: daily prices with their move and range."""
     data = Inputs(spark, data_dir)
-    return write_financial_aggregates(bars.daily_bars(data.ticks, FIRST_TRADE_DATE), data.output("financial")).read()
+    return write_financial_from_ticks(data.ticks, data.output("financial")).read()
+
+
+def hourly_volume_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's hourly prices with the volume traded and the volume-weighted price."""
+    return bars.intraday_bars(Inputs(spark, data_dir).ticks)
+
+
+def screened_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily bars without defective ticks and price spikes, beside the range that those would give."""
+    return screening.screened_bars(Inputs(spark, data_dir).ticks)
 
 
 def history_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +63,11 @@ def tick_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.tick_gaps(Inputs(spark, data_dir).ticks)
 
 
+def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole days that a company's history lacks although its exchange was open."""
+    return screening.missing_sessions(Inputs(spark, data_dir).ticks)
+
+
 def parse_tick_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tick message as a typed tick with a status; unusable ones also go to an error table."""
     data = Inputs(spark, data_dir)

@@ -1,11 +1,41 @@
 """What the price queries return, in DuckDB SQL."""
 
-from tickpress.queries.inputs_sql import BARS, MEASURES, MESSAGES, WINDOW_MEASURES, WINDOW_START, statement
+from tickpress.queries.inputs_sql import BARS, MEASURES, MESSAGES, OHLC, WINDOW_MEASURES, WINDOW_START, statement
 
 DAILY_OHLC_BARS = statement(*BARS, "SELECT * FROM bars")
 
 FINANCIAL_DAILY_AGGREGATES = statement(*BARS, "SELECT * FROM financial")
 
+HOURLY_VOLUME_BARS = f"""
+    SELECT company, date_trunc('hour', tick_time) AS bar_start, {OHLC},
+        coalesce(sum(volume) FILTER (counts), 0)::BIGINT AS volume,
+        sum(close_price * volume) FILTER (counts) / sum(volume) FILTER (counts) AS weighted_price
+    FROM (
+        SELECT *, (volume > 0 AND close_price > 0) IS TRUE AS traded, traded AND row_number() OVER (
+            PARTITION BY company, tick_time ORDER BY traded DESC, volume DESC, close_price DESC) = 1 AS counts
+        FROM tick_history WHERE company IS NOT NULL AND tick_time IS NOT NULL)
+    GROUP BY ALL"""
+
+SCREENED_DAILY_BARS = statement(
+    f"""
+    sound AS (
+        SELECT * FROM tick_history WHERE tick_time::DATE = trade_date AND low_price > 0 AND coalesce(volume, 0) >= 0
+            AND open_price BETWEEN low_price AND high_price AND close_price BETWEEN low_price AND high_price),
+    slots AS (SELECT company, trade_date, {WINDOW_START}, min(close_price) AS lowest FROM sound GROUP BY ALL),
+    levels AS (SELECT company, trade_date, median(lowest) AS usual FROM slots GROUP BY ALL),
+    screened AS (
+        SELECT company, trade_date, {OHLC}, count(*) AS kept FROM sound JOIN levels USING (company, trade_date)
+        WHERE high_price <= usual * 1.5 AND low_price * 1.5 >= usual GROUP BY ALL),
+    days AS (
+        SELECT company, trade_date, count(*) AS tick_count, max(high_price) - min(low_price) AS unscreened_range
+        FROM tick_history WHERE company IS NOT NULL AND trade_date IS NOT NULL AND tick_time IS NOT NULL
+        GROUP BY ALL)""",
+    """
+    SELECT company, trade_date, open_price, high_price, low_price, close_price, tick_count,
+        tick_count - coalesce(kept, 0) AS rejected_count, unscreened_range
+    FROM days LEFT JOIN screened USING (company, trade_date)""",
+)
+
 HISTORY_WINDOW_STATS = f"""
     SELECT company, {WINDOW_START} AS window_start, window_start + INTERVAL 5 MINUTE AS window_end,
         {WINDOW_MEASURES}, sum(volume)::BIGINT AS total_volume
@@ -58,11 +88,26 @@ TICK_HISTORY_QUALITY = f"""
 TICK_GAP_REPORT = """
     SELECT *, (epoch_us(gap_end) - epoch_us(gap_start)) // 1000000 AS gap_seconds
     FROM (
-        SELECT company, trade_date, lag(tick_time) OVER (PARTITION BY company, trade_date ORDER BY tick_time) AS gap_start,
-            tick_time AS gap_end
+        SELECT company, trade_date,
+            lag(tick_time) OVER (PARTITION BY company, trade_date ORDER BY tick_time) AS gap_start, tick_time AS gap_end
         FROM tick_history WHERE company IS NOT NULL AND trade_date IS NOT NULL AND tick_time IS NOT NULL)
     WHERE gap_end > gap_start + INTERVAL 5 MINUTE"""
 
+MISSING_TRADING_DAYS = statement(
+    *BARS,
+    r"""
+    listings AS (
+        SELECT company, regexp_extract(company, '\.([^.]*)$', 1) AS exchange,
+            unnest(generate_series(min(trade_date), max(trade_date), INTERVAL 1 DAY))::DATE AS trade_date
+        FROM bars WHERE company IS NOT NULL GROUP BY company)""",
+    """
+    SELECT company, exchange, trade_date AS missing_date, count(first_time) OVER peers AS peers_trading,
+        count(*) OVER peers - 1 AS peers_listed
+    FROM listings LEFT JOIN bars USING (company, trade_date)
+    WINDOW peers AS (PARTITION BY exchange, trade_date)
+    QUALIFY first_time IS NULL AND peers_trading > peers_listed / 2""",
+)
+
 PARSE_TICK_MESSAGES = statement(MESSAGES, "SELECT * EXCLUDE (broker_time, time_text) FROM decoded")
 
 LATE_TICK_AUDIT = statement(

@@ -54,7 +54,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**files.NO_CHECKSUM_FILES).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

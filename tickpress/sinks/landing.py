@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickpress import schemas
-from tickpress.session import settings
-from tickpress.sinks.tables import PARALLEL_WRITE, arrange
+from tickpress.sinks.partitions import write_folder
 
 # Landing files are read whole, so a busy company's load is split into files of a few megabytes.
 TICKS_PER_FILE = 100_000
@@ -14,7 +13,5 @@ TICKS_PER_FILE = 100_000
 def write_landing_files(ticks: DataFrame, folder: str, load: Column) -> None:
     """Write CSV with header under `company=<ticker>/load=<load>`, replacing loads of the same name."""
     cells = (F.col(column).cast("string").alias(header) for column, header in schemas.CSV_HEADER.items())
-    rows = arrange(ticks.select(*cells, "company", load.cast("string").alias("load")), ["company", "load"])
-    writer = rows.write.mode("overwrite").partitionBy("company", "load")
-    with settings(ticks.sparkSession, PARALLEL_WRITE):
-        writer.options(header=True, partitionOverwriteMode="dynamic", maxRecordsPerFile=TICKS_PER_FILE).csv(folder)
+    rows = ticks.select(*cells, "company", load.cast("string").alias("load"))
+    write_folder(rows, folder, ["company", "load"], "partitions", "csv", header=True, maxRecordsPerFile=TICKS_PER_FILE)

@@ -1,15 +1,15 @@
 """Stored tables: Parquet folders and catalog tables behind the same few write operations.
 
-A table has one writer at a time. Partitioned writes are rebalanced, so a small partition becomes
-one file and a hot one is split over many tasks.
+A table has one writer at a time. Every operation can be repeated after a failure.
 """
 
+import datetime as dt
 import json
 import time
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,50 +17,24 @@ from tickpress import files
 from tickpress.functions.expressions import among, quoted
 from tickpress.operators.shaping import without_matches
 from tickpress.session import cached, settings
+from tickpress.sinks.partitions import (
+    NULL_PARTITION,
+    PARALLEL_WRITE,
+    arrange,
+    partition_values,
+    restore_empty_texts,
+    write_folder,
+)
 from tickpress.sources.tables import is_path
 
-# Spark files both null and the empty text under the first name. The second keeps them apart.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_EMPTY_PARTITION = "__EMPTY__"
-
-# Writing costs per file as well as per byte, so even a small write should use every core.
-PARALLEL_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
-
-
-def arrange(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Distribute rows for a write that is partitioned by these columns."""
-    if not partition_by:
-        return rows
-    return _swap_text(rows, partition_by, "", _EMPTY_PARTITION).hint("rebalance", *partition_by)
-
-
-def partition_values(rows: DataFrame, column: str) -> set:
-    """The partitions that rows fall in: no more values than the table has folders."""
-    return {row[0] for row in rows.select(column).distinct().collect()}
-
-
-@dataclass(frozen=True)
-class KeyBuckets:
-    """Partitioning by a hash of the key, for a table whose rows have no date that stays put."""
-
-    key: str
-    count: int
-
-    @property
-    def column(self) -> str:
-        """The count is part of the name, so that a writer with another count is refused."""
-        return f"bucket_of_{self.count}"
-
-    def assign(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self.column, F.pmod(F.xxhash64(self.key), F.lit(self.count)))
-
 
 @dataclass(frozen=True)
 class FolderTable:
     """A Parquet folder that any Spark reader can open.
 
     `_table.json` records the columns after each write, so that an empty table stays readable and
-    partition columns keep their types and places.
+    partition columns keep their types and places. A folder that holds anything but a table with the
+    same partitioning is never written to.
     """
 
     spark: SparkSession
@@ -68,6 +42,7 @@ class FolderTable:
     partition_by: tuple[str, ...] = ()
 
     def exists(self) -> bool:
+        """Whether the table has been written, even without rows."""
         return bool(self._description() or files.children(self.spark, self.path))
 
     def columns(self) -> list[str]:
@@ -76,47 +51,47 @@ class FolderTable:
         return StructType.fromJson(description["schema"]).names if description else self.read().columns
 
     def read(self) -> DataFrame:
-        description = self._description()
+        """The stored rows, with their columns as they were written."""
+        reader, description = self.spark.read.options(**files.NO_CHECKSUM_FILES), self._description()
         if not description:
-            return self.spark.read.parquet(self.path)
+            return reader.parquet(self.path)
         schema = StructType.fromJson(description["schema"])
-        rows = self.spark.read.schema(schema).parquet(self.path)
+        rows = reader.schema(schema).parquet(self.path)
         if rows.columns != schema.names:
             rows = rows.select(*map(quoted, schema.names))
-        return _swap_text(rows, description["partition_by"], _EMPTY_PARTITION, "")
+        return restore_empty_texts(rows, description["partition_by"])
 
     def read_partitions(self, values: Collection) -> DataFrame:
         """The rows whose first partition column has one of these values."""
         return self.read().where(among(F.col(self.partition_by[0]), values))
 
     def overwrite(self, rows: DataFrame) -> None:
-        self._save(rows, self.path, self.partition_by, "overwrite")
-        self._describe(rows)
-
-    def append(self, rows: DataFrame) -> None:
-        self.prepare_update()
-        self._save(rows, self.path, self.partition_by, "append")
+        """Make `rows`, which must not be read from this table, its whole content."""
+        self._check_layout()
+        write_folder(rows, self.path, self.partition_by, replace="all")
         self._describe(rows)
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose keys their partitions lack. Repeating the call adds nothing."""
         self.prepare_update()
-        if not self.exists():
-            self.append(rows)
-            return
-        with cached(rows):
-            self.append(without_matches(rows, self._read_touched(rows), keys))
+        if self.exists():
+            with cached(rows):
+                missing = without_matches(rows, self._read_touched(rows), keys)
+                write_folder(missing, self.path, self.partition_by, replace="nothing")
+        else:
+            write_folder(rows, self.path, self.partition_by, replace="nothing")
+        self._describe(rows)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall in. The rows must not be read from this table."""
         self.prepare_update()
-        self._save(rows, self.path, self.partition_by, "overwrite", "dynamic")
+        write_folder(rows, self.path, self.partition_by, replace="partitions")
         self._describe(rows)
 
-    def replace_day(self, rows: DataFrame, day) -> None:
+    def replace_day(self, rows: DataFrame, day: dt.date) -> None:
         """Make `rows`, even none, the whole content of one date of the first partition column."""
         self.prepare_update()
-        self._save_day(rows, day)
+        self._write_day(rows, str(day))
         self._describe(rows)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
@@ -132,7 +107,7 @@ class FolderTable:
         """Put `changes` in place of the stored rows with the same keys in their partitions."""
         self.merge(changes, lambda stored, new: without_matches(stored, new, keys).unionByName(new))
 
-    def rewrite(self, rows: DataFrame, vacated: Collection = ()) -> None:
+    def rewrite(self, rows: DataFrame, vacated: Collection[dt.date | None] = ()) -> None:
         """Replace partitions by rows that were computed from them, after `prepare_update`.
 
         Spark swaps partitions one by one, and a stop in between would lose rows that exist nowhere
@@ -140,17 +115,22 @@ class FolderTable:
         Dates in `vacated` are emptied if no row falls in them.
         """
         stage = f"{self.path}/_pending/{time.time_ns()}"
-        rows.write.parquet(f"{stage}/rows")
-        plan = {"schema": rows.schema.jsonValue(), "vacated": [day and str(day) for day in vacated]}
+        write_folder(rows, f"{stage}/rows", (), replace="nothing")
+        plan = {"schema": rows.schema.jsonValue(), "vacated": list(map(_folder_value, vacated))}
         files.write_text(self.spark, f"{stage}/plan.json", json.dumps(plan))
-        self._finish(stage)
+        self._swap_in(stage)
         system, own_stage = files.locate(self.spark, stage)
+        # The plan goes first, so that a stage left half removed is never taken for an unfinished one.
+        system.delete(own_stage.suffix("/plan.json"), False)
         system.delete(own_stage, True)
 
     def prepare_update(self) -> None:
-        """Finish an interrupted rewrite, and refuse a folder that is partitioned differently."""
+        """Refuse a folder that is not this table, and finish an interrupted rewrite."""
+        self._check_layout()
         for stage in files.children(self.spark, f"{self.path}/_pending"):
-            self._finish(f"{self.path}/_pending/{stage}")
+            self._swap_in(f"{self.path}/_pending/{stage}")
+
+    def _check_layout(self) -> None:
         if description := self._description():
             fits = tuple(description["partition_by"]) == self.partition_by
         else:
@@ -162,28 +142,23 @@ class FolderTable:
     def _read_touched(self, rows: DataFrame) -> DataFrame:
         return self.read_partitions(partition_values(rows, self.partition_by[0])) if self.partition_by else self.read()
 
-    def _finish(self, stage: str) -> None:
+    def _swap_in(self, stage: str) -> None:
+        """Apply a stage, unless it was never completed or has been applied before."""
         plan = json.loads(files.read_text(self.spark, f"{stage}/plan.json") or "{}")
         if not plan or files.exists(self.spark, f"{stage}/applied"):
             return
         rows = self.spark.read.schema(StructType.fromJson(plan["schema"])).parquet(f"{stage}/rows")
-        self._save(rows, self.path, self.partition_by, "overwrite", "dynamic")
+        write_folder(rows, self.path, self.partition_by, replace="partitions")
         if plan["vacated"]:
-            filled = {day and str(day) for day in partition_values(rows, self.partition_by[0])}
-            for day in set(plan["vacated"]) - filled:
-                self._save_day(rows.limit(0), day)
+            filled = map(_folder_value, partition_values(rows, self.partition_by[0]))
+            for day in set(plan["vacated"]).difference(filled):
+                self._write_day(rows.limit(0), day)
         self._describe(rows)
         files.write_text(self.spark, f"{stage}/applied", "")
 
-    def _save_day(self, rows: DataFrame, day) -> None:
+    def _write_day(self, rows: DataFrame, day: str) -> None:
         first, *rest = self.partition_by
-        self._save(rows.drop(first), f"{self.path}/{first}={day or _NULL_PARTITION}", rest, "overwrite")
-
-    @staticmethod
-    def _save(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str, scope: str = "static") -> None:
-        writer = arrange(rows, partition_by).write.mode(mode).option("partitionOverwriteMode", scope)
-        with settings(rows.sparkSession, PARALLEL_WRITE if partition_by else {}):
-            writer.parquet(path, partitionBy=list(partition_by) or None)
+        write_folder(rows.drop(first), f"{self.path}/{first}={day}", rest, replace="all")
 
     def _description(self) -> dict:
         return json.loads(files.read_text(self.spark, f"{self.path}/_table.json") or "{}")
@@ -203,17 +178,22 @@ class CatalogTable:
     partition_by: tuple[str, ...] = ()
 
     def exists(self) -> bool:
+        """Whether the catalog knows the table."""
         return self.spark.catalog.tableExists(self.name)
 
     def columns(self) -> list[str]:
+        """The column names. A catalog keeps the partition columns last."""
         return self.read().columns
 
     def read(self) -> DataFrame:
-        return _swap_text(self.spark.table(self.name), self.partition_by, _EMPTY_PARTITION, "")
+        """The stored rows."""
+        return restore_empty_texts(self.spark.table(self.name), self.partition_by)
 
     def overwrite(self, rows: DataFrame) -> None:
+        """Make `rows` the table's whole content, in their own columns."""
+        writer = arrange(rows, self.partition_by).write
         with settings(self.spark, PARALLEL_WRITE):
-            self._writer(rows).saveAsTable(self.name, "parquet", "overwrite", list(self.partition_by) or None)
+            writer.saveAsTable(self.name, "parquet", "overwrite", list(self.partition_by) or None)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall in."""
@@ -221,9 +201,9 @@ class CatalogTable:
             self.overwrite(rows)
             return
         with settings(self.spark, {**PARALLEL_WRITE, "spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-            self._writer(self._aligned(rows)).insertInto(self.name, overwrite=True)
+            arrange(self._aligned(rows), self.partition_by).write.insertInto(self.name, overwrite=True)
 
-    def replace_day(self, rows: DataFrame, day) -> None:
+    def replace_day(self, rows: DataFrame, day: dt.date) -> None:
         """Make `rows`, even none, the whole content of one date of the first partition column."""
         if not self.exists():
             self.overwrite(rows)
@@ -234,9 +214,6 @@ class CatalogTable:
         with settings(self.spark, {**PARALLEL_WRITE, "spark.sql.sources.partitionOverwriteMode": "static"}):
             self.spark.sql(statement, rows=arrange(self._aligned(rows).drop(first), rest))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return arrange(rows, self.partition_by).write
-
     def _aligned(self, rows: DataFrame) -> DataFrame:
         """Inserts go by position, and into a table without our partitions they would replace it all."""
         stored = self.spark.catalog.listColumns(self.name)
@@ -254,8 +231,5 @@ def open_table(spark: SparkSession, location: str, partition_by: Sequence[str] =
     return kind(spark, location, tuple(partition_by))
 
 
-def _swap_text(rows: DataFrame, columns: Sequence[str], old: str, new: str) -> DataFrame:
-    texts = [name for name, data_type in rows.dtypes if name in columns and data_type == "string"]
-    if not texts:
-        return rows
-    return rows.withColumns({name: F.when(F.col(name) == old, new).otherwise(F.col(name)) for name in texts})
+def _folder_value(day: dt.date | None) -> str:
+    return NULL_PARTITION if day is None else str(day)

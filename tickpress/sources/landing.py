@@ -3,15 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Landing files are named after a time, with colons, which Hadoop's checksummed local file system
-# cannot open. The two `fs.file` options do not touch other file systems.
-_OPTIONS = {
-    "wholetext": "true",
-    "recursiveFileLookup": "true",
-    "pathGlobFilter": "*.csv",
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
+from tickpress.files import NO_CHECKSUM_FILES
+
+_OPTIONS = {"wholetext": "true", "recursiveFileLookup": "true", "pathGlobFilter": "*.csv", **NO_CHECKSUM_FILES}
 
 
 def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:

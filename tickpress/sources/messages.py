@@ -23,13 +23,23 @@ class KafkaTopic:
     starting_offsets: str = "latest"
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", self.servers)
-        return self.from_records(reader.options(subscribe=self.topic, startingOffsets=self.starting_offsets).load())
+        """The topic's messages, split over all cores even if it has a single partition."""
+        records = (
+            spark.readStream.format("kafka")
+            .option("kafka.bootstrap.servers", self.servers)
+            .option("subscribe", self.topic)
+            .option("startingOffsets", self.starting_offsets)
+            .option("minPartitions", spark.sparkContext.defaultParallelism)
+            .load()
+        )
+        return self.from_records(records)
 
     def write_stream(self, messages: DataFrame) -> DataStreamWriter:
+        """A writer that sends a stream's messages to the topic."""
         return self._address(_values(messages).writeStream)
 
     def write(self, messages: DataFrame) -> None:
+        """Send a batch of messages to the topic."""
         self._address(_values(messages).write).save()
 
     @staticmethod
@@ -52,6 +62,7 @@ class JsonLinesFolder:
     path: str
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
+        """The messages of the files that appear in the folder."""
         return self._from_lines(spark.readStream.text(self.path))
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -59,9 +70,11 @@ class JsonLinesFolder:
         return self._from_lines(spark.read.text(self.path))
 
     def write_stream(self, messages: DataFrame) -> DataStreamWriter:
+        """A writer that adds a stream's messages to the folder."""
         return _values(messages).writeStream.format("text").option("path", self.path)
 
     def write(self, messages: DataFrame) -> None:
+        """Add a batch of messages to the folder."""
         _values(messages).write.mode("append").text(self.path)
 
     @staticmethod
@@ -81,6 +94,7 @@ class TopicArchive:
     path: str
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
+        """The archived messages, and those of files added later."""
         return stream_table(spark, self.path, schemas.TABLES["tick_messages"])
 
 

@@ -18,6 +18,7 @@ def is_path(location: str) -> bool:
 
 
 def require_columns(rows: DataFrame, columns: Iterable[str], subject: str) -> None:
+    """Fail, naming `subject`, unless the rows have all these columns."""
     present = set(rows.columns)
     missing = [name for name in columns if name not in present]
     if missing:

@@ -31,6 +31,7 @@ class Run:
     state_partitions: int | None = None
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        """Start the writer's query with this checkpoint and trigger."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
         # A query copies the session's settings when it starts.

@@ -18,7 +18,8 @@ from tickpress.operators.mentions import by_ticker, followed
 from tickpress.operators.messages import decode_messages, timed_ticks
 from tickpress.operators.shaping import spread
 from tickpress.session import cached
-from tickpress.sinks.tables import FolderTable, partition_values
+from tickpress.sinks.partitions import partition_values
+from tickpress.sinks.tables import FolderTable
 from tickpress.streaming.running import Run
 
 
@@ -74,6 +75,7 @@ def start_landing_watch(
 
 
 def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
+    """One row per file that the landing watch has seen."""
     return FolderTable(spark, ledger).read().drop("load_id")
 
 
