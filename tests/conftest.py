@@ -1,9 +1,15 @@
 import os
+import sys
 
 import pytest
 from pyspark.sql import SparkSession
 
-pytest.register_assert_rewrite("tests.support")
+from tests.support import DICTIONARIES, table
+from tickpress.operators.market_news import NewsRules
+from tickpress.operators.mentions import CompanyMatcher
+from tickpress.operators.sentiment import Lexicon
+
+LINUX = sys.platform == "linux"
 
 
 @pytest.fixture(scope="session")
@@ -13,7 +19,11 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .appName("tickpress-tests")
         .config("spark.driver.memory", "6g")
+        # Without its native library, Hadoop starts a process for each local file; this makes that cheaper.
+        .config("spark.driver.extraJavaOptions", "-Djdk.lang.Process.launchMechanism=VFORK" if LINUX else "")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -30,3 +40,10 @@ def spark(tmp_path_factory):
 def data_root() -> str:
     """The folder that holds the sample data sets."""
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def rules(spark) -> NewsRules:
+    """Reads articles by the small dictionaries of `tests.support`."""
+    patterns, aliases, lexicon = (table(spark, name, rows) for name, rows in DICTIONARIES.items())
+    return NewsRules(CompanyMatcher(patterns), Lexicon(lexicon).score_words, aliases)

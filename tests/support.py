@@ -3,15 +3,26 @@
 import datetime as dt
 import json
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from typing import NoReturn
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tickpress import schemas
 
+# Companies made up for the tests. Two tickers share an alias, one has no pattern, one pattern no ticker.
+DICTIONARIES = {
+    "company_patterns": [("ALPHA", "Alpha"), ("BETA", "Beta|Bee ?Corp"), ("GAMMA", "Gamma")],
+    "company_aliases": [("A", "ALPHA"), ("B", "BETA"), ("B2", "BETA"), ("D", "DELTA")],
+    "sentiment_lexicon": [("good", 0.5), ("bad", -0.5), ("great", 1.0), ("flat", 0.0)],
+}
+
 ARROW_TYPES = {
     "string": pa.string(),
     "binary": pa.binary(),
@@ -44,10 +55,20 @@ def item(description: str | None, link: str | None = "link", **other) -> dict:
     return {"link": link, "description": description, **usual, **other}
 
 
+def quote(polled_at: str, bar_time: str, close: float | None = 1.0, company: str = "A") -> dict:
+    """A provider's row. A bare `bar_time` is a wall clock five hours behind UTC."""
+    zoned = bar_time if len(bar_time) > len("00:00:00") else f"{at(bar_time)}-05:00"
+    return {"company": company, "polled_at": at(polled_at), "bar_time": zoned, "close_price": close}
+
+
 def payload(time: str, company: str | None = "A", **fields) -> bytes:
     return json.dumps({"company_name": company, "time": str(at(time)), **fields}).encode()
 
 
+def csv_line(time: str, price: float | str = 1) -> str:
+    return f"{at(time)},{price},{price},{price},{price},1,0,0"
+
+
 def landing_file(path: str, *lines: str, header: str = ",".join(schemas.CSV_HEADER.values())) -> dict:
     return {"file_path": path, "file_text": "\n".join([header, *lines]) + "\n"}
 
@@ -60,8 +81,26 @@ def arrow_table(name: str, rows: Iterable[dict | tuple]) -> pa.Table:
 
 
 def table(spark: SparkSession, name: str, rows: Iterable[dict | tuple]) -> DataFrame:
-    values = [tuple(row.values()) for row in arrow_table(name, rows).to_pylist()]
-    return spark.createDataFrame(values, schemas.ddl(schemas.TABLES[name]))
+    """The same rows as a DataFrame."""
+    return spark.createDataFrame(arrow_table(name, rows), schemas.ddl(schemas.TABLES[name]))
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of any schema. It goes through Arrow, so reading it needs no Python worker."""
+    columns = StructType.fromDDL(schema)
+    records = [dict(zip(columns.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], texts: Iterable[str | None]) -> dict:
+    """What a column function makes of each text."""
+    rows = frame(spark, "text string", [(text,) for text in texts]).repartition(2)
+    return dict(rows.select("text", function(F.col("text"))).collect())
+
+
+def fail(*args, **kwargs) -> NoReturn:
+    """Stands in for a step at which a job is to break down."""
+    raise RuntimeError("breakdown")
 
 
 def write_data_set(folder, **tables: Iterable[dict | tuple]) -> str:

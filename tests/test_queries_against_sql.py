@@ -17,7 +17,8 @@ STATEMENTS = {
 
 def check(spark, name, data_dir):
     result, expected = QUERIES[name](spark, data_dir), run_sql(data_dir, STATEMENTS[name])
-    assert [(column, ARROW_TYPES[kind]) for column, kind in result.dtypes] == [(f.name, f.type) for f in expected.schema]
+    assert result.columns == expected.column_names
+    assert [ARROW_TYPES[kind] for _, kind in result.dtypes] == expected.schema.types
     assert_rows(result, expected)
     return expected.num_rows
 
