@@ -136,7 +136,7 @@ def assert_rows(actual, expected) -> None:
     actual, expected = rows_of(actual), rows_of(expected)
     for found, wanted in zip(actual, expected):
         if len(found) != len(wanted) or not all(map(_same_value, found, wanted)):
-            assert found == wanted
+            assert found == wanted, f"{found} instead of {wanted}"
     assert len(actual) == len(expected)
 
 

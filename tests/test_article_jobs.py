@@ -87,19 +87,26 @@ def test_failing_to_add_flags_leaves_the_old_table(rules, beta_only, monkeypatch
 
 @pytest.mark.parametrize("order", [(0, 1), (1, 0, 1)])
 def test_current_versions_do_not_depend_on_the_order_of_loads(spark, tmp_path, order):
-    late = at("13:00")
+    noon, late = at("12:00"), at("2024-01-20")
     loads = [
         [item("first", "edited"), item("b", "tied"), item("once", "single"), item("lost", None)],
         [item(None, "edited", fetched_at=late), item("a", "tied"), item(None, "tied"), item("lost", None)],
     ]
     for number in order:
         current = jobs.upsert_articles(feed(spark, *loads[number]), f"{tmp_path}/current", f"{tmp_path}/unlinked")
-    noon = at("12:00")
     expected = [("edited", None, noon, late), ("tied", "b", noon, noon), ("single", "once", noon, noon)]
     assert_rows(current.select("link", "description", "first_fetched_at", "last_fetched_at"), expected)
     assert_rows(FolderTable(spark, f"{tmp_path}/unlinked").read().select("description"), [("lost",)])
 
 
+def test_a_load_leaves_the_days_of_other_links_alone(spark, tmp_path):
+    current, unlinked = tmp_path / "current", f"{tmp_path}/unlinked"
+    jobs.upsert_articles(feed(spark, item("text", "old")), str(current), unlinked)
+    before = data_files(current).items()
+    jobs.upsert_articles(feed(spark, item("text", "new", fetched_at=at("2024-01-20"))), str(current), unlinked)
+    assert before < data_files(current).items()
+
+
 def test_the_feed_list_and_what_its_channels_delivered(spark, tmp_path):
     (tmp_path / "feeds.txt").write_text("u2 wire\n\n u1\twire \r\nu2 other\nlonely\nu3 a==b\nu4 two codes\n")
     lines = read_feed_lines(spark, f"{tmp_path}/feeds.txt")

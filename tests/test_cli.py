@@ -65,9 +65,19 @@ def test_polled_ticks_reach_the_streaming_jobs(spark, run, read, tmp_path):
     assert_rows(read("bars"), [("A", day(9), 10.0, None, None, 12.0, 3)])
 
 
+def test_the_loader_carries_on_from_imported_marks(run, read, tmp_path):
+    pytest.importorskip("yaml")
+    (tmp_path / "marks.json").write_text('{"A": "2024-01-09 15:31:00"}')
+    (tmp_path / "tickers.yaml").write_text("- A")
+    run("import-marks --marks ./marks.json --state ./marks")
+    run("load-increment --quotes ./quote_polls.parquet --tickers ./tickers.yaml --state ./marks --landing ./landing")
+    run("ingest --landing ./landing --output ./ticks --errors ./bad")
+    assert_rows(read("ticks").select("company", "tick_time"), [("A", at("15:45"))])
+
+
 def test_a_trained_model_replaces_the_lexicon(run, read):
     run(f"train-tone {ITEMS} --labels ./tone_labels.parquet --test-from 2024-02-01 --output ./tone")
-    run(f"enrich {ITEMS} --patterns ./company_patterns.parquet --tone-model ./tone/model --output ./enriched")
+    run(f"enrich {ITEMS} --patterns ./company_patterns.parquet --tone-model ./tone --output ./enriched")
     assert_rows(read("enriched").select("sentiment"), [(-1.0,), (-1.0,)])
 
 

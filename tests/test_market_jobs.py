@@ -58,6 +58,13 @@ def test_from_the_joined_table_to_the_analysis(spark, rules, ticks, items, tmp_p
     assert_rows(analysis, [("A", 2.0, 2), ("B", 0.0, 1), ("B2", 0.0, 1)])
 
 
+def test_bars_without_news_can_share_a_file(rules, ticks, items, tmp_path):
+    enriched = enriched_articles(items, rules.matcher, rules.scorer)
+    joined = market.write_joined(ticks, enriched, rules.aliases, str(tmp_path), pool_newsless=True).read()
+    assert_rows(joined.where("partition_by_company IS NULL").select("company"), zip(["A", "D", "Z", None]))
+    assert len(data_files(tmp_path / "partition_by_date=2024-01-09")) == 4
+
+
 def test_a_refresh_counts_repeats_once_and_leaves_other_days(spark, rules, ticks, items, tmp_path):
     market.write_media_from_items(items, ticks, rules, str(tmp_path), since=day(1))
     untouched = data_files(tmp_path / f"trade_date={day(5)}")
@@ -102,7 +109,8 @@ def test_price_reactions_match_a_search_through_all_ticks(spark):
     draw, half_hour = random.Random(5), dt.timedelta(minutes=30)
     times = [at("20:00") + dt.timedelta(minutes=10 * step) for step in range(60)]
     prices = [None, 0.0, *map(float, range(1, 9))]
-    ticks = [(draw.choice("AB"), draw.choice(times), draw.choice(prices)) for _ in range(120)]
+    nearby = [time + dt.timedelta(seconds=off) for time in times for off in (-0.5, 0, 0, 0.000001, 0.5)]
+    ticks = [(draw.choice("AAAAB"), draw.choice(nearby), draw.choice(prices)) for _ in range(300)]
     events = [(company, time) for company in "ABC" for time in times]
 
     def last_close(company, until):

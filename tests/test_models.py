@@ -11,10 +11,9 @@ from tests.support import DICTIONARIES, assert_rows, at, day, frame, item, table
 from tickpress.models.clusters import stability_clusters
 from tickpress.models.regression import company_effects, huber_line
 from tickpress.models.tone import tone_scorer
-from tickpress.plans.training import train_direction, train_tone
+from tickpress.plans.training import newest_model, read_reports, train_direction, train_tone
 from tickpress.queries import learning
 from tickpress.queries.inputs import Inputs
-from tickpress.sinks.tables import FolderTable
 
 
 def test_company_effects_equal_least_squares(spark):
@@ -86,8 +85,11 @@ def test_tone_is_learnt_from_old_links_only(spark, tmp_path):
     labels = table(spark, "tone_labels", [("up", 1), ("down", -1)] * 3 + misleading)
     predictions = train_tone(table(spark, "rss_items", items), labels, str(tmp_path), day(25))
     assert_rows(predictions, [("up", False, 1), ("down", False, -1), ("new up", True, 1), ("new down", True, -1)])
-    assert_rows(FolderTable(spark, f"{tmp_path}/report").read(), [(100, 0.0, 0.5, True)])
-    score = tone_scorer(PipelineModel.load(f"{tmp_path}/model"))
+    assert_rows(read_reports(spark, str(tmp_path)).drop("model", "run"), [(100, 0.0, 0.5)])
+
+    # A later run without ratings does not displace the model.
+    train_tone(table(spark, "rss_items", items), labels.limit(0), str(tmp_path), day(25))
+    score = tone_scorer(PipelineModel.load(newest_model(spark, str(tmp_path))))
     assert_rows(score(frame(spark, "description string", [("Rainy!",), (None,)])), [("Rainy!", -1.0), (None, None)])
 
 
@@ -117,7 +119,7 @@ def test_direction_is_even_odds_if_training_saw_one_outcome(spark, tmp_path):
     predictions = train_direction(days, days.select("company", "trade_date"), str(tmp_path), day(5)).drop("company")
     expected = [(day(1), day(2), True, False), (day(2), day(5), False, True), (day(6), day(7), True, True)]
     assert_rows(predictions, [(*row, 0.5) for row in expected])
-    assert_rows(FolderTable(spark, f"{tmp_path}/report").read(), [(2, 0.5, 0.5, 0.5, False)])
+    assert_rows(read_reports(spark, str(tmp_path)).drop("run"), [(2, 0.5, 0.5, 0.5, None)])
 
 
 def test_planted_themes_are_found_with_their_company_and_tone(spark, tmp_path):

@@ -101,6 +101,14 @@ def test_live_running_drops_ticks_of_closed_windows(spark, tmp_path, output):
     assert_rows(counts, [(at("10:00"), 1), (at("10:05"), 1)])
 
 
+def test_progress_and_late_ticks_are_logged(topic, output, run, caplog):
+    caplog.set_level("INFO", "tickpress")
+    for times in (["11:00"], ["10:00", "11:00"]):
+        topic.send(*map(payload, times))
+        run_to_end(windows.start_window_stats(topic.stream, JsonLinesFolder(output), run))
+    assert "2 rows read, 1 late groups dropped" in caplog.text
+
+
 def test_a_failure_is_raised_and_stops_the_query(topic, run):
     topic.send(JUNK)
     query = run.start_batches(topic.stream, fail)

@@ -58,6 +58,14 @@ def test_upsert_rewrites_only_the_days_of_its_changes(spark, tmp_path, by_day):
     assert not data_files(tmp_path / "_pending")
 
 
+def test_stray_dates_are_merged_like_any_other(spark, by_day):
+    dates = ["0001-01-01", "1582-10-10", "+10000-01-01", None]
+    for code in "ab":
+        changes = frame(spark, "amount bigint, day string, code string", [(7, date, code) for date in dates])
+        by_day.upsert(changes.withColumn("day", F.col("day").cast("date")), ["day", "code"])
+    assert_rows(by_day.read().where("amount = 7").select(F.col("day").cast("string")), zip(dates * 2))
+
+
 def test_a_failed_merge_leaves_the_old_rows(spark, by_day):
     before, changes = by_day.read().collect(), frame(spark, SCHEMA, [(2, day(2), "a")])
     with pytest.raises(Exception, match="breakdown"):

@@ -54,13 +54,15 @@ _HELP = {
     "landing": "folder that holds the loaders' `history` and `online` folders",
     "ledger": "folder for the table of loaded files",
     "lexicon": "table or YAML file that gives words their polarity",
+    "marks": "table, YAML or JSON file that gives each ticker its newest landed tick time",
     "media": "the media aggregate table",
     "messages": "table of archived tick messages",
-    "model": "model saved by train-direction",
+    "model": "output folder of train-direction",
     "name": "one of: %(choices)s",
     "output": "where the result goes",
     "patterns": "table or YAML file that gives each alias its regular expression",
     "phrases": "heed negation, intensifiers, exclamation marks and emoticons",
+    "pool_newsless": "put each day's bars without articles in one folder, not in one per company",
     "quotes": "table of the price provider's answers",
     "run_id": "name of this run; repeat it to resume",
     "shift": "hours to add to the exchange's wall clock (6), or `utc` to apply its offset",
@@ -72,7 +74,7 @@ _HELP = {
     "table": "a path, or a name in the catalog",
     "test_from": "first day held out for testing, yyyy-MM-dd",
     "tickers": "YAML list of the tickers to load; all if left out",
-    "tone_model": "model saved by train-tone, to score with in place of a lexicon",
+    "tone_model": "output folder of train-tone, to score with its newest model in place of a lexicon",
     "whole_words": "match company names as whole words only",
 }
 

@@ -70,7 +70,7 @@ class NewsOptions:
     def scorer(self, spark: SparkSession) -> Scorer:
         """The saved tone model if there is one, else the lexicon by words or by phrases."""
         if self.tone_model:
-            return tone_scorer(PipelineModel.load(self.tone_model))
+            return tone_scorer(PipelineModel.load(training.newest_model(spark, self.tone_model)))
         lexicon = Lexicon(read_dictionary(spark, self.lexicon, "sentiment_lexicon"))
         return lexicon.score_phrases if self.phrases else lexicon.score_words
 
@@ -108,6 +108,12 @@ def load_increment(
     loaders.load_increment(_quotes(spark, quotes, tickers), state, landing, shift)
 
 
+@command
+def import_marks(spark: SparkSession, marks: str, state: str) -> None:
+    """Merge marks that were kept elsewhere into the loader's state."""
+    loaders.save_marks(read_dictionary(spark, marks, "load_marks"), state)
+
+
 @command
 def advance_marks(
     spark: SparkSession,
@@ -192,11 +198,17 @@ def upsert_articles(spark: SparkSession, items: str, output: str, errors: str) -
 
 @command
 def join(
-    spark: SparkSession, history: str, enriched: str, aliases: str, output: str, since: dt.date = FIRST_TRADE_DATE
+    spark: SparkSession,
+    history: str,
+    enriched: str,
+    aliases: str,
+    output: str,
+    since: dt.date = FIRST_TRADE_DATE,
+    pool_newsless: bool = False,
 ) -> None:
     """Rebuild the joined table: daily bars with the articles that mention the company."""
     ticks, stored = read_table(spark, history, schemas.TICK_PRICES), articles.enriched_table(spark, enriched).read()
-    market.write_joined(ticks, stored, read_dictionary(spark, aliases, "company_aliases"), output, since)
+    market.write_joined(ticks, stored, read_dictionary(spark, aliases, "company_aliases"), output, since, pool_newsless)
 
 
 @command
@@ -274,7 +286,7 @@ def forecast(
 ) -> None:
     """Give each company mentioned on a day its chance of rising on its next trading day."""
     days = market.read_analysis(spark, financial, media).where(F.col("trade_date") == (day or dt.date.today()))
-    predictions = predict_direction(days, LogisticRegressionModel.load(model))
+    predictions = predict_direction(days, LogisticRegressionModel.load(training.newest_model(spark, model)))
     market.aggregate_table(spark, output).replace_partitions(predictions)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+# What counts as a tag: anything between angle brackets, even across lines.
 TAG = "<[^>]+>"
 
 

@@ -16,6 +16,7 @@ _TIME = f"{_HOUR}:{_SIXTY}:{_SIXTY}"
 _OFFSET = f"[+-]{_HOUR}:{_SIXTY}"
 _CLOCK_LENGTH = len("yyyy-MM-dd HH:mm:ss")
 
+# The month names and the named zones of a feed's publication date.
 _MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 _FEED_ZONES = {"GMT": "+0000", "UTC": "+0000", "EST": "-0500", "EDT": "-0400", "PST": "-0800", "PDT": "-0700"}
 _FEED_TIME = (

@@ -7,11 +7,11 @@ a company that dominates the news still is one row a day.
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickpress import schemas
-from tickpress.functions.times import time_slot
+from tickpress.functions.times import epoch_micros, floor_divide, time_slot
 from tickpress.operators.articles import alias_mentions, mentioning
 from tickpress.operators.bars import BAR_KEY, dated_ticks
 from tickpress.operators.mentions import CompanyMatcher, by_ticker, followed, mentioned_from_flags
@@ -97,7 +97,8 @@ def carry_to_next_session(daily_media: DataFrame, spreads: DataFrame) -> DataFra
     """Credit each day's mentions to the company's first trading day on or after it."""
     news = daily_media.select("company", F.col("feed_day").alias("day"), "mention_count", "sentiment_sum")
     session = F.struct("trade_date", "close_open_difference").alias("session")
-    days = news.unionByName(spreads.select("company", F.col("trade_date").alias("day"), session), True)
+    sessions = spreads.select("company", F.col("trade_date").alias("day"), session)
+    days = news.unionByName(sessions, allowMissingColumns=True)
     from_the_future = Window.partitionBy("company").orderBy(F.desc("day"))
     assigned = days.withColumn("session", F.min("session").over(from_the_future))
     carried = F.when(F.col("day") < F.col("session.trade_date"), F.col("mention_count")).otherwise(0)
@@ -122,8 +123,8 @@ def price_reactions(
     """Add to each company and `published_at` the last close in the `span` before and after it.
 
     This is an as-of join. Each event probes two moments; a probe is sorted in among the ticks of
-    its own time slot and of the one before, and takes the last tick ahead of it. Work is split by
-    company and slot, no probe is paired with all ticks, and slots without a probe are not shuffled.
+    its own time slot and of the one before, and takes the last tick ahead of it. Probes fall on whole
+    seconds, so only each second's last tick is shuffled, which bounds a slot however busy the company.
     `clock_lead` is how far the tick clock runs ahead of UTC.
     """
     events = materialize(events)
@@ -133,18 +134,20 @@ def price_reactions(
     probes = probes.withColumn("slot", F.explode(F.array(own_slot, own_slot - 1)))
 
     priced = ticks.where(F.col("close_price") > 0).select("company", F.col("tick_time").alias("time"), "close_price")
+    # A tick on the whole second is the last of the second that ends there.
+    second = floor_divide(epoch_micros(F.col("time")) - 1, 1_000_000)
     closes = (
         priced.withColumn("slot", own_slot)
-        .join(probes.select("company", "slot").distinct(), ["company", "slot"], "left_semi")
-        .groupBy("company", "slot", "time")
-        .agg(F.struct("time", F.max("close_price").alias("price")).alias("tick"))
+        .groupBy("company", "slot", second)
+        .agg(F.max(F.struct("time", "close_price")).alias("tick"))
+        .select("company", "slot", "tick.time", "tick")
     )
     in_slot = Window.partitionBy("company", "slot").orderBy("time")
-    probed = probes.unionByName(closes, True).withColumn("tick", F.max("tick").over(in_slot))
+    probed = probes.unionByName(closes, allowMissingColumns=True).withColumn("tick", F.max("tick").over(in_slot))
     recent = F.col("tick.time") > F.col("time") - F.lit(span)
 
-    def last_price(is_probe):
-        return F.max_by("tick.price", F.when(is_probe & recent, F.col("tick.time")))
+    def last_price(is_probe: Column) -> Column:
+        return F.max_by("tick.close_price", F.when(is_probe & recent, F.col("tick.time")))
 
     return (
         probed.where(F.isnotnull("published_at"))

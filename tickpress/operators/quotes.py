@@ -14,6 +14,7 @@ from tickpress.functions.times import clock_time, moment, quoted_wall_clock, sec
 from tickpress.operators.shaping import computed_once, join_summary, with_max_before
 from tickpress.session import materialize
 
+# How far the tick clock is ahead of an exchange's wall clock, and the mark before a first load.
 TICK_CLOCK_SHIFT = dt.timedelta(hours=6)
 NEVER_LOADED = "1000-01-01 00:00:00"
 

@@ -7,14 +7,19 @@ from pyspark.sql import functions as F
 
 from tickpress.session import materialize
 
+# A scan is split at Parquet's row groups. Below this many bytes per core, there are too few to go around.
+_EVEN_SPLIT_BYTES = 8 << 20
 
-def spread(rows: DataFrame) -> DataFrame:
+
+def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Give every core an equal share of a small scan, ahead of costly work on each row.
 
-    The few splits of such a scan are uneven or empty. One with more splits than cores is left alone.
+    A large scan has splits enough and is not shuffled. Its size comes from the file listing; a stream
+    has none, and goes by the table that it is `sized_like`.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
+    size = (rows if sized_like is None else sized_like)._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    return rows.repartition(cores) if size < cores * _EVEN_SPLIT_BYTES else rows
 
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -12,7 +12,8 @@ from tickpress.operators.articles import as_versions, enriched_articles, enriche
 from tickpress.operators.channels import listed_channels, rejected_feed_lines
 from tickpress.operators.mentions import CompanyMatcher, flag_columns, flag_name, flagged_aliases
 from tickpress.operators.sentiment import Scorer
-from tickpress.sinks.partitions import KeyBuckets
+from tickpress.session import materialize
+from tickpress.sinks.partitions import partition_values
 from tickpress.sinks.tables import FolderTable, Table, open_table
 from tickpress.sources.tables import require_columns
 
@@ -65,19 +66,33 @@ def add_flags(patterns: DataFrame, path: str, whole_words: bool = False) -> list
     return added
 
 
-def upsert_articles(items: DataFrame, path: str, quarantine: str, buckets: int = 16) -> DataFrame:
+def upsert_articles(items: DataFrame, path: str, quarantine: str) -> DataFrame:
     """Fold a load of items into the table of current versions at `path`, and return that table.
 
-    Loads may come in any order and more than once. Items without a link go to `quarantine`.
+    Loads may come in any order and more than once. Items without a link go to `quarantine`. A link is
+    filed under the day on which it was first fetched. Edits mostly concern recent articles, so a load
+    rewrites a few days, and reads nothing but the links of the others.
     """
     spark = items.sparkSession
-    layout = KeyBuckets("link", buckets)
-    table = FolderTable(spark, path, (layout.column,))
     unlinked = items.where(F.isnull("link")).groupBy(*items.columns).agg(F.count("*").alias("copies"))
     FolderTable(spark, quarantine).append_missing(unlinked, items.columns)
-    load = layout.assign(latest_versions(as_versions(items)))
-    table.merge(load, lambda stored, new: layout.assign(_fold_versions(stored, new)))
-    return table.read().drop(layout.column)
+
+    def filed(versions: DataFrame) -> DataFrame:
+        return latest_versions(versions).withColumn("first_day", F.col("first_fetched_at").cast("date"))
+
+    table, load = FolderTable(spark, path, ("first_day",)), as_versions(items)
+    table.prepare_update()
+    if table.exists():
+        links = materialize(load.select("link").distinct())
+        old_days = partition_values(table.read().join(links, "link", "left_semi"), "first_day")
+        known = table.read_partitions(old_days).join(links, "link", "left_semi").drop("first_day")
+        changed = materialize(filed(known.unionByName(load)))
+        new_days = partition_values(changed, "first_day")
+        unchanged = table.read_partitions(old_days | new_days).join(links, "link", "left_anti")
+        table.rewrite(unchanged.unionByName(changed), vacated=old_days - new_days)
+    else:
+        table.overwrite(filed(load))
+    return table.read().drop("first_day")
 
 
 def write_channels(lines: DataFrame, output: str, rejects: str) -> Table:
@@ -86,9 +101,3 @@ def write_channels(lines: DataFrame, output: str, rejects: str) -> Table:
     table.overwrite(listed_channels(lines))
     open_table(lines.sparkSession, rejects).overwrite(rejected_feed_lines(lines))
     return table
-
-
-def _fold_versions(stored: DataFrame, load: DataFrame) -> DataFrame:
-    """Only links of the load are regrouped. While those fit a broadcast, the rest is not shuffled."""
-    folded = latest_versions(stored.join(load, "link", "left_semi").unionByName(load))
-    return stored.join(load, "link", "left_anti").select(folded.columns).unionByName(folded)

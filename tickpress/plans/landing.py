@@ -58,7 +58,11 @@ def merge_into_history(landing_files: DataFrame, path: str) -> DataFrame:
     winners = materialize(winning_ticks(landed_ticks(landing_lines(landing_files))))
     if not table.exists():
         table.overwrite(winners.limit(0))
-    first, last, days = winners.agg(F.min("tick_time"), F.max("tick_time"), F.collect_set("trade_date")).first()
+    first, last, days = winners.agg(
+        F.min("tick_time").cast("string"),
+        F.max("tick_time").cast("string"),
+        F.collect_set("trade_date").cast("array<string>"),
+    ).first()
     # A stored tick may be filed under another date than that of its time, so it is looked up by
     # time in all days. Parquet's statistics skip the files outside the range.
     in_range = F.col("tick_time").between(moment(first), moment(last)) if days else F.lit(False)

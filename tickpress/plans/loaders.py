@@ -18,12 +18,13 @@ from tickpress.operators.quotes import (
 )
 from tickpress.session import materialize
 from tickpress.sinks.landing import write_landing_files
-from tickpress.sinks.partitions import KeyBuckets
 from tickpress.sinks.tables import FolderTable
 
 BACKFILL_DAYS = 28
 
-_MARK_LAYOUT = KeyBuckets("company", 4)
+# Spark empties an unpartitioned table before it writes, but swaps partitions in afterwards. So the
+# marks are kept in hash buckets, and stay readable while they are being replaced.
+_MARK_BUCKETS = 4
 
 
 def read_marks(spark: SparkSession, state: str) -> DataFrame:
@@ -36,10 +37,13 @@ def read_marks(spark: SparkSession, state: str) -> DataFrame:
 def save_marks(marks: DataFrame, state: str) -> None:
     """Merge marks, one per company, into `state`. A saved mark never moves back."""
 
+    def bucketed(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", F.pmod(F.xxhash64("company"), F.lit(_MARK_BUCKETS)))
+
     def keep_newest(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return _MARK_LAYOUT.assign(newest_marks(stored.unionByName(new).withColumn("tick_time", saved_mark())))
+        return bucketed(newest_marks(stored.unionByName(new).withColumn("tick_time", saved_mark())))
 
-    _marks_table(marks.sparkSession, state).merge(_MARK_LAYOUT.assign(marks), keep_newest)
+    _marks_table(marks.sparkSession, state).merge(bucketed(marks), keep_newest)
 
 
 def load_increment(
@@ -82,4 +86,4 @@ def backfill(
 
 
 def _marks_table(spark: SparkSession, state: str) -> FolderTable:
-    return FolderTable(spark, state, (_MARK_LAYOUT.column,))
+    return FolderTable(spark, state, ("bucket",))

@@ -15,13 +15,10 @@ from tickpress.sinks.tables import Table, open_table
 # The first trade date of the joined and aggregate tables, unless a job is given another.
 FIRST_TRADE_DATE = dt.date(2024, 1, 8)
 
-# The joined table is partitioned by copies, so that each file also carries its date and company.
-_JOINED_PARTITIONS = {"partition_by_date": "trade_date", "partition_by_company": "company"}
-
 
 def joined_table(spark: SparkSession, location: str) -> Table:
-    """The table of bars with articles, partitioned by date and company."""
-    return open_table(spark, location, list(_JOINED_PARTITIONS))
+    """The table of bars with articles, partitioned by copies of date and company, so that files keep both."""
+    return open_table(spark, location, ["partition_by_date", "partition_by_company"])
 
 
 def aggregate_table(spark: SparkSession, location: str) -> Table:
@@ -30,12 +27,22 @@ def aggregate_table(spark: SparkSession, location: str) -> Table:
 
 
 def write_joined(
-    ticks: DataFrame, enriched: DataFrame, aliases: DataFrame, output: str, since: dt.date = FIRST_TRADE_DATE
+    ticks: DataFrame,
+    enriched: DataFrame,
+    aliases: DataFrame,
+    output: str,
+    since: dt.date = FIRST_TRADE_DATE,
+    pool_newsless: bool = False,
 ) -> Table:
-    """Replace the joined table: daily bars from `since` on, with the articles of their day."""
+    """Replace the joined table: daily bars from `since` on, with the articles of their day.
+
+    A bar without articles makes a file of one row. In a market of many thousand companies, set
+    `pool_newsless` to file those bars together, under a null `partition_by_company`.
+    """
     joined = bars_with_articles(daily_bars(ticks, since), enriched.where(F.col("feed_day") >= since), aliases)
+    company = F.when(F.isnotnull("rss_date"), F.col("company")) if pool_newsless else F.col("company")
     table = joined_table(ticks.sparkSession, output)
-    table.overwrite(joined.withColumns({copy: F.col(column) for copy, column in _JOINED_PARTITIONS.items()}))
+    table.overwrite(joined.withColumns({"partition_by_date": F.col("trade_date"), "partition_by_company": company}))
     return table
 
 

@@ -1,9 +1,13 @@
-"""The training jobs. A job's output folder gets its `model` and, after a test, its `report`."""
+"""The training jobs.
+
+Each run adds its model to `models` in the job's output folder, and its test figures to the table
+`reports` there. Earlier models stay, so that jobs which have loaded one are not disturbed.
+"""
 
 import datetime as dt
 
 from pyspark.ml.util import MLWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickpress.functions.text import words
@@ -53,9 +57,28 @@ def discover_topics(
     return company_topics(articles, model, aliases)
 
 
+def read_reports(spark: SparkSession, output: str) -> DataFrame:
+    """One row per training `run`: its test figures, and its `model` folder unless it had nothing to learn."""
+    return _reports(spark, output).read()
+
+
+def newest_model(spark: SparkSession, output: str) -> str:
+    """The folder of the model that was last trained into `output`."""
+    run = read_reports(spark, output).where(F.isnotnull("model")).agg(F.max("run")).first()[0]
+    if run is None:
+        raise ValueError(f"No run in {output} has trained a model.")
+    return f"{output}/models/{run}"
+
+
 def _save(output: str, model: MLWritable | None, report: DataFrame) -> None:
-    """If there was nothing to learn from, an earlier model stays, and the report says so."""
-    trained = model is not None
-    if trained:
-        model.write().overwrite().save(f"{output}/model")
-    FolderTable(report.sparkSession, f"{output}/report").overwrite(report.withColumn("trained", F.lit(trained)))
+    """The report comes last, so a model that it names is complete."""
+    run = f"{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S%f}"
+    folder = None if model is None else f"{output}/models/{run}"
+    if model is not None:
+        model.save(folder)
+    entry = report.withColumns({"model": F.lit(folder).cast("string"), "run": F.lit(run)})
+    _reports(report.sparkSession, output).replace_partitions(entry)
+
+
+def _reports(spark: SparkSession, output: str) -> FolderTable:
+    return FolderTable(spark, f"{output}/reports", ("run",))

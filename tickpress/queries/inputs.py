@@ -34,6 +34,10 @@ class Inputs:
         """The named table as a stream's backlog."""
         return stream_table(self.spark, self._path(name), schemas.TABLES[name])
 
+    def spread_stream(self, name: str) -> DataFrame:
+        """The same, spread over the cores for a job that parses it within the stream."""
+        return spread(self.stream(name), sized_like=self.table(name))
+
     def output(self, name: str) -> str:
         """A path for something that the query writes, in a scratch folder of its own."""
         return f"{self._scratch}/{name}"

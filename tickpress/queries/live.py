@@ -17,7 +17,7 @@ def stream_tick_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live job: JSON ticks in, and each closed five-minute window's statistics out as JSON."""
     data = Inputs(spark, data_dir)
     sink = JsonLinesFolder(data.output("windows"))
-    run_to_end(windows.start_window_stats(data.stream("tick_messages"), sink, _backlog_run(data)))
+    run_to_end(windows.start_window_stats(data.spread_stream("tick_messages"), sink, _backlog_run(data)))
     return windows.decode_windows(sink.read(spark))
 
 
@@ -42,21 +42,23 @@ def stream_volatility_alerts(spark: SparkSession, data_dir: str, history_until:
     """Alerts for live windows over three times as volatile as the company was up to `history_until`."""
     data = Inputs(spark, data_dir)
     baselines, output = volatility_baselines(data.ticks, moment(history_until)), data.output("alerts")
-    run_to_end(windows.start_volatility_alerts(data.stream("tick_messages"), baselines, output, _backlog_run(data)))
+    messages = data.spread_stream("tick_messages")
+    run_to_end(windows.start_volatility_alerts(messages, baselines, output, _backlog_run(data)))
     return spark.read.schema(windows.ALERTS).parquet(output)
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's unbroken runs of live ticks; the pauses between them are halts or outages."""
     data = Inputs(spark, data_dir)
-    run_to_end(windows.start_feed_sessions(data.stream("tick_messages"), data.output("sessions"), _backlog_run(data)))
-    return spark.read.schema(windows.SESSIONS).parquet(data.output("sessions"))
+    messages, output = data.spread_stream("tick_messages"), data.output("sessions")
+    run_to_end(windows.start_feed_sessions(messages, output, _backlog_run(data)))
+    return spark.read.schema(windows.SESSIONS).parquet(output)
 
 
 def stream_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily bars kept current from the tick stream, late ticks included."""
     data = Inputs(spark, data_dir)
-    run_to_end(tables.start_daily_bars(data.stream("tick_messages"), data.output("bars"), _backlog_run(data)))
+    run_to_end(tables.start_daily_bars(data.spread_stream("tick_messages"), data.output("bars"), _backlog_run(data)))
     return FolderTable(spark, data.output("bars")).read()
 
 
@@ -87,7 +89,7 @@ def stream_media_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ticks_with_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's hourly price range beside the news that arrived in that hour, from both streams."""
     data = Inputs(spark, data_dir)
-    messages, items, output = data.stream("tick_messages"), data.stream("rss_items"), data.output("hours")
+    messages, items, output = data.spread_stream("tick_messages"), data.spread_stream("rss_items"), data.output("hours")
     run_to_end(tables.start_hourly_news_join(messages, items, data.rules, output, _backlog_run(data)))
     return FolderTable(spark, output).read().drop("arrival_day")
 

@@ -4,12 +4,13 @@ Partitioned writes are rebalanced: a small partition becomes one file, and a hot
 many tasks.
 """
 
+import logging
 import random
+import time
 from collections.abc import Sequence
-from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickpress import files
@@ -22,22 +23,7 @@ _EMPTY_PARTITION = "__EMPTY__"
 # Writing costs per file as well as per byte, so even a small write should use every core.
 PARALLEL_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
 
-
-@dataclass(frozen=True)
-class KeyBuckets:
-    """Partitioning by a hash of the key, for a table whose rows have no date that stays put."""
-
-    key: str
-    count: int
-
-    @property
-    def column(self) -> str:
-        """The count is part of the name, so that a writer with another count is refused."""
-        return f"bucket_of_{self.count}"
-
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Add each row's bucket."""
-        return rows.withColumn(self.column, F.pmod(F.xxhash64(self.key), F.lit(self.count)))
+_log = logging.getLogger(__name__)
 
 
 def write_folder(
@@ -60,8 +46,10 @@ def write_folder(
         .option("mapreduce.job.application.attempt.id", random.SystemRandom().randrange(1, 2**31))
         .options(**files.NO_CHECKSUM_FILES, **options)
     )
+    start = time.monotonic()
     with settings(rows.sparkSession, PARALLEL_WRITE if partition_by else {}):
         writer.save(path, file_format, partitionBy=list(partition_by) or None)
+    _log.info("Wrote %s in %.1f s, replacing %s", path, time.monotonic() - start, replace)
 
 
 def arrange(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -76,9 +64,22 @@ def restore_empty_texts(rows: DataFrame, partition_by: Sequence[str]) -> DataFra
     return _swap_text(rows, partition_by, _EMPTY_PARTITION, "")
 
 
-def partition_values(rows: DataFrame, column: str) -> set:
-    """The dates or buckets that rows fall in: no more values than the table has top-level folders."""
-    return {row[0] for row in rows.select(column).distinct().collect()}
+def listing_settings(spark: SparkSession, partition_by: Sequence[str]) -> dict[str, str]:
+    """Settings under which Spark lists a table in one job with a task per core.
+
+    By default, a few days with many subfolders each are listed in a job per day and a task per subfolder.
+    """
+    prefix = "spark.sql.sources.parallelPartitionDiscovery"
+    tasks = {f"{prefix}.parallelism": str(spark.sparkContext.defaultParallelism)}
+    return tasks | {f"{prefix}.threshold": "1"} if len(partition_by) > 1 else tasks
+
+
+def partition_values(rows: DataFrame, column: str) -> set[str | None]:
+    """The dates or buckets that rows fall in: no more values than the table has top-level folders.
+
+    They are given as text, because a stray date such as 0001-01-01 does not survive a trip through Python.
+    """
+    return {row[0] for row in rows.select(column).distinct().select(F.col(column).cast("string")).collect()}
 
 
 def _swap_text(rows: DataFrame, columns: Sequence[str], old: str, new: str) -> DataFrame:

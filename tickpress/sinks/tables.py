@@ -21,6 +21,7 @@ from tickpress.sinks.partitions import (
     NULL_PARTITION,
     PARALLEL_WRITE,
     arrange,
+    listing_settings,
     partition_values,
     restore_empty_texts,
     write_folder,
@@ -56,7 +57,8 @@ class FolderTable:
         if not description:
             return reader.parquet(self.path)
         schema = StructType.fromJson(description["schema"])
-        rows = reader.schema(schema).parquet(self.path)
+        with settings(self.spark, listing_settings(self.spark, description["partition_by"])):
+            rows = reader.schema(schema).parquet(self.path)
         if rows.columns != schema.names:
             rows = rows.select(*map(quoted, schema.names))
         return restore_empty_texts(rows, description["partition_by"])
@@ -107,7 +109,7 @@ class FolderTable:
         """Put `changes` in place of the stored rows with the same keys in their partitions."""
         self.merge(changes, lambda stored, new: without_matches(stored, new, keys).unionByName(new))
 
-    def rewrite(self, rows: DataFrame, vacated: Collection[dt.date | None] = ()) -> None:
+    def rewrite(self, rows: DataFrame, vacated: Collection[str | None] = ()) -> None:
         """Replace partitions by rows that were computed from them, after `prepare_update`.
 
         Spark swaps partitions one by one, and a stop in between would lose rows that exist nowhere
@@ -116,7 +118,7 @@ class FolderTable:
         """
         stage = f"{self.path}/_pending/{time.time_ns()}"
         write_folder(rows, f"{stage}/rows", (), replace="nothing")
-        plan = {"schema": rows.schema.jsonValue(), "vacated": list(map(_folder_value, vacated))}
+        plan = {"schema": rows.schema.jsonValue(), "vacated": list(vacated)}
         files.write_text(self.spark, f"{stage}/plan.json", json.dumps(plan))
         self._swap_in(stage)
         system, own_stage = files.locate(self.spark, stage)
@@ -150,9 +152,8 @@ class FolderTable:
         rows = self.spark.read.schema(StructType.fromJson(plan["schema"])).parquet(f"{stage}/rows")
         write_folder(rows, self.path, self.partition_by, replace="partitions")
         if plan["vacated"]:
-            filled = map(_folder_value, partition_values(rows, self.partition_by[0]))
-            for day in set(plan["vacated"]).difference(filled):
-                self._write_day(rows.limit(0), day)
+            for day in set(plan["vacated"]) - partition_values(rows, self.partition_by[0]):
+                self._write_day(rows.limit(0), day or NULL_PARTITION)
         self._describe(rows)
         files.write_text(self.spark, f"{stage}/applied", "")
 
@@ -229,7 +230,3 @@ def open_table(spark: SparkSession, location: str, partition_by: Sequence[str] =
     """The table at a path, or in the catalog if the location has no slash."""
     kind = FolderTable if is_path(location) else CatalogTable
     return kind(spark, location, tuple(partition_by))
-
-
-def _folder_value(day: dt.date | None) -> str:
-    return NULL_PARTITION if day is None else str(day)

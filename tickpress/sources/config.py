@@ -8,12 +8,12 @@ from tickpress.sources.tables import read_table
 
 
 def read_dictionary(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Read `company_patterns`, `company_aliases` or `sentiment_lexicon`.
+    """Read `company_patterns`, `company_aliases`, `sentiment_lexicon` or `load_marks`.
 
-    The location is a table, or a YAML file that maps the table's first column to its second.
+    The location is a table, or a YAML or JSON file that maps the table's first column to its second.
     """
     columns = schemas.TABLES[name]
-    if not location.endswith((".yaml", ".yml")):
+    if not location.endswith((".yaml", ".yml", ".json")):
         return read_table(spark, location, columns)
     entries = _read_yaml(spark, location, dict)
     texts = spark.createDataFrame(list(entries.items()), schemas.ddl(dict.fromkeys(columns, "string")))

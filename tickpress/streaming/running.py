@@ -1,6 +1,7 @@
 """Starting and ending streaming queries."""
 
 import json
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -16,6 +17,9 @@ _STREAM_SETTINGS = {
     # Merge ticks into sessions before the shuffle, or a busy company's would all go to one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+_PROGRESS_SECONDS = 60
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -44,14 +48,30 @@ class Run:
         """Hand each micro-batch to `store`, which must bear getting one again after a failure."""
         return self.start(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(store))
 
-    def load_id(self, spark: SparkSession, batch_id: int) -> str:
-        """A name for a micro-batch that its retries share, and no batch of another checkpoint."""
-        return f"{json.loads(files.read_text(spark, f'{self.checkpoint}/metadata'))['id']}-{batch_id}"
+    def stream_id(self, spark: SparkSession) -> str:
+        """The id that Spark gave the stream at its first start. It lasts as long as the checkpoint."""
+        return json.loads(files.read_text(spark, f"{self.checkpoint}/metadata"))["id"]
 
 
 def run_to_end(query: StreamingQuery) -> None:
-    """Wait for a query and raise its failure, if any. It is stopped also when the wait is broken."""
+    """Wait for a query and raise its failure, if any. It is stopped also when the wait is broken.
+
+    Its progress is logged every minute and at the end.
+    """
+    logged, ended = -1, False
     try:
-        query.awaitTermination()
+        while not ended:
+            ended = query.awaitTermination(_PROGRESS_SECONDS)
+            if _log.isEnabledFor(logging.INFO):
+                logged = _log_batches_after(query, logged)
     finally:
         query.stop()
+
+
+def _log_batches_after(query: StreamingQuery, batch_id: int) -> int:
+    """Log the recent micro-batches after this one, and return the last id logged."""
+    for batch in query.recentProgress:
+        if batch.batchId > batch_id and batch.numInputRows:
+            batch_id, late = batch.batchId, sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+            _log.info("Micro-batch %d: %d rows read, %d late groups dropped", batch_id, batch.numInputRows, late)
+    return batch_id

@@ -43,7 +43,7 @@ def start_tick_archive(messages: DataFrame, output: str, errors: str, run: Run)
         slim = decode_messages(spread(batch)).withColumn("payload", F.when(~usable, F.col("payload")))
         with cached(slim) as decoded:
             rejected = decoded.where(~usable).select("msg_offset", "payload", "status")
-            _store_load(rejected.replace("ok", "no_company", "status"), errors, run.load_id(spark, batch_id))
+            _store_load(rejected.replace("ok", "no_company", "status"), errors, f"{run.stream_id(spark)}-{batch_id}")
             ticks = decoded.where(usable).select(
                 "company_name", _day_of("tick_time").alias("trade_date"), "tick_time", *schemas.MEASURES
             )
@@ -57,15 +57,18 @@ def start_landing_watch(
 ) -> StreamingQuery:
     """Add each arriving file's ticks to `history` and its bad lines to `quarantine`, once.
 
-    The `ledger` is written last. A file that it lists is skipped, even under a new checkpoint.
+    The checkpoint remembers which files this stream has read. Files that the `ledger` lists from under
+    another checkpoint are skipped as well; it is written last, so those are completely loaded.
     """
+    spark = landing_files.sparkSession
+    earlier = FolderTable(spark, ledger)
+    listed = earlier.read() if earlier.exists() else None
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        load_id = run.load_id(batch.sparkSession, batch_id)
-        loaded = FolderTable(batch.sparkSession, ledger)
-        batch = spread(batch)
-        if loaded.exists():
-            batch = batch.join(loaded.read().where(F.col("load_id") != load_id), "file_path", "left_anti")
+        stream_id = run.stream_id(spark)
+        load_id, batch = f"{stream_id}-{batch_id}", spread(batch)
+        if listed is not None:
+            batch = batch.join(listed.where(~F.col("load_id").startswith(stream_id)), "file_path", "left_anti")
         with cached(landing_lines(batch)) as lines:
             _store_load(landed_ticks(lines), history, load_id, "trade_date")
             _store_load(bad_lines(lines), quarantine, load_id)
