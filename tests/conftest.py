@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.extraJavaOptions", "-Djdk.lang.Process.launchMechanism=VFORK" if LINUX else "")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))

@@ -1,13 +1,11 @@
 """Checks on the history, the topic and the loader's state."""
 
-import bisect
 import datetime as dt
 import random
 from collections import defaultdict
 
-from tests.support import assert_rows, at, day, frame, run_sql, table, tick
+from tests.support import assert_rows, at, day, frame, table, tick
 from tickpress.operators import audits
-from tickpress.queries.prices import approx_tick_move_quantiles
 
 
 def test_defects_are_counted_per_row_and_conflicts_per_time(spark):
@@ -64,32 +62,3 @@ def test_freshness(spark):
     expected = [("A", 1, "behind"), ("B", 0, "current"), ("C", 0, "ahead"), ("E", 0, "no_history")]
     expected += [("D", 2, "never_loaded"), ("F", 2, "never_loaded")]
     assert_rows(report.select("company", "ticks_after_mark", "status"), expected)
-
-
-def assert_quantiles_in_bounds(estimates, moves_by_company):
-    assert {row.company for row in estimates} == set(moves_by_company)
-    for company, count, *values in estimates:
-        moves = sorted(moves_by_company[company])
-        assert count == len(moves) and values == sorted(values)
-        for share, value in zip((0.01, 0.25, 0.5, 0.75, 0.99), values):
-            first, last = bisect.bisect_left(moves, value) + 1, bisect.bisect_right(moves, value)
-            slack = 0.001 * count + 1
-            assert first <= last and first - slack <= share * count <= last + slack
-
-
-def test_estimated_quantiles_of_a_dominant_company(spark):
-    draw = random.Random(3)
-    moves = {"A": [draw.gauss(0, 1) for _ in range(100_000)], "B": [2.0], "C": [1.0, 1.0, 1.0, 5.0]}
-    ticks = [tick(None, 0.0, company, close_price=move) for company in moves for move in moves[company]]
-    ticks += [tick("10:00", None), tick("10:00", company=None)]
-    assert_quantiles_in_bounds(audits.move_quantiles(table(spark, "tick_history", ticks)).collect(), moves)
-
-
-def test_estimated_quantiles_of_the_sample_data(spark, data_root):
-    exact = run_sql(
-        f"{data_root}/sf0.01",
-        "SELECT company, list(move) AS moves FROM (SELECT company, close_price - open_price AS move FROM tick_history) "
-        "WHERE company IS NOT NULL AND move IS NOT NULL GROUP BY ALL",
-    )
-    estimates = approx_tick_move_quantiles(spark, f"{data_root}/sf0.01").collect()
-    assert_quantiles_in_bounds(estimates, {row["company"]: row["moves"] for row in exact.to_pylist()})

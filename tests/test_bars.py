@@ -1,10 +1,13 @@
-"""Bars, windows and price series on hand-made ticks."""
+"""Bars, windows and price series."""
 
+import bisect
+import random
 import statistics
 
-from tests.support import assert_rows, at, day, table, tick
+from tests.support import assert_rows, at, day, run_sql, table, tick
 from tickpress.functions.times import moment
 from tickpress.operators import bars, screening
+from tickpress.queries.prices import approx_tick_move_quantiles
 
 
 def history(spark, *ticks):
@@ -105,3 +108,32 @@ def test_a_day_is_missing_only_if_the_own_exchange_was_open(spark):
     days = {"A": [1, 2, 5], "B": [1, 2, 5], "GAP": [1, 5], "NEW": [5], "C.X": [1, 3, 5], "D.X": [1, 5], "E.X": [1, 5]}
     ticks = history(spark, *(tick(f"{day(n)} 10:00", company=name) for name in days for n in days[name] * 2))
     assert_rows(screening.missing_sessions(ticks), [("GAP", "", day(2), 2, 2)])
+
+
+def assert_quantiles_in_bounds(estimates, moves_by_company):
+    assert {row.company for row in estimates} == set(moves_by_company)
+    for company, count, *values in estimates:
+        moves = sorted(moves_by_company[company])
+        assert count == len(moves) and values == sorted(values)
+        for share, value in zip((0.01, 0.25, 0.5, 0.75, 0.99), values):
+            first, last = bisect.bisect_left(moves, value) + 1, bisect.bisect_right(moves, value)
+            slack = 0.001 * count + 1
+            assert first <= last and first - slack <= share * count <= last + slack
+
+
+def test_estimated_quantiles_of_a_dominant_company(spark):
+    draw = random.Random(3)
+    moves = {"A": [draw.gauss(0, 1) for _ in range(100_000)], "B": [2.0], "C": [1.0, 1.0, 1.0, 5.0]}
+    ticks = [tick(None, 0.0, company, close_price=move) for company in moves for move in moves[company]]
+    ticks += [tick("10:00", None), tick("10:00", company=None)]
+    assert_quantiles_in_bounds(bars.move_quantiles(table(spark, "tick_history", ticks)).collect(), moves)
+
+
+def test_estimated_quantiles_of_the_sample_data(spark, data_root):
+    exact = run_sql(
+        f"{data_root}/sf0.01",
+        "SELECT company, list(move) AS moves FROM (SELECT company, close_price - open_price AS move FROM tick_history) "
+        "WHERE company IS NOT NULL AND move IS NOT NULL GROUP BY ALL",
+    )
+    estimates = approx_tick_move_quantiles(spark, f"{data_root}/sf0.01").collect()
+    assert_quantiles_in_bounds(estimates, {row["company"]: row["moves"] for row in exact.to_pylist()})

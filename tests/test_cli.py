@@ -1,8 +1,9 @@
 """The command line, from the provider's answers and raw feed items through to the chart data."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import DICTIONARIES, assert_rows, at, day, item, payload, quote, write_data_set
+from tests.support import DICTIONARIES, assert_rows, at, day, item, payload, quote, tick, write_data_set
 from tickpress import cli
 from tickpress.commands import COMMANDS
 from tickpress.sinks.tables import open_table
@@ -11,6 +12,9 @@ from tickpress.sources.messages import JsonLinesFolder
 NEWS = "--patterns ./company_patterns.parquet --lexicon ./sentiment_lexicon.parquet"
 ALIASES = "--aliases ./company_aliases.parquet"
 ITEMS = "--items ./rss_items.parquet"
+HISTORY = "--history ./tick_history.parquet"
+RUN = "--checkpoint ./checkpoint --state-partitions 1"
+TOPIC = f"--source parquet:./tick_messages.parquet {RUN}"
 
 
 @pytest.fixture
@@ -21,16 +25,12 @@ def run(spark, tmp_path):
         tmp_path,
         quote_polls=[quote("16:00", time, price) | {"open_price": price} for time, price in prices.items()],
         rss_items=[item("Alpha is not bad"), item("alphabet soup is good", "soup")],
-        tick_messages=[(1, at("12:00"), payload("10:00", low=1, high=2))],
+        tick_history=[tick("09:00", 1.0), tick("09:01", 1.5)],
+        tick_messages=[(int(high), at("12:00"), payload(time, high=high)) for time, high in prices.items()],
         tone_labels=[("link", -1)],
         **DICTIONARIES,
     )
-
-    def run_line(line: str) -> None:
-        command, arguments = cli.parse(line.replace("./", f"{tmp_path}/").split())
-        command(spark, **arguments)
-
-    return run_line
+    return lambda line: cli.main(line.replace("./", f"{tmp_path}/").split())
 
 
 @pytest.fixture
@@ -71,8 +71,10 @@ def test_the_loader_carries_on_from_imported_marks(run, read, tmp_path):
     (tmp_path / "tickers.yaml").write_text("- A")
     run("import-marks --marks ./marks.json --state ./marks")
     run("load-increment --quotes ./quote_polls.parquet --tickers ./tickers.yaml --state ./marks --landing ./landing")
-    run("ingest --landing ./landing --output ./ticks --errors ./bad")
-    assert_rows(read("ticks").select("company", "tick_time"), [("A", at("15:45"))])
+    run("ingest --landing ./landing --output ./ingested --errors ./bad")
+    run(f"stream-landing --landing ./landing --output ./watched --errors ./rejected --ledger ./ledger {RUN}")
+    for name in ("ingested", "watched"):
+        assert_rows(read(name).select("company", "tick_time"), [("A", at("15:45"))])
 
 
 def test_a_trained_model_replaces_the_lexicon(run, read):
@@ -81,9 +83,37 @@ def test_a_trained_model_replaces_the_lexicon(run, read):
     assert_rows(read("enriched").select("sentiment"), [(-1.0,), (-1.0,)])
 
 
-def test_a_query_by_name(run, read):
-    run("query article_mentions --data-dir ./ --output ./mentions")
-    assert_rows(read("mentions").select("company", "link"), [("A", "link"), ("A", "soup")])
+def test_a_forecast_uses_the_saved_direction_model(spark, run, read, tmp_path):
+    """Good news on even days are followed by a rise, bad news on odd days by a fall."""
+    tone = F.when(F.col("id") % 2 == 0, 1.0).otherwise(-1.0)
+    days = spark.range(40).withColumns({"company": F.lit("A"), "trade_date": F.lit(day(0)) + F.col("id").cast("int")})
+    prices = {"open_price": F.lit(50.0), "close_open_difference": -tone, "high_min_difference": F.lit(None) + 1.0}
+    days.withColumns(prices).drop("id").write.parquet(f"{tmp_path}/financial")
+    days.withColumns({"mean_sentiment": tone, "mention_count": F.lit(1)}).drop("id").write.parquet(f"{tmp_path}/media")
+    run("train-direction --financial ./financial --media ./media --test-from 2024-02-01 --output ./model")
+    run("forecast --financial ./financial --media ./media --model ./model --output ./forecast --day 2024-01-30")
+    [forecast] = read("forecast").collect()
+    assert forecast.up_probability > 0.8
+
+
+@pytest.mark.parametrize(
+    ("command", "options", "rows"),
+    [
+        ("query", "article_mentions --data-dir ./", 2),
+        ("decode", "--messages ./tick_messages.parquet --errors ./bad", 3),
+        ("channels", "--feeds ./feeds.txt --errors ./bad", 1),
+        ("upsert-articles", f"{ITEMS} --errors ./bad", 2),
+        ("stream-alerts", f"{TOPIC} {HISTORY}", 1),
+        ("stream-sessions", TOPIC, 0),
+        ("stream-archive", f"{TOPIC} --errors ./bad", 3),
+        ("stream-media", f"{ITEMS} {NEWS} {ALIASES} --state ./mentions {RUN}", 1),
+        ("stream-hours", f"{TOPIC} {ITEMS} {NEWS} {ALIASES}", 1),
+    ],
+)
+def test_a_command_writes_its_output(run, read, tmp_path, command, options, rows):
+    (tmp_path / "feeds.txt").write_text("https://news.example/feed wire")
+    run(f"{command} {options} --output ./output")
+    assert read("output").count() == rows
 
 
 @pytest.mark.parametrize(
@@ -97,12 +127,12 @@ def test_a_query_by_name(run, read):
 )
 def test_wrong_arguments_end_with_a_usage_message(line, capsys):
     with pytest.raises(SystemExit, match="2"):
-        cli.parse(line.split())
+        cli.main(line.split())
     assert "usage:" in capsys.readouterr().err
 
 
 def test_every_command_explains_itself(capsys):
     for name in COMMANDS:
         with pytest.raises(SystemExit, match="0"):
-            cli.parse([name, "--help"])
+            cli.main([name, "--help"])
         assert f"usage: tickpress {name}" in capsys.readouterr().out

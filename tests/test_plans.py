@@ -43,11 +43,19 @@ def test_ticks_are_aggregated_before_their_only_shuffle(spark, data_root, plan_o
 
 
 @pytest.mark.parametrize(
-    "name", ["article_sentiment", "rule_based_sentiment", "sentiment_word_drivers", "price_stability_box_summary"]
+    ("name", "scorings"),
+    [
+        ("article_sentiment", 1),
+        ("rule_based_sentiment", 1),
+        ("sentiment_word_drivers", 1),
+        ("top_mentioned_per_day", 1),
+        ("price_stability_box_summary", 0),
+    ],
 )
-def test_each_text_goes_to_python_once_and_is_scored_once(spark, data_root, plan_of, name):
+def test_each_text_goes_to_python_once_and_is_scored_only_if_needed(spark, data_root, plan_of, name, scorings):
     plan = plan_of(catalogue()[name](spark, f"{data_root}/sf0.001"))
-    assert plan.count(") ArrowEvalPython") == plan.count("crc32(") == plan.count("rss_items.parquet") == 1
+    assert plan.count(") ArrowEvalPython") == plan.count("rss_items.parquet") == 1
+    assert plan.count("crc32(") == scorings
     assert not re.search("BatchEvalPython|CartesianProduct|NestedLoop", plan)
 
 

@@ -1,6 +1,8 @@
 """Every query that has a SQL statement must return what DuckDB computes from it."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -15,19 +17,36 @@ STATEMENTS = {
 }
 
 
-def check(spark, name, data_dir):
-    result, expected = QUERIES[name](spark, data_dir), run_sql(data_dir, STATEMENTS[name])
-    assert result.columns == expected.column_names
-    assert [ARROW_TYPES[kind] for _, kind in result.dtypes] == expected.schema.types
-    assert_rows(result, expected)
-    return expected.num_rows
+@pytest.fixture(scope="module")
+def results(request, spark, data_root, tmp_path_factory):
+    """The pending results of the selected cases. Small queries leave cores idle, so four run at a time."""
+    folders = {"sample": f"{data_root}/sf0.01", "empty": write_data_set(tmp_path_factory.mktemp("empty"))}
 
+    def compute(name: str, data: str):
+        result = QUERIES[name](spark.newSession(), folders[data])
+        return result.dtypes, result.collect(), run_sql(folders[data], STATEMENTS[name])
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_data(spark, data_root, name):
-    assert check(spark, name, f"{data_root}/sf0.01") > 0
+    cases = [test.callspec.params for test in request.session.items if "results" in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["data"]): pool.submit(compute, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("data", ["sample", "empty"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_empty_tables(spark, tmp_path, name):
-    check(spark, name, write_data_set(tmp_path))
+def test_a_query_equals_its_statement(results, name, data):
+    columns, rows, expected = results[name, data].result()
+    assert [(column, ARROW_TYPES[kind]) for column, kind in columns] == [(f.name, f.type) for f in expected.schema]
+    assert_rows(rows, expected)
+    assert rows or data == "empty"
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
+def test_the_other_queries_bear_empty_tables(spark, tmp_path, name):
+    expected = [(0, None, None, None)] if name == "robust_sentiment_trend" else []
+    assert_rows(QUERIES[name](spark, write_data_set(tmp_path)), expected)
+
+
+def test_every_query_is_documented():
+    page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name, query in QUERIES.items() if f"| `{name}` | {query.__doc__} |" not in page] == []

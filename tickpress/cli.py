@@ -79,27 +79,28 @@ _HELP = {
 }
 
 
-def parse(argv: Sequence[str] | None) -> tuple[Callable, dict]:
-    """The command that `argv` names, and its arguments. Exits with a usage message if they are wrong."""
-    parser = argparse.ArgumentParser(prog="tickpress", description="Share prices beside the news, on Spark.")
-    subparsers = parser.add_subparsers(dest="command", metavar="command", required=True)
-    for name, command in COMMANDS.items():
-        _add_options(subparsers.add_parser(name, help=command.__doc__, description=command.__doc__), command)
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that `argv` names. Wrong arguments end with a usage message before Spark starts."""
+    parser = _build_parser()
     values = vars(parser.parse_args(argv))
     command = COMMANDS[values["command"]]
     try:
-        return command, _arguments(command, values)
+        arguments = _arguments(command, values)
     except ValueError as error:
         parser.error(str(error))
-
-
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the command that `argv` names, in a session of its own."""
-    command, arguments = parse(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tickpress").setLevel(logging.INFO)
-    with SparkSession.builder.appName(f"tickpress {command.__name__}").getOrCreate() as spark:
-        command(spark, **arguments)
+    builder = SparkSession.builder.appName(f"tickpress {values['command']}")
+    command(builder.config("spark.ui.enabled", values["spark_ui"]).getOrCreate(), **arguments)
+
+
+def _build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tickpress", description="Share prices beside the news, on Spark.")
+    parser.add_argument("--spark-ui", action="store_true", help="serve Spark's web page while the command runs")
+    subparsers = parser.add_subparsers(dest="command", metavar="command", required=True)
+    for name, command in COMMANDS.items():
+        _add_options(subparsers.add_parser(name, help=command.__doc__, description=command.__doc__), command)
+    return parser
 
 
 def _parameters(target: Callable) -> list[inspect.Parameter]:

@@ -39,13 +39,16 @@ def identified(items: DataFrame) -> DataFrame:
 
 def once_per_article(rows: DataFrame, *columns: str | Column) -> DataFrame:
     """One row of `columns` per article. The shuffle carries these and the id instead of the text."""
-    return rows.select("article_id", *columns).distinct()
+    slim = rows.select("article_id", *columns)
+    # Copies have the same sentiment. Kept out of the key, it is not computed unless a later step uses it.
+    return slim.dropDuplicates([column for column in slim.columns if column != "sentiment"])
 
 
 def mentioning(items: DataFrame, matcher: CompanyMatcher) -> DataFrame:
     """The identified items that name a company, copies included, with the aliases in `mentioned`."""
-    tagged = computed_once(matcher.tag(identified(items)), "mentioned", F.col("mentioned"))
-    return tagged.where(F.array_size("mentioned") > 0)
+    tagged = matcher.tag(items.withColumn("text", clean_html(F.col("description"))), "text")
+    naming = computed_once(tagged, "mentioned", F.col("mentioned")).where(F.array_size("mentioned") > 0)
+    return naming.withColumns({"article_id": article_id(), "description": F.col("text")}).drop("text")
 
 
 def alias_mentions(tagged: DataFrame, *columns: str | Column) -> DataFrame:

@@ -50,18 +50,6 @@ def tick_gaps(ticks: DataFrame, longer_than: dt.timedelta = dt.timedelta(minutes
     return pauses.where(end - start > F.lit(longer_than)).withColumn("gap_seconds", seconds_between(start, end))
 
 
-def move_quantiles(ticks: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Percentiles of each company's tick moves, from mergeable sketches with rank error 1/accuracy."""
-    percents = (1, 25, 50, 75, 99)
-    moves = ticks.select("company", (F.col("close_price") - F.col("open_price")).alias("move")).dropna()
-    sketches = moves.groupBy("company").agg(
-        F.count("*").alias("tick_count"),
-        F.percentile_approx("move", [percent / 100 for percent in percents], accuracy).alias("values"),
-    )
-    values = (F.col("values")[place].alias(f"p{percent:02}") for place, percent in enumerate(percents))
-    return sketches.select("company", "tick_count", *values)
-
-
 def late_ticks(
     ticks: DataFrame, delay_minutes: Sequence[int] = (1, 5, 15, 60), width: dt.timedelta = WINDOW_WIDTH
 ) -> DataFrame:

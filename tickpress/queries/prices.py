@@ -50,7 +50,7 @@ def rolling_price_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_tick_move_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of each company's tick-by-tick moves over the whole history."""
-    return audits.move_quantiles(Inputs(spark, data_dir).ticks)
+    return bars.move_quantiles(Inputs(spark, data_dir).ticks)
 
 
 def tick_history_quality(spark: SparkSession, data_dir: str) -> DataFrame:

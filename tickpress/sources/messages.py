@@ -4,6 +4,7 @@ Sources give `msg_offset`, `broker_time` and `payload`. Sinks take a `payload` c
 """
 
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from tickpress.sources.tables import stream_table
 class KafkaTopic:
     """Needs Spark's Kafka connector on the class path. As a sink it delivers at least once."""
 
+    FORMAT: ClassVar[str] = "kafka"
+
     servers: str
     topic: str
     starting_offsets: str = "latest"
@@ -25,7 +28,7 @@ class KafkaTopic:
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The topic's messages, split over all cores even if it has a single partition."""
         records = (
-            spark.readStream.format("kafka")
+            spark.readStream.format(self.FORMAT)
             .option("kafka.bootstrap.servers", self.servers)
             .option("subscribe", self.topic)
             .option("startingOffsets", self.starting_offsets)
@@ -52,7 +55,7 @@ class KafkaTopic:
         )
 
     def _address(self, writer):
-        return writer.format("kafka").option("kafka.bootstrap.servers", self.servers).option("topic", self.topic)
+        return writer.format(self.FORMAT).option("kafka.bootstrap.servers", self.servers).option("topic", self.topic)
 
 
 @dataclass(frozen=True)
