@@ -58,7 +58,10 @@ def test_batch_jobs_hand_over_through_catalog_tables(spark, run, read, capsys):
 
 def test_polled_ticks_reach_the_streaming_jobs(spark, run, read, tmp_path):
     run("load-increment --quotes ./quote_polls.parquet --state ./marks --landing ./landing --shift utc")
-    run("publish --landing ./landing --sink ./topic --errors ./bad")
+    for _ in range(2):
+        run(f"stream-publish --landing ./landing --sink ./topic {RUN}")
+    run("publish --landing ./landing --sink ./replay --errors ./bad")
+    assert_rows(*(JsonLinesFolder(f"{tmp_path}/{name}").read(spark).select("payload") for name in ("topic", "replay")))
     run("stream-windows --source ./topic --sink ./windows --checkpoint ./one --state-partitions 1")
     assert JsonLinesFolder(f"{tmp_path}/windows").read(spark).count() == 1
     run("stream-bars --source ./topic --output ./bars --checkpoint ./two --state-partitions 1")

@@ -1,6 +1,7 @@
 """The streaming jobs across several deliveries, restarts and replayed micro-batches."""
 
 import json
+import random
 from pathlib import Path
 
 import pytest
@@ -8,11 +9,13 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_rows, at, csv_line, day, fail, frame, item, landing_file, payload, table
 from tickpress import schemas
+from tickpress.operators.bars import flatten_window, window_stats
+from tickpress.operators.messages import timed_ticks
 from tickpress.sinks.tables import FolderTable
 from tickpress.sources.landing import stream_landing_folder
 from tickpress.sources.messages import JsonLinesFolder
 from tickpress.sources.tables import stream_table
-from tickpress.streaming import tables, windows
+from tickpress.streaming import landing, tables, windows
 from tickpress.streaming.running import Run, run_to_end
 
 # Made up for the tests: a message that no job can use.
@@ -87,6 +90,18 @@ def test_windows_close_once_and_stay_open_across_restarts(spark, topic, output,
     assert sent_after(payload("10:03", high="99"), payload("10:06", None), payload("10:19:59")) == [first, second]
 
 
+def test_a_punctual_stream_in_several_batches_equals_the_batch_computation(spark, topic, tmp_path, output, run):
+    draw = random.Random(10)
+    for start in range(0, 48, 12):
+        minutes = [draw.randrange(max(start - 4, 0), start + 12) for _ in range(40)] + [start + 11]
+        topic.send(*(payload(f"10:{minute:02}", draw.choice(["A", None]), high=draw.random()) for minute in minutes))
+    folder, sink = f"{tmp_path}/tick_messages", JsonLinesFolder(output)
+    file_by_file = stream_table(spark, folder, schemas.TABLES["tick_messages"], files_per_batch=1)
+    run_to_end(windows.start_window_stats(file_by_file, sink, run))
+    in_batch = flatten_window(window_stats(timed_ticks(spark.read.parquet(folder)), "company_name")).collect()
+    assert_rows(windows.decode_windows(sink.read(spark)), [row for row in in_batch if row.window_end <= at("10:42")])
+
+
 def test_live_running_drops_ticks_of_closed_windows(spark, tmp_path, output):
     source, sink = JsonLinesFolder(f"{tmp_path}/source"), JsonLinesFolder(output)
     Path(source.path).mkdir()
@@ -172,7 +187,7 @@ def test_each_landing_file_is_loaded_once_even_under_a_new_checkpoint(spark, tmp
     def land_and_run(time: str, how: Run):
         (folder / f"2024-01-09T{time}:00.csv").write_text(landing_file("", csv_line(time), "cut")["file_text"])
         arriving = stream_landing_folder(spark, f"{tmp_path}/landing")
-        run_to_end(tables.start_landing_watch(arriving, output, quarantine, ledger, how))
+        run_to_end(landing.start_landing_watch(arriving, output, quarantine, ledger, how))
 
     land_and_run("10:00", run)
     forget_last_commit(run)
@@ -180,7 +195,7 @@ def test_each_landing_file_is_loaded_once_even_under_a_new_checkpoint(spark, tmp
     land_and_run("10:02", Run(f"{tmp_path}/another"))
     times = [at(f"10:0{minute}") for minute in range(3)]
     assert_rows(FolderTable(spark, output).read().select("company", "tick_time"), [("A", time) for time in times])
-    assert_rows(tables.read_ledger(spark, ledger).drop("file_path"), [("partial", 1, 1, time, time) for time in times])
+    assert_rows(landing.read_ledger(spark, ledger).drop("file_path"), [("partial", 1, 1, time, time) for time in times])
     assert FolderTable(spark, quarantine).read().count() == 3
 
 

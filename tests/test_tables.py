@@ -66,10 +66,10 @@ def test_stray_dates_are_merged_like_any_other(spark, by_day):
     assert_rows(by_day.read().where("amount = 7").select(F.col("day").cast("string")), zip(dates * 2))
 
 
-def test_a_failed_merge_leaves_the_old_rows(spark, by_day):
-    before, changes = by_day.read().collect(), frame(spark, SCHEMA, [(2, day(2), "a")])
+def test_a_failed_rewrite_leaves_the_old_rows(by_day):
+    before = by_day.read().collect()
     with pytest.raises(Exception, match="breakdown"):
-        by_day.merge(changes, lambda old, new: old.withColumn("amount", F.raise_error("breakdown").cast("bigint")))
+        by_day.rewrite(by_day.read().withColumn("amount", F.raise_error("breakdown").cast("bigint")))
     by_day.prepare_update()
     assert_rows(by_day.read(), before)
 

@@ -36,6 +36,7 @@ from tickpress.sources.landing import read_landing_folder, stream_landing_folder
 from tickpress.sources.messages import MessageSink, MessageSource
 from tickpress.sources.tables import read_table, stream_table
 from tickpress.streaming import tables, windows
+from tickpress.streaming.landing import start_landing_watch, start_publishing
 from tickpress.streaming.running import Run, run_to_end
 
 COMMANDS: dict[str, Callable] = {}
@@ -149,7 +150,7 @@ def ingest(spark: SparkSession, landing: str, output: str, errors: str) -> None:
 
 @command
 def publish(spark: SparkSession, landing: str, sink: MessageSink, errors: str) -> None:
-    """Send the online loader's lines as JSON tick messages."""
+    """Send all the online loader's lines as JSON tick messages, as for a replay."""
     landing_jobs.publish(read_landing_folder(spark, landing), sink, errors)
 
 
@@ -290,6 +291,12 @@ def forecast(
     market.aggregate_table(spark, output).replace_partitions(predictions)
 
 
+@command
+def stream_publish(spark: SparkSession, landing: str, sink: MessageSink, run: Run) -> None:
+    """Send the lines of each new online file as JSON tick messages."""
+    run_to_end(start_publishing(stream_landing_folder(spark, landing), sink, run))
+
+
 @command
 def stream_windows(spark: SparkSession, source: MessageSource, sink: MessageSink, run: Run) -> None:
     """Publish five-minute statistics of the tick messages as JSON."""
@@ -326,7 +333,7 @@ def stream_archive(spark: SparkSession, source: MessageSource, output: str, erro
 @command
 def stream_landing(spark: SparkSession, landing: str, output: str, errors: str, ledger: str, run: Run) -> None:
     """Watch the landing folder and add each new file's ticks to a table."""
-    run_to_end(tables.start_landing_watch(stream_landing_folder(spark, landing), output, errors, ledger, run))
+    run_to_end(start_landing_watch(stream_landing_folder(spark, landing), output, errors, ledger, run))
 
 
 @command

@@ -18,6 +18,11 @@ _ACCEPTED_PATH = r"^(?:history|online)/[^/]+/[^/]+\.csv\z"
 _PARSERS = {"double": decimal_number, "bigint": whole_number}
 
 
+def online_files(landing_files: DataFrame) -> DataFrame:
+    """The files of the online loader, whose ticks are news to the live jobs."""
+    return landing_files.where(F.col("file_path").startswith("online/"))
+
+
 def landing_lines(landing_files: DataFrame) -> DataFrame:
     """The data lines of the accepted files, with the text of each known cell in `cells`.
 

@@ -47,10 +47,14 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return rows.join(materialize(summary), list(keys), how)
 
 
+def with_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in `others`, two nulls being equal."""
+    return _null_safe_join(rows, others, keys, "left_semi")
+
+
 def without_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys do not occur in `others`, two nulls being equal."""
-    theirs = others.select(*(F.col(key).alias(f"other_{key}") for key in keys))
-    return rows.join(theirs, [F.col(key).eqNullSafe(F.col(f"other_{key}")) for key in keys], "left_anti")
+    return _null_safe_join(rows, others, keys, "left_anti")
 
 
 def with_max_before(
@@ -71,3 +75,8 @@ def with_max_before(
     carried = with_max_before(maxima, name, value, keys, blocks[0], blocks[1:])
     joined = within.join(carried.select(*group, F.col(name).alias("carried")), group)
     return joined.withColumn(name, F.greatest(name, "carried")).drop("carried")
+
+
+def _null_safe_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    theirs = others.select(*(F.col(key).alias(f"other_{key}") for key in keys))
+    return rows.join(theirs, [F.col(key).eqNullSafe(F.col(f"other_{key}")) for key in keys], how)

@@ -10,6 +10,7 @@ from tickpress.operators.landing import (
     landed_ticks,
     landing_lines,
     merged_history,
+    online_files,
     tick_payloads,
     winning_ticks,
 )
@@ -41,7 +42,7 @@ def ingest(landing_files: DataFrame, output: str, quarantine: str) -> FolderTabl
 
 def publish(landing_files: DataFrame, sink: MessageSink, errors: str) -> DataFrame:
     """Send each good line of the online files to `sink` as a tick message, and return the messages."""
-    lines = landing_lines(landing_files.where(F.col("file_path").startswith("online/")))
+    lines = landing_lines(online_files(landing_files))
     FolderTable(landing_files.sparkSession, errors).append_missing(bad_lines(lines), _LINE_KEY)
     messages = tick_payloads(lines)
     sink.write(messages)

@@ -36,14 +36,13 @@ def read_marks(spark: SparkSession, state: str) -> DataFrame:
 
 def save_marks(marks: DataFrame, state: str) -> None:
     """Merge marks, one per company, into `state`. A saved mark never moves back."""
-
-    def bucketed(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("bucket", F.pmod(F.xxhash64("company"), F.lit(_MARK_BUCKETS)))
-
-    def keep_newest(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return bucketed(newest_marks(stored.unionByName(new).withColumn("tick_time", saved_mark())))
-
-    _marks_table(marks.sparkSession, state).merge(bucketed(marks), keep_newest)
+    table = _marks_table(marks.sparkSession, state)
+    bucket = F.pmod(F.xxhash64("company"), F.lit(_MARK_BUCKETS))
+    if table.exists():
+        both = read_marks(marks.sparkSession, state).unionByName(marks)
+        table.rewrite(newest_marks(both.withColumn("tick_time", saved_mark())).withColumn("bucket", bucket))
+    else:
+        table.overwrite(marks.withColumn("bucket", bucket))
 
 
 def load_increment(

@@ -14,53 +14,84 @@ _PLACE = ("link", "channel_code", "feed_day")
 
 
 def clean_article_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each article's description as plain text, with the number of times that it was fetched."""
+    """Each article's description as plain text, with the number of times that it was fetched.
+
+    This is the text that matching and scoring see. Repeats are recognised before cleaning, so copies in
+    different markup stay apart.
+    """
     texts = articles.cleaned(articles.distinct_articles(Inputs(spark, data_dir).table("rss_items")))
     return texts.select(*_PLACE, F.col("description").alias("clean_text"), "copies")
 
 
 def article_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each article's mean word polarity, with the number of words that it has and that were scored."""
+    """Each article's mean word polarity, with the number of words that it has and that were scored.
+
+    The counts tell a truly neutral text from one in which the lexicon knew no word; both score 0.
+    """
     data = Inputs(spark, data_dir)
     scored = data.lexicon.score_words(articles.identified(data.items))
     return articles.once_per_article(scored, *_PLACE, "word_count", "scored_count", "sentiment").drop("article_id")
 
 
 def rule_based_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each article's polarity with negation, intensifiers, exclamation marks and emoticons heeded."""
+    """Each article's polarity with negation, intensifiers, exclamation marks and emoticons heeded.
+
+    Unlike `article_sentiment`, it reads "not good" as mildly bad. `tickpress.functions.phrases` holds
+    the rules.
+    """
     data = Inputs(spark, data_dir)
     scored = data.lexicon.score_phrases(articles.identified(data.items))
     return articles.once_per_article(scored, *_PLACE, "phrase_count", "negated_count", "sentiment").drop("article_id")
 
 
 def article_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per article and ticker that it mentions; suits dictionaries too large for flag columns."""
+    """One row per article and ticker that it mentions; suits dictionaries too large for flag columns.
+
+    Names are searched in the cleaned description, not in the title. Tickers that share an alias each
+    get a row.
+    """
     data = Inputs(spark, data_dir)
     mentions = by_ticker(articles.alias_mentions(data.mentioning(), "title", *_PLACE), data.aliases)
     return mentions.select("company", "company_alias", "title", *_PLACE)
 
 
 def article_publish_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feeds' publication dates as UTC instants, with how long each article took to arrive."""
+    """The feeds' publication dates as UTC instants, with how long each article took to arrive.
+
+    There is a row per link and date text. A date that is neither RFC 822 nor ISO 8601 with a zone gives
+    nulls.
+    """
     return articles.publish_times(Inputs(spark, data_dir).table("rss_items"))
 
 
 def approx_unscored_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The frequent words that the lexicon lacks, as candidates for adding to it."""
+    """The frequent words that the lexicon lacks, as candidates for adding to it.
+
+    A word is frequent if it makes up a thousandth of all unlisted words. Estimates would do, but
+    counting within each task first makes exact counts as cheap.
+    """
     data = Inputs(spark, data_dir)
     texts = articles.cleaned(articles.distinct_articles(data.table("rss_items")))
     return unscored_words(texts, data.table("sentiment_lexicon")).withColumnRenamed("count", "approx_count")
 
 
 def enrich_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the enriched table, and return it with its flag columns folded into a list of aliases."""
+    """Write the enriched table, and return it with its flag columns folded into a list of aliases.
+
+    The table has each article once, cleaned, scored and with a 0/1 column per company. It is
+    partitioned by day and channel, and is what the join reads.
+    """
     data = Inputs(spark, data_dir)
     stored = _write_enriched(data, data.table("rss_items"), data.matcher).read()
     return articles.enriched_layout(stored, [F.array_join(mentioned_from_flags(stored), ",").alias("mentioned")])
 
 
 def enrich_articles_for_day(spark: SparkSession, data_dir: str, day: str = "2024-02-02") -> DataFrame:
-    """Replay the daily run for `day` on the table as of that noon, and summarise the outcome."""
+    """Replay the daily run for `day` on the table as of that noon, and summarise the outcome.
+
+    The run brings that day up to date and leaves all others as they were. The summary has a row per day
+    and channel of the whole table.
+    """
     data = Inputs(spark, data_dir)
     items = data.table("rss_items")
     path = _write_enriched(data, items.where(F.col("fetched_at") < moment(f"{day} 12:00:00")), data.matcher).path
@@ -73,7 +104,11 @@ def enrich_articles_for_day(spark: SparkSession, data_dir: str, day: str = "2024
 
 
 def reflag_after_dictionary_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enrich with the patterns that have a ticker, add the others' flags, and count every flag."""
+    """Enrich with the patterns that have a ticker, add the others' flags, and count every flag.
+
+    This is how new companies reach past articles: only their patterns are searched, in the stored clean
+    text, and nothing else is computed again.
+    """
     data = Inputs(spark, data_dir)
     patterns = data.table("company_patterns")
     old_dictionary = CompanyMatcher(patterns.join(data.aliases, "company_alias", "left_semi"))
@@ -85,7 +120,11 @@ def reflag_after_dictionary_change(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def upsert_latest_articles(spark: SparkSession, data_dir: str, second_load_from: str = "2024-01-20") -> DataFrame:
-    """Load the items in two steps into a table with one current version per link, and return it."""
+    """Load the items in two steps into a table with one current version per link, and return it.
+
+    Feeds deliver repeats and edits under one link. The version fetched last wins, however the items are
+    divided into loads.
+    """
     data = Inputs(spark, data_dir)
     items, early = data.table("rss_items"), F.col("fetched_at") < moment(second_load_from)
     jobs.upsert_articles(items.where(early), data.output("current"), data.output("quarantine"))
@@ -93,25 +132,40 @@ def upsert_latest_articles(spark: SparkSession, data_dir: str, second_load_from:
 
 
 def validate_company_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is wrong with the dictionary, in itself and against the price history and the news."""
+    """What is wrong with the dictionary, in itself and against the price history and the news.
+
+    A misspelt alias or a pattern that never matches raises no error in the jobs; the company just never
+    appears. Each such finding is a row here.
+    """
     data = Inputs(spark, data_dir)
     return dictionary.dictionary_findings(data.matcher, data.aliases, data.ticks, data.items)
 
 
 def mention_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per alias, how many mentions are whole words and how many articles name it in the title only."""
+    """Per alias, how many mentions are whole words and how many articles name it in the title only.
+
+    A wide gap between all mentions and whole words reveals a name that hides in ordinary words, and so
+    a pattern to tighten.
+    """
     data = Inputs(spark, data_dir)
     return dictionary.rule_audit(data.items, data.matcher)
 
 
 def channel_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write and return one record per channel code of the feed list; rejected lines are reported."""
+    """Write and return one record per channel code of the feed list; rejected lines are reported.
+
+    Many feeds share a code, so joining the raw list to articles would multiply them. This table is safe
+    to join.
+    """
     data = Inputs(spark, data_dir)
     return jobs.write_channels(data.table("feed_lines"), data.output("channels"), data.output("rejects")).read()
 
 
 def channel_activity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which channels are active, silent or missing from the feed list, and how much they repeat."""
+    """Which channels are active, silent or missing from the feed list, and how much they repeat.
+
+    A silent channel suggests a dead feed URL, and an unlisted one a feed list that is out of date.
+    """
     data = Inputs(spark, data_dir)
     return channels.channel_activity(data.items, channels.listed_channels(data.table("feed_lines")))
 

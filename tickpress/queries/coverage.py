@@ -11,31 +11,49 @@ from tickpress.sinks.tables import FolderTable
 
 
 def channel_company_tone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each channel covers each company, and its tone beside that of the other channels."""
+    """How much each channel covers each company, and its tone beside that of the other channels.
+
+    It shows whether a company's tone is the press's consensus or the slant of one channel.
+    """
     data = Inputs(spark, data_dir)
     return coverage.channel_tone(data.rules.media_by(data.items, "channel_code"), data.items)
 
 
 def mention_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a company got over twice its mean coverage of the week before."""
+    """The days on which a company got over twice its mean coverage of the week before.
+
+    Days without mentions count as 0 in that mean. A spike needs at least three mentions, and the first
+    week of the archive is not judged.
+    """
     data = Inputs(spark, data_dir)
     return coverage.spikes(data.rules.daily_media(data.items), data.first_feed_day())
 
 
 def smoothed_sentiment_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A daily tone index per company, in which articles lose half their weight every three days."""
+    """A daily tone index per company, in which articles lose half their weight every three days.
+
+    A single day's mean is noisy when it rests on few articles. `attention` says how much weight stands
+    behind the index.
+    """
     data = Inputs(spark, data_dir)
     return coverage.sentiment_index(data.rules.daily_media(data.items))
 
 
 def sentiment_word_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten words that weigh most in each company's tone."""
+    """The ten words that weigh most in each company's tone.
+
+    It explains a score, and exposes lexicon words that mean something else in a company's trade.
+    """
     data = Inputs(spark, data_dir)
     return word_drivers(data.mentioning(), data.lexicon, data.aliases)
 
 
 def approx_company_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct links per company and week, combined from stored daily sketches."""
+    """Estimated distinct links per company and week, combined from stored daily sketches.
+
+    Distinct counts of days cannot be added up, but their sketches can be merged, into weeks or any
+    other period, without reading the articles again.
+    """
     data = Inputs(spark, data_dir)
     summaries = FolderTable(spark, data.output("summaries"), ("feed_day",))
     summaries.overwrite(coverage.reach_summaries(alias_mentions(data.mentioning(), "link", "feed_day"), data.aliases))
@@ -43,24 +61,39 @@ def approx_company_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def company_co_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The companies that appear in the same articles: how often, how exclusively and in what tone."""
+    """The companies that appear in the same articles: how often, how exclusively and in what tone.
+
+    There is a row per two aliases. `overlap` is their shared articles as a share of those that name
+    either.
+    """
     data = Inputs(spark, data_dir)
     return peers.co_mentions(data.lexicon.score_words(data.mentioning()))
 
 
 def company_news_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Peer groups, found by linking each company to the one that it is most often named with."""
+    """Peer groups, found by linking each company to the one that it is most often named with.
+
+    Closeness is the `overlap` of `company_co_mentions`. A group is whatever those links connect, and is
+    named after its first alias.
+    """
     data = Inputs(spark, data_dir)
     return peers.news_groups(data.mentioning(), data.matcher.patterns)
 
 
 def unique_story_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily mentions beside the number and tone of new stories, each counted once however reprinted."""
+    """Daily mentions beside the number and tone of new stories, each counted once however reprinted.
+
+    A syndicated story inflates the mention count. Texts that differ only in markup or white space are
+    one story, which is new on its first day.
+    """
     data = Inputs(spark, data_dir)
     dated = data.mentioning().where(F.isnotnull("feed_day"))
     return stories.new_stories(data.lexicon.score_words(dated), data.aliases)
 
 
 def trace_story_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each link, where its story started and how many links and channels it reached."""
+    """For each link, where its story started and how many links and channels it reached.
+
+    A story is all the links that reprints and edits connect, through chains of any length.
+    """
     return stories.story_spread(Inputs(spark, data_dir).items)

@@ -14,42 +14,69 @@ from tickpress.queries.inputs import Inputs
 
 
 def fit_price_move_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per company, how much of its daily move goes with tone and how much with coverage."""
+    """Per company, how much of its daily move goes with tone and how much with coverage.
+
+    It is a least-squares fit for each company by itself. The figures are null where the days are too
+    few or too alike to tell the two effects apart.
+    """
     return company_effects(Inputs(spark, data_dir).analysis())
 
 
 def robust_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A trend line through sentiment and price move that a few extreme days cannot dominate."""
+    """A trend line through sentiment and price move that a few extreme days cannot dominate.
+
+    It minimises the Huber loss over all points, in which a residual beyond 1 counts linearly instead of
+    squared.
+    """
     analysis = Inputs(spark, data_dir).analysis()
     return huber_line(analysis.select(F.col("mean_sentiment").alias("x"), F.col("close_open_difference").alias("y")))
 
 
 def cluster_companies_by_stability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All companies sorted into a calm, a middling and a wild group by their typical daily swings."""
+    """All companies sorted into a calm, a middling and a wild group by their typical daily swings.
+
+    Swings are medians in percent of the open, so neither the price level nor a spike decides. A company
+    needs five priced days.
+    """
     spreads = price_spreads(daily_bars(Inputs(spark, data_dir).ticks, FIRST_TRADE_DATE))
     return stability_clusters(typical_swings(spreads))
 
 
 def learn_article_tone(spark: SparkSession, data_dir: str, test_from: str = "2024-01-25") -> DataFrame:
-    """Every link's tone, predicted by a model learnt from the ratings of links older than `test_from`."""
+    """Every link's tone, predicted by a model learnt from the ratings of links older than `test_from`.
+
+    It is the alternative to a hand-kept lexicon. Newer links are held out, and the model is saved with
+    its accuracy on them.
+    """
     data = Inputs(spark, data_dir)
     return train_tone(data.table("rss_items"), data.table("tone_labels"), data.output("tone"), parse_day(test_from))
 
 
 def predict_next_day_direction(spark: SparkSession, data_dir: str, test_from: str = "2024-01-26") -> DataFrame:
-    """The chance that a company's shares rise on its next trading day, learnt up to `test_from`."""
+    """The chance that a company's shares rise on its next trading day, learnt up to `test_from`.
+
+    It uses only what is known at the day's close. Later outcomes are held out, and the model is saved
+    with its quality on them.
+    """
     data = Inputs(spark, data_dir)
     return train_direction(data.followed_spreads(), data.dated_media(), data.output("direction"), parse_day(test_from))
 
 
 def discover_news_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eight themes learnt from the articles, with each one's share and tone in each company's coverage."""
+    """Eight themes learnt from the articles, with each one's share and tone in each company's coverage.
+
+    It tells what a company is in the news for, and which subjects pull its tone up or down. `top_words`
+    describes a theme.
+    """
     data = Inputs(spark, data_dir)
     return discover_topics(data.table("rss_items"), data.matcher, data.lexicon, data.aliases)
 
 
 def compare_sentiment_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the word-list scorer and the rule-based scorer agree with readers' ratings."""
+    """How well the word-list scorer and the rule-based scorer agree with readers' ratings.
+
+    There is a row per scorer. Use it to decide whether to run the article jobs with `--phrases`.
+    """
     data = Inputs(spark, data_dir)
     scorers = {"word_list": data.lexicon.score_words, "rule_based": data.lexicon.score_phrases}
     return scorer_agreement(data.table("rss_items"), data.table("tone_labels"), scorers)

@@ -9,12 +9,16 @@ from tickpress.queries.inputs import Inputs
 from tickpress.session import materialize
 from tickpress.sinks.tables import FolderTable
 from tickpress.sources.messages import JsonLinesFolder, TopicArchive
-from tickpress.streaming import tables, windows
+from tickpress.streaming import landing, tables, windows
 from tickpress.streaming.running import Run, run_to_end
 
 
 def stream_tick_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live job: JSON ticks in, and each closed five-minute window's statistics out as JSON."""
+    """The live job: JSON ticks in, and each closed five-minute window's statistics out as JSON.
+
+    A window closes once a tick five minutes past its end has been seen, so the last ones are still held
+    back. The result is read from the sent messages.
+    """
     data = Inputs(spark, data_dir)
     sink = JsonLinesFolder(data.output("windows"))
     run_to_end(windows.start_window_stats(data.spread_stream("tick_messages"), sink, _backlog_run(data)))
@@ -22,7 +26,11 @@ def stream_tick_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_tick_window_restart(spark: SparkSession, data_dir: str, stop_at: str = "2024-01-31 18:02:00") -> DataFrame:
-    """The live job stopped at the broker time `stop_at` and resumed, with the run that sent each window."""
+    """The live job stopped at the broker time `stop_at` and resumed, with the run that sent each window.
+
+    It rehearses an outage on recorded data: open windows survive in the checkpoint, ticks for windows
+    already sent are dropped, and no window is sent twice.
+    """
     data = Inputs(spark, data_dir)
     topic, sink = TopicArchive(data.output("topic")), JsonLinesFolder(data.output("windows"))
     messages, early = data.table("tick_messages"), F.col("broker_time") < moment(stop_at)
@@ -39,7 +47,10 @@ def stream_tick_window_restart(spark: SparkSession, data_dir: str, stop_at: str
 
 
 def stream_volatility_alerts(spark: SparkSession, data_dir: str, history_until: str = "2024-01-26") -> DataFrame:
-    """Alerts for live windows over three times as volatile as the company was up to `history_until`."""
+    """Alerts for live windows over three times as volatile as the company was up to `history_until`.
+
+    An alert is stored when its window closes. A company without a history raises none.
+    """
     data = Inputs(spark, data_dir)
     baselines, output = volatility_baselines(data.ticks, moment(history_until)), data.output("alerts")
     messages = data.spread_stream("tick_messages")
@@ -48,7 +59,11 @@ def stream_volatility_alerts(spark: SparkSession, data_dir: str, history_until:
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each company's unbroken runs of live ticks; the pauses between them are halts or outages."""
+    """Each company's unbroken runs of live ticks; the pauses between them are halts or outages.
+
+    A run ends after more than ten minutes of silence, and is stored once the watermark has passed that
+    point.
+    """
     data = Inputs(spark, data_dir)
     messages, output = data.spread_stream("tick_messages"), data.output("sessions")
     run_to_end(windows.start_feed_sessions(messages, output, _backlog_run(data)))
@@ -56,14 +71,22 @@ def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily bars kept current from the tick stream, late ticks included."""
+    """Daily bars kept current from the tick stream, late ticks included.
+
+    Every micro-batch upserts the bars that it changes, so today's bar can be read while trading goes
+    on.
+    """
     data = Inputs(spark, data_dir)
     run_to_end(tables.start_daily_bars(data.spread_stream("tick_messages"), data.output("bars"), _backlog_run(data)))
     return FolderTable(spark, data.output("bars")).read()
 
 
 def stream_archive_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tick stream archived as typed ticks, without redelivered copies but with corrections."""
+    """The tick stream archived as typed ticks, without redelivered copies but with corrections.
+
+    Copies are recognised in the archive itself, however late they come. Messages without a company or
+    time go to an error table.
+    """
     data = Inputs(spark, data_dir)
     archive, errors = data.output("online"), data.output("errors")
     run_to_end(tables.start_tick_archive(data.stream("tick_messages"), archive, errors, _backlog_run(data)))
@@ -71,15 +94,23 @@ def stream_archive_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load landing files into the history as they arrive, and return the ledger of files."""
+    """Load landing files into the history as they arrive, and return the ledger of files.
+
+    The ledger says of every file whether it was loaded wholly, in part or not at all. Bad lines are
+    kept in a quarantine table.
+    """
     data = Inputs(spark, data_dir)
     history, quarantine, ledger = map(data.output, ("history", "quarantine", "ledger"))
-    run_to_end(tables.start_landing_watch(data.stream("tick_files"), history, quarantine, ledger, _backlog_run(data)))
-    return tables.read_ledger(spark, ledger)
+    run_to_end(landing.start_landing_watch(data.stream("tick_files"), history, quarantine, ledger, _backlog_run(data)))
+    return landing.read_ledger(spark, ledger)
 
 
 def stream_media_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each company's daily mentions and tone, kept current from the stream of feed items."""
+    """Each company's daily mentions and tone, kept current from the stream of feed items.
+
+    Prices play no part, so weekends are included. An article counts once, however much later it is
+    fetched again.
+    """
     data = Inputs(spark, data_dir)
     mentions, media = data.output("mentions"), data.output("media")
     run_to_end(tables.start_media_aggregates(data.stream("rss_items"), data.rules, mentions, media, _backlog_run(data)))
@@ -87,7 +118,11 @@ def stream_media_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_ticks_with_news(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each company's hourly price range beside the news that arrived in that hour, from both streams."""
+    """Each company's hourly price range beside the news that arrived in that hour, from both streams.
+
+    Hours go by arrival time. An hour appears as soon as it has both a tick and a mention, and is
+    updated from then on.
+    """
     data = Inputs(spark, data_dir)
     messages, items, output = data.spread_stream("tick_messages"), data.spread_stream("rss_items"), data.output("hours")
     run_to_end(tables.start_hourly_news_join(messages, items, data.rules, output, _backlog_run(data)))

@@ -10,53 +10,88 @@ from tickpress.sources.messages import JsonLinesFolder
 
 
 def normalise_quote_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The provider's zoned bar times on the tick clock and in UTC, with the difference in minutes."""
+    """The provider's zoned bar times on the tick clock and in UTC, with the difference in minutes.
+
+    The tick clock shifts every exchange by the same six hours, so its distance from UTC depends on the
+    exchange. This shows by how much.
+    """
     return quote_times(Inputs(spark, data_dir).table("quote_polls"))
 
 
 def quote_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bars that the provider changed between polls, which an incremental load misses."""
+    """The bars that the provider changed between polls, which an incremental load misses.
+
+    The online loader lands a bar the first time that it is due. A bar listed here may need a backfill
+    to get its final values.
+    """
     return revised_bars(Inputs(spark, data_dir).table("quote_polls"))
 
 
 def load_tick_increment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the online loader from the saved marks, and return the ticks that it landed."""
+    """Run the online loader from the saved marks, and return the ticks that it landed.
+
+    Each poll repeats the day so far. Only ticks past the company's mark are written as CSV, each with
+    the poll that brought it, and then the marks are saved.
+    """
     data = Inputs(spark, data_dir)
     return loaders.load_increment(data.table("quote_polls"), _copy_of_state(data), data.output("landing"))
 
 
 def advance_load_marks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the polls into the loader's state, and return each company's old and new mark."""
+    """Merge the polls into the loader's state, and return each company's old and new mark.
+
+    Nothing is landed. Unknown companies are added, and a mark never moves back.
+    """
     data = Inputs(spark, data_dir)
     return loaders.advance_marks(data.table("quote_polls"), _copy_of_state(data))
 
 
 def backfill_four_weeks(spark: SparkSession, data_dir: str, run_date: str = "2024-02-02") -> DataFrame:
-    """Run the history loader for the 28 days before `run_date`, and return the ticks that it landed."""
+    """Run the history loader for the 28 days before `run_date`, and return the ticks that it landed.
+
+    A day is taken from the last poll that covers it, which has the provider's final values. It becomes
+    CSV by company and day, and sets the marks.
+    """
     data = Inputs(spark, data_dir)
     return loaders.backfill(data.table("quote_polls"), run_date, data.output("marks"), data.output("landing"))
 
 
 def load_freshness_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each company's saved mark is behind, level with or ahead of the stored history."""
+    """Whether each company's saved mark is behind, level with or ahead of the stored history.
+
+    A mark ahead of the history means that landed ticks have not been merged; one behind it, that ticks
+    will be landed again.
+    """
     data = Inputs(spark, data_dir)
     return load_freshness(data.table("load_marks"), data.ticks)
 
 
 def ingest_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the landed CSV lines as typed ticks, bad lines aside, and return the stored ticks."""
+    """Store the landed CSV lines as typed ticks, bad lines aside, and return the stored ticks.
+
+    Each tick keeps its file and line number, so that it can be traced. Overlapping files give repeated
+    ticks, which the merge resolves.
+    """
     data = Inputs(spark, data_dir)
     return landing.ingest(data.landing_files, data.output("ticks"), data.output("quarantine")).read()
 
 
 def publish_landed_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the online loader's lines as JSON tick messages, and return the messages."""
+    """Publish the online loader's lines as JSON tick messages, and return the messages.
+
+    This links the loader to the live jobs. Cells are passed on as text, and it is left to the receiver
+    to check them.
+    """
     data = Inputs(spark, data_dir)
     return landing.publish(data.landing_files, JsonLinesFolder(data.output("topic")), data.output("errors"))
 
 
 def merge_landed_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the landed ticks into a copy of the history, and return it with each row's outcome."""
+    """Upsert the landed ticks into a copy of the history, and return it with each row's outcome.
+
+    The newest landed line for a company and time replaces whatever was stored for them, so corrections
+    take effect and gaps fill.
+    """
     data = Inputs(spark, data_dir)
     history = data.output("history")
     landing.history_table(spark, history).overwrite(data.ticks)

@@ -20,7 +20,11 @@ from tickpress.sinks.tables import FolderTable
 
 
 def join_bars_with_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the enriched and the joined table, and return each daily bar with its day's articles."""
+    """Write the enriched and the joined table, and return each daily bar with its day's articles.
+
+    A bar is repeated for every article that mentions its company, so do not add up prices here. A bar
+    without news has one row, with null article columns.
+    """
     data = Inputs(spark, data_dir)
     # The join selects articles by day only, so this copy of its input goes without channel folders.
     enriched = FolderTable(spark, data.output("enriched"), ("feed_day",))
@@ -31,13 +35,21 @@ def join_bars_with_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def media_daily_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write and return the media aggregate table: mentions and tone per company and trading day."""
+    """Write and return the media aggregate table: mentions and tone per company and trading day.
+
+    It is the news half of the analysis. News on a day without a bar is left out; `next_session_media`
+    keeps it.
+    """
     data = Inputs(spark, data_dir)
     return jobs.write_media_from_items(data.items, data.ticks, data.rules, data.output("media")).read()
 
 
 def media_market_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write both aggregate tables and join them: price spreads beside attention, per company and day."""
+    """Write both aggregate tables and join them: price spreads beside attention, per company and day.
+
+    This is the table behind the ranking, scatter and box charts. It has only the days with both a bar
+    and a mention.
+    """
     data = Inputs(spark, data_dir)
     jobs.write_financial_from_ticks(data.ticks, data.output("financial"))
     jobs.write_media_from_items(data.items, data.ticks, data.rules, data.output("media"))
@@ -45,7 +57,11 @@ def media_market_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_media_aggregates(spark: SparkSession, data_dir: str, new_from: str = "2024-01-24") -> DataFrame:
-    """Refresh the media table with the items fetched from `new_from` on; show counts before and after."""
+    """Refresh the media table with the items fetched from `new_from` on; show counts before and after.
+
+    Only the days that gained items are computed again, and an article that was counted before does not
+    count twice.
+    """
     data = Inputs(spark, data_dir)
     is_new = F.col("fetched_at") >= moment(new_from)
     table = jobs.write_media_from_items(data.items.where(~is_new), data.ticks, data.rules, data.output("media"))
@@ -55,24 +71,38 @@ def refresh_media_aggregates(spark: SparkSession, data_dir: str, new_from: str =
 
 
 def rebuild_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole batch chain, landed files included, and return the analysis table."""
+    """Run the whole batch chain, landed files included, and return the analysis table.
+
+    Landed ticks are merged into the history, articles enriched, the two joined and then aggregated.
+    Each stage stores its table and can be resumed from.
+    """
     data = Inputs(spark, data_dir)
     return rebuild(data.landing_files, data.ticks, data.table("rss_items"), data.rules, data.output("tables"), "full")
 
 
 def mention_ranking_for_day(spark: SparkSession, data_dir: str, day: str = "2024-01-09") -> DataFrame:
-    """The companies of one trading day, from the least to the most mentioned, with their tone."""
+    """The companies of one trading day, from the least to the most mentioned, with their tone.
+
+    The order is that of the bar chart. Only that day's ticks and articles are read.
+    """
     that_day = Inputs(spark, data_dir).analysis().where(F.col("trade_date") == parse_day(day))
     return analysis.mention_ranking(that_day).drop("trade_date")
 
 
 def top_mentioned_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every trading day's three most mentioned companies, with their share of attention and move."""
+    """Every trading day's three most mentioned companies, with their share of attention and move.
+
+    The share is of all that day's mentions, not of the three shown.
+    """
     return analysis.top_mentioned(Inputs(spark, data_dir).analysis())
 
 
 def media_price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the points of both scatter views for plotting, and return each view's correlation."""
+    """Write the points of both scatter views for plotting, and return each view's correlation.
+
+    One view sets the number of mentions against the day's range, the other mean sentiment against its
+    move. All companies are pooled.
+    """
     data = Inputs(spark, data_dir)
     points = FolderTable(spark, data.output("points"))
     points.overwrite(analysis.scatter_points(data.analysis()))
@@ -80,40 +110,67 @@ def media_price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_scatter_points(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """A repeatable, weighted sample of ten days per company, small enough to plot."""
+    """A repeatable, weighted sample of ten days per company, small enough to plot.
+
+    Every day of a company has the same chance. `weight` is the number of days that a drawn one stands
+    for.
+    """
     return analysis.balanced_sample(Inputs(spark, data_dir).analysis(), seed=seed)
 
 
 def price_stability_box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Box-plot figures of each company's daily move, to see whose shares are most stable."""
+    """Box-plot figures of each company's daily move, to see whose shares are most stable.
+
+    Quartiles are exact, over the days with mentions. Whiskers end at the last move within 1.5
+    interquartile ranges of the box.
+    """
     return analysis.box_summary(Inputs(spark, data_dir).analysis())
 
 
 def price_box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a company's move broke its box-plot fences, with that day's media figures."""
+    """The days on which a company's move broke its box-plot fences, with that day's media figures.
+
+    These are the points beyond the whiskers of `price_stability_box_summary`, and the first days whose
+    news are worth reading.
+    """
     return analysis.box_outliers(Inputs(spark, data_dir).analysis())
 
 
 def busy_versus_quiet_news_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each followed company's price swings on days of heavy coverage and on days of little or none."""
+    """Each followed company's price swings on days of heavy coverage and on days of little or none.
+
+    A day is busy if it has more than the company's mean number of mentions. Unlike in the analysis
+    table, days without any count too.
+    """
     data = Inputs(spark, data_dir)
     return analysis.busy_and_quiet_days(data.followed_spreads(), data.dated_media())
 
 
 def sentiment_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether tone leads or follows prices: their correlation up to three trading days apart."""
+    """Whether tone leads or follows prices: their correlation up to three trading days apart.
+
+    There is a row per company and lag. At a positive lag, the news came first.
+    """
     data = Inputs(spark, data_dir)
     return analysis.lead_lag(data.followed_spreads(), data.dated_media())
 
 
 def next_session_media(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mentions and tone per trading day, with weekend and holiday news credited to the next one."""
+    """Mentions and tone per trading day, with weekend and holiday news credited to the next one.
+
+    Joining by date loses such news, although it is what the next session reacts to. `carried_count`
+    says how much was moved.
+    """
     data = Inputs(spark, data_dir)
     return market_news.carry_to_next_session(data.rules.daily_media(data.items), data.followed_spreads(since=None))
 
 
 def mention_spike_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How shares moved against the median followed company around a spike in coverage, by its tone."""
+    """How shares moved against the median followed company around a spike in coverage, by its tone.
+
+    This is an event study, with a row per tone and distance in trading days. A spike on a day without
+    trading belongs to the next session.
+    """
     data = Inputs(spark, data_dir)
     spreads = materialize(data.followed_spreads(since=None))
     spikes = coverage.spikes(data.rules.daily_media(data.items), data.first_feed_day())
@@ -122,7 +179,11 @@ def mention_spike_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def article_price_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How a company's price moved in the half hour after an article about it was published."""
+    """How a company's price moved in the half hour after an article about it was published.
+
+    There is a row per company and moment of publication. A price is null if there was no tick in its
+    half hour, as outside trading hours.
+    """
     data = Inputs(spark, data_dir)
     timed = computed_once(data.items, "published_at", publication_time(F.col("pub_date")))
     media = data.rules.media_by(timed.where(F.isnotnull("published_at")), "published_at")
@@ -131,6 +192,10 @@ def article_price_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_move_correlation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which followed companies move together, and how many articles name them together."""
+    """Which followed companies move together, and how many articles name them together.
+
+    Two companies are listed if they have five priced days in common. It tells whether the press's peers
+    are also the market's.
+    """
     data = Inputs(spark, data_dir)
     return with_shared_articles(move_correlations(data.followed_spreads()), data.mentioning(), data.aliases)

@@ -11,75 +11,129 @@ from tickpress.queries.inputs import Inputs
 
 
 def daily_ohlc_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each company's daily open, high, low and close, with the times of its first and last tick."""
+    """Each company's daily open, high, low and close, with the times of its first and last tick.
+
+    These bars underlie all daily price figures. They show the history as stored, implausible prices
+    included; `screened_daily_bars` leaves those out.
+    """
     span = [F.min("tick_time").alias("first_time"), F.max("tick_time").alias("last_time")]
     return bars.daily_bars(Inputs(spark, data_dir).ticks, extra=span)
 
 
 def financial_daily_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write and return the financial aggregate table: daily prices with their move and range."""
+    """Write and return the financial aggregate table: daily prices with their move and range.
+
+    It is the price half of the analysis, with a row per company and day from the first trade date on,
+    whether or not there was news.
+    """
     data = Inputs(spark, data_dir)
     return write_financial_from_ticks(data.ticks, data.output("financial")).read()
 
 
 def hourly_volume_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each company's hourly prices with the volume traded and the volume-weighted price."""
+    """Each company's hourly prices with the volume traded and the volume-weighted price.
+
+    It shows when in the day trading happened and at what average price. A tick that is stored twice
+    adds its volume once.
+    """
     return bars.intraday_bars(Inputs(spark, data_dir).ticks)
 
 
 def screened_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily bars without defective ticks and price spikes, beside the range that those would give."""
+    """Daily bars without defective ticks and price spikes, beside the range that those would give.
+
+    A single bad tick can multiply a day's range. Where the two ranges differ widely, the analysis table
+    should not be trusted for that day.
+    """
     return screening.screened_bars(Inputs(spark, data_dir).ticks)
 
 
 def history_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live job's five-minute statistics, computed over the stored history."""
+    """The live job's five-minute statistics, computed over the stored history.
+
+    Use it to fill in periods that the stream missed. Unlike the stream it holds no window back, and
+    drops no tick for being late.
+    """
     return bars.flatten_window(bars.window_stats(Inputs(spark, data_dir).ticks))
 
 
 def split_adjusted_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily closes and growth factors that stay comparable across splits and dividends."""
+    """Daily closes and growth factors that stay comparable across splits and dividends.
+
+    Stored prices halve on a two-for-one split although holders lose nothing. Here such a day has a
+    `growth_factor` of 1.
+    """
     return bars.adjusted_returns(Inputs(spark, data_dir).ticks)
 
 
 def rolling_price_stability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each company's daily move in percent, with its mean and spread over the last five days."""
+    """Each company's daily move in percent, with its mean and spread over the last five days.
+
+    Percentages make cheap and dear shares comparable. Days without a positive open and close are passed
+    over, and the rolling figures start with a company's fifth day.
+    """
     ticks = Inputs(spark, data_dir).ticks.where(F.isnotnull("company"))
     return bars.rolling_stability(bars.price_spreads(bars.daily_bars(ticks, FIRST_TRADE_DATE)))
 
 
 def approx_tick_move_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of each company's tick-by-tick moves over the whole history."""
+    """Estimated percentiles of each company's tick-by-tick moves over the whole history.
+
+    Exact percentiles would gather a company's ticks in one task. These come from mergeable sketches,
+    and err by a ten-thousandth in rank.
+    """
     return bars.move_quantiles(Inputs(spark, data_dir).ticks)
 
 
 def tick_history_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per company and day, how many stored ticks have each kind of defect."""
+    """Per company and day, how many stored ticks have each kind of defect.
+
+    Run it before trusting the bars. A tick can have several defects, and clean days are listed too.
+    """
     return audits.history_defects(Inputs(spark, data_dir).ticks)
 
 
 def tick_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pauses of over five minutes within trading days, which may need downloading again."""
+    """The pauses of over five minutes within trading days, which may need downloading again.
+
+    Only pauses between two ticks of the same company and trade date count. `missing_trading_days` finds
+    the days that are absent altogether.
+    """
     return audits.tick_gaps(Inputs(spark, data_dir).ticks)
 
 
 def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole days that a company's history lacks although its exchange was open."""
+    """The whole days that a company's history lacks although its exchange was open.
+
+    This is the work list for a backfill. An exchange counts as open when most of its other companies
+    have ticks.
+    """
     return screening.missing_sessions(Inputs(spark, data_dir).ticks)
 
 
 def parse_tick_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every tick message as a typed tick with a status; unusable ones also go to an error table."""
+    """Every tick message as a typed tick with a status; unusable ones also go to an error table.
+
+    No message is dropped, so the result accounts for every offset of the topic.
+    """
     data = Inputs(spark, data_dir)
     return write_decoded(data.messages, data.output("ticks"), data.output("errors"))
 
 
 def late_tick_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per company, the ticks that the live job could lose under delays of 1, 5, 15 and 60 minutes."""
+    """Per company, the ticks that the live job could lose under delays of 1, 5, 15 and 60 minutes.
+
+    It helps to choose the watermark. It is the worst case, in which the watermark moves after every
+    single message.
+    """
     return audits.late_ticks(timed_ticks(Inputs(spark, data_dir).messages))
 
 
 def reconcile_stream_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per company and day, where the tick topic and the stored history agree, differ or have holes."""
+    """Per company and day, where the tick topic and the stored history agree, differ or have holes.
+
+    Both are fed from the same provider, so a difference points to a lost message or a correction that
+    reached one side only. Ticks are compared by their close.
+    """
     data = Inputs(spark, data_dir)
     return audits.reconcile(timed_ticks(data.messages), data.ticks)

@@ -6,7 +6,7 @@ A table has one writer at a time. Every operation can be repeated after a failur
 import datetime as dt
 import json
 import time
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from tickpress import files
 from tickpress.functions.expressions import among, quoted
-from tickpress.operators.shaping import without_matches
+from tickpress.operators.shaping import with_matches, without_matches
 from tickpress.session import cached, settings
 from tickpress.sinks.partitions import (
     NULL_PARTITION,
@@ -78,8 +78,9 @@ class FolderTable:
         self.prepare_update()
         if self.exists():
             with cached(rows):
-                missing = without_matches(rows, self._read_touched(rows), keys)
-                write_folder(missing, self.path, self.partition_by, replace="nothing")
+                # In this order a small batch can be broadcast, and the stored rows are never shuffled.
+                known = with_matches(self._read_touched(rows), rows, keys)
+                write_folder(without_matches(rows, known, keys), self.path, self.partition_by, replace="nothing")
         else:
             write_folder(rows, self.path, self.partition_by, replace="nothing")
         self._describe(rows)
@@ -96,18 +97,14 @@ class FolderTable:
         self._write_day(rows, str(day))
         self._describe(rows)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Set the partitions that `changes` fall in to `combine(stored, changes)`."""
-        self.prepare_update()
-        if not self.exists():
-            self.overwrite(changes)
-            return
-        with cached(changes):
-            self.rewrite(combine(self._read_touched(changes), changes))
-
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Put `changes` in place of the stored rows with the same keys in their partitions."""
-        self.merge(changes, lambda stored, new: without_matches(stored, new, keys).unionByName(new))
+        self.prepare_update()
+        if self.exists():
+            with cached(changes):
+                self.rewrite(without_matches(self._read_touched(changes), changes, keys).unionByName(changes))
+        else:
+            self.overwrite(changes)
 
     def rewrite(self, rows: DataFrame, vacated: Collection[str | None] = ()) -> None:
         """Replace partitions by rows that were computed from them, after `prepare_update`.

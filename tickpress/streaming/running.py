@@ -6,10 +6,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickpress import files
 from tickpress.session import settings
+from tickpress.sinks.tables import FolderTable
 
 _STREAM_SETTINGS = {
     # Windows close in the batch after the one that moved the watermark, also if no data follows.
@@ -53,6 +55,12 @@ class Run:
         return json.loads(files.read_text(spark, f"{self.checkpoint}/metadata"))["id"]
 
 
+def store_load(rows: DataFrame, path: str, load_id: str, *partition_by: str) -> None:
+    """Write a micro-batch into partitions of its own, which a retry replaces."""
+    table = FolderTable(rows.sparkSession, path, (*partition_by, "load_id"))
+    table.replace_partitions(rows.withColumn("load_id", F.lit(load_id)))
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for a query and raise its failure, if any. It is stopped also when the wait is broken.
 

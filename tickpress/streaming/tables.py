@@ -5,14 +5,13 @@ the stored table that a micro-batch touches, so state does not grow with every t
 Each write can be repeated, which turns Spark's replay after a failure into exactly-once results.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickpress import schemas
 from tickpress.operators.articles import alias_mentions, mentioning
 from tickpress.operators.bars import ohlc
-from tickpress.operators.landing import bad_lines, file_ledger, landed_ticks, landing_lines
 from tickpress.operators.market_news import NewsRules
 from tickpress.operators.mentions import by_ticker, followed
 from tickpress.operators.messages import decode_messages, timed_ticks
@@ -20,7 +19,7 @@ from tickpress.operators.shaping import spread
 from tickpress.session import cached
 from tickpress.sinks.partitions import partition_values
 from tickpress.sinks.tables import FolderTable
-from tickpress.streaming.running import Run
+from tickpress.streaming.running import Run, store_load
 
 
 def start_daily_bars(messages: DataFrame, output: str, run: Run) -> StreamingQuery:
@@ -43,7 +42,7 @@ def start_tick_archive(messages: DataFrame, output: str, errors: str, run: Run)
         slim = decode_messages(spread(batch)).withColumn("payload", F.when(~usable, F.col("payload")))
         with cached(slim) as decoded:
             rejected = decoded.where(~usable).select("msg_offset", "payload", "status")
-            _store_load(rejected.replace("ok", "no_company", "status"), errors, f"{run.stream_id(spark)}-{batch_id}")
+            store_load(rejected.replace("ok", "no_company", "status"), errors, f"{run.stream_id(spark)}-{batch_id}")
             ticks = decoded.where(usable).select(
                 "company_name", _day_of("tick_time").alias("trade_date"), "tick_time", *schemas.MEASURES
             )
@@ -52,36 +51,6 @@ def start_tick_archive(messages: DataFrame, output: str, errors: str, run: Run)
     return run.start_batches(messages.select("msg_offset", "payload"), store)
 
 
-def start_landing_watch(
-    landing_files: DataFrame, history: str, quarantine: str, ledger: str, run: Run
-) -> StreamingQuery:
-    """Add each arriving file's ticks to `history` and its bad lines to `quarantine`, once.
-
-    The checkpoint remembers which files this stream has read. Files that the `ledger` lists from under
-    another checkpoint are skipped as well; it is written last, so those are completely loaded.
-    """
-    spark = landing_files.sparkSession
-    earlier = FolderTable(spark, ledger)
-    listed = earlier.read() if earlier.exists() else None
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        stream_id = run.stream_id(spark)
-        load_id, batch = f"{stream_id}-{batch_id}", spread(batch)
-        if listed is not None:
-            batch = batch.join(listed.where(~F.col("load_id").startswith(stream_id)), "file_path", "left_anti")
-        with cached(landing_lines(batch)) as lines:
-            _store_load(landed_ticks(lines), history, load_id, "trade_date")
-            _store_load(bad_lines(lines), quarantine, load_id)
-            _store_load(file_ledger(batch, lines), ledger, load_id)
-
-    return run.start_batches(landing_files, store)
-
-
-def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
-    """One row per file that the landing watch has seen."""
-    return FolderTable(spark, ledger).read().drop("load_id")
-
-
 def start_media_aggregates(items: DataFrame, rules: NewsRules, mentions: str, output: str, run: Run) -> StreamingQuery:
     """Keep each company's daily mentions and tone in `output` current as feed items arrive.
 
@@ -139,11 +108,5 @@ def start_hourly_news_join(
     return run.start_batches(hours, store, "update")
 
 
-def _store_load(rows: DataFrame, path: str, load_id: str, *partition_by: str) -> None:
-    """Write a micro-batch into partitions of its own, which a retry replaces."""
-    table = FolderTable(rows.sparkSession, path, (*partition_by, "load_id"))
-    table.replace_partitions(rows.withColumn("load_id", F.lit(load_id)))
-
-
 def _day_of(time: str) -> Column:
     return F.col(time).cast("date")
