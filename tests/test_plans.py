@@ -54,8 +54,8 @@ def test_ticks_are_aggregated_before_their_only_shuffle(spark, data_root, plan_o
 )
 def test_each_text_goes_to_python_once_and_is_scored_only_if_needed(spark, data_root, plan_of, name, scorings):
     plan = plan_of(catalogue()[name](spark, f"{data_root}/sf0.001"))
-    assert plan.count(") ArrowEvalPython") == plan.count("rss_items.parquet") == 1
-    assert plan.count("crc32(") == scorings
+    assert plan.count(") ArrowEvalPython") == plan.count("clean(") == plan.count("rss_items.parquet") == 1
+    assert plan.count("hash(lambda") == scorings
     assert not re.search("BatchEvalPython|CartesianProduct|NestedLoop", plan)
 
 

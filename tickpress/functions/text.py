@@ -13,7 +13,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
 
 # What counts as a tag: anything between angle brackets, even across lines.
 TAG = "<[^>]+>"
@@ -28,7 +27,7 @@ def clean_html(text: Column) -> Column:
         decoded = [markup and html.unescape(markup) for markup in safe.to_numpy(zero_copy_only=False)]
         return pc.replace_substring_regex(pa.array(decoded, texts.type), TAG, "")
 
-    return F.arrow_udf(clean, StringType())(F.make_valid_utf8(text))
+    return F.arrow_udf(clean, "string")(F.make_valid_utf8(text))
 
 
 def words(text: Column) -> Column:
@@ -42,13 +41,14 @@ def collapse_space(text: Column) -> Column:
 
 
 def find_names(text: Column, labels_by_name: Mapping[str, Collection[str]], whole_words: bool = False) -> Column:
-    """The labels of all names that occur in the text, ignoring case. Overlapping names all count.
+    """A struct of the `labels` of all names that occur in the text, ignoring case, and the `text` itself.
 
     An Aho-Corasick automaton reads the text once, so the cost does not grow with the number of
-    names. With `whole_words`, a name next to a letter, digit or underscore does not count.
+    names. Overlapping names all count. With `whole_words`, a name next to a letter, digit or underscore
+    does not. Use the returned text from then on: if `clean_html` feeds anything else too, it runs twice.
     """
     if not labels_by_name:
-        return F.array().cast("array<string>")
+        return F.struct(F.array().cast("array<string>").alias("labels"), text.alias("text"))
 
     def fold(texts: pa.Array) -> list[str]:
         """Letter for letter, as case-blind regular expressions compare: ς equals σ, but ß is not ss."""
@@ -72,6 +72,7 @@ def find_names(text: Column, labels_by_name: Mapping[str, Collection[str]], whol
         return sorted(found)
 
     def search(texts: pa.Array) -> pa.Array:
-        return pa.array([labels_in(value) for value in fold(texts)], pa.list_(texts.type))
+        labels = pa.array([labels_in(value) for value in fold(texts)], pa.list_(texts.type))
+        return pa.StructArray.from_arrays([labels, texts], ["labels", "text"])
 
-    return F.arrow_udf(search, ArrayType(StringType()))(text)
+    return F.arrow_udf(search, "labels array<string>, text string")(text)

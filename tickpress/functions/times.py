@@ -6,7 +6,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickpress.functions.expressions import constant
+from tickpress.functions.expressions import bind, constant
 
 _YEAR = r"(?!0000)\d{4}"
 _HOUR = r"(?:[01]\d|2[0-3])"
@@ -108,13 +108,16 @@ def message_time(text: Column) -> Column:
 def publication_time(pub_date: Column) -> Column:
     """A feed's RFC 822 or ISO 8601 publication date in UTC; null if it is neither or impossible."""
     text = F.trim(pub_date)
-    parts = F.split(F.regexp_extract(text, _FEED_TIME, 1), " ")
+    feed_time = bind(F.split(F.regexp_extract(text, _FEED_TIME, 1), " "), _feed_parts_to_utc)
+    is_iso = text.rlike(rf"^{_DATE}T{_TIME}(?:Z|{_OFFSET})\z")
+    return F.coalesce(feed_time, F.when(is_iso, _iso_to_utc(text)))
+
+
+def _feed_parts_to_utc(parts: Column) -> Column:
     day, month, year, time, zone = (F.get(parts, position) for position in range(5))
     month_no = F.array_position(constant(_MONTHS, "array<string>"), month)
     wall_clock = F.concat(year, F.lit("-"), month_no, F.lit("-"), day, F.lit(" "), time).try_cast("timestamp_ntz")
-    offset = F.coalesce(F.try_element_at(constant(_FEED_ZONES, "map<string,string>"), zone), zone)
-    is_iso = text.rlike(rf"^{_DATE}T{_TIME}(?:Z|{_OFFSET})\z")
-    return F.coalesce(to_utc(wall_clock, offset), F.when(is_iso, _iso_to_utc(text)))
+    return to_utc(wall_clock, F.coalesce(F.try_element_at(constant(_FEED_ZONES, "map<string,string>"), zone), zone))
 
 
 def _iso_to_utc(text: Column) -> Column:

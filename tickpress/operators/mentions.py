@@ -50,11 +50,11 @@ class CompanyMatcher:
 
     def tag(self, rows: DataFrame, text: str = "description", output: str = "mentioned") -> DataFrame:
         """Add the sorted array of the aliases that `text` mentions. It is empty, never null."""
-        for number, entries in enumerate(self._passes()):
-            found = self._search(F.col(text), entries)
-            if number > 0:
-                rows, found = materialize(rows), F.array_union(output, found)
-            rows = rows.withColumn(output, F.sort_array(found))
+        passes = iter(self._passes())
+        rows = self._search(rows, next(passes), text, output)
+        for entries in passes:
+            rows = self._search(materialize(rows), entries, text, "more")
+            rows = rows.withColumn(output, F.sort_array(F.array_union(output, "more"))).drop("more")
         return rows
 
     def _passes(self) -> Iterable[Sequence[Row]]:
@@ -62,16 +62,19 @@ class CompanyMatcher:
             return [self._only_pass]
         return itertools.batched(self.patterns.toLocalIterator(), self._patterns_per_pass)
 
-    def _search(self, text: Column, entries: Sequence[Row]) -> Column:
+    def _search(self, rows: DataFrame, entries: Sequence[Row], text: str, output: str) -> DataFrame:
+        searched_text, found = F.col("searched.text"), F.col("searched.labels")
         aliases_by_name, regex_matches = defaultdict(list), []
         for alias, pattern in entries:
             if names := plain_names(pattern):
                 for name in names:
                     aliases_by_name[name].append(alias)
             else:
-                regex_matches.append(F.when(matches(text, F.lit(pattern), self._whole_words), alias))
-        named = find_names(text, aliases_by_name, self._whole_words)
-        return F.array_union(named, F.array_compact(F.array(*regex_matches))) if regex_matches else named
+                regex_matches.append(F.when(matches(searched_text, F.lit(pattern), self._whole_words), alias))
+        if regex_matches:
+            found = F.array_union(found, F.array_compact(F.array(*regex_matches)))
+        searched = rows.withColumn("searched", find_names(F.col(text), aliases_by_name, self._whole_words))
+        return searched.withColumns({text: searched_text, output: F.sort_array(found)}).drop("searched")
 
 
 def plain_names(pattern: str) -> list[str]:

@@ -3,7 +3,6 @@
 A scorer is any function that adds `sentiment` to rows with a cleaned `description`.
 """
 
-import zlib
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -25,7 +24,7 @@ class Lexicon:
 
     def __init__(self, entries: DataFrame, inline_limit: int = INLINE_WORDS):
         self.entries = entries.select("word", "polarity")
-        self._inline = rows_if_few(self.entries, inline_limit)
+        self._inline = rows_if_few(self.entries.select("*", F.hash("word")), inline_limit)
 
     def look_up(self, rows: DataFrame, tokens: Column) -> DataFrame:
         """Add `words`, the given array, and `polarities`, with null for each word not listed."""
@@ -56,11 +55,12 @@ class Lexicon:
 
     def _polarity(self, word: Column) -> Column:
         """Spark searches a map entry by entry, so the words are spread over many tiny maps by a hash."""
-        maps = [{} for _ in range(len(self._inline) // 2 + 1)]
-        for listed, polarity in self._inline:
-            maps[zlib.crc32(listed.encode()) % len(maps)][listed] = polarity
-        place = (F.crc32(word.cast("binary")) % len(maps)).cast("int")
-        return F.try_element_at(constant(maps, "array<map<string, double>>")[place], word)
+        mask = (1 << len(self._inline).bit_length()) - 1
+        maps = [{} for _ in range(mask + 1)]
+        for listed, polarity, code in self._inline:
+            maps[code & mask][listed] = polarity
+        table = constant(maps, "array<map<string, double>>")
+        return F.try_element_at(F.get(table, F.hash(word).bitwiseAND(mask)), word)
 
     def _join_polarities(self, rows: DataFrame) -> DataFrame:
         """Each distinct text is joined word by word, and put together again in its own order."""
