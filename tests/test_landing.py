@@ -99,6 +99,12 @@ def test_the_newest_line_replaces_stored_ticks_wherever_they_are_filed(spark, tm
     assert data_files(tmp_path / f"trade_date={day(2)}") == untouched
 
 
+def test_the_search_can_be_kept_to_nearby_days(spark, history):
+    landing.merge_into_history(files_of(spark, *CORRECTIONS), history.path, misfiled_days=1)
+    out_of_reach = (None, 5.0)
+    assert_rows(history.read().select("trade_date", "close_price"), [*(row[:2] for row in MERGED), out_of_reach])
+
+
 def test_a_stopped_merge_can_be_run_again(spark, history, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
         patch.setattr(FolderTable, "_write_day", fail)

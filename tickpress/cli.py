@@ -28,7 +28,7 @@ _GROUPS = {"news": NewsOptions, "run": Run}
 
 _PARSERS = {
     **dict.fromkeys(["day", "since", "test_from"], parse_day),
-    **dict.fromkeys(["days", "state_partitions"], int),
+    **dict.fromkeys(["days", "misfiled_days", "state_partitions"], int),
     "fetched_from": dt.datetime.fromisoformat,
     "shift": clock_shift,
     "sink": message_sink,
@@ -57,6 +57,7 @@ _HELP = {
     "marks": "table, YAML or JSON file that gives each ticker its newest landed tick time",
     "media": "the media aggregate table",
     "messages": "table of archived tick messages",
+    "misfiled_days": "how many days a stored tick's date can be off its time; without it, all days are searched",
     "model": "output folder of train-direction",
     "name": "one of: %(choices)s",
     "output": "where the result goes",

@@ -155,9 +155,9 @@ def publish(spark: SparkSession, landing: str, sink: MessageSink, errors: str) -
 
 
 @command
-def merge(spark: SparkSession, landing: str, history: str) -> None:
+def merge(spark: SparkSession, landing: str, history: str, misfiled_days: int | None = None) -> None:
     """Upsert the landed ticks into the tick history."""
-    landing_jobs.merge_into_history(read_landing_folder(spark, landing), history)
+    landing_jobs.merge_into_history(read_landing_folder(spark, landing), history, misfiled_days)
 
 
 @command

@@ -69,7 +69,8 @@ def sentiment_index(daily_media: DataFrame, half_life_days: int = 3) -> DataFram
 
 def channel_tone(channel_media: DataFrame, items: DataFrame) -> DataFrame:
     """Per channel and company, its share of the channel's articles and the other channels' tone."""
-    articles = items.select(F.col("channel_code").alias("channel"), article_id()).distinct().groupBy("channel").count()
+    ids = items.select(F.col("channel_code").alias("channel"), article_id().alias("article_id"))
+    articles = ids.distinct().groupBy("channel").count()
     company = Window.partitionBy("company")
     total, count = (F.sum(name).over(company) - F.col(name) for name in ("sentiment_sum", "mention_count"))
     compared = channel_media.withColumn("others_sentiment", F.try_divide(total, count))

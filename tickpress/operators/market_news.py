@@ -61,15 +61,15 @@ def bars_with_articles(bars: DataFrame, enriched: DataFrame, aliases: DataFrame)
     join, in which Spark can neither broadcast the bars nor split a company-day with many articles.
     The bars without news are found apart, from the flag columns alone.
     """
-    day = ["company_alias", "trade_date"]
-    bars = materialize(bars.join(aliases.withColumnRenamed("ticker", "company"), "company", "left"))
+    alias_day = ["company_alias", "trade_date"]
+    bars = materialize(bars)
     mentions = (
         enriched.withColumn("company_alias", F.explode(mentioned_from_flags(enriched)))
         .withColumn("trade_date", F.col("feed_day"))
         .withColumnRenamed("feed_day", "rss_date")
     )
-    with_news = join_summary(mentions, bars.where(F.isnotnull("company_alias")), day)
-    without_news = bars.join(mentions.select(day).distinct(), day, "left_anti").select(*BAR_KEY, *schemas.PRICES)
+    with_news = join_summary(mentions, bars.join(aliases.withColumnRenamed("ticker", "company"), "company"), alias_day)
+    without_news = bars.join(by_ticker(mentions.select(alias_day).distinct(), aliases), BAR_KEY, "left_anti")
     return without_news.unionByName(with_news.drop("company_alias"), allowMissingColumns=True)
 
 

@@ -7,7 +7,7 @@ searched anywhere in the text, ignoring case. `company_aliases` gives each ticke
 import itertools
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterator, Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import IllegalArgumentException
@@ -50,17 +50,22 @@ class CompanyMatcher:
 
     def tag(self, rows: DataFrame, text: str = "description", output: str = "mentioned") -> DataFrame:
         """Add the sorted array of the aliases that `text` mentions. It is empty, never null."""
-        passes = iter(self._passes())
+        passes = self._passes()
         rows = self._search(rows, next(passes), text, output)
         for entries in passes:
             rows = self._search(materialize(rows), entries, text, "more")
             rows = rows.withColumn(output, F.sort_array(F.array_union(output, "more"))).drop("more")
         return rows
 
-    def _passes(self) -> Iterable[Sequence[Row]]:
+    def _passes(self) -> Iterator[Sequence[Row]]:
+        """The dictionary, a bounded page at a time. Aliases are unique, so a page starts after the last."""
         if self._only_pass is not None:
-            return [self._only_pass]
-        return itertools.batched(self.patterns.toLocalIterator(), self._patterns_per_pass)
+            yield self._only_pass
+            return
+        remaining = self.patterns
+        while page := remaining.orderBy("company_alias").take(self._patterns_per_pass):
+            yield page
+            remaining = self.patterns.where(F.col("company_alias") > page[-1].company_alias)
 
     def _search(self, rows: DataFrame, entries: Sequence[Row], text: str, output: str) -> DataFrame:
         searched_text, found = F.col("searched.text"), F.col("searched.labels")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickpress.functions.times import moment
+from tickpress.functions.expressions import among
 from tickpress.operators.landing import (
     TICK_KEY,
     bad_lines,
@@ -49,9 +49,12 @@ def publish(landing_files: DataFrame, sink: MessageSink, errors: str) -> DataFra
     return messages
 
 
-def merge_into_history(landing_files: DataFrame, path: str) -> DataFrame:
+def merge_into_history(landing_files: DataFrame, path: str, misfiled_days: int | None = None) -> DataFrame:
     """Upsert the files' ticks into the history at `path`, rewriting only the days concerned.
 
+    A stored tick may be filed under another date than that of its time, so the companies and times of
+    all days are searched. If none is off by more than `misfiled_days`, pass that to skip the other days.
+
     Returns the company and time of each landed tick with its `outcome`, `updated` or `inserted`.
     """
     table = history_table(landing_files.sparkSession, path)
@@ -59,18 +62,12 @@ def merge_into_history(landing_files: DataFrame, path: str) -> DataFrame:
     winners = materialize(winning_ticks(landed_ticks(landing_lines(landing_files))))
     if not table.exists():
         table.overwrite(winners.limit(0))
-    first, last, days = winners.agg(
-        F.min("tick_time").cast("string"),
-        F.max("tick_time").cast("string"),
-        F.collect_set("trade_date").cast("array<string>"),
-    ).first()
-    # A stored tick may be filed under another date than that of its time, so it is looked up by
-    # time in all days. Parquet's statistics skip the files outside the range.
-    in_range = F.col("tick_time").between(moment(first), moment(last)) if days else F.lit(False)
-    replaced = table.read().where(in_range).join(winners, TICK_KEY, "left_semi")
-    replaced = materialize(replaced.select(*TICK_KEY, "trade_date").distinct())
-    other_days = partition_values(replaced, "trade_date") - set(days)
-    table.rewrite(merged_history(table.read_partitions({*days, *other_days}), winners), vacated=other_days)
+    days = partition_values(winners, "trade_date")
+    searched = table.read() if misfiled_days is None else table.read_partitions(_days_around(winners, misfiled_days))
+    candidates = searched.where(among(F.col("tick_time").cast("date"), days))
+    replaced = materialize(candidates.join(winners, TICK_KEY, "left_semi").select(*TICK_KEY, "trade_date").distinct())
+    other_days = partition_values(replaced, "trade_date") - days
+    table.rewrite(merged_history(table.read_partitions(days | other_days), winners), vacated=other_days)
     updated = replaced.select(*TICK_KEY, F.lit("updated").alias("outcome")).distinct()
     return winners.select(*TICK_KEY).join(updated, TICK_KEY, "left").fillna({"outcome": "inserted"})
 
@@ -80,3 +77,8 @@ def history_with_outcomes(outcomes: DataFrame, path: str) -> DataFrame:
     history = history_table(outcomes.sparkSession, path).read()
     marked = join_summary(history, outcomes, TICK_KEY, "left").fillna({"outcome": "kept"})
     return marked.select(*history.columns, "outcome")
+
+
+def _days_around(ticks: DataFrame, distance: int) -> set[str]:
+    near = F.sequence(F.date_sub("trade_date", distance), F.date_add("trade_date", distance))
+    return partition_values(ticks.select("trade_date").distinct().select(F.explode(near).alias("day")), "day")
