@@ -1,6 +1,8 @@
 """The fitted models, against closed forms, optimality conditions and held-out data."""
 
+import itertools
 import random
+import string
 
 import numpy as np
 import pytest
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import DICTIONARIES, assert_rows, at, day, frame, item, table, write_data_set
 from tickpress.models.clusters import stability_clusters
 from tickpress.models.regression import company_effects, huber_line
-from tickpress.models.tone import tone_scorer
+from tickpress.models.tone import fit_tone, tone_scorer
 from tickpress.plans.training import newest_model, read_reports, train_direction, train_tone
 from tickpress.queries import learning
 from tickpress.queries.inputs import Inputs
@@ -136,3 +138,23 @@ def test_planted_themes_are_found_with_their_company_and_tone(spark, tmp_path):
         assert all(word.startswith(stem) for row in own for word in row.top_words.split())
         assert {row.mean_sentiment for row in own} == {tone}
     assert_rows([row for row in themes if row.topic_no == 0], [("A", 0, "", 1, 1 / 101, 1.0)])
+
+
+def made_up_words(count: int) -> list[str]:
+    return ["".join(word) for word in itertools.islice(itertools.product(string.ascii_lowercase, repeat=5), count)]
+
+
+def test_a_theme_of_words_that_rank_low_is_found(spark, tmp_path):
+    draw, common, theme = random.Random(3), made_up_words(700), [f"ore{letter}" for letter in "abcdefghijklmnopqrst"]
+    items = [item(" ".join(["Beta", *draw.sample(common, 30)]), f"common{n}") for n in range(1200)]
+    items += [item(" ".join(["Alpha", *draw.sample(theme, 6)]), f"rare{n}") for n in range(60)]
+    themes = learning.discover_news_topics(spark, write_data_set(tmp_path, rss_items=items, **DICTIONARIES))
+    own = themes.where("company = 'A'").collect()
+    assert own and all(row.topic_no > 0 and set(row.top_words.split()) <= set(theme) for row in own)
+
+
+def test_the_rarest_of_many_words_can_decide_the_tone(spark):
+    filler = " ".join(made_up_words(70_000))
+    rated = [(f"{filler} sunny", 1, 50), (f"{filler} rainy", -1, 50)]
+    score = tone_scorer(fit_tone(frame(spark, "description string, tone int, ratings bigint", rated)))
+    assert_rows(score(frame(spark, "description string", [("sunny",), ("rainy",)])), [("sunny", 1.0), ("rainy", -1.0)])

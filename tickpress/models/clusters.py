@@ -1,5 +1,7 @@
 """Grouping companies by how much their prices typically swing."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -13,6 +15,8 @@ from tickpress.session import materialize
 _FIGURES = ["range_pct", "move_pct"]
 _RESTARTS = 10
 
+_log = logging.getLogger(__name__)
+
 
 def typical_swings(spreads: DataFrame, min_days: int = 5) -> DataFrame:
     """Each company's median absolute move and median range, in percent of the open."""
@@ -50,4 +54,6 @@ def _k_means(swings: DataFrame, count: int) -> list[list[float]]:
         attempts.append((unused, cost, [centre.tolist() for centre in model.clusterCenters()]))
         if not unused and cost <= total / 2:
             break
+    else:
+        _log.warning("None of %d starts gave %d clusters that explain half the variance", _RESTARTS, count)
     return min(attempts)[-1]

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer, IndexToString
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickpress.functions.stats import pearson
@@ -19,6 +19,8 @@ from tickpress.operators.sentiment import Scorer
 from tickpress.operators.shaping import join_summary
 
 TONES = (-1, 0, 1)
+# Words are hashed to this many features, which bounds the model without leaving any word out.
+FEATURES = 1 << 20
 
 
 def link_texts(items: DataFrame) -> DataFrame:
@@ -40,7 +42,8 @@ def fit_tone(examples: DataFrame) -> PipelineModel | None:
     if not tones:
         return None
     stages = [
-        CountVectorizer(inputCol="words", outputCol="features", binary=True, vocabSize=1 << 16),
+        # Only the hashes that occur become columns; smoothing over all the others would drown the counts.
+        CountVectorizer(inputCol="words", outputCol="features", binary=True, vocabSize=FEATURES),
         NaiveBayes(weightCol="ratings", smoothing=5.0),
         IndexToString(inputCol="prediction", outputCol="predicted_tone", labels=[str(tone) for tone in tones]),
     ]
@@ -102,4 +105,7 @@ def scorer_agreement(
 
 
 def _with_words(articles: DataFrame) -> DataFrame:
-    return articles.withColumn("words", F.coalesce(words(F.col("description")), F.array()))
+    def hashed(word: Column) -> Column:
+        return F.pmod(F.xxhash64(word), F.lit(FEATURES)).cast("string")
+
+    return articles.withColumn("words", F.coalesce(F.transform(words(F.col("description")), hashed), F.array()))

@@ -1,86 +1,131 @@
 """Learning the themes of the news by latent semantic analysis.
 
-Short articles share too few words to be clustered as they are. So each is first projected onto the
-few directions in which word use varies most, found in one pass over the articles, and k-means then
-groups the projections. Each cluster is a theme.
+Short articles share too few words to be clustered as they are. So each is first projected onto the few
+directions in which word use varies most, and k-means then groups the projections. Each cluster is a theme.
+The directions come from subspace iteration, a few passes over the articles that need no matrix of words by
+words, so every word can take part.
 """
 
+from collections.abc import Callable
+
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import PCA, CountVectorizerModel, Normalizer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickpress.functions.expressions import constant
 from tickpress.operators.mentions import by_ticker
-from tickpress.session import cached
+from tickpress.operators.shaping import join_summary
+from tickpress.session import materialize
 
-# The projection comes from a matrix with a row and a column per word, so this bounds the model.
-VOCABULARY_SIZE = 500
+# Words are hashed to this many features, which bounds the model without leaving any word out.
+FEATURES = 1 << 20
 # A word in more than this share of the articles says nothing about their theme, in any language.
 _COMMON_SHARE = 0.15
 _LABEL_WORDS = 8
+# Iterating with spare directions lets the wanted ones settle in few passes.
+_PASSES, _SPARE_DIRECTIONS = 6, 8
 
 
-def theme_vocabulary(articles: DataFrame, excluded: DataFrame, size: int = VOCABULARY_SIZE) -> list[str]:
-    """The most widespread of the articles' `words`, without the commonest and any `word` of `excluded`."""
-    counts = articles.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    telling = counts.where(F.col("count").between(2, _COMMON_SHARE * articles.count()))
-    ranked = telling.join(excluded, "word", "left_anti").orderBy(F.desc("count"), "word")
-    return [row.word for row in ranked.take(size)]
-
-
-def fit_topics(articles: DataFrame, vocabulary: list[str], count: int, seed: int = 1) -> PipelineModel | None:
-    """Learn up to `count` themes from all articles' `words`; None without a vocabulary."""
-    if not vocabulary:
-        return None
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "word_use", binary=True)
-    learner = Pipeline(
-        stages=[
-            Normalizer(inputCol="word_use", outputCol="word_shares"),
-            PCA(k=min(count, len(vocabulary)), inputCol="word_shares", outputCol="projection"),
-            Normalizer(inputCol="projection", outputCol="features"),
-            KMeans(k=count, seed=seed, tol=0.01, initSteps=3),
-        ]
-    )
-    with cached(counter.transform(articles).select("word_use")) as documents:
-        return PipelineModel([counter, *learner.fit(documents).stages])
+def telling_words(articles: DataFrame, excluded: DataFrame) -> DataFrame:
+    """Each `article_no` with its distinct `words`, one `word` a row, and a `weight` that grows with its rarity.
+
+    Left out are the commonest words, any `word` of `excluded`, and those that link an article to no other.
+    """
+    total, uses = articles.count(), articles.select("article_no", F.explode(F.array_distinct("words")).alias("word"))
+    counts = uses.groupBy("word").count().where(F.col("count").between(2, _COMMON_SHARE * total))
+    weights = counts.join(excluded, "word", "left_anti").select("word", F.log(total / F.col("count")).alias("weight"))
+    return join_summary(uses, weights, ["word"])
+
 
+def assign_topics(uses: DataFrame, count: int, seed: int = 1) -> DataFrame:
+    """Learn up to `count` themes from `telling_words`, and give each `article_no` its `topic_no`, counted from 1."""
+    entry = F.struct(F.pmod(F.xxhash64("word"), F.lit(FEATURES)).alias("feature"), "weight")
+    vectors = materialize(uses.groupBy("article_no").agg(F.sort_array(F.collect_list(entry)).alias("entries")))
+    total = vectors.count()
+    if not total:
+        return vectors.select("article_no", F.lit(0).alias("topic_no"))
+    project = _principal_projection(vectors, total, count, seed)
 
-def topic_labels(model: PipelineModel) -> list[str]:
-    """Each theme's most typical words: those that weigh most in its centre."""
-    counter, _, projection, _, clusters = model.stages
-    vocabulary, directions = np.array(counter.vocabulary), projection.pc.toArray()
-    weights = (directions @ centre for centre in clusters.clusterCenters())
-    return [" ".join(vocabulary[np.argsort(-weight)[:_LABEL_WORDS]]) for weight in weights]
+    def direction(entries: pa.Array) -> pa.Array:
+        points = project(entries)
+        points /= np.linalg.norm(points, axis=1, keepdims=True).clip(min=1e-12)
+        return pa.FixedSizeListArray.from_arrays(points.ravel(), points.shape[1]).cast(pa.list_(pa.float64()))
 
+    point = F.arrow_udf(direction, "array<double>")("entries").alias("point")
+    points = materialize(vectors.select("article_no", point)).withColumn("features", array_to_vector("point"))
+    clustered = KMeans(k=count, seed=seed, tol=0.01, initSteps=3).fit(points).transform(points)
+    return materialize(clustered.select("article_no", (F.col("prediction") + 1).alias("topic_no")))
 
-def assign_topics(articles: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Add `topic_no`, counted from 1. It is 0 for an article without any word of the vocabulary."""
-    if model is None:
-        return articles.withColumn("topic_no", F.lit(0))
-    has_words = F.exists(vector_to_array(F.col("projection")), lambda value: value != 0)
-    topic_no = F.when(has_words, F.col("prediction") + 1).otherwise(0)
-    return model.transform(articles).select(*articles.columns, topic_no.alias("topic_no"))
 
+def topic_labels(uses: DataFrame, topics: DataFrame) -> DataFrame:
+    """Each theme's `top_words`: those that many of its articles use, and few others."""
+    counts = uses.join(topics, "article_no").groupBy("word", "topic_no").count()
+    scored = counts.withColumn("merit", F.col("count") ** 2 / F.sum("count").over(Window.partitionBy("word")))
+    place = F.row_number().over(Window.partitionBy("topic_no").orderBy(F.desc("merit"), "word"))
+    best = scored.withColumn("place", place).where(F.col("place") <= _LABEL_WORDS)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return best.groupBy("topic_no").agg(F.array_join(in_order, " ").alias("top_words"))
 
-def company_topics(articles: DataFrame, model: PipelineModel | None, aliases: DataFrame) -> DataFrame:
-    """Per company and theme, the theme's words, its share of the company's coverage and its tone."""
-    labels = constant(["", *(topic_labels(model) if model else [])], "array<string>")
+
+def company_topics(articles: DataFrame, topics: DataFrame, labels: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Per company and theme, the theme's words, its share of the company's coverage and its tone.
+
+    Theme 0 holds the articles without a telling word.
+    """
     totals = (
-        assign_topics(articles, model)
-        .withColumn("company_alias", F.explode("mentioned"))
-        .groupBy("company_alias", "topic_no")
+        articles.select("article_no", "sentiment", F.explode("mentioned").alias("company_alias"))
+        .join(topics, "article_no", "left")
+        .groupBy("company_alias", F.coalesce("topic_no", F.lit(0)).alias("topic_no"))
         .agg(F.count("*").alias("article_count"), F.avg("sentiment").alias("mean_sentiment"))
     )
     share = F.col("article_count") / F.sum("article_count").over(Window.partitionBy("company"))
-    return by_ticker(totals, aliases).select(
+    return by_ticker(totals.join(labels, "topic_no", "left"), aliases).select(
         "company",
         "topic_no",
-        labels[F.col("topic_no")].alias("top_words"),
+        F.coalesce("top_words", F.lit("")).alias("top_words"),
         "article_count",
         share.alias("coverage_share"),
         "mean_sentiment",
     )
+
+
+def _principal_projection(vectors: DataFrame, total: int, count: int, seed: int) -> Callable[[pa.Array], np.ndarray]:
+    """A function from articles' entries to their coordinates along the `count` directions of greatest variance."""
+
+    def unit_entries(entries: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each entry's article, feature, and weight in a vector of length 1."""
+        rows = np.repeat(np.arange(len(entries)), entries.value_lengths())
+        features, weights = (field.to_numpy() for field in entries.flatten().flatten())
+        return rows, features, weights / np.sqrt(np.bincount(rows, weights**2))[rows]
+
+    def sums_by_feature(values_of: Callable[[pa.Array], np.ndarray], width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The features in use, and for each the sum of its weights times the `width` values of their articles."""
+        names = [f"sum_{place}" for place in range(width)]
+
+        def add_up(batch: pa.RecordBatch) -> pa.RecordBatch:
+            rows, features, weights = unit_entries(batch["entries"])
+            present, places = np.unique(features, return_inverse=True)
+            sums = (np.bincount(places, weights * values[rows]) for values in values_of(batch["entries"]).T)
+            return pa.record_batch([present, *sums], ["feature", *names])
+
+        schema = ", ".join(["feature long", *(f"{name} double" for name in names)])
+        partial = vectors.mapInArrow(lambda batches: map(add_up, batches), schema)
+        features, *sums = partial.groupBy("feature").sum(*names).toArrow().sort_by("feature").columns
+        return features.to_numpy(), np.column_stack(sums)
+
+    used, mean = sums_by_feature(lambda entries: np.full((len(entries), 1), 1 / total), 1)
+
+    def onto(basis: np.ndarray) -> Callable[[pa.Array], np.ndarray]:
+        def project(entries: pa.Array) -> np.ndarray:
+            rows, features, weights = unit_entries(entries)
+            places = np.searchsorted(used, features)
+            return np.column_stack([np.bincount(rows, weights * axis[places]) for axis in basis.T]) - mean.T @ basis
+
+        return project
+
+    basis = np.random.default_rng(seed).normal(size=(len(used), count + _SPARE_DIRECTIONS))
+    for _ in range(_PASSES):
+        basis = np.linalg.svd(sums_by_feature(onto(basis), basis.shape[1])[1], full_matrices=False)[0]
+    return onto(basis[:, :count])

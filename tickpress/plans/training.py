@@ -14,7 +14,7 @@ from tickpress.functions.text import words
 from tickpress.functions.times import moment
 from tickpress.models.direction import direction_quality, fit_direction, labelled_days, predict_direction
 from tickpress.models.tone import fit_tone, link_texts, predict_tone, rated, tone_accuracy
-from tickpress.models.topics import company_topics, fit_topics, theme_vocabulary
+from tickpress.models.topics import assign_topics, company_topics, telling_words, topic_labels
 from tickpress.operators.articles import cleaned, distinct_articles
 from tickpress.operators.mentions import CompanyMatcher
 from tickpress.operators.sentiment import Lexicon
@@ -50,11 +50,13 @@ def discover_topics(
     """
     texts = cleaned(distinct_articles(items.where(F.isnotnull("description"))))
     scored = lexicon.score_words(matcher.tag(texts))
-    articles = materialize(scored.select("mentioned", "sentiment", words(F.col("description")).alias("words")))
+    number = F.monotonically_increasing_id().alias("article_no")
+    articles = materialize(scored.select(number, "mentioned", "sentiment", words(F.col("description")).alias("words")))
     names = matcher.patterns.select(F.explode(words(F.col("name_pattern"))).alias("word"))
     charged = lexicon.entries.where(F.col("polarity") != 0).select("word")
-    model = fit_topics(articles, theme_vocabulary(articles, names.union(charged)), count)
-    return company_topics(articles, model, aliases)
+    uses = telling_words(articles, names.union(charged))
+    topics = assign_topics(uses, count)
+    return company_topics(articles, topics, topic_labels(uses, topics), aliases)
 
 
 def read_reports(spark: SparkSession, output: str) -> DataFrame:
