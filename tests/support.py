@@ -26,6 +26,7 @@ DICTIONARIES = {
 ARROW_TYPES = {
     "string": pa.string(),
     "binary": pa.binary(),
+    "boolean": pa.bool_(),
     "int": pa.int32(),
     "bigint": pa.int64(),
     "double": pa.float64(),
@@ -142,7 +143,8 @@ def assert_rows(actual, expected) -> None:
 
 def data_files(folder) -> dict[str, int]:
     """The data files under a folder, with the time at which each was written."""
-    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in folder.rglob("part-*")}
+    paths = [*folder.rglob("part-*"), *folder.rglob("*.csv")]
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in paths}
 
 
 def _same_value(found, wanted) -> bool:

@@ -107,7 +107,15 @@ def test_screening_drops_defects_and_spikes(spark):
 def test_a_day_is_missing_only_if_the_own_exchange_was_open(spark):
     days = {"A": [1, 2, 5], "B": [1, 2, 5], "GAP": [1, 5], "NEW": [5], "C.X": [1, 3, 5], "D.X": [1, 5], "E.X": [1, 5]}
     ticks = history(spark, *(tick(f"{day(n)} 10:00", company=name) for name in days for n in days[name] * 2))
-    assert_rows(screening.missing_sessions(ticks), [("GAP", "", day(2), 2, 2)])
+    assert_rows(screening.missing_sessions(ticks), [("GAP", "", day(2), 2, 2, False)])
+
+
+def test_a_stopped_feed_is_missing_until_the_end_and_stray_dates_open_no_exchange(spark):
+    days = {"A": [1, 2, 3], "B": [1, 2, 3], "C": [1, 2, 3], "STOPPED": [1]}
+    ticks = [tick(f"{day(n)} 10:00", company=name) for name in days for n in days[name]]
+    strays = [tick("0001-01-03 10:00"), tick("9999-01-01 10:00")]
+    expected = [("STOPPED", "", day(n), 3, 3, True) for n in (2, 3)]
+    assert_rows(screening.missing_sessions(history(spark, *ticks, *strays)), expected)
 
 
 def assert_quantiles_in_bounds(estimates, moves_by_company):

@@ -63,25 +63,33 @@ def missing_sessions(ticks: DataFrame) -> DataFrame:
     """The days without ticks of a company on which most other companies of its exchange traded.
 
     The exchange is the ticker's suffix after a dot, empty if it has none. Its calendar is read off
-    the history, so weekends and holidays need no list. A company counts as listed from its first day
-    with ticks to its last.
+    the history, so weekends and holidays need no list. A peer counts as listed from its first day with
+    ticks to its last. Days after a company's own last have `is_trailing` set: its feed has stopped. Those take
+    at least as many peers as it had then, so that one stray date in the future opens no exchange.
     """
-    sessions = dated_ticks(ticks).where(F.isnotnull("company")).select(*BAR_KEY).distinct()
-    next_session = F.lead("trade_date").over(Window.partitionBy("company").orderBy("trade_date"))
-    days = materialize(
-        sessions.withColumn("until", F.coalesce(F.date_sub(next_session, 1), "trade_date"))
-        .withColumn("day", F.explode(F.sequence("trade_date", "until")))
-        .select(
-            "company",
-            F.regexp_extract("company", r"\.([^.]*)\z", 1).alias("exchange"),
-            "day",
-            (F.col("day") == F.col("trade_date")).alias("traded"),
-        )
-    )
-    calendar = days.groupBy("exchange", "day").agg(
-        F.count_if("traded").alias("peers_trading"), (F.count("*") - 1).alias("peers_listed")
+    exchange = F.regexp_extract("company", r"\.([^.]*)\z", 1).alias("exchange")
+    traded = dated_ticks(ticks).where(F.isnotnull("company")).select(*BAR_KEY).distinct().select("*", exchange)
+    day, company = F.col("trade_date"), Window.partitionBy("company")
+    lifetime = {"first_day": F.min(day).over(company), "last_day": F.max(day).over(company)}
+    sessions = materialize(traded.withColumns(lifetime))
+    days = sessions.groupBy("exchange", "trade_date").agg(
+        F.count("*").alias("peers_trading"),
+        F.count_if(day == F.col("first_day")).alias("joining"),
+        F.count_if(day == F.col("last_day")).alias("leaving"),
     )
-    open_days = calendar.where(2 * F.col("peers_trading") > F.col("peers_listed"))
-    return join_summary(days.where(~F.col("traded")), open_days, ["exchange", "day"]).select(
-        "company", "exchange", F.col("day").alias("missing_date"), "peers_trading", "peers_listed"
+    staying = F.sum(F.col("joining") - F.col("leaving")).over(Window.partitionBy("exchange").orderBy(day))
+    calendar = materialize(days.withColumn("listed", staying + F.col("leaving")))
+    companies = sessions.where(day == F.col("last_day")).join(calendar, ["exchange", "trade_date"])
+    companies = companies.select("company", "exchange", *lifetime, (F.col("listed") - 1).alias("last_peers"))
+
+    trailing = day > F.col("last_day")
+    peers = F.when(trailing, F.greatest("listed", "last_peers")).otherwise(F.col("listed") - 1)
+    due = companies.join(calendar, "exchange").where((day > F.col("first_day")) & (2 * F.col("peers_trading") > peers))
+    return due.join(sessions, BAR_KEY, "left_anti").select(
+        "company",
+        "exchange",
+        day.alias("missing_date"),
+        "peers_trading",
+        peers.alias("peers_listed"),
+        trailing.alias("is_trailing"),
     )

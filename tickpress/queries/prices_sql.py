@@ -98,14 +98,22 @@ MISSING_TRADING_DAYS = statement(
     r"""
     listings AS (
         SELECT company, regexp_extract(company, '\.([^.]*)$', 1) AS exchange,
-            unnest(generate_series(min(trade_date), max(trade_date), INTERVAL 1 DAY))::DATE AS trade_date
-        FROM bars WHERE company IS NOT NULL GROUP BY company)""",
+            min(trade_date) AS first_day, max(trade_date) AS last_day
+        FROM bars WHERE company IS NOT NULL GROUP BY company),
+    calendar AS (
+        SELECT exchange, trade_date, count(*) AS peers_trading FROM bars JOIN listings USING (company) GROUP BY ALL),
+    absences AS (
+        FROM listings JOIN calendar USING (exchange) ANTI JOIN bars USING (company, trade_date)
+        WHERE trade_date > first_day)""",
     """
-    SELECT company, exchange, trade_date AS missing_date, count(first_time) OVER peers AS peers_trading,
-        count(*) OVER peers - 1 AS peers_listed
-    FROM listings LEFT JOIN bars USING (company, trade_date)
-    WINDOW peers AS (PARTITION BY exchange, trade_date)
-    QUALIFY first_time IS NULL AND peers_trading > peers_listed / 2""",
+    SELECT own.company, own.exchange, trade_date AS missing_date, peers_trading,
+        greatest(
+            count(*) FILTER (trade_date BETWEEN peer.first_day AND peer.last_day),
+            count(*) FILTER (least(trade_date, own.last_day) BETWEEN peer.first_day AND peer.last_day)
+        ) AS peers_listed,
+        trade_date > own.last_day AS is_trailing
+    FROM absences own JOIN listings peer ON peer.exchange = own.exchange AND peer.company <> own.company
+    GROUP BY ALL HAVING peers_trading > peers_listed / 2""",
 )
 
 PARSE_TICK_MESSAGES = statement(MESSAGES, "SELECT * EXCLUDE (broker_time, time_text) FROM decoded")
