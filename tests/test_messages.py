@@ -28,6 +28,7 @@ def test_a_bad_field_leaves_the_others_alone(spark):
         payload("10:00")[:-1]: malformed,
         payload("10:00") + b" and more": malformed,
         payload("10:00") + b"]": malformed,
+        payload("10:00") + b',{"time":"end of payload"}] junk': malformed,
         payload("10:00") + b"," + payload("10:01"): malformed,
         b"[" + payload("10:00") + b"]": malformed,
         payload("10:00").replace(b"A", b"\xff"): malformed,

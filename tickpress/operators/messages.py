@@ -1,5 +1,7 @@
 """Decoding JSON tick messages."""
 
+import secrets
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,8 @@ from tickpress.operators.shaping import computed_once
 
 _MESSAGES = f"array<struct<{schemas.ddl(dict.fromkeys(schemas.MESSAGE_FIELDS, 'string'))}>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END = "end of payload"
+# Drawn anew in each process and never sent anywhere, so that no payload can imitate it.
+_END = secrets.token_hex(8)
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
