@@ -22,10 +22,11 @@ def clean_html(text: Column) -> Column:
     """Decode HTML5 character references once, then strip tags, escaped ones too. White space stays."""
 
     def clean(texts: pa.Array) -> pa.Array:
+        escaped = pc.match_substring(texts, "&").fill_null(False)
         # Python refuses integers of thousands of digits, and eight digits are already beyond Unicode.
-        safe = pc.replace_substring_regex(texts, "&#0*([0-9]{1,8})[0-9]*", r"&#\1")
-        decoded = [markup and html.unescape(markup) for markup in safe.to_numpy(zero_copy_only=False)]
-        return pc.replace_substring_regex(pa.array(decoded, texts.type), TAG, "")
+        safe = pc.replace_substring_regex(texts.filter(escaped), "&#0*([0-9]{1,8})[0-9]*", r"&#\1")
+        decoded = pa.array([html.unescape(markup) for markup in safe.to_numpy(zero_copy_only=False)], texts.type)
+        return pc.replace_substring_regex(pc.replace_with_mask(texts, escaped, decoded), TAG, "")
 
     return F.arrow_udf(clean, "string")(F.make_valid_utf8(text))
 

@@ -103,8 +103,7 @@ def reconcile(streamed: DataFrame, history: DataFrame) -> DataFrame:
         )
 
     live = materialize(entries(streamed, "company_name", True))
-    # A date names one of at most 3.7 million days, so the list of days is safe to broadcast.
-    days = F.broadcast(live.select("tick_day").distinct())
+    days = materialize(live.select("tick_day").distinct())
     both = live.unionByName(entries(history, "company", False).join(days, "tick_day", "left_semi"))
     from_stream, close = F.col("from_stream"), F.col("close_price")
     same_close = F.max(F.when(from_stream, close)).eqNullSafe(F.max(F.when(~from_stream, close)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickpress.functions.expressions import constant, quoted
 from tickpress.functions.text import clean_html
 from tickpress.operators.articles import cleaned, identified
-from tickpress.operators.mentions import CompanyMatcher, flag_name, flagged_aliases, matches
+from tickpress.operators.mentions import CompanyMatcher, flag_name, flagged_aliases
 
 
 def dictionary_findings(matcher: CompanyMatcher, aliases: DataFrame, ticks: DataFrame, items: DataFrame) -> DataFrame:
@@ -42,13 +42,13 @@ def rule_audit(items: DataFrame, matcher: CompanyMatcher) -> DataFrame:
     """Per alias, the articles that match at all, as a whole word, and only in the title."""
     articles = identified(items).withColumn("title", clean_html(F.col("title")))
     tagged = matcher.tag(matcher.tag(articles), "title", "in_title")
+    tagged = CompanyMatcher(matcher.patterns, whole_words=True).tag(tagged, output="as_word")
     hits = tagged.withColumn("company_alias", F.explode(F.array_union("mentioned", "in_title")))
     in_text = F.array_contains("mentioned", F.col("company_alias"))
-    whole_word = matches(F.col("description"), F.col("name_pattern"), whole_words=True)
+    whole_word = F.array_contains("as_word", F.col("company_alias"))
     kinds = {"substring_count": in_text, "whole_word_count": in_text & whole_word, "title_only_count": ~in_text}
     counts = (
-        hits.join(matcher.patterns, "company_alias")
-        .select("article_id", "company_alias", *(holds.alias(kind) for kind, holds in kinds.items()))
+        hits.select("article_id", "company_alias", *(holds.alias(kind) for kind, holds in kinds.items()))
         .distinct()
         .groupBy("company_alias")
         .agg(*(F.count_if(kind).alias(kind) for kind in kinds))
