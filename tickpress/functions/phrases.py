@@ -5,7 +5,8 @@ Exclamation marks strengthen the last phrase scored, and an emoticon is a phrase
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,18 +39,28 @@ EMOTICONS = {
 }
 
 
-def phrases(text: Column) -> Column:
+class PhraseRules(NamedTuple):
+    """The intensifiers and the emoticons, and the polarities of those intensifiers that also have one."""
+
+    intensifiers: Mapping[str, float] = INTENSIFIERS
+    emoticons: Mapping[str, float] = EMOTICONS
+    own_polarities: Mapping[str, float] | None = None
+
+
+def phrases(text: Column, rules: PhraseRules) -> Column:
     """The lower-cased text cut into emoticons, runs of exclamation marks, and words.
 
     A word comes with the negations and adverbs that lead up to it. Their effect carries across "a"
-    and "an", as in "not a good year", but not across punctuation.
+    and "an", as in "not a good year", but not across punctuation. An emoticon must stand alone, or every
+    URL would hold one; an emoji need not.
     """
-    word = rf"(?:{_any_of([*NEGATIONS, *INTENSIFIERS])} +(?:an? +)?(?=[a-z]))*+[a-z]+"
-    emoticon = rf"(?<!\S){_any_of(EMOTICONS)}(?![^\s.,!?])"
+    word = rf"(?:{_any_of([*NEGATIONS, *rules.intensifiers])} +(?:an? +)?(?=[a-z]))*+[a-z]+"
+    typed, drawn = ([sign for sign in rules.emoticons if sign.isascii() == plain] for plain in (True, False))
+    emoticon = rf"(?<!\S){_any_of(typed)}(?![^\s.,!?])|{_any_of(drawn)}"
     text = F.regexp_replace(F.lower(text), r"[\t\r\n\xA0]", " ")
     for contraction in ("n't", "n’t"):
         text = F.replace(text, F.lit(contraction), F.lit(" not"))
-    return F.regexp_extract_all(text, F.lit(f"{word}|!+|{emoticon}"), 0)
+    return F.regexp_extract_all(text, F.lit(f"{emoticon}|{word}|!+"), 0)
 
 
 def last_word(phrase: Column) -> Column:
@@ -57,27 +68,42 @@ def last_word(phrase: Column) -> Column:
     return F.when(phrase.contains(" "), F.substring_index(phrase, " ", -1)).otherwise(phrase)
 
 
-def phrase_tally(phrase_list: Column, polarities: Column) -> Column:
+def phrase_tally(phrase_list: Column, polarities: Column, rules: PhraseRules) -> Column:
     """A struct of `phrase_count`, `negated_count` and `sentiment`, the mean over the scored phrases or 0.
 
     `polarities` holds that of each phrase's last word, or null if the word has none.
     """
     entries = F.arrays_zip(phrase_list.alias("text"), polarities.alias("polarity"))
-    # Emoticons and exclamation marks sort before all words.
-    relevant = F.filter(entries, lambda entry: entry["polarity"].isNotNull() | (entry["text"] < "a"))
-    return F.aggregate(F.transform(relevant, _assess), _tally(0.0, 0.0, 0, 0), _count_in, _summary)
+    if rules.own_polarities:
+        entries = F.transform(entries, lambda entry: _with_own_polarity(entry, rules.own_polarities))
+
+    def is_relevant(entry: Column) -> Column:
+        lettered = [sign for sign in rules.emoticons if "a" <= sign <= "{"]
+        return entry["polarity"].isNotNull() | ~entry["text"].between("a", "{") | entry["text"].isin(lettered)
+
+    assessed = F.transform(F.filter(entries, is_relevant), lambda entry: _assess(entry, rules))
+    return F.aggregate(assessed, _tally(0.0, 0.0, 0, 0), _count_in, _summary)
+
+
+def _with_own_polarity(entry: Column, polarities: Mapping[str, float]) -> Column:
+    """In "awful weather" there is nothing to intensify, so the phrase ends at "awful" and has its polarity."""
+    lead = F.regexp_replace(entry["text"], "( +an?)? +[a-z]+$", "")
+    own = F.try_element_at(constant(polarities, "map<string, double>"), last_word(lead))
+    stands_alone = entry["polarity"].isNull() & entry["text"].contains(" ") & own.isNotNull()
+    return F.when(stands_alone, F.struct(lead.alias("text"), own.alias("polarity"))).otherwise(entry)
 
 
 def _any_of(texts: Iterable[str]) -> str:
-    """A regular expression for these texts, which gives up at once on a wrong first character."""
+    """A regular expression for the longest of these texts, which gives up at once on a wrong first character."""
+    texts = sorted(filter(None, texts), key=len, reverse=True)
     initials = re.escape("".join(sorted({text[0] for text in texts})))
-    return f"(?=[{initials}])(?:{'|'.join(map(re.escape, texts))})"
+    return f"(?=[{initials}])(?:{'|'.join(map(re.escape, texts))})" if texts else "(?!)"
 
 
-def _assess(entry: Column) -> Column:
+def _assess(entry: Column, rules: PhraseRules) -> Column:
     """A phrase's score, null if it has none; whether it is negated; and its exclamation marks."""
     text, polarity = entry["text"], entry["polarity"]
-    factors = constant(INTENSIFIERS, "map<string, double>")
+    factors = constant(rules.intensifiers, "map<string, double>")
 
     def modified_by(lead: Column) -> Column:
         negated = F.arrays_overlap(lead, constant(NEGATIONS, "array<string>"))
@@ -88,7 +114,7 @@ def _assess(entry: Column) -> Column:
         return _assessment(score.otherwise(clamp(polarity * strength)), negated, F.lit(0))
 
     lead = F.regexp_extract_all(text, F.lit("([a-z]+) "), 1)
-    emoticon = F.try_element_at(constant(EMOTICONS, "map<string, double>"), text)
+    emoticon = F.try_element_at(constant(rules.emoticons, "map<string, double>"), text)
     marks = F.when(text.startswith("!"), F.length(text)).otherwise(0)
     return F.when(polarity.isNotNull(), bind(lead, modified_by)).otherwise(_assessment(emoticon, F.lit(False), marks))
 

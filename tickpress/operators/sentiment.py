@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickpress.functions.expressions import array_sum, constant, digest
-from tickpress.functions.phrases import last_word, phrase_tally, phrases
+from tickpress.functions.phrases import PhraseRules, last_word, phrase_tally, phrases
 from tickpress.functions.text import words
 from tickpress.operators.shaping import join_summary, rows_if_few
 
@@ -17,6 +17,8 @@ Scorer = Callable[[DataFrame], DataFrame]
 
 # Up to this many words are looked up within each row, without a shuffle. A larger lexicon is joined.
 INLINE_WORDS = 20_000
+# Intensifiers and emoticons become part of a regular expression. A longer list of either is an error.
+MAX_RULES = 10_000
 
 
 class Lexicon:
@@ -43,14 +45,23 @@ class Lexicon:
         }
         return rows.withColumns(measures).drop("words", "polarities", "scores")
 
-    def score_phrases(self, rows: DataFrame) -> DataFrame:
+    def phrase_rules(self, intensities: DataFrame, emoticons: DataFrame) -> PhraseRules:
+        """Rules from tables of `word` and `factor`, and of `emoticon` and `polarity`."""
+        own = self.entries.join(intensities, "word", "left_semi")
+        tables = [intensities.select("word", "factor"), emoticons.select("emoticon", "polarity"), own]
+        lists = [rows_if_few(table, MAX_RULES) for table in tables]
+        if None in lists:
+            raise ValueError(f"There can be at most {MAX_RULES:,} intensifiers, and as many emoticons.")
+        return PhraseRules(*map(dict, lists))
+
+    def score_phrases(self, rows: DataFrame, rules: PhraseRules = PhraseRules()) -> DataFrame:
         """Add `sentiment` that heeds negation, intensifiers, exclamation marks and emoticons.
 
         `phrase_count` says how many phrases were scored, and `negated_count` how many of them negated.
         """
-        rows = rows.withColumn("phrases", phrases(F.col("description")))
+        rows = rows.withColumn("phrases", phrases(F.col("description"), rules))
         rows = self.look_up(rows, F.transform("phrases", last_word))
-        tallied = rows.withColumn("tally", phrase_tally(F.col("phrases"), F.col("polarities")))
+        tallied = rows.withColumn("tally", phrase_tally(F.col("phrases"), F.col("polarities"), rules))
         return tallied.select("*", "tally.*").drop("phrases", "words", "polarities", "tally")
 
     def _polarity(self, word: Column) -> Column:

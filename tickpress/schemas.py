@@ -37,11 +37,14 @@ TABLES = {
     "quote_polls": {"company": "string", "polled_at": "timestamp_ntz", "bar_time": "string", **MEASURES},
     "load_marks": {"company": "string", "last_time": "string"},
     "rss_items": {**ARTICLES, "fetched_at": "timestamp_ntz"},
+    "blog_items": {**ARTICLES, "fetched_at": "timestamp_ntz"},
     "tone_labels": {"link": "string", "tone": "int"},
     "company_aliases": {"ticker": "string", "company_alias": "string"},
     "company_patterns": {"company_alias": "string", "name_pattern": "string"},
     "feed_lines": {"line_no": "bigint", "line_text": "string"},
     "sentiment_lexicon": {"word": "string", "polarity": "double"},
+    "word_intensities": {"word": "string", "factor": "double"},
+    "emoticon_polarities": {"emoticon": "string", "polarity": "double"},
 }
 
 # The header of a landing CSV file, by tick column.
