@@ -45,6 +45,8 @@ def test_batch_jobs_hand_over_through_catalog_tables(spark, run, read, capsys):
     run(f"enrich {ITEMS} {NEWS} --output market.enriched")
     run(f"enrich-day {ITEMS} {NEWS} --phrases --whole-words --output market.enriched --day 2024-01-09")
     run(f"join --history ./history --enriched market.enriched {ALIASES} --output market.joined")
+    days = "--since 2024-01-09 --until 2024-01-09"
+    run(f"join --history ./history --enriched market.enriched {ALIASES} --output market.joined {days}")
     run("aggregate --joined market.joined --media market.media --financial market.financial")
     run("charts --financial market.financial --media market.media --output ./charts --day 2024-01-09")
     assert_rows(read("charts/ranking"), [(day(9), "A", 1, 0.25, 1)])
@@ -65,19 +67,31 @@ def test_polled_ticks_reach_the_streaming_jobs(spark, run, read, tmp_path):
     run("stream-windows --source ./topic --sink ./windows --checkpoint ./one --state-partitions 1")
     assert JsonLinesFolder(f"{tmp_path}/windows").read(spark).count() == 1
     run("stream-bars --source ./topic --output ./bars --checkpoint ./two --state-partitions 1")
-    assert_rows(read("bars"), [("A", day(9), 10.0, None, None, 12.0, 3)])
+    assert_rows(read("bars"), [("A", day(9), 10.0, None, None, 12.0, 3, at("14:30"), at("14:45"))])
 
 
 def test_the_loader_carries_on_from_imported_marks(run, read, tmp_path):
     pytest.importorskip("yaml")
     (tmp_path / "marks.json").write_text('{"A": "2024-01-09 15:31:00"}')
-    (tmp_path / "tickers.yaml").write_text("- A")
+    (tmp_path / "tickers.yaml").write_text("- A\n- UNPOLLED")
     run("import-marks --marks ./marks.json --state ./marks")
     run("load-increment --quotes ./quote_polls.parquet --tickers ./tickers.yaml --state ./marks --landing ./landing")
     run("ingest --landing ./landing --output ./ingested --errors ./bad")
-    run(f"stream-landing --landing ./landing --output ./watched --errors ./rejected --ledger ./ledger {RUN}")
+    run(f"stream-landing --landing ./landing --output ./watched --errors ./rejected {RUN}")
     for name in ("ingested", "watched"):
         assert_rows(read(name).select("company", "tick_time"), [("A", at("15:45"))])
+    assert_rows(read("marks").drop("bucket"), [("A", "2024-01-09 15:45:00"), ("UNPOLLED", "1000-01-01 00:00:00")])
+
+
+def test_the_chained_commands_share_one_history(run, read):
+    loading = "--quotes ./quote_polls.parquet --state ./marks --landing ./landing"
+    run(f"stream-load {loading} {RUN}")
+    run(f"sync-history {loading} --history ./history --errors ./bad --checkpoint ./sync --day 2024-01-10")
+    run("compact --history ./history --errors ./bad --day 2024-01-10")
+    run(f"enrich {ITEMS} {NEWS} --output ./enriched")
+    derived = "--enriched ./enriched --joined ./joined --media ./media --financial ./financial"
+    run(f"follow --patterns ./company_patterns.parquet {ALIASES} {loading} --history ./history {derived}")
+    assert [read(name).count() for name in ("history", "media", "marks")] == [3, 1, 4]
 
 
 def test_a_trained_model_replaces_the_lexicon(run, read):

@@ -3,9 +3,11 @@
 import pytest
 
 from tests.support import assert_rows, at, csv_line, data_files, day, fail, landing_file, table, tick
+from tickpress import files
 from tickpress.operators.landing import file_ledger, landing_lines
 from tickpress.operators.messages import decode_messages
 from tickpress.plans import landing
+from tickpress.sinks import tables
 from tickpress.sinks.tables import FolderTable
 from tickpress.sources.landing import read_landing_folder
 from tickpress.sources.messages import JsonLinesFolder
@@ -28,8 +30,8 @@ FILES = [
 ]
 
 
-def files_of(spark, *files):
-    return table(spark, "tick_files", files)
+def files_of(spark, *rows):
+    return table(spark, "tick_files", rows)
 
 
 def test_ingest_goes_by_each_header_and_adds_a_line_once(spark, tmp_path):
@@ -41,15 +43,15 @@ def test_ingest_goes_by_each_header_and_adds_a_line_once(spark, tmp_path):
     assert (tmp_path / "ticks" / "trade_date=2024-01-09").is_dir()
     problems = [("online/A/1.csv", 4, "unreadable_time"), ("online/A/1.csv", 6, "wrong_cell_count")]
     problems += [("history/A/bad.csv", 2, "wrong_cell_count")]
-    assert_rows(FolderTable(spark, f"{tmp_path}/bad").read().drop("line"), problems)
+    assert_rows(FolderTable(spark, f"{tmp_path}/bad").read().select("file_path", "line_no", "problem"), problems)
 
 
 def test_the_ledger_lists_every_file(spark):
-    files = files_of(spark, *FILES)
+    landed = files_of(spark, *FILES)
     expected = [("partial", 2, 2, at("10:00"), at("10:01")), ("loaded", 1, 0, at("11:00"), at("11:00"))]
     expected += [("rejected", 0, 1, None, None), *[("empty", 0, 0, None, None)] * 2]
     expected += [("ignored", 0, 0, None, None)] * 3
-    assert_rows(file_ledger(files, landing_lines(files)).drop("file_path"), expected)
+    assert_rows(file_ledger(landed, landing_lines(landed)).drop("file_path"), expected)
 
 
 def test_a_real_folder_with_times_as_file_names(spark, tmp_path):
@@ -57,7 +59,7 @@ def test_a_real_folder_with_times_as_file_names(spark, tmp_path):
     for name in [*names, f"{names[0]}.tmp"]:
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_text("Time\n")
-    assert_rows(read_landing_folder(spark, str(tmp_path)), [(name, "Time\n") for name in names])
+    assert_rows(read_landing_folder(spark, str(tmp_path)), [(name, "Time\n", name.split("/")[1]) for name in names])
 
 
 def test_published_messages_carry_the_cells_as_text(spark, tmp_path):
@@ -111,3 +113,58 @@ def test_a_stopped_merge_can_be_run_again(spark, history, monkeypatch):
         landing.merge_into_history(files_of(spark, *CORRECTIONS), history.path)
     landing.merge_into_history(files_of(spark, *CORRECTIONS), history.path)
     assert_rows(history.read().select("trade_date", "close_price"), [row[:2] for row in MERGED])
+
+
+def test_a_file_that_comes_late_does_not_undo_a_newer_one(spark, history):
+    for correction in reversed(CORRECTIONS):
+        landing.merge_into_history(files_of(spark, correction), history.path)
+    assert_rows(history.read().select("trade_date", "close_price"), [row[:2] for row in MERGED])
+
+
+def test_a_later_merge_opens_only_the_days_of_its_new_files(spark, tmp_path, history, monkeypatch):
+    first = landing_file("online/A/0.csv", csv_line("2024-01-02 10:00", 7))
+    landing.merge_into_history(files_of(spark, first), history.path)
+    # Another program misfiles a tick after the history has been searched.
+    stray = table(spark, "tick_history", [tick("10:02", 6.0, trade_date=day(20))])
+    stray.write.mode("append").partitionBy("trade_date").parquet(history.path)
+    untouched, opened, scan = data_files(tmp_path / f"trade_date={day(2)}"), set(), FolderTable._scan
+
+    def recording(self, description, root, folders=None):
+        opened.update([root] if folders is None else folders)
+        return scan(self, description, root, folders)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(FolderTable, "_scan", recording)
+        assert landing.merge_into_history(files_of(spark, first, *CORRECTIONS), history.path).count() == 3
+    assert opened.isdisjoint([history.path, f"{history.path}/trade_date={day(2)}"])
+    assert data_files(tmp_path / f"trade_date={day(2)}") == untouched
+    assert_rows(history.read().select("trade_date", "close_price"), [*(row[:2] for row in MERGED[:4]), (day(2), 7.0)])
+
+
+def test_ticks_and_ledger_change_together(spark, tmp_path, monkeypatch):
+    path, move = f"{tmp_path}/history", files.move_new
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(files, "move_new", lambda *arguments: (move(*arguments), fail()))
+        landing.ingest(files_of(spark, *CORRECTIONS), path, f"{tmp_path}/bad")
+    assert landing.history_table(spark, path).read().count() == 7
+    assert landing.ingest(files_of(spark, *CORRECTIONS), path, f"{tmp_path}/bad").read().count() == 7
+    assert landing.read_ledger(spark, path).count() == 3
+
+
+def test_compaction_touches_only_crowded_closed_days_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_FILE", 5)
+    history = landing.history_table(spark, str(tmp_path))
+    for price, days in enumerate([(1, 2, 3, 3, 9), (2, 3, 3, 9), (2, 3, 3, 9)]):
+        history.append(table(spark, "tick_history", [tick(f"{day(n)} 10:00", float(price)) for n in days]))
+    rows, before = history.read().collect(), data_files(tmp_path)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(FolderTable, "_record", fail)
+        landing.compact(spark, history.path, day(9))
+    assert_rows(history.read(), rows)
+    landing.compact(spark, history.path, day(9))
+    assert_rows(history.read(), rows)
+    after = data_files(tmp_path)
+    assert {name[11:21] for name in before.keys() & after.keys()} == {str(day(1)), str(day(9))}
+    assert [len(data_files(tmp_path / f"trade_date={day(n)}")) for n in (2, 3, 9)] in ([1, 1, 3], [1, 2, 3])
+    landing.compact(spark, history.path, day(9))
+    assert data_files(tmp_path) == after

@@ -9,6 +9,7 @@ from tests.support import assert_rows, at, data_files, day, fail, quote, table
 from tickpress.operators.landing import landed_ticks, landing_lines
 from tickpress.operators.quotes import NEVER_LOADED, new_ticks, quote_times, revised_bars
 from tickpress.plans import loaders
+from tickpress.sinks import landing as landing_sink
 from tickpress.sources.landing import read_landing_folder
 
 
@@ -71,15 +72,27 @@ def test_a_restart_lands_nothing_twice(spark, tmp_path):
     assert_rows(in_files(spark, landing), expected)
 
 
-@pytest.mark.parametrize("step", ["write_landing_files", "save_marks"])
+@pytest.mark.parametrize("step", ["stage_landing_files", "release_landing_files", "save_marks"])
 def test_a_run_that_broke_down_is_made_good_by_the_next(spark, tmp_path, monkeypatch, step):
     state, landing = f"{tmp_path}/marks", f"{tmp_path}/landing"
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
         patch.setattr(loaders, step, fail)
         loaders.load_increment(polls(spark, quote("16:00", "09:59")), state, landing)
     assert loaders.read_marks(spark, state).isEmpty()
+    published = data_files(tmp_path / "landing" / "online" / "A").items()
     loaders.load_increment(polls(spark, quote("16:05", "09:59"), quote("16:05", "10:00")), state, landing)
     assert_rows(in_files(spark, landing), [("A", at("15:59"), 1.0), ("A", at("16:00"), 1.0)])
+    assert published < data_files(tmp_path / "landing" / "online" / "A").items()
+
+
+def test_any_ticker_and_a_load_of_several_files_come_back(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing_sink, "TICKS_PER_FILE", 4)
+    tickers = ["BRK/B", "A%2FB", "company=A", "_x", "..", "", "a b:c*", "日本"]
+    quotes = [quote("20:00", "09:00", company=ticker) for ticker in tickers]
+    quotes += [quote("20:00", f"09:{minute:02}") for minute in range(20)]
+    landed = loaders.load_increment(polls(spark, *quotes), f"{tmp_path}/marks", f"{tmp_path}/landing")
+    assert_rows(in_files(spark, tmp_path / "landing"), landed.select("company", "tick_time", "close_price"))
+    assert landed.count() == len(quotes) and 1 < len(data_files(tmp_path / "landing" / "online" / "A")) <= 5
 
 
 def test_marks_only_move_forward(spark, tmp_path):

@@ -65,6 +65,16 @@ def test_bars_without_news_can_share_a_file(rules, ticks, items, tmp_path):
     assert len(data_files(tmp_path / "partition_by_date=2024-01-09")) == 4
 
 
+def test_a_range_of_days_can_be_joined_anew(rules, ticks, items, tmp_path):
+    enriched, path = enriched_articles(items, rules.matcher, rules.scorer), f"{tmp_path}/joined"
+    market.write_joined(ticks, enriched.limit(0), rules.aliases, path)
+    last_day, fewer = tmp_path / "joined" / f"partition_by_date={day(15)}", ticks.where("company = 'A'")
+    untouched = data_files(last_day)
+    joined = market.write_joined_days(fewer, enriched, rules.aliases, path, day(9), day(10))
+    assert_rows(joined.read(), market.write_joined(fewer, enriched, rules.aliases, f"{tmp_path}/whole").read())
+    assert data_files(last_day) == untouched
+
+
 def test_a_refresh_counts_repeats_once_and_leaves_other_days(spark, rules, ticks, items, tmp_path):
     market.write_media_from_items(items, ticks, rules, str(tmp_path), since=day(1))
     untouched = data_files(tmp_path / f"trade_date={day(5)}")
@@ -86,6 +96,8 @@ def test_the_chain_resumes_after_the_last_finished_stage(spark, rules, ticks, it
         patch.setattr(market, "write_joined", fail)
         run("first")
     finished = data_files(tmp_path).items()
+    # As a kill in the middle of recording the last stage would leave it.
+    (tmp_path / "_progress.json").write_text("")
     expected = [("A", day(9), 4.0, 2), ("A", day(13), 0.0, 1), ("B", day(9), 0.0, 1), ("B2", day(9), 0.0, 1)]
     assert_rows(run("first"), expected)
     assert finished < data_files(tmp_path).items()

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import ARROW_TYPES, assert_rows, run_sql, write_data_set
-from tickpress.queries import catalogue
+from tickpress.queries import catalogue, live_sql
 
 QUERIES = catalogue()
 STATEMENTS = {
@@ -21,6 +21,8 @@ STATEMENTS = {
 def results(request, spark, data_root, tmp_path_factory):
     """The pending results of the selected cases. Small queries leave cores idle, so four run at a time."""
     folders = {"sample": f"{data_root}/sf0.01", "empty": write_data_set(tmp_path_factory.mktemp("empty"))}
+    if Path(data_root, "odd").is_dir():
+        folders["odd"] = f"{data_root}/odd"
 
     def compute(name: str, data: str):
         result = QUERIES[name](spark.newSession(), folders[data])
@@ -28,13 +30,15 @@ def results(request, spark, data_root, tmp_path_factory):
 
     cases = [test.callspec.params for test in request.session.items if "results" in test.fixturenames]
     pool = ThreadPoolExecutor(4)
-    yield {(case["name"], case["data"]): pool.submit(compute, **case) for case in cases}
+    yield {(case["name"], case["data"]): pool.submit(compute, **case) for case in cases if case["data"] in folders}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("data", ["sample", "empty"])
+@pytest.mark.parametrize("data", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_a_query_equals_its_statement(results, name, data):
+    if (name, data) not in results:
+        pytest.skip("There is no sample data set with nulls and repeats.")
     columns, rows, expected = results[name, data].result()
     assert [(column, ARROW_TYPES[kind]) for column, kind in columns] == [(f.name, f.type) for f in expected.schema]
     assert_rows(rows, expected)
@@ -47,6 +51,12 @@ def test_the_other_queries_bear_empty_tables(spark, tmp_path, name):
     assert_rows(QUERIES[name](spark, write_data_set(tmp_path)), expected)
 
 
+def test_compacted_days_hold_the_landed_ticks(spark, data_root):
+    days = QUERIES["compact_closed_days"](spark, f"{data_root}/sf0.01")
+    assert_rows(days.drop("file_count"), run_sql(f"{data_root}/sf0.01", live_sql.LANDED_DAYS))
+    assert_rows(days.groupBy("day_state").max("file_count"), [("closed", 1), ("open", 4)])
+
+
 def test_every_query_is_documented():
     page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
     assert [name for name in QUERIES if f"| `{name}` |" not in page] == []

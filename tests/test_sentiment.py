@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import DICTIONARIES, assert_rows, frame, item, table, write_data_set
+from tests.support import DICTIONARIES, assert_rows, day, frame, item, table, write_data_set
 from tickpress.operators.sentiment import Lexicon
 from tickpress.queries.articles import approx_unscored_words, article_sentiment, rule_based_sentiment
+from tickpress.queries.coverage import blog_versus_news_tone
 from tickpress.queries.learning import compare_sentiment_scorers
 
 
@@ -56,6 +57,31 @@ def test_phrase_rules(spark, lexicon):
     assert_rows(lexicon.score_phrases(texts_of(spark, expected)), expected)
 
 
+def test_intensifiers_and_emoticons_can_come_from_tables(spark, lexicon):
+    emoticons = [(":(", -0.5), (":((", -1.0), ("\\o/", 0.75), ("🚀", 1.0), ("o_o", -0.25)]
+    intensities = table(spark, "word_intensities", [("quite", 1.5), ("bad", 2.0)])
+    rules = lexicon.phrase_rules(intensities, table(spark, "emoticon_polarities", emoticons))
+    expected = [
+        ("quite good, very good", 2, 0, 0.625),
+        ("bad good", 1, 0, 1.0),
+        ("not quite bad weather", 1, 1, 0.25 / 1.5),
+        (":(( \\O/ o_o :)", 3, 0, -0.5 / 3),
+        ("up🚀🚀 a:(", 2, 0, 1.0),
+    ]
+    assert_rows(lexicon.score_phrases(texts_of(spark, expected), rules), expected)
+
+
+def test_blogs_stand_beside_the_news_of_their_day(spark, tmp_path):
+    tables = {
+        "rss_items": [item("Alpha is not good"), item("Alpha", feed_day=day(10))],
+        "blog_items": [item("Alpha &lt;3"), item("Alpha &lt;3"), item("Alpha: quite good")],
+        "word_intensities": [("quite", 1.5)],
+        "emoticon_polarities": [("<3", 1.0)],
+    }
+    found = blog_versus_news_tone(spark, write_data_set(tmp_path, **tables, **DICTIONARIES))
+    assert_rows(found, [("A", day(9), 1, -0.25, 2, 0.875, 1.125), ("A", day(10), 1, 0.0, 0, None, None)])
+
+
 def test_the_rules_score_every_word_that_the_word_list_scores(spark, data_root):
     by_rule, by_word = (query(spark, f"{data_root}/sf0.01") for query in (rule_based_sentiment, article_sentiment))
     count, phrases, negated, strongest = by_rule.agg(

@@ -7,10 +7,29 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_rows, at, csv_line, day, fail, frame, item, landing_file, payload, table
+from tests.support import (
+    DICTIONARIES,
+    assert_rows,
+    at,
+    csv_line,
+    data_files,
+    day,
+    fail,
+    frame,
+    item,
+    landing_file,
+    payload,
+    quote,
+    table,
+)
 from tickpress import schemas
 from tickpress.operators.bars import flatten_window, window_stats
+from tickpress.operators.market_news import NewsRules
+from tickpress.operators.mentions import CompanyMatcher
 from tickpress.operators.messages import timed_ticks
+from tickpress.operators.sentiment import Lexicon
+from tickpress.plans.landing import read_ledger
+from tickpress.plans.loaders import read_marks
 from tickpress.sinks.tables import FolderTable
 from tickpress.sources.landing import stream_landing_folder
 from tickpress.sources.messages import JsonLinesFolder
@@ -57,6 +76,17 @@ def output(tmp_path):
     return f"{tmp_path}/output"
 
 
+@pytest.fixture(params=[100, 1], ids=["small dictionaries", "dictionaries beyond their limits"])
+def rules(spark, request):
+    """The test dictionaries on either side of their size limits. No micro-batch may leave scratch behind."""
+    patterns, aliases, lexicon = (table(spark, name, rows) for name, rows in DICTIONARIES.items())
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    matcher = CompanyMatcher(patterns, patterns_per_pass=request.param)
+    yield NewsRules(matcher, Lexicon(lexicon, request.param).score_words, aliases)
+    assert set(shared.iterdir()) == before
+
+
 def forget_last_commit(run: Run) -> None:
     """Leave the checkpoint as a crash would that came just after a micro-batch was written."""
     commits = Path(run.checkpoint, "commits")
@@ -164,7 +194,7 @@ def test_daily_bars_take_in_late_ticks(spark, topic, output, run):
     topic.send(priced("09:00", 6), priced("10:00", 5), priced("11:00", 2, None))
     run_to_end(tables.start_daily_bars(topic.stream, output, run))
     expected = [("A", day(9), 6.0, 6.0, 5.0, 5.0, 3), (None, day(9), 1.0, 2.0, 1.0, 2.0, 2)]
-    assert_rows(FolderTable(spark, output).read(), [*expected, ("A", day(20), 7.0, 7.0, 7.0, 7.0, 1)])
+    assert_rows(tables.read_output(spark, output), [*expected, ("A", day(20), 7.0, 7.0, 7.0, 7.0, 1)])
 
 
 def test_the_archive_keeps_corrections_but_no_copies(spark, topic, tmp_path, output, run):
@@ -176,18 +206,18 @@ def test_the_archive_keeps_corrections_but_no_copies(spark, topic, tmp_path, out
     run_to_end(tables.start_tick_archive(topic.stream, output, errors, run))
     archived = FolderTable(spark, output).read().select("trade_date", "close_price")
     assert_rows(archived, [(day(9), 1.0), (day(9), 2.0), (day(20), None)])
-    rejected = FolderTable(spark, errors).read().drop("load_id")
+    rejected = FolderTable(spark, errors).read()
     assert_rows(rejected, [(7, JUNK, "malformed"), (7, nameless, "no_company")])
 
 
 def test_each_landing_file_is_loaded_once_even_under_a_new_checkpoint(spark, tmp_path, output, run):
-    folder, quarantine, ledger = tmp_path / "landing" / "online" / "A", f"{tmp_path}/bad", f"{tmp_path}/ledger"
+    folder, quarantine = tmp_path / "landing" / "online" / "A", f"{tmp_path}/bad"
     folder.mkdir(parents=True)
 
     def land_and_run(time: str, how: Run):
         (folder / f"2024-01-09T{time}:00.csv").write_text(landing_file("", csv_line(time), "cut")["file_text"])
         arriving = stream_landing_folder(spark, f"{tmp_path}/landing")
-        run_to_end(landing.start_landing_watch(arriving, output, quarantine, ledger, how))
+        run_to_end(landing.start_landing_watch(arriving, output, quarantine, how))
 
     land_and_run("10:00", run)
     forget_last_commit(run)
@@ -195,7 +225,8 @@ def test_each_landing_file_is_loaded_once_even_under_a_new_checkpoint(spark, tmp
     land_and_run("10:02", Run(f"{tmp_path}/another"))
     times = [at(f"10:0{minute}") for minute in range(3)]
     assert_rows(FolderTable(spark, output).read().select("company", "tick_time"), [("A", time) for time in times])
-    assert_rows(landing.read_ledger(spark, ledger).drop("file_path"), [("partial", 1, 1, time, time) for time in times])
+    ledger = read_ledger(spark, output).drop("file_path", "merged")
+    assert_rows(ledger, [("partial", 1, 1, time, time) for time in times])
     assert FolderTable(spark, quarantine).read().count() == 3
 
 
@@ -212,7 +243,7 @@ def test_an_article_counts_once_however_late_its_copy_comes(spark, rules, feed,
 def test_an_hour_appears_once_it_has_both_ticks_and_news(spark, rules, topic, feed, output, run):
     def stored_after_run():
         run_to_end(tables.start_hourly_news_join(topic.stream, feed.stream, rules, output, run))
-        return FolderTable(spark, output).read().drop("arrival_day")
+        return tables.read_output(spark, output)
 
     topic.send(payload("09:00", low=1, high=2), payload("09:00", "B"), JUNK, arrival="12:59")
     assert stored_after_run().isEmpty()
@@ -222,3 +253,64 @@ def test_an_hour_appears_once_it_has_both_ticks_and_news(spark, rules, topic, fe
     assert_rows(stored_after_run(), expected)
     forget_last_commit(run)
     assert_rows(stored_after_run(), expected)
+
+
+def test_ticks_from_before_1970_are_not_late(spark, topic, tmp_path, output, run):
+    sink, sessions, times = JsonLinesFolder(output), f"{tmp_path}/sessions", ["0001-01-01 00:01", "1969-12-31 23:58"]
+    topic.send(*map(payload, [*times, "10:00"]))
+    run_to_end(windows.start_window_stats(topic.stream, sink, run.part("windows")))
+    starts = windows.decode_windows(sink.read(spark)).selectExpr("string(window_start)")
+    assert_rows(starts, [("0001-01-01 00:00:00",), ("1969-12-31 23:55:00",)])
+    run_to_end(windows.start_feed_sessions(topic.stream, sessions, run.part("sessions")))
+    assert_rows(spark.read.parquet(sessions).selectExpr("string(first_time)"), [(f"{time}:00",) for time in times])
+
+
+def test_the_online_loader_carries_its_marks_across_a_restart(spark, tmp_path, run):
+    polls, state, folder = Inbox(spark, tmp_path, "quote_polls"), f"{tmp_path}/marks", tmp_path / "landing"
+    tickers = frame(spark, "company string", [("UNPOLLED",)])
+
+    def files_after(*quotes):
+        polls.deliver(*quotes)
+        run_to_end(landing.start_online_loader(polls.stream, tickers, state, str(folder), run))
+        return data_files(folder)
+
+    first = files_after(quote("16:00", "09:59"))
+    forget_last_commit(run)
+    both = files_after(quote("16:05", "09:59", 5.0), quote("16:05", "10:01", 2.0))
+    assert first.items() < both.items()
+    lines = [(folder / name).read_text().splitlines()[1:] for name in sorted(both)]
+    assert lines == [["2024-01-09 15:59:00,,,,1.0,,,"], ["2024-01-09 16:01:00,,,,2.0,,,"]]
+    assert_rows(read_marks(spark, state), [("A", "2024-01-09 16:01:00"), ("UNPOLLED", "1000-01-01 00:00:00")])
+
+
+def rows_scanned(spark, query) -> int:
+    """How many rows the jobs of one run of a stream have read."""
+    context = spark.sparkContext
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(query.runId)))
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in {n for job in jobs for n in job.stageIds})
+
+
+@pytest.mark.parametrize("rules", [100], indirect=True)
+@pytest.mark.parametrize("job", ["bars", "archive", "media", "hours", "watch"])
+def test_a_micro_batch_costs_no_more_as_the_day_fills(spark, rules, topic, feed, tmp_path, output, run, job):
+    landed, aside = Inbox(spark, tmp_path, "tick_files"), f"{tmp_path}/aside"
+    start = {
+        "bars": lambda: tables.start_daily_bars(topic.stream, output, run),
+        "archive": lambda: tables.start_tick_archive(topic.stream, output, aside, run),
+        "media": lambda: tables.start_media_aggregates(feed.stream, rules, aside, output, run),
+        "hours": lambda: tables.start_hourly_news_join(topic.stream, feed.stream, rules, output, run),
+        "watch": lambda: landing.start_landing_watch(landed.stream, output, aside, run),
+    }[job]
+    costs = []
+    for minute in range(4):
+        times = [f"10:{minute:02}:{second:02}" for second in range(60)]
+        topic.send(*map(payload, times))
+        feed.deliver(*(item("Alpha", time) for time in times))
+        landed.deliver(*(landing_file(f"online/{time[-2:]}/{at(time)}.csv", csv_line(time)) for time in times))
+        query = start()
+        run_to_end(query)
+        assert not query.lastProgress.stateOperators
+        costs.append(rows_scanned(spark, query))
+    assert 60 <= costs[-1] < costs[1] + 60

@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, data_files, day, fail, frame
-from tickpress import schemas
-from tickpress.session import materialize, settings, shared_folder
-from tickpress.sinks.tables import FolderTable, open_table
+from tickpress import files, schemas
+from tickpress.session import materialize, scratch_scope, settings, shared_folder
+from tickpress.sinks.tables import FolderTable, open_table, read_stored
 from tickpress.sources.config import read_dictionary, read_tickers
 from tickpress.sources.tables import read_table
 
@@ -81,11 +81,47 @@ def test_an_interrupted_swap_is_finished_once(spark, tmp_path, by_day, monkeypat
     # The worst moment to stop: the old partition is gone, and the new one is not in place yet.
     for file in (tmp_path / f"day={day(2)}").iterdir():
         file.unlink()
+    assert_rows(by_day.read(), [(1, day(1), "a"), (1, day(2), None), (2, day(2), "a")])
+    assert read_stored(spark, by_day.path, {"amount": "bigint"}).count() == 3
     for amount, code in [(3, "b"), (4, "c")]:
         by_day.upsert(frame(spark, SCHEMA, [(amount, day(2), code)]), ["code"])
     assert_rows(by_day.read_partitions([day(2)]).drop("day"), [(1, None), (2, "a"), (3, "b"), (4, "c")])
 
 
+def test_a_stopped_rewrite_reads_whole_in_its_new_columns(spark, stored, monkeypatch):
+    stored.overwrite(frame(spark, SCHEMA, [(1, day(1), ""), (2, None, None)]))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(type(stored), "_record" if isinstance(stored, FolderTable) else "_save", fail)
+        stored.rewrite(stored.read().select(F.lit(7).alias("more"), "*"))
+    for _ in range(2):
+        assert_rows(stored.read(), [(7, 1, day(1), ""), (7, 2, None, None)])
+        stored.prepare_update()
+
+
+@pytest.mark.parametrize("whole_writes", [(0, 0), (0, 1), (1, 0), (1, 1)])
+def test_a_record_survives_torn_writes(spark, tmp_path, monkeypatch, whole_writes):
+    path, write = f"{tmp_path}/record.json", files.write_text
+    files.write_record(spark, path, {"step": 1})
+
+    def tear(session, target, text):
+        write(session, target, text[:4])
+        fail()
+
+    for count in whole_writes:
+        step, outcomes = files.read_record(spark, path)["step"], iter([write] * count + [tear])
+        monkeypatch.setattr(files, "write_text", lambda *arguments, outcomes=outcomes: next(outcomes)(*arguments))
+        with pytest.raises(RuntimeError):
+            files.write_record(spark, path, {"step": step + 1})
+        assert files.read_record(spark, path)["step"] in (step, step + 1)
+
+
+def test_a_scope_removes_only_its_own_scratch_tables(spark):
+    outer = materialize(spark.range(1))
+    with scratch_scope():
+        inner = materialize(spark.range(1)).inputFiles()
+    assert outer.count() == 1 and not any(files.exists(spark, path) for path in inner)
+
+
 def test_what_a_killed_job_left_behind_is_not_published(spark, tmp_path, by_day):
     leftover = tmp_path / "_temporary" / "0" / "task_202401010000_0001_m_000000" / f"day={day(3)}"
     leftover.mkdir(parents=True)

@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 
 from tickpress.commands import COMMANDS, NewsOptions
 from tickpress.functions.times import parse_day
+from tickpress.plans.chains import MarketTables
 from tickpress.queries import catalogue
 from tickpress.sources.messages import message_sink, message_source
 from tickpress.streaming.running import Run
@@ -24,10 +25,10 @@ def clock_shift(text: str) -> dt.timedelta | None:
 
 
 # Parameters that stand for all the fields of a class.
-_GROUPS = {"news": NewsOptions, "run": Run}
+_GROUPS = {"news": NewsOptions, "run": Run, "derived": MarketTables}
 
 _PARSERS = {
-    **dict.fromkeys(["day", "since", "test_from"], parse_day),
+    **dict.fromkeys(["day", "since", "test_from", "until"], parse_day),
     **dict.fromkeys(["days", "misfiled_days", "state_partitions"], int),
     "fetched_from": dt.datetime.fromisoformat,
     "shift": clock_shift,
@@ -52,12 +53,11 @@ _HELP = {
     "joined": "the table of bars with articles",
     "labels": "table of readers' ratings",
     "landing": "folder that holds the loaders' `history` and `online` folders",
-    "ledger": "folder for the table of loaded files",
     "lexicon": "table or YAML file that gives words their polarity",
     "marks": "table, YAML or JSON file that gives each ticker its newest landed tick time",
     "media": "the media aggregate table",
     "messages": "table of archived tick messages",
-    "misfiled_days": "how many days a stored tick's date can be off its time; without it, all days are searched",
+    "misfiled_days": "how many days a stored tick's date can be off its time; without it, each day is searched once",
     "model": "output folder of train-direction",
     "name": "one of: %(choices)s",
     "output": "where the result goes",
@@ -74,8 +74,9 @@ _HELP = {
     "state_partitions": "partitions of the stream's state, fixed at its first start",
     "table": "a path, or a name in the catalog",
     "test_from": "first day held out for testing, yyyy-MM-dd",
-    "tickers": "YAML list of the tickers to load; all if left out",
+    "tickers": "YAML list of tickers, which each get a mark; a batch command loads only these",
     "tone_model": "output folder of train-tone, to score with its newest model in place of a lexicon",
+    "until": "last trade date; with it, only the days from --since to this one are replaced",
     "whole_words": "match company names as whole words only",
 }
 

@@ -23,20 +23,20 @@ from tickpress.operators.market_news import NewsRules
 from tickpress.operators.mentions import CompanyMatcher
 from tickpress.operators.quotes import TICK_CLOCK_SHIFT
 from tickpress.operators.sentiment import Lexicon, Scorer
-from tickpress.plans import articles, loaders, market, training
+from tickpress.plans import articles, chains, loaders, market, training
 from tickpress.plans import landing as landing_jobs
 from tickpress.plans.market import FIRST_TRADE_DATE
 from tickpress.plans.messages import write_decoded
 from tickpress.plans.rebuild import rebuild
 from tickpress.queries import catalogue
 from tickpress.session import materialize
-from tickpress.sinks.tables import open_table
+from tickpress.sinks.tables import open_table, read_stored
 from tickpress.sources.config import read_dictionary, read_feed_lines, read_tickers
 from tickpress.sources.landing import read_landing_folder, stream_landing_folder
 from tickpress.sources.messages import MessageSink, MessageSource
 from tickpress.sources.tables import read_table, stream_table
 from tickpress.streaming import tables, windows
-from tickpress.streaming.landing import start_landing_watch, start_publishing
+from tickpress.streaming.landing import start_landing_watch, start_online_loader, start_publishing
 from tickpress.streaming.running import Run, run_to_end
 
 COMMANDS: dict[str, Callable] = {}
@@ -106,6 +106,8 @@ def load_increment(
     shift: dt.timedelta | None = TICK_CLOCK_SHIFT,
 ) -> None:
     """Land the polled ticks that are newer than the saved marks, and move the marks."""
+    if tickers:
+        loaders.add_initial_marks(read_tickers(spark, tickers), state)
     loaders.load_increment(_quotes(spark, quotes, tickers), state, landing, shift)
 
 
@@ -139,12 +141,14 @@ def backfill(
     shift: dt.timedelta | None = TICK_CLOCK_SHIFT,
 ) -> None:
     """Land the ticks of the days before a run date, by company and day."""
+    if tickers:
+        loaders.add_initial_marks(read_tickers(spark, tickers), state)
     loaders.backfill(_quotes(spark, quotes, tickers), day or dt.date.today(), state, landing, days, shift)
 
 
 @command
 def ingest(spark: SparkSession, landing: str, output: str, errors: str) -> None:
-    """Add the landed CSV lines to a table of typed ticks."""
+    """Append to a tick history the landed files that it lacks."""
     landing_jobs.ingest(read_landing_folder(spark, landing), output, errors)
 
 
@@ -160,6 +164,47 @@ def merge(spark: SparkSession, landing: str, history: str, misfiled_days: int |
     landing_jobs.merge_into_history(read_landing_folder(spark, landing), history, misfiled_days)
 
 
+@command
+def compact(spark: SparkSession, history: str, day: dt.date | None = None, errors: str | None = None) -> None:
+    """Rewrite the days of a tick history or archive before a given one into few files."""
+    landing_jobs.compact(spark, history, day or dt.date.today(), errors)
+
+
+@command
+def sync_history(
+    spark: SparkSession,
+    quotes: str,
+    state: str,
+    landing: str,
+    history: str,
+    errors: str,
+    checkpoint: str,
+    day: dt.date | None = None,
+) -> None:
+    """Run both loaders, and leave the provider's latest values in the tick history."""
+    polls = _quotes(spark, quotes, None)
+    chains.sync_history(polls, day or dt.date.today(), state, landing, history, errors, Run(checkpoint))
+
+
+@command
+def follow(
+    spark: SparkSession,
+    patterns: str,
+    aliases: str,
+    quotes: str,
+    state: str,
+    landing: str,
+    history: str,
+    derived: chains.MarketTables,
+    day: dt.date | None = None,
+    whole_words: bool = False,
+) -> None:
+    """Give the dictionary's new tickers their prices, flags, aggregates and marks."""
+    names = read_dictionary(spark, patterns, "company_patterns")
+    tickers, polls = read_dictionary(spark, aliases, "company_aliases"), _quotes(spark, quotes, None)
+    chains.follow_tickers(names, tickers, polls, day or dt.date.today(), state, landing, history, derived, whole_words)
+
+
 @command
 def decode(spark: SparkSession, messages: str, output: str, errors: str) -> None:
     """Decode an archived tick topic into typed ticks."""
@@ -205,11 +250,16 @@ def join(
     aliases: str,
     output: str,
     since: dt.date = FIRST_TRADE_DATE,
+    until: dt.date | None = None,
     pool_newsless: bool = False,
 ) -> None:
     """Rebuild the joined table: daily bars with the articles that mention the company."""
-    ticks, stored = read_table(spark, history, schemas.TICK_PRICES), articles.enriched_table(spark, enriched).read()
-    market.write_joined(ticks, stored, read_dictionary(spark, aliases, "company_aliases"), output, since, pool_newsless)
+    ticks, stored = read_stored(spark, history, schemas.TICK_PRICES), articles.enriched_table(spark, enriched).read()
+    tickers = read_dictionary(spark, aliases, "company_aliases")
+    if until:
+        market.write_joined_days(ticks, stored, tickers, output, since, until, pool_newsless)
+    else:
+        market.write_joined(ticks, stored, tickers, output, since, pool_newsless)
 
 
 @command
@@ -230,7 +280,7 @@ def refresh_media(
     since: dt.date = FIRST_TRADE_DATE,
 ) -> None:
     """Update the days of the media aggregate table that have gained items."""
-    known, ticks = read_table(spark, items, _ITEMS), read_table(spark, history, schemas.TICK_PRICES)
+    known, ticks = read_table(spark, items, _ITEMS), read_stored(spark, history, schemas.TICK_PRICES)
     new = known.where(F.col("fetched_at") >= moment(fetched_from))
     market.refresh_media(new, known, ticks, news.rules(spark, aliases), media, since)
 
@@ -263,7 +313,7 @@ def rebuild_all(
     since: dt.date = FIRST_TRADE_DATE,
 ) -> None:
     """Run the whole batch chain into a folder, or resume the run with this id."""
-    ticks, raw = read_table(spark, history, schemas.TICKS), read_table(spark, items, schemas.ARTICLES)
+    ticks, raw = read_stored(spark, history, schemas.TICKS), read_table(spark, items, schemas.ARTICLES)
     rebuild(read_landing_folder(spark, landing), ticks, raw, news.rules(spark, aliases), output, run_id, since)
 
 
@@ -291,6 +341,22 @@ def forecast(
     market.aggregate_table(spark, output).replace_partitions(predictions)
 
 
+@command
+def stream_load(
+    spark: SparkSession,
+    quotes: str,
+    state: str,
+    landing: str,
+    run: Run,
+    tickers: str | None = None,
+    shift: dt.timedelta | None = TICK_CLOCK_SHIFT,
+) -> None:
+    """Land the new ticks of every poll that arrives, and move the marks."""
+    polls = stream_table(spark, quotes, schemas.TABLES["quote_polls"])
+    listed = read_tickers(spark, tickers) if tickers else None
+    run_to_end(start_online_loader(polls, listed, state, landing, run, shift))
+
+
 @command
 def stream_publish(spark: SparkSession, landing: str, sink: MessageSink, run: Run) -> None:
     """Send the lines of each new online file as JSON tick messages."""
@@ -308,7 +374,7 @@ def stream_alerts(
     spark: SparkSession, source: MessageSource, history: str, output: str, run: Run, day: dt.date | None = None
 ) -> None:
     """Store the windows that are far more volatile than the company's history before a day."""
-    baselines = volatility_baselines(read_table(spark, history, schemas.TICKS), moment(day or dt.date.today()))
+    baselines = volatility_baselines(read_stored(spark, history, schemas.TICKS), moment(day or dt.date.today()))
     run_to_end(windows.start_volatility_alerts(source.read_stream(spark), baselines, output, run))
 
 
@@ -331,9 +397,9 @@ def stream_archive(spark: SparkSession, source: MessageSource, output: str, erro
 
 
 @command
-def stream_landing(spark: SparkSession, landing: str, output: str, errors: str, ledger: str, run: Run) -> None:
-    """Watch the landing folder and add each new file's ticks to a table."""
-    run_to_end(start_landing_watch(stream_landing_folder(spark, landing), output, errors, ledger, run))
+def stream_landing(spark: SparkSession, landing: str, output: str, errors: str, run: Run) -> None:
+    """Watch the landing folder and append each new file to a tick history."""
+    run_to_end(start_landing_watch(stream_landing_folder(spark, landing), output, errors, run))
 
 
 @command

@@ -1,15 +1,21 @@
 """Small metadata operations on any file system that Spark can reach (HDFS, object stores, local)."""
 
+import json
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import SparkSession
 
 # Reader and writer options that switch off Hadoop's checksum side files on `file:` paths. Those double
 # the number of files, and cannot be named for a file with a colon. Other file systems are unaffected.
 NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
+_MOVES_AT_ONCE = 16
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path in that system's terms."""
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    hadoop_path = _hadoop(spark, "fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -33,13 +39,40 @@ def modified_at(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(hadoop_path).getModificationTime()
 
 
-def children(spark: SparkSession, path: str) -> list[str]:
-    """Sorted names in a folder, without those that Spark's readers skip; empty if it is missing."""
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make the folder and its parents, unless they exist."""
+    system, hadoop_path = locate(spark, path)
+    system.mkdirs(hadoop_path)
+
+
+def children(spark: SparkSession, path: str, depth: int = 1) -> list[str]:
+    """Sorted relative paths `depth` levels into a folder, without those that Spark's readers skip."""
     system, hadoop_path = locate(spark, path)
     if not system.exists(hadoop_path):
         return []
-    names = (status.getPath().getName() for status in system.listStatus(hadoop_path))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    level, paths_of = hadoop_path, _hadoop(spark, "fs.FileUtil").stat2Paths
+    for _ in range(depth):
+        level = paths_of(system.listStatus(level))
+    found = (entry.toString().split("/")[-depth:] for entry in level)
+    return sorted("/".join(parts) for parts in found if not any(part.startswith(("_", ".")) for part in parts))
+
+
+def move_new(spark: SparkSession, source: str, target: str, depth: int, rename: Callable[[str], str] = str) -> None:
+    """Move the files `depth` levels into `source` to the same, or renamed, relative paths under `target`.
+
+    A file whose new path is taken stays behind, so nothing is ever replaced and the call can be repeated.
+    """
+    system, to_path = locate(spark, target)[0], _hadoop(spark, "fs.Path")
+    moves = {f"{source}/{name}": f"{target}/{rename(name)}" for name in children(spark, source, depth)}
+
+    def move(old: str, new: str) -> None:
+        new_path = to_path(new)
+        if not system.exists(new_path) and not system.rename(to_path(old), new_path):
+            raise OSError(f"Could not move {old} to {new}")
+
+    with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+        list(pool.map(system.mkdirs, map(to_path, {target, *(new.rpartition("/")[0] for new in moves.values())})))
+        list(pool.map(move, moves, moves.values()))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -47,7 +80,7 @@ def read_text(spark: SparkSession, path: str) -> str:
     system, hadoop_path = locate(spark, path)
     if not system.exists(hadoop_path):
         return ""
-    stream = system.open(hadoop_path)
+    stream = _unchecked(system).open(hadoop_path)
     try:
         return bytes(stream.readAllBytes()).decode()
     finally:
@@ -57,8 +90,42 @@ def read_text(spark: SparkSession, path: str) -> str:
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file, in place of any that is there."""
     system, hadoop_path = locate(spark, path)
-    stream = system.create(hadoop_path, True)
+    stream = _unchecked(system).create(hadoop_path, True)
     try:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
+
+
+def read_record(spark: SparkSession, path: str) -> dict:
+    """What `write_record` last wrote completely; empty if it never has."""
+    return _parsed(spark, path) or _parsed(spark, f"{path}.copy")
+
+
+def write_record(spark: SparkSession, path: str, record: dict) -> None:
+    """Store a small JSON object so that a kill at any moment leaves the old or the new one readable.
+
+    It is kept twice, and one copy is whole while the other is written. That needs no atomic rename, which
+    object stores lack.
+    """
+    copies = [f"{path}.copy", path] if _parsed(spark, path) else [path, f"{path}.copy"]
+    for copy in copies:
+        write_text(spark, copy, json.dumps(record))
+
+
+def _parsed(spark: SparkSession, path: str) -> dict:
+    try:
+        return json.loads(read_text(spark, path))
+    except json.JSONDecodeError:
+        return {}
+
+
+def _unchecked(system):
+    """The file system without the layers that keep checksum side files, by which a torn file is unreadable."""
+    while system.getClass().getSimpleName() in ("LocalFileSystem", "ProxyLocalFileSystem"):
+        system = system.getRawFileSystem()
+    return system
+
+
+def _hadoop(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.{name}")

@@ -22,16 +22,17 @@ def duration(span: dt.timedelta) -> str:
     return f"{micros(span)} microseconds"
 
 
-def ohlc() -> list[Column]:
+def ohlc(opened: str = "tick_time", closed: str = "tick_time") -> list[Column]:
     """Aggregates for the four prices of a bar, whatever the order of the ticks.
 
-    Among ticks tied in time the open is the lowest and the close the highest; null is lowest.
+    Among ticks tied in time the open is the lowest and the close the highest; null is lowest. To combine
+    bars instead of ticks, name the columns that say when each one `opened` and `closed`.
     """
     return [
-        F.min(F.struct("tick_time", "open_price"))["open_price"].alias("open_price"),
+        F.min(F.struct(opened, "open_price"))["open_price"].alias("open_price"),
         F.max("high_price").alias("high_price"),
         F.min("low_price").alias("low_price"),
-        F.max(F.struct("tick_time", "close_price"))["close_price"].alias("close_price"),
+        F.max(F.struct(closed, "close_price"))["close_price"].alias("close_price"),
     ]
 
 

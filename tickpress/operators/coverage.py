@@ -100,3 +100,14 @@ def reach(summaries: DataFrame, period: Column) -> DataFrame:
         F.sum("mention_count").alias("mention_count"),
         F.hll_sketch_estimate(F.hll_union_agg("links")).alias("approx_links"),
     )
+
+
+def tone_gap(news: DataFrame, blogs: DataFrame) -> DataFrame:
+    """The daily media figures of news and blogs side by side, for each company and day that has either."""
+    key = ["company", "feed_day"]
+    news, blogs = (
+        media.selectExpr(*key, f"mention_count AS {name}_count", f"mean_sentiment AS {name}_sentiment")
+        for name, media in (("news", news), ("blog", blogs))
+    )
+    both = news.join(blogs, key, "full").fillna({"news_count": 0, "blog_count": 0})
+    return both.withColumn("tone_gap", F.col("blog_sentiment") - F.col("news_sentiment"))

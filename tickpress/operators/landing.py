@@ -1,7 +1,8 @@
 """From the loaders' CSV files to typed ticks, tick messages, a ledger and a merged history.
 
-Files are rows of `file_path` and `file_text`. Each has its own header, so columns are found by
-name; Spark's CSV reader would take them by position and cannot number the lines it rejects.
+Files are rows of `file_path` and `file_text`, and of `company` if that may differ from the folder's name.
+Each has its own header, so columns are found by name; Spark's CSV reader would take them by position
+and cannot number the lines it rejects.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,7 @@ from tickpress.functions.times import clock_time
 from tickpress.operators.shaping import computed_once
 
 TICK_KEY = ["company", "tick_time"]
+LINE_KEY = ["file_path", "line_no"]
 
 _ACCEPTED_PATH = r"^(?:history|online)/[^/]+/[^/]+\.csv\z"
 _PARSERS = {"double": decimal_number, "bigint": whole_number}
@@ -32,7 +34,8 @@ def landing_lines(landing_files: DataFrame) -> DataFrame:
     texts = accepted.withColumn("file_text", F.replace("file_text", F.lit("\r\n"), F.lit("\n")))
     header = F.split(F.substring_index("file_text", "\n", 1), ",")
     places = (F.array_position(header, name).cast("int").alias(column) for column, name in schemas.CSV_HEADER.items())
-    company = F.split_part("file_path", F.lit("/"), F.lit(2)).alias("company")
+    folder = F.split_part("file_path", F.lit("/"), F.lit(2)).alias("company")
+    company = F.col("company") if "company" in landing_files.columns else folder
     described = computed_once(texts, "file", F.struct(company, F.array_size(header).alias("width"), *places))
     lines = described.select("file_path", "file", F.posexplode(F.split("file_text", "\n")).alias("place", "line"))
     lines = lines.where((F.col("place") > 0) & (F.col("line") != ""))
@@ -107,12 +110,31 @@ def winning_ticks(landed: DataFrame) -> DataFrame:
     """One tick per company and time: the last line of the newest file, so that corrections win."""
     recency = F.struct(F.substring_index("file_path", "/", -1), "file_path", "line_no")
     winners = landed.groupBy("company", "trade_date", "tick_time")
-    return winners.agg(F.max_by(F.struct(*schemas.MEASURES), recency).alias("measures")).select(
-        "company", "trade_date", "tick_time", "measures.*"
+    return winners.agg(F.max_by(F.struct(*schemas.MEASURES, *LINE_KEY), recency).alias("line")).select(
+        "company", "trade_date", "tick_time", "line.*"
     )
 
 
-def merged_history(history: DataFrame, winners: DataFrame) -> DataFrame:
-    """The history with each winner in place of all rows of its company and time."""
-    kept = history.join(winners, TICK_KEY, "left_anti")
-    return kept.select(*schemas.TICKS).unionByName(winners.select(*schemas.TICKS))
+def traceable(ticks: DataFrame) -> DataFrame:
+    """The columns of the stored history: a tick, and its file and line, which are null if it came from none."""
+    if "file_path" not in ticks.columns:
+        ticks = ticks.withColumns({"file_path": F.lit(None).cast("string"), "line_no": F.lit(None).cast("int")})
+    return ticks.select(*schemas.TICKS, *LINE_KEY)
+
+
+def merged_history(history: DataFrame, winners: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+    """The history with each winner in place of all rows of its company and time.
+
+    `replacing` may be a frame with the same companies and times as the winners that is cheaper to read.
+    """
+    kept = history.join(winners if replacing is None else replacing, TICK_KEY, "left_anti")
+    return traceable(kept).unionByName(traceable(winners))
+
+
+def outcomes_since(history: DataFrame, original: DataFrame) -> DataFrame:
+    """A merged history, each tick with its `outcome` against the `original`: `kept`, `updated` or `inserted`."""
+    landed = F.isnotnull("file_path")
+    known = original.select(*TICK_KEY, F.lit("updated").alias("outcome")).distinct()
+    winners = history.where(landed).join(known, TICK_KEY, "left").fillna({"outcome": "inserted"})
+    kept = history.where(~landed).withColumn("outcome", F.lit("kept"))
+    return kept.unionByName(winners).select(*schemas.TICKS, "outcome")

@@ -43,23 +43,29 @@ def saved_mark() -> Column:
     return F.coalesce(clock_time(F.col("last_time")), moment(NEVER_LOADED))
 
 
-def new_ticks(quotes: DataFrame, marks: DataFrame, shift: dt.timedelta | None = TICK_CLOCK_SHIFT) -> DataFrame:
+def poll_summaries(quotes: DataFrame, shift: dt.timedelta | None = TICK_CLOCK_SHIFT) -> DataFrame:
+    """A stored row for each poll, with the `newest` of its ticks that are not after its own time, if any."""
+    timed = computed_once(quotes, "tick_time", quote_time(shift))
+    due_time = F.when(F.col("tick_time") <= F.col("polled_at"), F.col("tick_time"))
+    return materialize(timed.groupBy("company", "polled_at").agg(F.max(due_time).alias("newest")))
+
+
+def new_ticks(
+    quotes: DataFrame, marks: DataFrame, shift: dt.timedelta | None = TICK_CLOCK_SHIFT, polls: DataFrame | None = None
+) -> DataFrame:
     """The rows that each poll lands: those after the mark and not after the poll's own time.
 
     Polls need not be replayed one by one. The mark that a poll meets is the saved one or the newest
-    due tick of any earlier poll, which is a running maximum over one row per poll. The result also
-    has `saved_mark`, the company's mark before the first poll.
+    due tick of any earlier poll, which is a running maximum over the `poll_summaries`.
     """
-    due = computed_once(quotes, "tick_time", quote_time(shift)).where(F.col("tick_time") <= F.col("polled_at"))
-    polls = materialize(due.groupBy("company", "polled_at").agg(F.max("tick_time").alias("newest")))
+    polls = poll_summaries(quotes, shift) if polls is None else polls
     polls = polls.withColumn("poll_day", F.col("polled_at").cast("date"))
     polls = with_max_before(polls, "mark", "newest", ["company"], "polled_at", ["poll_day"])
-    polls = polls.join(marks, "company", "left").withColumn("saved_mark", saved_mark())
-    landing = polls.withColumn("mark", F.greatest("mark", "saved_mark")).where(F.col("newest") > F.col("mark"))
-    rows = join_summary(due, landing.select("company", "polled_at", "mark", "saved_mark"), ["company", "polled_at"])
-    return rows.where(F.col("tick_time") > F.col("mark")).select(
-        "company", "polled_at", "tick_time", *schemas.MEASURES, "saved_mark"
-    )
+    polls = polls.join(marks, "company", "left").withColumn("mark", F.greatest("mark", saved_mark()))
+    landing = polls.where(F.col("newest") > F.col("mark")).select("company", "polled_at", "mark")
+    due = computed_once(quotes, "tick_time", quote_time(shift)).where(F.col("tick_time") <= F.col("polled_at"))
+    rows = join_summary(due, landing, ["company", "polled_at"])
+    return rows.where(F.col("tick_time") > F.col("mark")).select("company", "polled_at", "tick_time", *schemas.MEASURES)
 
 
 def mark_changes(quotes: DataFrame, marks: DataFrame, shift: dt.timedelta | None = TICK_CLOCK_SHIFT) -> DataFrame:
@@ -94,7 +100,7 @@ def daily_downloads(
     sliced = timed.withColumn("slice_day", F.left("bar_time", F.lit(10)).try_cast("date"))
     last_polls = sliced.groupBy("company", "slice_day").agg(F.max("polled_at").alias("polled_at"))
     rows = join_summary(sliced, last_polls, last_polls.columns, "left_semi")
-    return rows.select("company", "slice_day", "tick_time", *schemas.MEASURES)
+    return rows.select("company", "slice_day", "polled_at", "tick_time", *schemas.MEASURES)
 
 
 def revised_bars(quotes: DataFrame) -> DataFrame:

@@ -77,6 +77,15 @@ def with_max_before(
     return joined.withColumn(name, F.greatest(name, "carried")).drop("carried")
 
 
+def with_rank(rows: DataFrame, name: str, order: str) -> DataFrame:
+    """Number the rows from 0 along the unique column `order`. Each task numbers a range of its own."""
+    ranges = materialize(rows.repartitionByRange(order).withColumn("range_no", F.spark_partition_id()))
+    before = F.sum("count").over(Window.orderBy("range_no")) - F.col("count")
+    starts = ranges.groupBy("range_no").count().select("range_no", before.alias("range_start"))
+    within = ranges.withColumn(name, F.row_number().over(Window.partitionBy("range_no").orderBy(order)) - 1)
+    return within.join(starts, "range_no").withColumn(name, F.col(name) + F.col("range_start")).drop(*starts.columns)
+
+
 def _null_safe_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     theirs = others.select(*(F.col(key).alias(f"other_{key}") for key in keys))
     return rows.join(theirs, [F.col(key).eqNullSafe(F.col(f"other_{key}")) for key in keys], how)

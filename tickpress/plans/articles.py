@@ -41,19 +41,20 @@ def write_enriched_day(
     require_columns(items, schemas.ARTICLES, "the feed items")
     table = enriched_table(items.sparkSession, output)
     articles = enriched_articles(items.where(F.col("feed_day") == day), matcher, scorer)
+    table.prepare_update()
     if table.exists() and table.columns() != articles.columns:
         raise ValueError(f"{output} was written under another dictionary; add the new flags or rebuild it first.")
     table.replace_day(articles, day)
     return table
 
 
-def add_flags(patterns: DataFrame, path: str, whole_words: bool = False) -> list[str]:
-    """Give the enriched table at `path` a flag for each alias that has none yet, and return those.
+def add_flags(patterns: DataFrame, location: str, whole_words: bool = False) -> list[str]:
+    """Give the enriched table a flag for each alias that has none yet, and return those.
 
     Only the new patterns are searched, in the stored clean text. Nothing else is computed again,
     and the old table stays readable until the new rows are completely written.
     """
-    table = FolderTable(patterns.sparkSession, path, ENRICHED_PARTITIONS)
+    table = enriched_table(patterns.sparkSession, location)
     table.prepare_update()
     stored = table.read()
     kept = flagged_aliases(stored)

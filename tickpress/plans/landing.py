@@ -1,84 +1,160 @@
-"""The jobs on landed CSV files: type them, publish them as messages, merge them into the history."""
+"""The jobs on landed CSV files: append them to the history, merge them into it, publish them as messages.
+
+There is one history for all writers. A tick from a file keeps its `file_path` and `line_no`, and a ledger
+inside the history's folder lists the files that were appended or merged. Ticks and ledger change together.
+"""
+
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickpress import files
 from tickpress.functions.expressions import among
+from tickpress.functions.times import parse_day
 from tickpress.operators.landing import (
+    LINE_KEY,
     TICK_KEY,
     bad_lines,
+    file_ledger,
     landed_ticks,
     landing_lines,
     merged_history,
     online_files,
     tick_payloads,
+    traceable,
     winning_ticks,
 )
 from tickpress.operators.shaping import join_summary
-from tickpress.session import materialize
+from tickpress.session import cached, materialize
 from tickpress.sinks.partitions import partition_values
 from tickpress.sinks.tables import FolderTable
 from tickpress.sources.messages import MessageSink
 
-_LINE_KEY = ["file_path", "line_no"]
-
 
 def history_table(spark: SparkSession, path: str) -> FolderTable:
     """A table of ticks, partitioned by trade date."""
     return FolderTable(spark, path, ("trade_date",))
 
 
-def ingest(landing_files: DataFrame, output: str, quarantine: str) -> FolderTable:
-    """Add the files' good lines to the typed ticks at `output` and their bad lines to `quarantine`.
+def read_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """A row for each file that was appended to the history at `path`, and one for each that was `merged`."""
+    return _ledger(history_table(spark, path)).read().drop("file_day")
 
-    A line is known by its file and number, so lines that were ingested before are not added again.
-    """
-    spark, lines = landing_files.sparkSession, landing_lines(landing_files)
-    FolderTable(spark, quarantine).append_missing(bad_lines(lines), _LINE_KEY)
-    table = history_table(spark, output)
-    table.append_missing(landed_ticks(lines), _LINE_KEY)
+
+def ingest(landing_files: DataFrame, path: str, quarantine: str) -> FolderTable:
+    """Append the good lines of the files that the history at `path` lacks; their bad lines go to `quarantine`."""
+    table = history_table(landing_files.sparkSession, path)
+    table.prepare_update()
+    with cached(_ledger(table).missing(_by_file_day(landing_files), ["file_path"]).drop("file_day")) as new_files:
+        with cached(landing_lines(new_files)) as lines:
+            _set_aside(lines, quarantine)
+            table.append(traceable(landed_ticks(lines)), also=_entries(table, new_files, lines, merged=False))
     return table
 
 
 def publish(landing_files: DataFrame, sink: MessageSink, errors: str) -> DataFrame:
     """Send each good line of the online files to `sink` as a tick message, and return the messages."""
     lines = landing_lines(online_files(landing_files))
-    FolderTable(landing_files.sparkSession, errors).append_missing(bad_lines(lines), _LINE_KEY)
+    _set_aside(lines, errors)
     messages = tick_payloads(lines)
     sink.write(messages)
     return messages
 
 
 def merge_into_history(landing_files: DataFrame, path: str, misfiled_days: int | None = None) -> DataFrame:
-    """Upsert the files' ticks into the history at `path`, rewriting only the days concerned.
+    """Upsert the files that were not merged before into the history at `path`, touching only the days concerned.
 
-    A stored tick may be filed under another date than that of its time, so the companies and times of
-    all days are searched. If none is off by more than `misfiled_days`, pass that to skip the other days.
+    A stored tick from a newer file stands, so the order in which files arrive plays no part. A stored tick may
+    be filed under another date than that of its time. Each day is therefore searched once for such ticks, and
+    the findings are kept. If none is off by more than `misfiled_days`, pass that to do without the search.
 
-    Returns the company and time of each landed tick with its `outcome`, `updated` or `inserted`.
+    Returns the company and time of each newly merged tick with its `outcome`, `updated` or `inserted`.
     """
     table = history_table(landing_files.sparkSession, path)
     table.prepare_update()
-    winners = materialize(winning_ticks(landed_ticks(landing_lines(landing_files))))
-    if not table.exists():
-        table.overwrite(winners.limit(0))
-    days = partition_values(winners, "trade_date")
-    searched = table.read() if misfiled_days is None else table.read_partitions(_days_around(winners, misfiled_days))
-    candidates = searched.where(among(F.col("tick_time").cast("date"), days))
-    replaced = materialize(candidates.join(winners, TICK_KEY, "left_semi").select(*TICK_KEY, "trade_date").distinct())
-    other_days = partition_values(replaced, "trade_date") - days
-    table.rewrite(merged_history(table.read_partitions(days | other_days), winners), vacated=other_days)
-    updated = replaced.select(*TICK_KEY, F.lit("updated").alias("outcome")).distinct()
-    return winners.select(*TICK_KEY).join(updated, TICK_KEY, "left").fillna({"outcome": "inserted"})
+    offered = _by_file_day(landing_files).withColumn("merged", F.lit(True))
+    new_files = _ledger(table).missing(offered, ["file_path", "merged"]).drop("file_day", "merged")
+    with cached(new_files), cached(landing_lines(new_files)) as lines:
+        arrived = materialize(winning_ticks(landed_ticks(lines)))
+        if not table.exists():
+            table.append(arrived.limit(0))
+        days, index = partition_values(arrived, "trade_date"), _TickDays(table) if misfiled_days is None else None
+        searched = traceable(table.read_partitions(index.holding(days) if index else _around(arrived, misfiled_days)))
+        candidates = searched.where(among(F.col("tick_time").cast("date"), days))
+        rivals = materialize(candidates.join(arrived, TICK_KEY, "left_semi"))
+        winners = winning_ticks(arrived.unionByName(rivals.where(F.isnotnull("file_path"))))
+        other_days = partition_values(rivals, "trade_date") - days
+        merged = merged_history(table.read_partitions(days | other_days), winners, replacing=arrived)
+        table.rewrite(merged, vacated=other_days, also=_entries(table, new_files, lines, merged=True))
+    if index:
+        index.save(rewritten=days | other_days)
+    updated = rivals.select(*TICK_KEY, F.lit("updated").alias("outcome")).distinct()
+    return arrived.select(*TICK_KEY).join(updated, TICK_KEY, "left").fillna({"outcome": "inserted"})
 
 
 def history_with_outcomes(outcomes: DataFrame, path: str) -> DataFrame:
     """The history at `path`, each row with the outcome of the merge for it, or `kept`."""
-    history = history_table(outcomes.sparkSession, path).read()
+    history = history_table(outcomes.sparkSession, path).read().drop(*LINE_KEY)
     marked = join_summary(history, outcomes, TICK_KEY, "left").fillna({"outcome": "kept"})
     return marked.select(*history.columns, "outcome")
 
 
-def _days_around(ticks: DataFrame, distance: int) -> set[str]:
+def compact(spark: SparkSession, path: str, first_open_day: dt.date | str, quarantine: str | None = None) -> None:
+    """Rewrite into few files the days before `first_open_day`: of the history, its ledger and any quarantine."""
+    history = history_table(spark, path)
+    for table in (history, _ledger(history), *([_quarantine(spark, quarantine)] if quarantine else [])):
+        table.compact(before=parse_day(first_open_day))
+
+
+class _TickDays:
+    """For each day of a history, the dates of the tick times that it may hold. Changed days are searched anew."""
+
+    def __init__(self, history: FolderTable):
+        self._history, self._path = history, f"{history.path}/_tick_days.json"
+        self._versions = history.partition_versions()
+        saved = files.read_record(history.spark, self._path).get("days", [])
+        self._dates = {day: dates for day, version, dates in saved if version and version == self._versions.get(day)}
+        if changed := self._versions.keys() - self._dates.keys():
+            tick_day = F.col("tick_time").cast("date").alias("tick_day")
+            pairs = history.read_partitions(changed).select("trade_date", tick_day).distinct()
+            found = pairs.groupBy(F.col("trade_date").cast("string")).agg(F.expr("collect_list(string(tick_day))"))
+            self._dates |= {day: [] for day in changed} | dict(found.collect())
+
+    def holding(self, dates: set[str]) -> set[str | None]:
+        """The days that may hold a tick of these dates."""
+        return {day for day, held in self._dates.items() if not dates.isdisjoint(held)}
+
+    def save(self, rewritten: set[str | None]) -> None:
+        """Keep the findings. A merge adds ticks only under their own dates, so its days need no new search."""
+        versions = self._versions | self._history.partition_versions(rewritten)
+        dates = self._dates | {day: list({day, *self._dates.get(day, [])}) for day in rewritten}
+        days = [(day, version, dates[day]) for day, version in versions.items()]
+        files.write_record(self._history.spark, self._path, {"days": days})
+
+
+def _ledger(history: FolderTable) -> FolderTable:
+    return history.side_table("ledger", ("file_day",), lookup="file_path")
+
+
+def _quarantine(spark: SparkSession, path: str) -> FolderTable:
+    return FolderTable(spark, path, ("file_day",), lookup="file_path")
+
+
+def _entries(history: FolderTable, new_files: DataFrame, lines: DataFrame, merged: bool):
+    return _ledger(history), _by_file_day(file_ledger(new_files, lines).withColumn("merged", F.lit(merged)))
+
+
+def _set_aside(lines: DataFrame, quarantine: str) -> None:
+    _quarantine(lines.sparkSession, quarantine).append_missing(_by_file_day(bad_lines(lines)), LINE_KEY)
+
+
+def _by_file_day(rows: DataFrame) -> DataFrame:
+    """Add the date that the file's name starts with, if any, so that a file is looked up among that day's only."""
+    day = F.regexp_extract("file_path", r"/(\d{4}-\d\d-\d\d)[^/]*\z", 1)
+    return rows.withColumn("file_day", day.try_cast("date"))
+
+
+def _around(ticks: DataFrame, distance: int) -> set[str]:
     near = F.sequence(F.date_sub("trade_date", distance), F.date_add("trade_date", distance))
     return partition_values(ticks.select("trade_date").distinct().select(F.explode(near).alias("day")), "day")

@@ -1,8 +1,13 @@
-"""The loaders: land a provider's answers as CSV files and keep each company's mark."""
+"""The loaders: land a provider's answers as CSV files and keep each company's mark.
+
+A load is staged with its marks. Then its files get their names, and last the marks are saved. The next run
+first finishes a load that was stopped on the way, so no tick is lost or landed twice.
+"""
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickpress import schemas
@@ -14,10 +19,13 @@ from tickpress.operators.quotes import (
     mark_changes,
     new_ticks,
     newest_marks,
+    poll_summaries,
     saved_mark,
 )
 from tickpress.session import materialize
-from tickpress.sinks.landing import write_landing_files
+from tickpress.sinks.journal import Journal
+from tickpress.sinks.landing import release_landing_files, stage_landing_files, time_in_name
+from tickpress.sinks.partitions import write_folder
 from tickpress.sinks.tables import FolderTable
 
 BACKFILL_DAYS = 28
@@ -35,29 +43,60 @@ def read_marks(spark: SparkSession, state: str) -> DataFrame:
 
 
 def save_marks(marks: DataFrame, state: str) -> None:
-    """Merge marks, one per company, into `state`. A saved mark never moves back."""
+    """Merge marks, one per company, into `state`. A saved mark gives way only to a later one."""
     table = _marks_table(marks.sparkSession, state)
     bucket = F.pmod(F.xxhash64("company"), F.lit(_MARK_BUCKETS))
     if table.exists():
-        both = read_marks(marks.sparkSession, state).unionByName(marks)
-        table.rewrite(newest_marks(both.withColumn("tick_time", saved_mark())).withColumn("bucket", bucket))
+        saved = read_marks(marks.sparkSession, state).withColumn("is_saved", F.lit(True))
+        both = saved.unionByName(marks, allowMissingColumns=True).groupBy("company")
+        newest = both.agg(F.max_by("last_time", F.struct(saved_mark(), "is_saved")).alias("last_time"))
+        table.rewrite(newest.withColumn("bucket", bucket))
     else:
-        table.overwrite(marks.withColumn("bucket", bucket))
+        table.append(marks.withColumn("bucket", bucket))
+
+
+def marks_after(ticks: DataFrame, companies: DataFrame) -> DataFrame:
+    """Each company's newest tick time as its mark; the initial mark for those of `companies` without a tick."""
+    initial = companies.select("company", moment(NEVER_LOADED).alias("tick_time"))
+    return newest_marks(ticks.select(initial.columns).union(initial))
+
+
+def add_initial_marks(tickers: DataFrame, state: str) -> None:
+    """Save the initial mark for each `company` that has none, so that it is known before its first poll."""
+    save_marks(tickers.select("company", F.lit(NEVER_LOADED).alias("last_time")).distinct(), state)
+
+
+def backfill_state(spark: SparkSession, state: str) -> str:
+    """A place in `state` for the marks of a backfill that is not to move those of the online loader."""
+    marks = _marks_table(spark, state)
+    return marks.side_table("backfill", marks.partition_by).path
 
 
 def load_increment(
-    quotes: DataFrame, state: str, landing: str, shift: dt.timedelta | None = TICK_CLOCK_SHIFT
+    quotes: DataFrame,
+    state: str,
+    landing: str,
+    shift: dt.timedelta | None = TICK_CLOCK_SHIFT,
+    stop_before_marks: bool = False,
 ) -> DataFrame:
     """Land the ticks of `quotes` that are newer than the saved marks, move the marks, return the ticks.
 
-    A company's load is named after the mark that it started from, and marks are saved last. A run
-    that stops in between is repeated from the same marks, and so replaces its own files.
+    A company's file is named by its first and last poll. No value in it is older than the first, so a
+    backfill from any later poll sorts after it. `stop_before_marks` rehearses a failure at the worst moment.
     """
-    landed = materialize(new_ticks(quotes, read_marks(quotes.sparkSession, state), shift))
-    write_landing_files(landed, f"{landing}/online", F.translate(F.col("saved_mark").cast("string"), " :", "T"))
-    initial = quotes.select("company", moment(NEVER_LOADED).alias("tick_time"))
-    save_marks(newest_marks(landed.select(initial.columns).union(initial)), state)
-    return landed.drop("saved_mark")
+    spark, folder = quotes.sparkSession, f"{landing}/online"
+    journal = _journal(spark, state, folder)
+    journal.finish()
+    polls = poll_summaries(quotes, shift)
+    landed = materialize(new_ticks(quotes, read_marks(spark, state), shift, polls))
+    name = F.concat_ws("_", time_in_name(F.min("polled_at")), time_in_name(F.max("polled_at")))
+    prepare = _load(landed, ["company"], name, marks_after(landed, polls))
+    if stop_before_marks:
+        stage, _ = journal.stage(prepare)
+        release_landing_files(spark, f"{stage}/files", folder)
+    else:
+        journal.commit(prepare)
+    return landed
 
 
 def advance_marks(quotes: DataFrame, state: str, shift: dt.timedelta | None = TICK_CLOCK_SHIFT) -> DataFrame:
@@ -76,12 +115,35 @@ def backfill(
     days: int = BACKFILL_DAYS,
     shift: dt.timedelta | None = TICK_CLOCK_SHIFT,
 ) -> DataFrame:
-    """Land the `days` days before `run_date` by company and day, set the marks, return the ticks."""
+    """Land the `days` days before `run_date` by company and day, set the marks, return the ticks.
+
+    A file is named by its poll and day. A rerun so adds nothing, unless a later poll has covered a day; that
+    poll's file then supersedes the earlier one.
+    """
     end_day = parse_day(run_date)
+    journal = _journal(quotes.sparkSession, state, f"{landing}/history")
+    journal.finish()
     landed = materialize(daily_downloads(quotes, end_day - dt.timedelta(days), end_day, shift))
-    write_landing_files(landed, f"{landing}/history", F.col("slice_day"))
-    save_marks(newest_marks(landed), state)
-    return landed
+    name = F.concat_ws("_", time_in_name(F.max("polled_at")), "slice_day")
+    journal.commit(_load(landed, ["company", "slice_day"], name, newest_marks(landed)))
+    return landed.drop("polled_at")
+
+
+def _load(ticks: DataFrame, keys: list[str], name: Column, marks: DataFrame) -> Callable[[str], dict]:
+    def prepare(stage: str) -> dict:
+        stage_landing_files(ticks, keys, name, f"{stage}/files")
+        write_folder(marks, f"{stage}/marks", (), "nothing")
+        return {"marks": schemas.ddl(schemas.TABLES["load_marks"])}
+
+    return prepare
+
+
+def _journal(spark: SparkSession, state: str, folder: str) -> Journal:
+    def apply(stage: str, plan: dict) -> None:
+        release_landing_files(spark, f"{stage}/files", folder)
+        save_marks(spark.read.schema(plan["marks"]).parquet(f"{stage}/marks"), state)
+
+    return Journal(spark, f"{folder}/_pending", apply)
 
 
 def _marks_table(spark: SparkSession, state: str) -> FolderTable:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickpress.functions.expressions import among
 from tickpress.operators.bars import daily_bars, price_spreads
 from tickpress.operators.market_news import NewsRules, bars_with_articles, company_days, media_aggregates, media_market
-from tickpress.session import materialize
+from tickpress.session import cached, materialize
 from tickpress.sinks.partitions import partition_values
 from tickpress.sinks.tables import Table, open_table
 
@@ -39,10 +39,30 @@ def write_joined(
     A bar without articles makes a file of one row. In a market of many thousand companies, set
     `pool_newsless` to file those bars together, under a null `partition_by_company`.
     """
-    joined = bars_with_articles(daily_bars(ticks, since), enriched.where(F.col("feed_day") >= since), aliases)
-    company = F.when(F.isnotnull("rss_date"), F.col("company")) if pool_newsless else F.col("company")
     table = joined_table(ticks.sparkSession, output)
-    table.overwrite(joined.withColumns({"partition_by_date": F.col("trade_date"), "partition_by_company": company}))
+    articles = enriched.where(F.col("feed_day") >= since)
+    table.overwrite(_joined_rows(daily_bars(ticks, since), articles, aliases, pool_newsless))
+    return table
+
+
+def write_joined_days(
+    ticks: DataFrame,
+    enriched: DataFrame,
+    aliases: DataFrame,
+    output: str,
+    first: dt.date,
+    last: dt.date,
+    pool_newsless: bool = False,
+) -> Table:
+    """Replace the days from `first` to `last` of the joined table. No other day is read or written."""
+    table = joined_table(ticks.sparkSession, output)
+    bars = daily_bars(ticks.where(F.col("trade_date").between(first, last)))
+    articles = enriched.where(F.col("feed_day").between(first, last))
+    with cached(_joined_rows(bars, articles, aliases, pool_newsless)) as rows:
+        if table.exists() and table.columns() != rows.columns:
+            raise ValueError(f"{output} was written under another dictionary; rebuild it whole.")
+        for day in (first + dt.timedelta(days) for days in range((last - first).days + 1)):
+            table.replace_day(rows.where(F.col("trade_date") == day), day)
     return table
 
 
@@ -92,3 +112,9 @@ def refresh_media(
 def read_analysis(spark: SparkSession, financial: str, media: str) -> DataFrame:
     """The analysis table, from the two stored aggregate tables."""
     return media_market(aggregate_table(spark, financial).read(), aggregate_table(spark, media).read())
+
+
+def _joined_rows(bars: DataFrame, enriched: DataFrame, aliases: DataFrame, pool_newsless: bool) -> DataFrame:
+    company = F.when(F.isnotnull("rss_date"), F.col("company")) if pool_newsless else F.col("company")
+    copies = {"partition_by_date": F.col("trade_date"), "partition_by_company": company}
+    return bars_with_articles(bars, enriched, aliases).withColumns(copies)

@@ -1,7 +1,6 @@
 """The whole batch chain, from landed files and raw feed items to the analysis table."""
 
 import datetime as dt
-import json
 import logging
 
 from pyspark.sql import DataFrame
@@ -57,12 +56,12 @@ def rebuild(
         "aggregates": lambda: market.write_aggregates(market.joined_table(spark, joined).read(), media, financial),
     }
     progress = f"{root}/_progress.json"
-    finished = json.loads(files.read_text(spark, progress) or "{}").get(run_id, [])
+    finished = files.read_record(spark, progress).get(run_id, [])
     # Claim the folder first, so that no older run's record vouches for tables being replaced.
-    files.write_text(spark, progress, json.dumps({run_id: finished}))
+    files.write_record(spark, progress, {run_id: finished})
     for stage in STAGES[len(finished) :]:
         _log.info("Run %s: writing %s", run_id, stage)
         work[stage]()
         finished.append(stage)
-        files.write_text(spark, progress, json.dumps({run_id: finished}))
+        files.write_record(spark, progress, {run_id: finished})
     return market.read_analysis(spark, financial, media)

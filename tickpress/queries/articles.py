@@ -37,10 +37,10 @@ def rule_based_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's polarity with negation, intensifiers, exclamation marks and emoticons heeded.
 
     Unlike `article_sentiment`, it reads "not good" as mildly bad. `tickpress.functions.phrases` holds
-    the rules.
+    the rules, and two tables the intensifiers and emoticons.
     """
     data = Inputs(spark, data_dir)
-    scored = data.lexicon.score_phrases(articles.identified(data.items))
+    scored = data.phrase_scorer(articles.identified(data.items))
     return articles.once_per_article(scored, *_PLACE, "phrase_count", "negated_count", "sentiment").drop("article_id")
 
 

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tickpress.operators import coverage, peers, stories
 from tickpress.operators.articles import alias_mentions
+from tickpress.operators.market_news import NewsRules
+from tickpress.operators.shaping import spread
 from tickpress.operators.vocabulary import word_drivers
 from tickpress.queries.inputs import Inputs
 from tickpress.sinks.tables import FolderTable
@@ -19,6 +21,17 @@ def channel_company_tone(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.channel_tone(data.rules.media_by(data.items, "channel_code"), data.items)
 
 
+def blog_versus_news_tone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's daily mentions and tone in the outlets' blogs beside those in their news.
+
+    `tone_gap` is how much warmer the blogs are, null on a day with only one of the two. Both are scored by
+    the rules for negation, intensifiers and emoticons, without which informal text is misread.
+    """
+    data = Inputs(spark, data_dir)
+    rules = NewsRules(data.matcher, data.phrase_scorer, data.aliases)
+    return coverage.tone_gap(rules.daily_media(data.items), rules.daily_media(spread(data.table("blog_items"))))
+
+
 def mention_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a company got over twice its mean coverage of the week before.
 

@@ -2,7 +2,7 @@
 
 import datetime as dt
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +12,13 @@ from tickpress.operators.articles import mentioning
 from tickpress.operators.bars import daily_bars, price_spreads
 from tickpress.operators.market_news import NewsRules, media_market
 from tickpress.operators.mentions import CompanyMatcher, followed
-from tickpress.operators.sentiment import Lexicon
+from tickpress.operators.sentiment import Lexicon, Scorer
 from tickpress.operators.shaping import spread
+from tickpress.plans.loaders import save_marks
 from tickpress.plans.market import FIRST_TRADE_DATE
 from tickpress.session import scratch_folder
 from tickpress.sources.tables import read_table, stream_table
+from tickpress.streaming.running import Run
 
 
 @dataclass
@@ -42,6 +44,23 @@ class Inputs:
         """A path for something that the query writes, in a scratch folder of its own."""
         return f"{self._scratch}/{name}"
 
+    def state(self) -> str:
+        """A state folder that starts with the saved marks, since the data folder is only read."""
+        save_marks(self.table("load_marks"), self.output("marks"))
+        return self.output("marks")
+
+    def run(self) -> Run:
+        """A run over a backlog. State cannot be coalesced, so it gets a partition per core unless told otherwise."""
+        partitions = self.spark.conf.get("spark.sql.shuffle.partitions", None)
+        cores = self.spark.sparkContext.defaultParallelism
+        return Run(self.output("checkpoint"), state_partitions=None if partitions else cores)
+
+    def deliver(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add some rows of the named table to an inbox, and return the stream that reads it."""
+        inbox, columns = self.output(f"{name}_inbox"), schemas.TABLES[name]
+        rows.select(*columns).write.mode("append").parquet(inbox)
+        return stream_table(self.spark, inbox, columns)
+
     @cached_property
     def ticks(self) -> DataFrame:
         """The tick history."""
@@ -77,6 +96,12 @@ class Inputs:
         """The sentiment lexicon."""
         return Lexicon(self.table("sentiment_lexicon"))
 
+    @cached_property
+    def phrase_scorer(self) -> Scorer:
+        """The rule-based scorer, with the folder's intensifiers and emoticons."""
+        rules = self.lexicon.phrase_rules(self.table("word_intensities"), self.table("emoticon_polarities"))
+        return partial(self.lexicon.score_phrases, rules=rules)
+
     @cached_property
     def rules(self) -> NewsRules:
         """Articles are read by substring matching and scored by the word list."""

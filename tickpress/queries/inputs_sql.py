@@ -7,6 +7,7 @@ import html
 import html.entities
 
 MEASURES = "open_price, high_price, low_price, close_price, volume, dividends, stock_splits"
+FINITE_MEASURES = ", ".join(f"CASE WHEN isfinite({name}) THEN {name} END AS {name}" for name in MEASURES.split(", "))
 CLOCK = r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
 # The HTML 4 names and the Windows-1252 numbers; the library also knows the rarer HTML5 names.
@@ -133,18 +134,20 @@ landed AS (
     FROM data_lines WHERE good
 )"""
 
-MERGED = f"""
-winners AS (
-    SELECT company, trade_date, tick_time, {MEASURES} FROM landed
-    QUALIFY row_number() OVER (
-        PARTITION BY company, tick_time ORDER BY split_part(file_path, '/', 3) DESC, file_path DESC, line_no DESC) = 1
-),
+MERGED_WINNERS = """
 merged AS (
     SELECT *, 'kept' AS outcome FROM tick_history ANTI JOIN winners USING (company, tick_time)
     UNION ALL SELECT *, 'updated' FROM winners SEMI JOIN tick_history USING (company, tick_time)
     UNION ALL SELECT *, 'inserted' FROM winners ANTI JOIN tick_history USING (company, tick_time)
 )"""
 
+MERGED = f"""
+winners AS (
+    SELECT company, trade_date, tick_time, {MEASURES} FROM landed
+    QUALIFY row_number() OVER (
+        PARTITION BY company, tick_time ORDER BY split_part(file_path, '/', 3) DESC, file_path DESC, line_no DESC) = 1
+),{MERGED_WINNERS}"""
+
 ARTICLES = f"""
 articles AS MATERIALIZED (
     SELECT row_number() OVER () AS article_no, * REPLACE ({plain_text("description")} AS description)

@@ -78,5 +78,5 @@ def compare_sentiment_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
     There is a row per scorer. Use it to decide whether to run the article jobs with `--phrases`.
     """
     data = Inputs(spark, data_dir)
-    scorers = {"word_list": data.lexicon.score_words, "rule_based": data.lexicon.score_phrases}
+    scorers = {"word_list": data.lexicon.score_words, "rule_based": data.phrase_scorer}
     return scorer_agreement(data.table("rss_items"), data.table("tone_labels"), scorers)

@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickpress.functions.times import moment
+from tickpress.functions.times import moment, parse_day
 from tickpress.operators.bars import volatility_baselines
+from tickpress.operators.shaping import with_rank
+from tickpress.plans.chains import relay_ticks
+from tickpress.plans.landing import compact, history_table, read_ledger
 from tickpress.queries.inputs import Inputs
 from tickpress.session import materialize
-from tickpress.sinks.tables import FolderTable
-from tickpress.sources.messages import JsonLinesFolder, TopicArchive
+from tickpress.sinks.tables import FolderTable, file_counts
+from tickpress.sources.messages import JsonLinesFolder
 from tickpress.streaming import landing, tables, windows
-from tickpress.streaming.running import Run, run_to_end
+from tickpress.streaming.running import run_to_end
 
 
 def stream_tick_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +24,7 @@ def stream_tick_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Inputs(spark, data_dir)
     sink = JsonLinesFolder(data.output("windows"))
-    run_to_end(windows.start_window_stats(data.spread_stream("tick_messages"), sink, _backlog_run(data)))
+    run_to_end(windows.start_window_stats(data.spread_stream("tick_messages"), sink, data.run()))
     return windows.decode_windows(sink.read(spark))
 
 
@@ -32,12 +35,11 @@ def stream_tick_window_restart(spark: SparkSession, data_dir: str, stop_at: str
     already sent are dropped, and no window is sent twice.
     """
     data = Inputs(spark, data_dir)
-    topic, sink = TopicArchive(data.output("topic")), JsonLinesFolder(data.output("windows"))
+    sink = JsonLinesFolder(data.output("windows"))
     messages, early = data.table("tick_messages"), F.col("broker_time") < moment(stop_at)
 
     def deliver_and_run(backlog: DataFrame) -> DataFrame:
-        backlog.write.mode("append").parquet(topic.path)
-        run_to_end(windows.start_window_stats(topic.read_stream(spark), sink, _backlog_run(data)))
+        run_to_end(windows.start_window_stats(data.deliver("tick_messages", backlog), sink, data.run()))
         return sink.read(spark)
 
     sent_first = deliver_and_run(messages.where(early))
@@ -54,7 +56,7 @@ def stream_volatility_alerts(spark: SparkSession, data_dir: str, history_until:
     data = Inputs(spark, data_dir)
     baselines, output = volatility_baselines(data.ticks, moment(history_until)), data.output("alerts")
     messages = data.spread_stream("tick_messages")
-    run_to_end(windows.start_volatility_alerts(messages, baselines, output, _backlog_run(data)))
+    run_to_end(windows.start_volatility_alerts(messages, baselines, output, data.run()))
     return spark.read.schema(windows.ALERTS).parquet(output)
 
 
@@ -66,7 +68,7 @@ def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Inputs(spark, data_dir)
     messages, output = data.spread_stream("tick_messages"), data.output("sessions")
-    run_to_end(windows.start_feed_sessions(messages, output, _backlog_run(data)))
+    run_to_end(windows.start_feed_sessions(messages, output, data.run()))
     return spark.read.schema(windows.SESSIONS).parquet(output)
 
 
@@ -77,8 +79,8 @@ def stream_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     on.
     """
     data = Inputs(spark, data_dir)
-    run_to_end(tables.start_daily_bars(data.spread_stream("tick_messages"), data.output("bars"), _backlog_run(data)))
-    return FolderTable(spark, data.output("bars")).read()
+    run_to_end(tables.start_daily_bars(data.stream("tick_messages"), data.output("bars"), data.run()))
+    return tables.read_output(spark, data.output("bars"))
 
 
 def stream_archive_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +91,8 @@ def stream_archive_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Inputs(spark, data_dir)
     archive, errors = data.output("online"), data.output("errors")
-    run_to_end(tables.start_tick_archive(data.stream("tick_messages"), archive, errors, _backlog_run(data)))
-    return FolderTable(spark, archive).read()
+    run_to_end(tables.start_tick_archive(data.stream("tick_messages"), archive, errors, data.run()))
+    return tables.read_output(spark, archive)
 
 
 def stream_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,9 +102,62 @@ def stream_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     kept in a quarantine table.
     """
     data = Inputs(spark, data_dir)
-    history, quarantine, ledger = map(data.output, ("history", "quarantine", "ledger"))
-    run_to_end(landing.start_landing_watch(data.stream("tick_files"), history, quarantine, ledger, _backlog_run(data)))
-    return landing.read_ledger(spark, ledger)
+    history, quarantine = data.output("history"), data.output("quarantine")
+    run_to_end(landing.start_landing_watch(data.stream("tick_files"), history, quarantine, data.run()))
+    return read_ledger(spark, history).drop("merged")
+
+
+def compact_closed_days(spark: SparkSession, data_dir: str, first_open_day: str = "2024-01-29") -> DataFrame:
+    """Feed a history in four deliveries, compact its closed days, and count each day's rows and files.
+
+    The watch adds a file per day and delivery. Compaction runs after the third delivery and again after the
+    fourth, whose late ticks reopen days that were compact already.
+    """
+    data, deliveries = Inputs(spark, data_dir), 4
+    history, quarantine = data.output("history"), data.output("quarantine")
+    numbered = materialize(with_rank(data.table("tick_files"), "file_no", "file_path"))
+    for turn in range(deliveries):
+        arriving = data.deliver("tick_files", numbered.where(F.col("file_no") % deliveries == turn))
+        run_to_end(landing.start_landing_watch(arriving, history, quarantine, data.run()))
+        if turn >= deliveries - 2:
+            compact(spark, history, first_open_day, quarantine)
+    ticks, day = history_table(spark, history).read(), F.col("trade_date")
+    state = F.when(day < parse_day(first_open_day), "closed").otherwise("open").alias("day_state")
+    days = ticks.groupBy(day, state).agg(
+        F.count("*").alias("tick_count"),
+        F.count_distinct("company").alias("company_count"),
+        F.sum("volume").alias("total_volume"),
+    )
+    return days.join(file_counts(ticks, day).selectExpr("key AS trade_date", "file_count"), "trade_date")
+
+
+def stream_online_loader(spark: SparkSession, data_dir: str, stop_at: str = "2024-01-24 21:00:00") -> DataFrame:
+    """The online loader as a stream, stopped at the poll time `stop_at` and resumed; each tick with its run.
+
+    The second run reads only the later polls, and goes on from the marks that the first one saved.
+    """
+    data = Inputs(spark, data_dir)
+    polls, early = data.table("quote_polls"), F.col("polled_at") < moment(stop_at)
+    tickers, state, folder = data.aliases.selectExpr("ticker AS company"), data.state(), data.output("landing")
+
+    def landed_by(run_no: int, backlog: DataFrame) -> DataFrame:
+        arriving, log = data.deliver("quote_polls", backlog), data.output(f"run_{run_no}")
+        run_to_end(landing.start_online_loader(arriving, tickers, state, folder, data.run(), log=log))
+        return FolderTable(spark, log).read().withColumn("run_no", F.lit(run_no))
+
+    return landed_by(1, polls.where(early)).unionByName(landed_by(2, polls.where(~early)))
+
+
+def run_live_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole live path, from polls over landed files and tick messages to five-minute statistics.
+
+    It includes a loader that fails just before saving its marks and is run again, which must double nothing.
+    """
+    data = Inputs(spark, data_dir)
+    topic, sink = JsonLinesFolder(data.output("topic")), JsonLinesFolder(data.output("windows"))
+    quotes = data.table("quote_polls")
+    relay_ticks(quotes, data.state(), data.output("landing"), topic, sink, data.run(), rehearse_retry=True)
+    return windows.decode_windows(sink.read(spark))
 
 
 def stream_media_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,8 +168,8 @@ def stream_media_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Inputs(spark, data_dir)
     mentions, media = data.output("mentions"), data.output("media")
-    run_to_end(tables.start_media_aggregates(data.stream("rss_items"), data.rules, mentions, media, _backlog_run(data)))
-    return FolderTable(spark, media).read()
+    run_to_end(tables.start_media_aggregates(data.stream("rss_items"), data.rules, mentions, media, data.run()))
+    return tables.read_output(spark, media)
 
 
 def stream_ticks_with_news(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,13 +179,6 @@ def stream_ticks_with_news(spark: SparkSession, data_dir: str) -> DataFrame:
     updated from then on.
     """
     data = Inputs(spark, data_dir)
-    messages, items, output = data.spread_stream("tick_messages"), data.spread_stream("rss_items"), data.output("hours")
-    run_to_end(tables.start_hourly_news_join(messages, items, data.rules, output, _backlog_run(data)))
-    return FolderTable(spark, output).read().drop("arrival_day")
-
-
-def _backlog_run(data: Inputs) -> Run:
-    """State cannot be coalesced at run time, so give it a partition per core unless told otherwise."""
-    partitions = data.spark.conf.get("spark.sql.shuffle.partitions", None)
-    cores = data.spark.sparkContext.defaultParallelism
-    return Run(data.output("checkpoint"), state_partitions=None if partitions else cores)
+    messages, items, output = data.stream("tick_messages"), data.stream("rss_items"), data.output("hours")
+    run_to_end(tables.start_hourly_news_join(messages, items, data.rules, output, data.run()))
+    return tables.read_output(spark, output)

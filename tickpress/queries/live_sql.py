@@ -1,6 +1,7 @@
 """What the streaming queries have stored once their backlog is worked off, in DuckDB SQL."""
 
 from tickpress.queries.inputs_sql import (
+    FINITE_MEASURES,
     LANDED,
     MEASURES,
     MESSAGES,
@@ -10,6 +11,7 @@ from tickpress.queries.inputs_sql import (
     WINDOW_START,
     statement,
 )
+from tickpress.queries.loading_sql import LOAD_TICK_INCREMENT
 
 _WINDOWED = f"""
     windowed AS (
@@ -113,3 +115,22 @@ STREAM_TICKS_WITH_NEWS = statement(
         FROM (SELECT company, sentiment, unnest(fetches) AS fetched_at FROM pairs) GROUP BY ALL
     ) USING (company, hour_start)""",
 )
+
+STREAM_ONLINE_LOADER = f"""
+    SELECT *, CASE WHEN polled_at < TIMESTAMP '2024-01-24 21:00:00' THEN 1 ELSE 2 END AS run_no
+    FROM ({LOAD_TICK_INCREMENT})"""
+
+RUN_LIVE_CHAIN = statement(
+    f" live_ticks AS (SELECT company AS company_name, tick_time, {FINITE_MEASURES} FROM ({LOAD_TICK_INCREMENT}))",
+    _WINDOWED,
+    "SELECT * REPLACE (total_volume::DOUBLE AS total_volume) FROM closed",
+)
+
+# All that `compact_closed_days` returns but the number of files.
+LANDED_DAYS = statement(
+    LANDED,
+    """
+    SELECT trade_date, CASE WHEN trade_date < DATE '2024-01-29' THEN 'closed' ELSE 'open' END AS day_state,
+        count(*) AS tick_count, count(DISTINCT company) AS company_count, sum(volume)::BIGINT AS total_volume
+    FROM landed GROUP BY ALL""",
+)

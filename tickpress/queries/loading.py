@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickpress import schemas
 from tickpress.operators.audits import load_freshness
+from tickpress.operators.landing import LINE_KEY, outcomes_since
 from tickpress.operators.quotes import quote_times, revised_bars
-from tickpress.plans import landing, loaders
+from tickpress.plans import chains, landing, loaders
 from tickpress.queries.inputs import Inputs
 from tickpress.sources.messages import JsonLinesFolder
 
@@ -34,7 +36,7 @@ def load_tick_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     the poll that brought it, and then the marks are saved.
     """
     data = Inputs(spark, data_dir)
-    return loaders.load_increment(data.table("quote_polls"), _copy_of_state(data), data.output("landing"))
+    return loaders.load_increment(data.table("quote_polls"), data.state(), data.output("landing"))
 
 
 def advance_load_marks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +45,7 @@ def advance_load_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     Nothing is landed. Unknown companies are added, and a mark never moves back.
     """
     data = Inputs(spark, data_dir)
-    return loaders.advance_marks(data.table("quote_polls"), _copy_of_state(data))
+    return loaders.advance_marks(data.table("quote_polls"), data.state())
 
 
 def backfill_four_weeks(spark: SparkSession, data_dir: str, run_date: str = "2024-02-02") -> DataFrame:
@@ -73,7 +75,8 @@ def ingest_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     ticks, which the merge resolves.
     """
     data = Inputs(spark, data_dir)
-    return landing.ingest(data.landing_files, data.output("ticks"), data.output("quarantine")).read()
+    history = landing.ingest(data.landing_files, data.output("history"), data.output("quarantine"))
+    return history.read().select(*LINE_KEY, *schemas.TICKS)
 
 
 def publish_landed_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +101,15 @@ def merge_landed_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.history_with_outcomes(landing.merge_into_history(data.landing_files, history), history)
 
 
-def _copy_of_state(data: Inputs) -> str:
-    """A state folder that starts with the saved marks, since the data folder is only read."""
-    loaders.save_marks(data.table("load_marks"), data.output("marks"))
-    return data.output("marks")
+def sync_price_history(spark: SparkSession, data_dir: str, run_date: str = "2024-02-02") -> DataFrame:
+    """Run both loaders and all three history writers on a copy of the history; return it with each row's outcome.
+
+    The online loader lands a bar when it is first due. The backfill brings the provider's final values, and
+    the merge puts them in its place.
+    """
+    data = Inputs(spark, data_dir)
+    folder, history, quarantine = map(data.output, ("landing", "history", "quarantine"))
+    table = landing.history_table(spark, history)
+    table.overwrite(data.ticks)
+    chains.sync_history(data.table("quote_polls"), run_date, data.state(), folder, history, quarantine, data.run())
+    return outcomes_since(table.read(), data.ticks)

@@ -1,6 +1,16 @@
 """What the loading queries return, in DuckDB SQL."""
 
-from tickpress.queries.inputs_sql import CLOCK, LANDED, MEASURES, MERGED, clock_time, statement, zone_offset
+from tickpress.queries.inputs_sql import (
+    CLOCK,
+    FINITE_MEASURES,
+    LANDED,
+    MEASURES,
+    MERGED,
+    MERGED_WINNERS,
+    clock_time,
+    statement,
+    zone_offset,
+)
 
 _NEVER = "TIMESTAMP '1000-01-01'"
 
@@ -58,14 +68,16 @@ ADVANCE_LOAD_MARKS = statement(
     FROM marks FULL JOIN quotes USING (company) GROUP BY company, mark""",
 )
 
-BACKFILL_FOUR_WEEKS = statement(
+LAST_POLLS = statement(
     _QUOTES,
     f"""
-    SELECT company, wall_clock::DATE AS slice_day, tick_time, {MEASURES} FROM quotes
+    SELECT company, wall_clock::DATE AS slice_day, polled_at, tick_time, {MEASURES} FROM quotes
     WHERE slice_day BETWEEN DATE '2024-01-05' AND DATE '2024-02-01'
     QUALIFY polled_at = max(polled_at) OVER (PARTITION BY company, slice_day)""",
 )
 
+BACKFILL_FOUR_WEEKS = f"SELECT * EXCLUDE (polled_at) FROM ({LAST_POLLS})"
+
 LOAD_FRESHNESS_REPORT = statement(
     _MARKS,
     f"""
@@ -93,3 +105,21 @@ PUBLISH_LANDED_TICKS = statement(
 )
 
 MERGE_LANDED_INTO_HISTORY = statement(LANDED, MERGED, "SELECT * FROM merged")
+
+
+def merged_with_polls(landed: str) -> str:
+    """`merged`: the history after the latest poll's row of each tick in the query `landed` has been upserted."""
+    names = MEASURES.split(", ")
+    return f"""
+    winners AS (
+        SELECT company, tick_time::DATE AS trade_date, tick_time, {FINITE_MEASURES}
+        FROM (
+            FROM ({landed}) QUALIFY row_number() OVER (
+                PARTITION BY company, tick_time
+                ORDER BY polled_at DESC, {", ".join(f"{name} DESC NULLS LAST" for name in names)}) = 1)
+    ),{MERGED_WINNERS}"""
+
+
+SYNC_PRICE_HISTORY = statement(
+    merged_with_polls(f"FROM ({LOAD_TICK_INCREMENT}) UNION ALL BY NAME FROM ({LAST_POLLS})"), "SELECT * FROM merged"
+)

@@ -1,17 +1,24 @@
 """Queries that set prices beside the news."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickpress.functions.expressions import sql_text
 from tickpress.functions.times import moment, parse_day, publication_time
-from tickpress.operators import analysis, coverage, market_news
-from tickpress.operators.articles import enriched_articles
+from tickpress.operators import analysis, backtest, coverage, market_news
 from tickpress.operators.bars import BAR_KEY
 from tickpress.operators.correlations import move_correlations
-from tickpress.operators.mentions import followed
+from tickpress.operators.dictionary import flag_counts
+from tickpress.operators.mentions import CompanyMatcher, followed
 from tickpress.operators.peers import with_shared_articles
 from tickpress.operators.shaping import computed_once
 from tickpress.plans import market as jobs
+from tickpress.plans.articles import write_enriched
+from tickpress.plans.chains import MarketTables, follow_tickers
+from tickpress.plans.landing import history_table
+from tickpress.plans.loaders import read_marks
 from tickpress.plans.rebuild import rebuild
 from tickpress.queries.inputs import Inputs
 from tickpress.schemas import PRICES
@@ -26,9 +33,7 @@ def join_bars_with_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     without news has one row, with null article columns.
     """
     data = Inputs(spark, data_dir)
-    # The join selects articles by day only, so this copy of its input goes without channel folders.
-    enriched = FolderTable(spark, data.output("enriched"), ("feed_day",))
-    enriched.overwrite(enriched_articles(data.table("rss_items"), data.matcher, data.lexicon.score_words))
+    enriched = write_enriched(data.table("rss_items"), data.matcher, data.lexicon.score_words, data.output("enriched"))
     joined = jobs.write_joined(data.ticks, enriched.read(), data.aliases, data.output("joined"))
     article = ("title", "link", "description", "pub_date", "sentiment", "channel_code", "rss_date")
     return joined.read().select(*BAR_KEY, *PRICES, *article)
@@ -80,6 +85,44 @@ def rebuild_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebuild(data.landing_files, data.ticks, data.table("rss_items"), data.rules, data.output("tables"), "full")
 
 
+def follow_new_tickers(spark: SparkSession, data_dir: str, run_date: str = "2024-02-02") -> DataFrame:
+    """Build the catalog tables for the tickers with a mark, take on all the others, and describe each ticker.
+
+    The added ones get four weeks of prices, flags on the stored articles, aggregates and marks. The tables lie
+    in a new database of their own.
+    """
+    data, database = Inputs(spark, data_dir), f"tickpress_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION {sql_text(data.output('catalog'))}")
+    tables = MarketTables(*(f"{database}.{name}" for name in ("enriched", "joined", "media", "financial")))
+    state, history = data.state(), history_table(spark, data.output("history"))
+
+    def patterns_of(aliases: DataFrame) -> DataFrame:
+        return data.table("company_patterns").join(aliases, "company_alias", "left_semi")
+
+    kept = data.aliases.join(data.table("load_marks"), F.col("ticker") == F.col("company"), "left_semi")
+    history.overwrite(data.ticks)
+    matcher = CompanyMatcher(patterns_of(kept))
+    enriched = write_enriched(data.table("rss_items"), matcher, data.lexicon.score_words, tables.enriched)
+    joined = jobs.write_joined(data.ticks, enriched.read(), kept, tables.joined)
+    jobs.write_aggregates(joined.read(), tables.media, tables.financial)
+
+    patterns, quotes, folder = patterns_of(data.aliases), data.table("quote_polls"), data.output("landing")
+    added = follow_tickers(patterns, data.aliases, quotes, run_date, state, folder, history.path, tables)
+
+    bars = [F.count("*").alias("bar_days"), F.avg("high_min_difference").alias("mean_range")]
+    mentions = F.sum("mention_count").alias("mention_count")
+    return (
+        data.aliases.withColumn("company", F.col("ticker"))
+        .join(flag_counts(enriched.read()), "company_alias", "left")
+        .join(added.withColumn("outcome", F.lit("added")), "company", "left")
+        .join(read_marks(spark, state), "company", "left")
+        .join(spark.table(tables.financial).groupBy("company").agg(*bars), "company", "left")
+        .join(spark.table(tables.media).groupBy("company").agg(mentions), "company", "left")
+        .fillna({"outcome": "kept", "flagged_count": 0, "bar_days": 0, "mention_count": 0})
+        .select("ticker", "outcome", "last_time", "flagged_count", "bar_days", "mean_range", "mention_count")
+    )
+
+
 def mention_ranking_for_day(spark: SparkSession, data_dir: str, day: str = "2024-01-09") -> DataFrame:
     """The companies of one trading day, from the least to the most mentioned, with their tone.
 
@@ -155,6 +198,16 @@ def sentiment_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.lead_lag(data.followed_spreads(), data.dated_media())
 
 
+def backtest_sentiment_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What trading on each day's news tone in the next session would have earned, beside simply buying.
+
+    Articles that arrived after their day are left out, as using them would be hindsight. There are no costs.
+    """
+    data = Inputs(spark, data_dir)
+    signals = data.rules.dated_media(backtest.known_on_the_day(data.items), jobs.FIRST_TRADE_DATE)
+    return backtest.performance(backtest.tone_positions(signals, data.followed_spreads()))
+
+
 def next_session_media(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mentions and tone per trading day, with weekend and holiday news credited to the next one.
 

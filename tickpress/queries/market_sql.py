@@ -14,6 +14,7 @@ from tickpress.queries.inputs_sql import (
     correlation,
     statement,
 )
+from tickpress.queries.loading_sql import LAST_POLLS, merged_with_polls
 
 _FENCED = """
     fenced AS (
@@ -50,6 +51,47 @@ REBUILD_ALL_TABLES = statement(
     LANDED, MERGED, " history AS (FROM merged)", BARS_OF_HISTORY, *PAIRS, ANALYSIS_OF_BARS, "SELECT * FROM analysis"
 )
 
+FOLLOW_NEW_TICKERS = statement(
+    f"""
+    downloads AS (
+        FROM ({LAST_POLLS}) ANTI JOIN load_marks USING (company) SEMI JOIN company_aliases ON ticker = company)""",
+    merged_with_polls("FROM downloads"),
+    " history AS (FROM merged)",
+    BARS_OF_HISTORY,
+    *PAIRS,
+    ANALYSIS_OF_BARS,
+    """
+    SELECT ticker, CASE WHEN marks.company IS NULL THEN 'added' ELSE 'kept' END AS outcome,
+        coalesce(marks.last_time, (SELECT max(tick_time)::VARCHAR FROM downloads WHERE company = ticker),
+            '1000-01-01 00:00:00') AS last_time,
+        (SELECT count(*) FROM mentions WHERE company = ticker) AS flagged_count,
+        (SELECT count(*) FROM financial WHERE company = ticker) AS bar_days,
+        (SELECT avg(high_min_difference) FROM financial WHERE company = ticker) AS mean_range,
+        (SELECT coalesce(sum(mention_count), 0)::BIGINT FROM media WHERE company = ticker) AS mention_count
+    FROM company_aliases LEFT JOIN load_marks marks ON marks.company = ticker""",
+)
+
+BACKTEST_SENTIMENT_SIGNAL = statement(
+    *ANALYSIS,
+    """
+    signals AS (
+        SELECT company, trade_date AS signal_date, sign(round(avg(sentiment), 9)) AS side
+        FROM joined WHERE first_fetched_at::DATE <= feed_day GROUP BY ALL),
+    days AS (
+        SELECT trade_date, count(*) FILTER (side = 1) AS long_count, count(*) FILTER (side = -1) AS short_count,
+            avg(side * close_open_difference / open_price) AS strategy_return,
+            avg(close_open_difference / open_price) AS benchmark_return
+        FROM signals JOIN financial USING (company)
+        WHERE side <> 0 AND open_price > 0 AND close_price > 0 AND trade_date = (
+            SELECT min(trade_date) FROM financial WHERE company = signals.company AND trade_date > signal_date)
+        GROUP BY ALL),
+    grown AS (
+        SELECT *, product(1 + strategy_return) OVER (ORDER BY trade_date) AS strategy_value,
+            product(1 + benchmark_return) OVER (ORDER BY trade_date) AS benchmark_value
+        FROM days)""",
+    "SELECT *, greatest(1, max(strategy_value) OVER (ORDER BY trade_date)) AS peak_value FROM grown",
+)
+
 MENTION_RANKING_FOR_DAY = statement(
     *ANALYSIS,
     """

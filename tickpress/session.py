@@ -3,12 +3,15 @@
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickpress import files
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
+
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
@@ -34,16 +37,29 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tickpress-"))
+    system, own_folder = files.locate(spark, f"file://{tempfile.mkdtemp(prefix='tickpress-')}")
+    system.deleteOnExit(own_folder)
+    context.setCheckpointDir(own_folder.toString())
     return context.getCheckpointDir()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at the end of a block, the scratch folders and tables that it made. Frames on them die with it."""
+    with ExitStack() as removals:
+        removals.callback(_scope.reset, _scope.set(removals))
+        yield
+
+
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder in the shared one. It is removed when the application ends."""
+    """Make a new folder in the shared one. It lasts as long as the `scratch_scope`, or else the application."""
     path = f"{shared_folder(spark)}/tickpress-{uuid.uuid4().hex}"
     system, folder = files.locate(spark, path)
     system.mkdirs(folder)
-    system.deleteOnExit(folder)
+    if removals := _scope.get():
+        removals.callback(system.delete, folder, True)
+    else:
+        system.deleteOnExit(folder)
     return path
 
 

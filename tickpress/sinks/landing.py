@@ -1,17 +1,50 @@
-"""Writing ticks to a landing folder as CSV."""
+"""Writing ticks to a landing folder as `<ticker>/<name>.csv`.
 
-from pyspark.sql import Column, DataFrame
+Consumers know a file by its path, and let the greatest name win where files disagree. So a name starts with
+the time of the poll behind it, follows from the content, and is never written to a second time.
+"""
+
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickpress import schemas
-from tickpress.sinks.partitions import write_folder
+from tickpress import files, schemas
+from tickpress.operators.shaping import join_summary
+from tickpress.session import settings
+from tickpress.sinks.partitions import PARALLEL_WRITE
+from tickpress.sources.landing import company_folder
 
 # Landing files are read whole, so a busy company's load is split into files of a few megabytes.
 TICKS_PER_FILE = 100_000
 
 
-def write_landing_files(ticks: DataFrame, folder: str, load: Column) -> None:
-    """Write CSV with header under `company=<ticker>/load=<load>`, replacing loads of the same name."""
+def time_in_name(time: Column) -> Column:
+    """A time as text that sorts like it, without the colons that some file systems refuse."""
+    digits = F.rpad(F.translate(time.cast("string"), " :.", "T"), len("yyyy-MM-ddTHHmmssSSSSSS"), "0")
+    return F.overlay(digits, F.lit("."), len("yyyy-MM-ddTHHmmss") + 1, 0)
+
+
+def stage_landing_files(ticks: DataFrame, keys: list[str], name: Column, stage: str) -> None:
+    """Write the ticks of each value of `keys` as CSV with header, to where no consumer looks.
+
+    `name` is an aggregate of those ticks. All lines of a tick time are in one file, the greatest measures
+    last, which makes that line the winner.
+    """
+    loads = ticks.groupBy(*keys).agg(name.alias("load"), F.ceil(F.count("*") / TICKS_PER_FILE).alias("parts"))
+    part = F.pmod(F.xxhash64("tick_time"), "parts")
+    path = F.concat(company_folder(F.col("company")), F.lit("/"), "load", F.lit("_"), part, F.lit(".csv"))
+    named = join_summary(ticks, loads, keys).withColumn("file", path)
     cells = (F.col(column).cast("string").alias(header) for column, header in schemas.CSV_HEADER.items())
-    rows = ticks.select(*cells, "company", load.cast("string").alias("load"))
-    write_folder(rows, folder, ["company", "load"], "partitions", "csv", header=True, maxRecordsPerFile=TICKS_PER_FILE)
+    lines = named.repartition("file").sortWithinPartitions("file", *schemas.CSV_HEADER).select(*cells, "file")
+    with settings(ticks.sparkSession, PARALLEL_WRITE):
+        lines.write.options(**files.NO_CHECKSUM_FILES).partitionBy("file").csv(stage, header=True)
+
+
+def release_landing_files(spark: SparkSession, stage: str, folder: str) -> None:
+    """Give the staged files their names in `folder`, unless it has them already."""
+
+    def final_path(staged: str) -> str:
+        return unquote(staged.partition("/")[0].removeprefix("file="))
+
+    files.move_new(spark, stage, folder, 2, final_path)

@@ -7,13 +7,14 @@ many tasks.
 import logging
 import random
 import time
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickpress import files
+from tickpress.functions.expressions import constant, quoted
 from tickpress.session import settings
 
 # Spark files both null and the empty text under the first name. The second keeps them apart.
@@ -31,16 +32,19 @@ def write_folder(
     path: str,
     partition_by: Sequence[str],
     replace: Literal["nothing", "partitions", "all"],
-    file_format: str = "parquet",
+    file_counts: Mapping[str, int] | None = None,
     **options,
 ) -> None:
-    """Write rows under `path`, in place of nothing, of the partitions that they fall in, or of all."""
+    """Write rows under `path`, in place of nothing, of the partitions that they fall in, or of all.
+
+    `file_counts` gives the most files for each value of the only partition column; else Spark goes by size.
+    """
     # Spark swaps replaced partitions in one by one, which a new folder can do without.
     if replace == "partitions" and not files.exists(rows.sparkSession, path):
         replace = "nothing"
+    arranged = _dealt(rows, *partition_by, file_counts) if file_counts else arrange(rows, partition_by)
     writer = (
-        arrange(rows, partition_by)
-        .write.mode("append" if replace == "nothing" else "overwrite")
+        arranged.write.mode("append" if replace == "nothing" else "overwrite")
         .option("partitionOverwriteMode", "dynamic" if replace == "partitions" else "static")
         # Under the default attempt id, a job also commits the files that a killed job left unpublished.
         .option("mapreduce.job.application.attempt.id", random.SystemRandom().randrange(1, 2**31))
@@ -48,7 +52,7 @@ def write_folder(
     )
     start = time.monotonic()
     with settings(rows.sparkSession, PARALLEL_WRITE if partition_by else {}):
-        writer.save(path, file_format, partitionBy=list(partition_by) or None)
+        writer.parquet(path, partitionBy=list(partition_by) or None)
     _log.info("Wrote %s in %.1f s, replacing %s", path, time.monotonic() - start, replace)
 
 
@@ -82,6 +86,11 @@ def partition_values(rows: DataFrame, column: str) -> set[str | None]:
     return {row[0] for row in rows.select(column).distinct().select(F.col(column).cast("string")).collect()}
 
 
+def _dealt(rows: DataFrame, column: str, file_counts: Mapping[str, int]) -> DataFrame:
+    count = constant(file_counts, "map<string, int>")[F.col(column).cast("string")]
+    return rows.repartition(column, F.pmod(F.hash(*map(quoted, rows.columns)), count))
+
+
 def _swap_text(rows: DataFrame, columns: Sequence[str], old: str, new: str) -> DataFrame:
     texts = [name for name, data_type in rows.dtypes if name in columns and data_type == "string"]
     if not texts:

@@ -4,19 +4,18 @@ A table has one writer at a time. Every operation can be repeated after a failur
 """
 
 import datetime as dt
-import json
-import time
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickpress import files
 from tickpress.functions.expressions import among, quoted
-from tickpress.operators.shaping import with_matches, without_matches
+from tickpress.operators.shaping import rows_if_few, with_matches, without_matches
 from tickpress.session import cached, settings
+from tickpress.sinks.journal import Journal
 from tickpress.sinks.partitions import (
     NULL_PARTITION,
     PARALLEL_WRITE,
@@ -26,7 +25,12 @@ from tickpress.sinks.partitions import (
     restore_empty_texts,
     write_folder,
 )
-from tickpress.sources.tables import is_path
+from tickpress.sources.tables import conform, is_path, read_table
+
+# Compaction leaves a file for each started so many rows of a day.
+ROWS_PER_FILE = 1_000_000
+# Up to this many values of a lookup column are handed to the scan. A larger batch pays for whole partitions.
+_LOOKUP_VALUES = 1000
 
 
 @dataclass(frozen=True)
@@ -35,16 +39,22 @@ class FolderTable:
 
     `_table.json` records the columns after each write, so that an empty table stays readable and
     partition columns keep their types and places. A folder that holds anything but a table with the
-    same partitioning is never written to.
+    same partitioning is never written to. The `lookup` column gets Parquet's Bloom filters, so that a
+    search for a few of its values skips most files.
     """
 
     spark: SparkSession
     path: str
     partition_by: tuple[str, ...] = ()
+    lookup: str | None = None
+
+    def side_table(self, name: str, partition_by: tuple[str, ...], lookup: str | None = None) -> "FolderTable":
+        """A table for this one's bookkeeping. It lies in its folder, where readers do not see it."""
+        return FolderTable(self.spark, f"{self.path}/_side/{name}", partition_by, lookup)
 
     def exists(self) -> bool:
         """Whether the table has been written, even without rows."""
-        return bool(self._description() or files.children(self.spark, self.path))
+        return bool(self._description() or files.children(self.spark, self.path) or self._journal().unfinished())
 
     def columns(self) -> list[str]:
         """The column names, without listing the table's files where that can be avoided."""
@@ -52,43 +62,65 @@ class FolderTable:
         return StructType.fromJson(description["schema"]).names if description else self.read().columns
 
     def read(self) -> DataFrame:
-        """The stored rows, with their columns as they were written."""
-        reader, description = self.spark.read.options(**files.NO_CHECKSUM_FILES), self._description()
-        if not description:
-            return reader.parquet(self.path)
-        schema = StructType.fromJson(description["schema"])
-        with settings(self.spark, listing_settings(self.spark, description["partition_by"])):
-            rows = reader.schema(schema).parquet(self.path)
-        if rows.columns != schema.names:
-            rows = rows.select(*map(quoted, schema.names))
-        return restore_empty_texts(rows, description["partition_by"])
+        """The stored rows, with their columns as they were written. A change that was stopped midway counts whole."""
+        for stage, plan in self._journal().unfinished():
+            stored, staged = self._scan(plan["table"], self.path), self._staged(stage, plan)
+            if plan["replace"]:
+                partition_by = plan["table"]["partition_by"]
+                stored = without_matches(stored, staged.select(*partition_by).distinct(), partition_by)
+                stored = stored.where(~among(F.col(partition_by[0]), plan["vacated"]).eqNullSafe(True))
+            return stored.unionByName(staged)
+        return self._scan(self._description(), self.path)
 
     def read_partitions(self, values: Collection) -> DataFrame:
-        """The rows whose first partition column has one of these values."""
-        return self.read().where(among(F.col(self.partition_by[0]), values))
+        """The rows whose first partition column has one of these dates or numbers. No other folder is listed."""
+        description = self._description()
+        if not description or self._journal().unfinished():
+            return self.read().where(among(F.col(self.partition_by[0]), values))
+        return self._scan(description, self.path, list(self._folders(values).values()))
+
+    def partition_versions(self, values: Collection | None = None) -> dict[str | None, int]:
+        """When files were last added to or taken from these, or all, partitions; 0 if the store does not say."""
+        return {value: files.modified_at(self.spark, folder) for value, folder in self._folders(values).items()}
+
+    def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows whose keys their partitions lack. They are read several times, so costly ones are best cached."""
+        if not self.exists():
+            return rows
+        stored = self._read_touched(rows)
+        if self.lookup and (wanted := rows_if_few(rows.select(self.lookup).distinct(), _LOOKUP_VALUES)):
+            stored = stored.where(among(F.col(self.lookup), [value for (value,) in wanted]))
+        # In this order a small batch can be broadcast, and the stored rows are never shuffled.
+        return without_matches(rows, with_matches(stored, rows, keys), keys)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make `rows`, which must not be read from this table, its whole content."""
         self._check_layout()
-        write_folder(rows, self.path, self.partition_by, replace="all")
+        self._write(rows, self.path, "all")
         self._describe(rows)
 
+    def append(self, rows: DataFrame, load_id: str | None = None, also: "SideRows | None" = None) -> None:
+        """Add all of the rows or none, and with them those for a side table.
+
+        A call with the same `load_id` as the last change is taken for its repeat, and does nothing.
+        """
+        if self._is_new(load_id):
+            self._change(rows, load_id, also, replace=False)
+
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose keys their partitions lack. Repeating the call adds nothing."""
         self.prepare_update()
         if self.exists():
             with cached(rows):
-                # In this order a small batch can be broadcast, and the stored rows are never shuffled.
-                known = with_matches(self._read_touched(rows), rows, keys)
-                write_folder(without_matches(rows, known, keys), self.path, self.partition_by, replace="nothing")
+                self._write(self.missing(rows, keys), self.path, "nothing")
         else:
-            write_folder(rows, self.path, self.partition_by, replace="nothing")
+            self._write(rows, self.path, "nothing")
         self._describe(rows)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall in. The rows must not be read from this table."""
         self.prepare_update()
-        write_folder(rows, self.path, self.partition_by, replace="partitions")
+        self._write(rows, self.path, "partitions")
         self._describe(rows)
 
     def replace_day(self, rows: DataFrame, day: dt.date) -> None:
@@ -97,37 +129,50 @@ class FolderTable:
         self._write_day(rows, str(day))
         self._describe(rows)
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Put `changes` in place of the stored rows with the same keys in their partitions."""
-        self.prepare_update()
-        if self.exists():
-            with cached(changes):
-                self.rewrite(without_matches(self._read_touched(changes), changes, keys).unionByName(changes))
-        else:
-            self.overwrite(changes)
+    def upsert(
+        self, changes: DataFrame, keys: Sequence[str], combine: Sequence[Column] = (), load_id: str | None = None
+    ) -> None:
+        """Put `changes` in place of the stored rows with the same keys in their partitions.
 
-    def rewrite(self, rows: DataFrame, vacated: Collection[str | None] = ()) -> None:
+        With `combine`, those aggregates merge the old and the new row instead. `load_id` is as in `append`.
+        """
+        if not self._is_new(load_id):
+            return
+        if not self.exists():
+            self._change(changes, load_id, None, replace=False)
+            return
+        with cached(changes):
+            stored = self._read_touched(changes)
+            if combine:
+                rows = stored.unionByName(changes).groupBy(*keys).agg(*combine)
+            else:
+                rows = without_matches(stored, changes, keys).unionByName(changes)
+            self._change(rows, load_id, None, replace=True)
+
+    def rewrite(self, rows: DataFrame, vacated: Collection[str | None] = (), also: "SideRows | None" = None) -> None:
         """Replace partitions by rows that were computed from them, after `prepare_update`.
 
         Spark swaps partitions one by one, and a stop in between would lose rows that exist nowhere
         else. So the new rows are staged first, and the next update finishes an interrupted swap.
-        Dates in `vacated` are emptied if no row falls in them.
+        Dates in `vacated` are emptied if no row falls in them. `also` is as in `append`.
         """
-        stage = f"{self.path}/_pending/{time.time_ns()}"
-        write_folder(rows, f"{stage}/rows", (), replace="nothing")
-        plan = {"schema": rows.schema.jsonValue(), "vacated": list(vacated)}
-        files.write_text(self.spark, f"{stage}/plan.json", json.dumps(plan))
-        self._swap_in(stage)
-        system, own_stage = files.locate(self.spark, stage)
-        # The plan goes first, so that a stage left half removed is never taken for an unfinished one.
-        system.delete(own_stage.suffix("/plan.json"), False)
-        system.delete(own_stage, True)
+        self._change(rows, None, also, replace=True, vacated=list(vacated))
+
+    def compact(self, before: dt.date) -> None:
+        """Rewrite each date before this one that has more files than ROWS_PER_FILE calls for."""
+        self.prepare_update()
+        if not self.exists():
+            return
+        day = F.col(*self.partition_by)
+        sizes = file_counts(self.read().where(day < before), day.cast("string"))
+        needed = F.ceil(F.col("row_count") / ROWS_PER_FILE)
+        if crowded := dict(sizes.where(F.col("file_count") > needed).select("key", needed).collect()):
+            self._change(self.read_partitions(crowded), None, None, replace=True, file_counts=crowded)
 
     def prepare_update(self) -> None:
-        """Refuse a folder that is not this table, and finish an interrupted rewrite."""
+        """Refuse a folder that is not this table, and finish an interrupted change."""
         self._check_layout()
-        for stage in files.children(self.spark, f"{self.path}/_pending"):
-            self._swap_in(f"{self.path}/_pending/{stage}")
+        self._journal().finish()
 
     def _check_layout(self) -> None:
         if description := self._description():
@@ -138,33 +183,91 @@ class FolderTable:
         if not fits:
             raise ValueError(f"{self.path} is not a table partitioned by {list(self.partition_by)}")
 
+    def _folders(self, values: Collection | None) -> dict[str | None, str]:
+        """The existing top-level folders of these, or all, partition values."""
+        found = {name.partition("=")[2]: f"{self.path}/{name}" for name in files.children(self.spark, self.path)}
+        wanted = found if values is None else {NULL_PARTITION if value is None else str(value) for value in values}
+        return {None if value == NULL_PARTITION else value: path for value, path in found.items() if value in wanted}
+
+    def _scan(self, description: dict, root: str, folders: list[str] | None = None) -> DataFrame:
+        reader = self.spark.read.options(**files.NO_CHECKSUM_FILES)
+        if not description:
+            return reader.parquet(root)
+        schema, paths = StructType.fromJson(description["schema"]), [root] if folders is None else folders
+        with settings(self.spark, listing_settings(self.spark, description["partition_by"])):
+            rows = reader.schema(schema).option("basePath", root).parquet(*paths)
+        if rows.columns != schema.names:
+            rows = rows.select(*map(quoted, schema.names))
+        return restore_empty_texts(rows, description["partition_by"])
+
     def _read_touched(self, rows: DataFrame) -> DataFrame:
         return self.read_partitions(partition_values(rows, self.partition_by[0])) if self.partition_by else self.read()
 
-    def _swap_in(self, stage: str) -> None:
-        """Apply a stage, unless it was never completed or has been applied before."""
-        plan = json.loads(files.read_text(self.spark, f"{stage}/plan.json") or "{}")
-        if not plan or files.exists(self.spark, f"{stage}/applied"):
-            return
-        rows = self.spark.read.schema(StructType.fromJson(plan["schema"])).parquet(f"{stage}/rows")
-        write_folder(rows, self.path, self.partition_by, replace="partitions")
-        if plan["vacated"]:
-            for day in set(plan["vacated"]) - partition_values(rows, self.partition_by[0]):
-                self._write_day(rows.limit(0), day or NULL_PARTITION)
-        self._describe(rows)
-        files.write_text(self.spark, f"{stage}/applied", "")
+    def _write(self, rows: DataFrame, path: str, replace: str, counts: Mapping[str, int] | None = None) -> None:
+        # Adaptive filters are sized by what a file holds; a fixed one would take a megabyte however small the file.
+        bloom = {f"enabled#{self.lookup}": "true", "adaptive.enabled": "true", "candidates.number": "11"}
+        options = {f"parquet.bloom.filter.{name}": value for name, value in bloom.items() if self.lookup}
+        write_folder(rows, path, self.partition_by, replace, counts, **options)
 
     def _write_day(self, rows: DataFrame, day: str) -> None:
         first, *rest = self.partition_by
         write_folder(rows.drop(first), f"{self.path}/{first}={day}", rest, replace="all")
 
+    def _journal(self) -> Journal:
+        return Journal(self.spark, f"{self.path}/_pending", self._swap_in)
+
+    def _is_new(self, load_id: str | None) -> bool:
+        self.prepare_update()
+        return load_id is None or load_id != self._description().get("load_id")
+
+    def _change(self, rows: DataFrame, load_id: str | None, also: "SideRows | None", **plan) -> None:
+        """Rows to add are staged in their final layout and then moved; rows that replace others are copied."""
+
+        def prepare(stage: str) -> dict:
+            additions = [also] if also else []
+            if plan["replace"]:
+                write_folder(rows, f"{stage}/rows", (), "nothing")
+            else:
+                additions.insert(0, (self, rows))
+            if also:
+                also[0]._describe(also[1])
+            moves = {table.path.removeprefix(self.path): len(table.partition_by) + 1 for table, _ in additions}
+            for place, (table, added) in zip(moves, additions):
+                table._write(added, f"{stage}/rows{place}", "nothing")
+            return {"table": self._describing(rows, load_id), "moves": moves, "vacated": [], **plan}
+
+        self._journal().commit(prepare)
+
+    def _staged(self, stage: str, plan: dict) -> DataFrame:
+        return self._scan(plan["table"] | ({"partition_by": []} if plan["replace"] else {}), f"{stage}/rows")
+
+    def _swap_in(self, stage: str, plan: dict) -> None:
+        if plan["replace"]:
+            rows = self._staged(stage, plan)
+            self._write(rows, self.path, "partitions", plan.get("file_counts"))
+            if plan["vacated"]:
+                for day in set(plan["vacated"]) - partition_values(rows, self.partition_by[0]):
+                    self._write_day(rows.limit(0), day or NULL_PARTITION)
+        for place, depth in plan["moves"].items():
+            files.move_new(self.spark, f"{stage}/rows{place}", f"{self.path}{place}", depth)
+        self._record(plan["table"])
+
     def _description(self) -> dict:
-        return json.loads(files.read_text(self.spark, f"{self.path}/_table.json") or "{}")
+        return files.read_record(self.spark, f"{self.path}/_table.json")
+
+    def _describing(self, rows: DataFrame, load_id: str | None = None) -> dict:
+        layout = {"schema": rows.schema.toNullable().jsonValue(), "partition_by": list(self.partition_by)}
+        return layout | {"load_id": load_id or self._description().get("load_id")}
 
     def _describe(self, rows: DataFrame) -> None:
-        description = {"schema": rows.schema.toNullable().jsonValue(), "partition_by": list(self.partition_by)}
+        self._record(self._describing(rows))
+
+    def _record(self, description: dict) -> None:
         if description != self._description():
-            files.write_text(self.spark, f"{self.path}/_table.json", json.dumps(description))
+            files.write_record(self.spark, f"{self.path}/_table.json", description)
+
+
+SideRows = tuple[FolderTable, DataFrame]
 
 
 @dataclass(frozen=True)
@@ -184,17 +287,32 @@ class CatalogTable:
         return self.read().columns
 
     def read(self) -> DataFrame:
-        """The stored rows."""
+        """The stored rows. A rewrite that was stopped midway counts whole."""
+        for stage, plan in self._journal().unfinished():
+            return self._staged(stage, plan)
         return restore_empty_texts(self.spark.table(self.name), self.partition_by)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make `rows` the table's whole content, in their own columns."""
-        writer = arrange(rows, self.partition_by).write
-        with settings(self.spark, PARALLEL_WRITE):
-            writer.saveAsTable(self.name, "parquet", "overwrite", list(self.partition_by) or None)
+        self.prepare_update()
+        self._save(rows)
+
+    def rewrite(self, rows: DataFrame) -> None:
+        """Replace the table by rows that were computed from it, after `prepare_update`. They are staged first."""
+
+        def prepare(stage: str) -> dict:
+            write_folder(rows, f"{stage}/rows", (), "nothing")
+            return {"schema": rows.schema.jsonValue()}
+
+        self._journal().commit(prepare)
+
+    def prepare_update(self) -> None:
+        """Finish an interrupted rewrite."""
+        self._journal().finish()
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall in."""
+        self.prepare_update()
         if not self.exists():
             self.overwrite(rows)
             return
@@ -203,6 +321,7 @@ class CatalogTable:
 
     def replace_day(self, rows: DataFrame, day: dt.date) -> None:
         """Make `rows`, even none, the whole content of one date of the first partition column."""
+        self.prepare_update()
         if not self.exists():
             self.overwrite(rows)
             return
@@ -212,6 +331,19 @@ class CatalogTable:
         with settings(self.spark, {**PARALLEL_WRITE, "spark.sql.sources.partitionOverwriteMode": "static"}):
             self.spark.sql(statement, rows=arrange(self._aligned(rows).drop(first), rest))
 
+    def _save(self, rows: DataFrame) -> None:
+        writer = arrange(rows, self.partition_by).write
+        with settings(self.spark, PARALLEL_WRITE):
+            writer.saveAsTable(self.name, "parquet", "overwrite", list(self.partition_by) or None)
+
+    def _journal(self) -> Journal:
+        full_name = self.name if "." in self.name else f"{self.spark.catalog.currentDatabase()}.{self.name}"
+        folder = f"{self.spark.conf.get('spark.sql.warehouse.dir')}/_pending/{full_name.lower()}"
+        return Journal(self.spark, folder, lambda stage, plan: self._save(self._staged(stage, plan)))
+
+    def _staged(self, stage: str, plan: dict) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(plan["schema"])).parquet(f"{stage}/rows")
+
     def _aligned(self, rows: DataFrame) -> DataFrame:
         """Inserts go by position, and into a table without our partitions they would replace it all."""
         stored = self.spark.catalog.listColumns(self.name)
@@ -227,3 +359,16 @@ def open_table(spark: SparkSession, location: str, partition_by: Sequence[str] =
     """The table at a path, or in the catalog if the location has no slash."""
     kind = FolderTable if is_path(location) else CatalogTable
     return kind(spark, location, tuple(partition_by))
+
+
+def read_stored(spark: SparkSession, location: str, columns: Mapping[str, str]) -> DataFrame:
+    """Like `read_table`, for a table that one of our jobs may have been changing when it was stopped."""
+    if is_path(location) and files.children(spark, f"{location}/_pending"):
+        return conform(FolderTable(spark, location).read(), columns, location)
+    return read_table(spark, location, columns)
+
+
+def file_counts(stored: DataFrame, key: Column) -> DataFrame:
+    """For each `key` of rows that come straight from files, its `row_count` and the `file_count` that holds them."""
+    by_file = stored.select(key.alias("key"), F.input_file_name().alias("file")).groupBy("key", "file").count()
+    return by_file.groupBy("key").agg(F.sum("count").alias("row_count"), F.count("*").alias("file_count"))

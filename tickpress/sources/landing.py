@@ -1,11 +1,12 @@
-"""Reading a landing folder as one row per file: `file_path` and `file_text`."""
+"""Reading a landing folder as one row per file: `file_path`, `file_text` and `company`."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickpress.files import NO_CHECKSUM_FILES
 
 _OPTIONS = {"wholetext": "true", "recursiveFileLookup": "true", "pathGlobFilter": "*.csv", **NO_CHECKSUM_FILES}
+_ENCODED = "company="
 
 
 def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
@@ -21,15 +22,16 @@ def stream_landing_folder(spark: SparkSession, root: str, files_per_batch: int |
     return _as_files(reader.load(root))
 
 
-def _as_files(texts: DataFrame) -> DataFrame:
-    """Name each file `<loader>/<company>/<name>`, also in the partitioned layout of our loaders."""
+def company_folder(company: Column) -> Column:
+    """The ticker itself where that is safe as a folder's name, else an encoding of it: `company=BRK%2FB`."""
+    encoded = F.concat(F.lit(_ENCODED), F.replace(F.url_encode(company), F.lit("*"), F.lit("%2A")))
+    return F.when(company.rlike(r"^[A-Za-z0-9][\w.-]*\z"), company).otherwise(encoded)
 
-    def unescape(text):
-        return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
-    path = unescape(F.col("_metadata.file_path"))
-    partitioned = r"^.*/([^/]+)/company=([^/]+)/\w+=([^/]+)/([^/]+)$"
-    relative = F.when(path.rlike(partitioned), unescape(F.regexp_replace(path, partitioned, "$1/$2/$3-$4")))
-    return texts.select(
-        relative.otherwise(F.substring_index(path, "/", -3)).alias("file_path"), F.col("value").alias("file_text")
-    )
+def _as_files(texts: DataFrame) -> DataFrame:
+    """Name each file `<loader>/<folder>/<name>`. The company is decoded last, as it may hold a slash."""
+    address = F.replace(F.substring_index("_metadata.file_path", "/", -3), F.lit("+"), F.lit("%2B"))
+    named = texts.select(F.try_url_decode(address).alias("file_path"), F.col("value").alias("file_text"))
+    folder = F.split_part("file_path", F.lit("/"), F.lit(2))
+    decoded = F.when(folder.startswith(_ENCODED), F.try_url_decode(F.substr(folder, F.lit(len(_ENCODED) + 1))))
+    return named.withColumn("company", F.coalesce(decoded, folder))

@@ -1,15 +1,46 @@
-"""Streaming jobs that pick up the loaders' CSV files as they land."""
+"""Streaming jobs that land polled ticks as CSV files, and that pick those files up."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+import datetime as dt
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tickpress.operators.landing import bad_lines, file_ledger, landed_ticks, landing_lines, online_files, tick_payloads
+from tickpress.operators.landing import landing_lines, online_files, tick_payloads
+from tickpress.operators.quotes import TICK_CLOCK_SHIFT
 from tickpress.operators.shaping import spread
+from tickpress.plans import loaders
+from tickpress.plans.landing import ingest
 from tickpress.session import cached
 from tickpress.sinks.tables import FolderTable
 from tickpress.sources.messages import MessageSink
-from tickpress.streaming.running import Run, store_load
+from tickpress.streaming.running import Run
+
+
+def start_online_loader(
+    polls: DataFrame,
+    tickers: DataFrame | None,
+    state: str,
+    landing: str,
+    run: Run,
+    shift: dt.timedelta | None = TICK_CLOCK_SHIFT,
+    log: str | None = None,
+) -> StreamingQuery:
+    """Land the new ticks of each arriving poll, and move the marks in `state`. Polls arrive whole and in order.
+
+    Each `company` of `tickers` gets an initial mark, so that one which is never polled shows up as never loaded.
+    The checkpoint remembers which polls were read; the marks see to it that a replayed one lands nothing.
+    A table at `log` gets the ticks of each completed micro-batch with their polls, which the files do not name.
+    """
+    if tickers is not None:
+        loaders.add_initial_marks(tickers, state)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            landed = loaders.load_increment(batch, state, landing, shift)
+        if log:
+            FolderTable(batch.sparkSession, log).append(landed)
+
+    return run.start_batches(polls, store)
 
 
 def start_publishing(landing_files: DataFrame, sink: MessageSink, run: Run) -> StreamingQuery:
@@ -18,31 +49,10 @@ def start_publishing(landing_files: DataFrame, sink: MessageSink, run: Run) -> S
     return run.start(landing_files.sparkSession, sink.write_stream(messages))
 
 
-def start_landing_watch(
-    landing_files: DataFrame, history: str, quarantine: str, ledger: str, run: Run
-) -> StreamingQuery:
+def start_landing_watch(landing_files: DataFrame, history: str, quarantine: str, run: Run) -> StreamingQuery:
     """Add each arriving file's ticks to `history` and its bad lines to `quarantine`, once.
 
-    The checkpoint remembers which files this stream has read. Files that the `ledger` lists from under
-    another checkpoint are skipped as well; it is written last, so those are completely loaded.
+    The checkpoint remembers which files this stream has read. The history's ledger rules out those that a
+    replayed micro-batch, another stream or a batch job has loaded.
     """
-    spark = landing_files.sparkSession
-    earlier = FolderTable(spark, ledger)
-    listed = earlier.read() if earlier.exists() else None
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        stream_id = run.stream_id(spark)
-        load_id, batch = f"{stream_id}-{batch_id}", spread(batch)
-        if listed is not None:
-            batch = batch.join(listed.where(~F.col("load_id").startswith(stream_id)), "file_path", "left_anti")
-        with cached(landing_lines(batch)) as lines:
-            store_load(landed_ticks(lines), history, load_id, "trade_date")
-            store_load(bad_lines(lines), quarantine, load_id)
-            store_load(file_ledger(batch, lines), ledger, load_id)
-
-    return run.start_batches(landing_files, store)
-
-
-def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
-    """One row per file that the landing watch has seen."""
-    return FolderTable(spark, ledger).read().drop("load_id")
+    return run.start_batches(landing_files, lambda batch, _: ingest(spread(batch), history, quarantine))

@@ -3,15 +3,13 @@
 import json
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickpress import files
-from tickpress.session import settings
-from tickpress.sinks.tables import FolderTable
+from tickpress.session import scratch_scope, settings
 
 _STREAM_SETTINGS = {
     # Windows close in the batch after the one that moved the watermark, also if no data follows.
@@ -44,21 +42,26 @@ class Run:
         with settings(spark, _STREAM_SETTINGS | partitions):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
-    def start_batches(
-        self, rows: DataFrame, store: Callable[[DataFrame, int], None], mode: str = "append"
-    ) -> StreamingQuery:
-        """Hand each micro-batch to `store`, which must bear getting one again after a failure."""
-        return self.start(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(store))
+    def start_batches(self, rows: DataFrame, store: Callable[[DataFrame, int], object]) -> StreamingQuery:
+        """Hand each micro-batch to `store`, which must bear getting one again after a failure.
 
-    def stream_id(self, spark: SparkSession) -> str:
-        """The id that Spark gave the stream at its first start. It lasts as long as the checkpoint."""
-        return json.loads(files.read_text(spark, f"{self.checkpoint}/metadata"))["id"]
+        Scratch tables that it makes are removed when it returns.
+        """
 
+        def scoped(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope():
+                store(batch, batch_id)
 
-def store_load(rows: DataFrame, path: str, load_id: str, *partition_by: str) -> None:
-    """Write a micro-batch into partitions of its own, which a retry replaces."""
-    table = FolderTable(rows.sparkSession, path, (*partition_by, "load_id"))
-    table.replace_partitions(rows.withColumn("load_id", F.lit(load_id)))
+        return self.start(rows.sparkSession, rows.writeStream.foreachBatch(scoped))
+
+    def load_id(self, spark: SparkSession, batch_id: int) -> str:
+        """A name for a micro-batch that its replay shares, and no batch under another checkpoint."""
+        stream_id = json.loads(files.read_text(spark, f"{self.checkpoint}/metadata"))["id"]
+        return f"{stream_id}-{batch_id}"
+
+    def part(self, name: str) -> "Run":
+        """The same way to run, for one of several streams that make up a job."""
+        return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
 
 def run_to_end(query: StreamingQuery) -> None:

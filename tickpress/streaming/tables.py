@@ -1,36 +1,53 @@
 """Streaming jobs that keep stored tables current, and for which nothing is ever too late.
 
-Spark's state only ever holds aggregates here. What has been seen before is looked up in the days of
-the stored table that a micro-batch touches, so state does not grow with every tick or article.
-Each write can be repeated, which turns Spark's replay after a failure into exactly-once results.
+They keep no state in Spark. A micro-batch is aggregated by itself and added to the days of the table that it
+touches. The table notes the batch in the same step, so one that Spark replays after a failure counts once.
+Copies are looked up in those days by a column by which Parquet skips the files that cannot hold them.
 """
 
-from pyspark.sql import Column, DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickpress import schemas
+from tickpress.functions.times import time_slot
 from tickpress.operators.articles import alias_mentions, mentioning
 from tickpress.operators.bars import ohlc
 from tickpress.operators.market_news import NewsRules
 from tickpress.operators.mentions import by_ticker, followed
 from tickpress.operators.messages import decode_messages, timed_ticks
 from tickpress.operators.shaping import spread
-from tickpress.session import cached
+from tickpress.session import cached, materialize
 from tickpress.sinks.partitions import partition_values
 from tickpress.sinks.tables import FolderTable
-from tickpress.streaming.running import Run, store_load
+from tickpress.streaming.running import Run
+
+_BOOKKEEPING = ("first_time", "last_time", "time_slot", "arrival_day")
+_ARCHIVE_SLOT = dt.timedelta(minutes=1)
+
+
+def read_output(spark: SparkSession, output: str) -> DataFrame:
+    """The table that one of these jobs keeps, without the columns that only the job needs."""
+    return FolderTable(spark, output).read().drop(*_BOOKKEEPING)
 
 
 def start_daily_bars(messages: DataFrame, output: str, run: Run) -> StreamingQuery:
     """Upsert into `output` the daily bars that each micro-batch of tick messages changes."""
     key = ["company_name", "trade_date"]
-    bars = timed_ticks(messages).withColumn("trade_date", _day_of("tick_time")).groupBy(*key)
 
-    def store(changed: DataFrame, batch_id: int) -> None:
-        FolderTable(changed.sparkSession, output, ("trade_date",)).upsert(changed, key)
+    def bar() -> list[Column]:
+        times = [F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")]
+        return [*ohlc("first_time", "last_time"), _total("tick_count"), *times]
 
-    return run.start_batches(bars.agg(*ohlc(), F.count("*").alias("tick_count")), store, "update")
+    def store(batch: DataFrame, batch_id: int) -> None:
+        spark, time = batch.sparkSession, F.col("tick_time")
+        as_bars = {"trade_date": _day_of("tick_time"), "first_time": time, "last_time": time, "tick_count": F.lit(1)}
+        bars = timed_ticks(spread(batch)).withColumns(as_bars).groupBy(*key).agg(*bar())
+        FolderTable(spark, output, ("trade_date",)).upsert(bars, key, bar(), run.load_id(spark, batch_id))
+
+    return run.start_batches(messages.select("payload"), store)
 
 
 def start_tick_archive(messages: DataFrame, output: str, errors: str, run: Run) -> StreamingQuery:
@@ -39,14 +56,16 @@ def start_tick_archive(messages: DataFrame, output: str, errors: str, run: Run)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        archive, rejects = FolderTable(spark, output, ("trade_date",), lookup="time_slot"), FolderTable(spark, errors)
         slim = decode_messages(spread(batch)).withColumn("payload", F.when(~usable, F.col("payload")))
         with cached(slim) as decoded:
             rejected = decoded.where(~usable).select("msg_offset", "payload", "status")
-            store_load(rejected.replace("ok", "no_company", "status"), errors, f"{run.stream_id(spark)}-{batch_id}")
-            ticks = decoded.where(usable).select(
-                "company_name", _day_of("tick_time").alias("trade_date"), "tick_time", *schemas.MEASURES
-            )
-            FolderTable(spark, output, ("trade_date",)).append_missing(ticks.distinct(), ticks.columns)
+            if not (rejects.exists() and rejected.isEmpty()):
+                rejected = rejected.replace("ok", "no_company", "status").hint("rebalance")
+                rejects.append(rejected, run.load_id(spark, batch_id))
+            day, slot = _day_of("tick_time").alias("trade_date"), time_slot(F.col("tick_time"), _ARCHIVE_SLOT)
+            ticks = decoded.where(usable).select("company_name", day, "tick_time", *schemas.MEASURES)
+            archive.append_missing(ticks.distinct().withColumn("time_slot", slot), ticks.columns)
 
     return run.start_batches(messages.select("msg_offset", "payload"), store)
 
@@ -55,23 +74,24 @@ def start_media_aggregates(items: DataFrame, rules: NewsRules, mentions: str, ou
     """Keep each company's daily mentions and tone in `output` current as feed items arrive.
 
     The table `mentions` remembers each article by its id, without text, so that a copy counts once
-    however late it comes. The days that a micro-batch touches are aggregated again from it.
+    however late it comes. Only the mentions that it lacks are added to the totals.
     """
+    key = ["company", "feed_day"]
+
+    def figures() -> list[Column]:
+        return [_total("mention_count"), _mean_sentiment("mention_count")]
 
     def store(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        seen = FolderTable(spark, mentions, ("feed_day",))
-        scored = rules.scorer(mentioning(spread(batch), rules.matcher))
-        with cached(alias_mentions(scored, "feed_day", "sentiment")) as arrived:
-            days = partition_values(arrived, "feed_day")
-            seen.append_missing(arrived, ["article_id", "company_alias"])
-        totals = (
-            seen.read_partitions(days)
-            .groupBy("company_alias", "feed_day")
-            .agg(F.count("*").alias("mention_count"), F.avg("sentiment").alias("mean_sentiment"))
-        )
-        changed = by_ticker(totals, rules.aliases).select("company", *totals.columns[1:])
-        FolderTable(spark, output, ("feed_day",)).replace_partitions(changed)
+        seen = FolderTable(spark, mentions, ("feed_day",), lookup="article_hash")
+        arrived = alias_mentions(rules.scorer(mentioning(spread(batch), rules.matcher)), "feed_day", "sentiment")
+        with cached(arrived.withColumn("article_hash", F.xxhash64("article_id"))) as hashed:
+            new = materialize(seen.missing(hashed, ["article_id", "company_alias"]))
+        singles = new.withColumns({"mention_count": F.lit(1), "mean_sentiment": F.col("sentiment")})
+        totals = by_ticker(singles, rules.aliases).groupBy(*key).agg(*figures())
+        # In this order a replay finds the same mentions new, until they are both counted and remembered.
+        FolderTable(spark, output, ("feed_day",)).upsert(totals, key, figures(), run.load_id(spark, batch_id))
+        seen.append(new)
 
     return run.start_batches(items.select(*schemas.ARTICLES).where(F.isnotnull("feed_day")), store)
 
@@ -79,33 +99,51 @@ def start_media_aggregates(items: DataFrame, rules: NewsRules, mentions: str, ou
 def start_hourly_news_join(
     messages: DataFrame, items: DataFrame, rules: NewsRules, output: str, run: Run
 ) -> StreamingQuery:
-    """Upsert into `output` each company's hourly price range beside the news of that hour.
+    """Keep in `output` each company's hourly price range beside the news of that hour.
 
-    The two streams are united and aggregated, not joined row by row. A join would pair each tick of
-    an hour with each article and hold both in state; this holds one row per followed company and
-    hour. The dictionary and the lexicon must be small enough to be searched within each row.
+    The two streams are united and aggregated, not joined row by row, which would pair each tick of an hour
+    with each article. Hours that have only ticks or only news so far wait in a table inside `output`.
     """
-    ticks = timed_ticks(messages).select(
-        F.col("company_name").alias("company"), F.col("broker_time").alias("arrived_at"), "low_price", "high_price"
-    )
-    news = rules.scorer(mentioning(items, rules.matcher)).withColumn("company_alias", F.explode("mentioned"))
-    news = by_ticker(news, rules.aliases).select("company", F.col("fetched_at").alias("arrived_at"), "sentiment")
-    both = followed(ticks, rules.aliases).withColumn("is_tick", F.lit(True))
-    both = both.unionByName(news.withColumn("is_tick", F.lit(False)), allowMissingColumns=True)
-    hours = both.groupBy("company", F.window("arrived_at", "1 hour")["start"].alias("hour_start")).agg(
-        F.count_if("is_tick").alias("tick_count"),
-        F.min("low_price").alias("low_price"),
-        F.max("high_price").alias("high_price"),
-        F.count_if(~F.col("is_tick")).alias("item_count"),
-        F.avg("sentiment").alias("mean_sentiment"),
-    )
-
-    def store(changed: DataFrame, batch_id: int) -> None:
-        joined = changed.where((F.col("tick_count") > 0) & (F.col("item_count") > 0))
-        table = FolderTable(changed.sparkSession, output, ("arrival_day",))
-        table.upsert(joined.withColumn("arrival_day", _day_of("hour_start")), ["company", "hour_start"])
-
-    return run.start_batches(hours, store, "update")
+    key = ["company", "hour_start", "arrival_day"]
+
+    def figures() -> list[Column]:
+        prices = [F.min("low_price").alias("low_price"), F.max("high_price").alias("high_price")]
+        return [_total("tick_count"), *prices, _total("item_count"), _mean_sentiment("item_count")]
+
+    def hours_of(arrivals: DataFrame) -> DataFrame:
+        ticks = timed_ticks(arrivals.where("is_message").select("hour_start", "payload"))
+        ticks = ticks.selectExpr("company_name AS company", "hour_start", "1 AS tick_count", "low_price", "high_price")
+        news = mentioning(arrivals.where("NOT is_message").select("hour_start", *schemas.ARTICLES), rules.matcher)
+        news = by_ticker(rules.scorer(news).withColumn("company_alias", F.explode("mentioned")), rules.aliases)
+        news = news.selectExpr("company", "hour_start", "1 AS item_count", "sentiment AS mean_sentiment")
+        both = followed(ticks, rules.aliases).unionByName(news, allowMissingColumns=True)
+        return both.withColumn("arrival_day", _day_of("hour_start")).groupBy(*key).agg(*figures())
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        joined = FolderTable(spark, output, ("arrival_day",))
+        all_hours = joined.side_table("hours", joined.partition_by)
+        with cached(spread(batch)) as arrivals:
+            hours = materialize(hours_of(arrivals))
+        all_hours.upsert(hours, key, figures(), run.load_id(spark, batch_id))
+        touched = all_hours.read_partitions(partition_values(hours, "arrival_day"))
+        joined.replace_partitions(touched.where("tick_count > 0 AND item_count > 0"))
+
+    def hourly(rows: DataFrame, arrival: str, is_message: bool) -> DataFrame:
+        hour = F.window(arrival, "1 hour")["start"]
+        return rows.withColumns({"hour_start": hour, "is_message": F.lit(is_message)}).drop(arrival)
+
+    sent = hourly(messages.select("broker_time", "payload"), "broker_time", True)
+    return run.start_batches(sent.unionByName(hourly(items, "fetched_at", False), allowMissingColumns=True), store)
+
+
+def _total(count: str) -> Column:
+    return F.coalesce(F.sum(count), F.lit(0)).alias(count)
+
+
+def _mean_sentiment(count: str) -> Column:
+    """The mean of means that stand for `count` articles each."""
+    return F.try_divide(F.sum(F.col("mean_sentiment") * F.col(count)), F.sum(count)).alias("mean_sentiment")
 
 
 def _day_of(time: str) -> Column:

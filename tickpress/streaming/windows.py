@@ -1,17 +1,17 @@
 """Event-time jobs on the tick topic: window statistics, volatility alerts and feed sessions.
 
 A result is emitted once, when the newest tick time seen is `delay` past its end. Its state is then
-dropped, and so is any tick that still arrives for it. Watermarks start in 1970, so a tick dated
-earlier is late from the outset.
+dropped, and so is any tick that still arrives for it. Watermarks start in 1970, which would make
+earlier ticks late from the outset, so inside these jobs the clock runs two millennia ahead.
 """
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickpress.functions.times import from_instant, to_instant
+from tickpress.functions.times import from_instant, micros, to_instant
 from tickpress.operators.bars import WINDOW_WIDTH, duration, window_stats
 from tickpress.operators.messages import timed_ticks
 from tickpress.session import materialize
@@ -33,6 +33,7 @@ SESSIONS = (
     "company_name string, first_time timestamp_ntz, last_time timestamp_ntz, tick_count bigint, total_volume double"
 )
 
+_HEAD_START = dt.timedelta(days=730_000)
 _JSON = {"timeZone": "UTC", "ignoreNullFields": "true"}
 
 
@@ -40,7 +41,11 @@ def closed_windows(
     messages: DataFrame, width: dt.timedelta = WINDOW_WIDTH, delay: dt.timedelta = ALLOWED_DELAY
 ) -> DataFrame:
     """Statistics per company and window of a message stream. Unusable messages are skipped."""
-    return window_stats(_watermarked(timed_ticks(messages), delay), "company_name", width)
+    # A whole number of windows, so that their borders stay where they are.
+    lead = _HEAD_START // width * width
+    stats = window_stats(_watermarked(timed_ticks(messages), delay, lead), "company_name", width)
+    bounds = (_moved(F.col("window")[bound], -lead).alias(bound) for bound in ("start", "end"))
+    return stats.withColumn("window", F.struct(*bounds))
 
 
 def encode_windows(windows: DataFrame) -> DataFrame:
@@ -104,18 +109,24 @@ def start_feed_sessions(
     delay: dt.timedelta = ALLOWED_DELAY,
 ) -> StreamingQuery:
     """Append to `output` each run of a company's ticks, once a pause longer than `gap` has ended it."""
-    ticks = _watermarked(timed_ticks(messages).where(F.isnotnull("company_name")), delay)
+    ticks = _watermarked(timed_ticks(messages).where(F.isnotnull("company_name")), delay, _HEAD_START)
     sessions = ticks.groupBy("company_name", F.session_window("tick_time", duration(gap))).agg(
-        from_instant(F.min("tick_time")).alias("first_time"),
-        from_instant(F.max("tick_time")).alias("last_time"),
+        from_instant(_moved(F.min("tick_time"), -_HEAD_START)).alias("first_time"),
+        from_instant(_moved(F.max("tick_time"), -_HEAD_START)).alias("last_time"),
         F.count("*").alias("tick_count"),
         F.sum("volume").alias("total_volume"),
     )
     return _append_parquet(sessions.drop("session_window"), output, run)
 
 
-def _watermarked(ticks: DataFrame, delay: dt.timedelta) -> DataFrame:
-    return ticks.withColumn("tick_time", to_instant(F.col("tick_time"))).withWatermark("tick_time", duration(delay))
+def _watermarked(ticks: DataFrame, delay: dt.timedelta, lead: dt.timedelta) -> DataFrame:
+    ahead = ticks.withColumn("tick_time", _moved(to_instant(F.col("tick_time")), lead))
+    return ahead.withWatermark("tick_time", duration(delay))
+
+
+def _moved(instant: Column, span: dt.timedelta) -> Column:
+    """Adding an interval would follow the session zone's calendar; this does not."""
+    return F.timestamp_micros(F.unix_micros(instant) + micros(span))
 
 
 def _append_parquet(rows: DataFrame, output: str, run: Run) -> StreamingQuery:
