@@ -39,7 +39,8 @@ ODD_TEXTS = [
 def prose(seed: int, length: int, lang: str = "aa") -> str:
     """Words drawn by Zipf's law."""
     vocabulary = VOCABULARIES[lang]
-    return " ".join(random.Random(seed).choices(vocabulary, [1 / (rank + 1) for rank in range(len(vocabulary))], k=length))
+    weights = [1 / (rank + 1) for rank in range(len(vocabulary))]
+    return " ".join(random.Random(seed).choices(vocabulary, weights, k=length))
 
 
 def numbered(prefix: str, length: int) -> list[str]:
@@ -63,7 +64,8 @@ def documents(spark: SparkSession, rows: Iterable[str | None | tuple]) -> DataFr
 
 def with_clashes(docs: DataFrame, *names: str) -> DataFrame:
     """Add columns that bear these names, and one whose name and type are awkward."""
-    return docs.select("*", *(F.lit("mine").alias(name) for name in names), F.create_map(F.lit(1), F.lit(2)).alias("a.b"))
+    awkward = F.create_map(F.lit(1), F.lit(2)).alias("a.b")
+    return docs.select("*", *(F.lit("mine").alias(name) for name in names), awkward)
 
 
 def by_id(result: DataFrame) -> dict[int, Row]:

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from tests.llm.support import ODD_TEXTS, by_id, documents, fold, prose, split, with_clashes
 from tickpress.llm import weights
 from tickpress.llm.lattice import Lattice, Trie
-from tickpress.llm.likelihood import piece_model, read_piece_model, score_documents
+from tickpress.llm.likelihood import END_PROBABILITY, piece_model, read_piece_model, score_documents
 from tickpress.llm.tokens import tokenizer_file
 
-MODEL = piece_model({b" ta": -1, b"ta": -2, b"ko": -2, b" tako": -3, b"ak": -4, b"a": -3, b" ": -2, b"xx": -5, b"a b": 0})
+SCORES = {b" ta": -1, b"ta": -2, b"ko": -2, b" tako": -3, b"ak": -4, b"a": -3, b" ": -2, b"xx": -5, b"a b": 0}
+MODEL = piece_model(SCORES)
 PROBABILITIES = dict(zip(MODEL.pieces, np.exp(MODEL.log_probs)))
 
 
@@ -54,7 +55,8 @@ def test_without_refits_the_vocabularys_scores_hold(spark):
     found = by_id(score_documents(documents(spark, texts), MODEL, F.lit(True), refits=0))
     for number, text in enumerate(texts):
         words = Counter(split(fold(text)))
-        assert found[number].score == pytest.approx(sum(n * math.log10(marginal(word)) for word, n in words.items()) - 3)
+        expected = sum(times * math.log10(marginal(word)) for word, times in words.items())
+        assert found[number].score == pytest.approx(expected + math.log10(END_PROBABILITY))
 
 
 @pytest.mark.parametrize("trained_below", [0, 30])
@@ -70,7 +72,8 @@ def test_the_word_model_equals_brute_force_over_many_shards(spark, monkeypatch,
     for number, row in enumerate(tokens):
         base = sum(math.log10((counts[token] + 0.5) / (counts.total() + 0.5 * (len(counts) + 1))) for token in row)
         known = sum(token in counts for token in row)
-        assert found[number][1:6] == (number >= trained_below, len(row), known, counts.total(), pytest.approx(base, rel=1e-9))
+        assert found[number][1:5] == (number >= trained_below, len(row), known, counts.total())
+        assert found[number].base_score == pytest.approx(base, rel=1e-9)
         assert -math.inf < found[number].score < 0
     assert [found[n].score for n in range(10)] == [found[n].score for n in range(50, 60)]
 

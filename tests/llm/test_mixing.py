@@ -73,7 +73,8 @@ def test_odd_and_long_texts_repeated_rows_and_clashing_columns(spark):
     texts = [*ODD_TEXTS, "word " * 500_000]
     docs = with_clashes(documents(spark, [*texts, (3, texts[3]), (None, "lost")]), "size", "spans", "epoch")
     whole = mix_sources(docs, {None: 1})
-    assert_rows(whole.usage().select("doc_id", "size", "taken"), [(n, *[len(split(t))] * 2) for n, t in enumerate(texts)])
+    sizes = [len(split(text)) for text in texts]
+    assert_rows(whole.usage().select("doc_id", "size", "taken"), zip(range(len(texts)), sizes, sizes))
     expected = [(text, "mine", "mine", "mine") for text in texts if split(text)]
     assert_rows(whole.documents().select("text", "size", "spans", "epoch"), expected)
 

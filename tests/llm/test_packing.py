@@ -33,7 +33,8 @@ def checked_fills(pieces, rows, encode, capacity):
     for doc_id, text in rows:
         ids = [*encode(text), END]
         ends = range(len(ids), 0, -capacity)[::-1]
-        expected.update((doc_id, n, start, tuple(ids[start:end])) for n, (start, end) in enumerate(zip([0, *ends], ends)))
+        for piece, (start, end) in enumerate(zip([0, *ends], ends)):
+            expected[doc_id, piece, start, tuple(ids[start:end])] += 1
     found, fills = Counter(), defaultdict(int)
     for row in sorted(pieces.collect(), key=lambda row: row.offset):
         found[row.doc_id, row.piece, row.start, tuple(np.frombuffer(row.ids, "<u4").tolist())] += 1
@@ -78,7 +79,8 @@ def test_odd_and_long_texts_repeated_rows_and_clashing_columns(spark, path, enco
     fills = checked_fills(pieces, rows, encode, 64)
     assert len(fills) <= sum(fills) / 64 + 3
     sequences = assemble_sequences(pieces).collect()
-    assert sorted(len(row.ids) // 4 for row in sequences) == sorted(sum(row.lengths) for row in sequences) == sorted(fills)
+    assert sorted(len(row.ids) // 4 for row in sequences) == sorted(fills)
+    assert all(len(row.ids) == 4 * sum(row.lengths) for row in sequences)
 
 
 def test_underfull_sequences_merge_up_a_tree(spark, path, encode, monkeypatch):

@@ -16,7 +16,8 @@ def test_every_stage_takes_effect(spark):
     texts = dict(enumerate(prose(n, 150) for n in range(30)))
     texts |= {10: f"{texts[10]} first\n{passage}", 11: f"{texts[11]} second\n{passage}"}
     # An exact copy, a near copy and junk, made up for the test.
-    texts |= {30: texts[0], 31: f"{texts[1]} ta", 32: prose(32, 150).replace(" ", "$$$ "), **dict(enumerate(ODD_TEXTS, 40))}
+    texts |= {30: texts[0], 31: f"{texts[1]} ta", 32: prose(32, 150).replace(" ", "$$$ ")}
+    texts |= dict(enumerate(ODD_TEXTS, 40))
     rows = [(n, text, "aa", "small" if 10 <= n < 13 else None) for n, text in texts.items()]
     docs = documents(spark, [*rows, rows[5], (None, prose(77, 150), None, None)])
     docs = with_clashes(docs.withColumn("n_chars", F.length("text").cast("long")), "kept", "n_words", "others", "spans")

@@ -39,7 +39,8 @@ def test_base_measures_equal_brute_force(spark, profiles):
     lines = "a b\n\na b\n \n \na b\r\n<c>\n<c>"
     texts = [*ODD_TEXTS, *JUNK, half, over_half, lines, "a a a a", prose(1, 49), prose(1, 50), prose(5, 400_000)]
     result = apply_rules(documents(spark, texts), profiles)
-    measures = result.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    measures = result.select("doc_id", *counts, "base_failed")
     assert_rows(measures, [(number, *base_measures(text)) for number, text in enumerate(texts)])
     assert result.where("base_failed AND kept").isEmpty()
 
@@ -52,7 +53,8 @@ def test_junk_goes_and_unseen_clean_text_stays(spark, profiles):
 
     profile, counts = profiles[0], Counter(fresh[0][1].split())
     common = [counts[word] / 55 for word in profile.words]
-    assert found[100].word_distance == pytest.approx(jensen_shannon(np.array([*common, 1 - sum(common)]), profile.word_shares))
+    shares = np.array([*common, 1 - sum(common)])
+    assert found[100].word_distance == pytest.approx(jensen_shannon(shares, profile.word_shares))
 
 
 def test_a_third_of_junk_copies_does_not_bend_the_profile(spark):
@@ -63,7 +65,8 @@ def test_a_third_of_junk_copies_does_not_bend_the_profile(spark):
 
 def test_short_texts_and_unknown_languages_are_not_judged_by_their_words(spark, profiles):
     foreign = " ".join(word[::-1] + "x" for word in prose(1, 200).split())
-    rows = [(0, "$$$ ###", "aa"), (1, foreign, "zz"), (2, foreign, None), (3, foreign, "aa"), (4, prose(1, 200, "bb"), "aa")]
+    rows = [(0, "$$$ ###", "aa"), (1, foreign, "zz"), (2, foreign, None), (3, foreign, "aa")]
+    rows.append((4, prose(1, 200, "bb"), "aa"))
     found = by_id(apply_rules(documents(spark, rows), profiles, Limits(min_words=1)))
     assert [found[n].kept for n in range(5)] == [True, True, True, False, True]
     assert (found[0].char_distance, found[0].word_distance, found[1].word_distance) == (None, None, None)

@@ -30,7 +30,8 @@ def test_held_out_languages_are_recognised(spark, data_root):
 
 
 @pytest.mark.parametrize(
-    ("query", "length", "caught"), [(queries.quality_verdicts, "n_words", 0.95), (queries.perplexity_verdicts, "n_tokens", 0.7)]
+    ("query", "length", "caught"),
+    [(queries.quality_verdicts, "n_words", 0.95), (queries.perplexity_verdicts, "n_tokens", 0.7)],
 )
 def test_the_filters_agree_with_the_labels(spark, data_root, query, length, caught):
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")

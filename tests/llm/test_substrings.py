@@ -69,7 +69,8 @@ def test_a_shared_passage_is_one_span_with_its_source(spark):
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     text = prose(1, 30)
-    docs = with_clashes(documents(spark, [(-5, text), (-5, text), (None, text), (2**62, text)]), "spans", "start", "n_words")
+    rows = [(-5, text), (-5, text), (None, text), (2**62, text)]
+    docs = with_clashes(documents(spark, rows), "spans", "start", "n_words")
     result = remove_repeats(docs).select("doc_id", "text", "n_words", "n_removed", "spans", "start")
     assert_rows(result, [(-5, text, 30, 0, "mine", "mine"), (2**62, "", 30, 30, "mine", "mine")])
 

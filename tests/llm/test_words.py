@@ -37,7 +37,8 @@ def test_blocks_cover_all_texts_and_divide_none():
 
 def test_an_excerpt_keeps_the_layout_of_what_remains(spark):
     spans = [{"start": 1, "end": 3}, {"start": 2, "end": 4}]
-    rows = frame(spark, "text string, spans array<struct<start: long, end: long>>", [(" a\nb c\td e\n\nf ", spans), (" g ", None)])
+    schema = "text string, spans array<struct<start: long, end: long>>"
+    rows = frame(spark, schema, [(" a\nb c\td e\n\nf ", spans), (" g ", None)])
     result = rows.select(*(excerpt(F.col("text"), F.col("spans"), keep)["text"] for keep in (True, False)))
     assert_rows(result, [("b c\td", "a\ne\n\nf"), ("", " g ")])
 
@@ -48,7 +49,8 @@ def test_bytes_that_are_not_utf8_do_no_harm(spark):
 
 
 def test_a_corpus_has_one_document_for_each_id(spark):
-    corpus = as_corpus(with_clashes(documents(spark, [(1, "a"), (1, "b"), (1, "b"), (1, None), (None, "c"), (2, None)]), "rank"))
+    rows = [(1, "a"), (1, "b"), (1, "b"), (1, None), (None, "c"), (2, None)]
+    corpus = as_corpus(with_clashes(documents(spark, rows), "rank"))
     assert_rows(corpus.rows.select("doc_id", "text", "rank"), [(1, "b", "mine"), (2, None, "mine")])
     assert corpus.n_docs == 2
 

@@ -90,7 +90,8 @@ def _answer(questions: pa.Table) -> pa.Table:
     totals = np.empty(len(keys), np.uint16)
     totals[order] = np.repeat(np.minimum(row_sums(counts[order], runs), MANY), np.diff(runs))
     repeated = as_blobs(keys[totals > 1], bounds_of(row_sums(totals > 1, bounds)))
-    return pa.table([questions["shard"], questions["block"], repeated, as_blobs(totals, bounds)], questions.column_names)
+    columns = [questions["shard"], questions["block"], repeated, as_blobs(totals, bounds)]
+    return pa.table(columns, questions.column_names)
 
 
 def _read_answers(messages: pa.Table) -> tuple[Any, Repeats]:

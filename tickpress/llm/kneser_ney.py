@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickpress.llm.arrays import bounds_of, ranges, sequence_hashes
@@ -68,7 +68,8 @@ def train(texts: DataFrame, order: int = 3) -> NgramModel:
     entries = [_keyed(level, names[:1], F.log10(F.col("p") / unknown))]
     for length, table in enumerate(map(_with_discount, counts[1:]), start=2):
         context, backoff = names[1:length], (F.sum("discount") / F.sum("count")).alias("backoff")
-        contexts = store(table.groupBy(*context).agg(F.sum("count").alias("total"), backoff, F.sum("uses").alias("uses")))
+        sums = [F.sum("count").alias("total"), F.sum("uses").alias("uses")]
+        contexts = store(table.groupBy(*context).agg(backoff, *sums))
         lower = level.select(*names[: length - 1], F.col("p").alias("lower"))
         joined = table.join(contexts.drop("uses"), context).join(lower, names[: length - 1])
         backed_off = F.col("backoff") * F.col("lower")
@@ -107,8 +108,9 @@ def _histories(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarra
 
 
 def _with_discount(counts: DataFrame) -> DataFrame:
-    once, twice, more = discounts(*counts.agg(*(F.count_if(F.col("count") == times) for times in (1, 2, 3, 4))).first())
-    return counts.withColumn("discount", F.when(F.col("count") == 1, once).when(F.col("count") == 2, twice).otherwise(more))
+    count = F.col("count")
+    once, twice, more = discounts(*counts.agg(*(F.count_if(count == times) for times in (1, 2, 3, 4))).first())
+    return counts.withColumn("discount", F.when(count == 1, once).when(count == 2, twice).otherwise(more))
 
 
 def _unigrams(counts: DataFrame) -> tuple[DataFrame, float]:
@@ -118,7 +120,7 @@ def _unigrams(counts: DataFrame) -> tuple[DataFrame, float]:
     return counts.withColumn("p", (F.col("count") - F.col("discount")) / (total or 1) + unknown), unknown
 
 
-def _keyed(rows: DataFrame, words: list[str], weight) -> DataFrame:
+def _keyed(rows: DataFrame, words: list[str], weight: Column) -> DataFrame:
     return rows.select(F.array(*words).alias("words"), "uses", weight.alias("weight"))
 
 

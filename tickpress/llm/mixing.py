@@ -26,6 +26,7 @@ Source = str | None
 Weights = Mapping[Source, float] | Callable[[list[Source]], Mapping[Source, float]]
 
 _SLOT = ["shard", "slot", "source_no", "epoch", "block", "length"]
+_SOURCES = pa.schema({"name": pa.string(), "source_no": pa.int64(), "source_size": pa.int64(), "target": pa.float64()})
 
 
 class Mix(NamedTuple):
@@ -92,8 +93,7 @@ def mix_sources(
     targets = capped_targets(totals, weights, budget * sum(totals.values()), max_epochs)
 
     columns = [list(totals), range(len(totals)), list(totals.values()), list(targets.values())]
-    schema = pa.schema({"name": pa.string(), "source_no": pa.int64(), "source_size": pa.int64(), "target": pa.float64()})
-    sources = spark.createDataFrame(pa.table(columns, schema=schema))
+    sources = spark.createDataFrame(pa.table(columns, schema=_SOURCES))
     sizes = sizes.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name"))).drop("name")
 
     source_sizes, quotas = np.array(columns[2], np.int64), np.rint(columns[3]).astype(np.int64)
@@ -185,7 +185,8 @@ def _draw_slots(
         block[whole] = permute(turn[whole], whole_blocks[source][whole], keys[whole])
         left = np.minimum(sizes[source], quotas[source] - epoch * sizes[source]) - turn * block_words
         slot = np.random.default_rng([seed, shard, shard + 1]).permutation(len(source))
-        return pa.record_batch([np.full_like(slot, shard), slot, source, epoch, block, left.clip(max=block_words)], _SLOT)
+        length = np.minimum(left, block_words)
+        return pa.record_batch([np.full_like(slot, shard), slot, source, epoch, block, length], _SLOT)
 
     def fill_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (fill(shard) for batch in batches for shard in batch["id"].to_pylist())

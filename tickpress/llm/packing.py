@@ -66,8 +66,8 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     """A row per sequence: its `ids` in one buffer, and the `doc_ids` and `lengths` of its pieces in order."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("parts")
     ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more)).alias("ids")
-    sequences = pieces.groupBy("sequence_id").agg(parts)
-    return sequences.select("sequence_id", ids, F.col("parts.doc_id").alias("doc_ids"), F.col("parts.length").alias("lengths"))
+    contents = [F.col("parts.doc_id").alias("doc_ids"), F.col("parts.length").alias("lengths")]
+    return pieces.groupBy("sequence_id").agg(parts).select("sequence_id", ids, *contents)
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -100,8 +100,14 @@ def _pieces(block: pa.RecordBatch, encoder: Encoder, end_id: int, capacity: int)
     rows, numbers = owners_of(counts), ranges(0, counts)
     ends = lengths[rows] - (counts[rows] - 1 - numbers) * capacity
     starts = np.maximum(ends - capacity, 0)
-    columns = [block["doc_id"].take(rows), numbers.astype(np.int32), starts, ends - starts]
-    return pa.record_batch([*columns, as_blobs(ids, bounds_of(ends - starts))], ["doc_id", "piece", "start", "length", "ids"])
+    pieces = {
+        "doc_id": block["doc_id"].take(rows),
+        "piece": numbers.astype(np.int32),
+        "start": starts,
+        "length": ends - starts,
+        "ids": as_blobs(ids, bounds_of(ends - starts)),
+    }
+    return pa.record_batch(pieces)
 
 
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -141,7 +147,7 @@ def _merge(sequences: DataFrame, capacity: int, nearly_full: float) -> DataFrame
         levels.append(store(groups.applyInArrow(pack, "item long, target long, offset long, fill long")))
         if count <= group_size:
             break
-        items = levels[-1].where((F.col("offset") == 0) & (F.col("fill") < nearly_full * capacity)).select("item", "fill")
+        items = levels[-1].where("offset = 0").where(F.col("fill") < nearly_full * capacity).select("item", "fill")
         before, count = count, items.count()
         if group_size == LARGEST_GROUP and count > 0.999 * before:
             break
@@ -153,6 +159,6 @@ def _merge(sequences: DataFrame, capacity: int, nearly_full: float) -> DataFrame
 
 def _follow(rows: DataFrame, moves: DataFrame, sequence: str) -> DataFrame:
     """Update the rows' `sequence` column and `offset` where their sequence has become part of another."""
-    steps = moves.select(F.col("item").alias(sequence), F.col("target").alias("moved_to"), F.col("offset").alias("shift"))
+    steps = moves.select("item", "target", "offset").toDF(sequence, "moved_to", "shift")
     updates = {sequence: F.coalesce("moved_to", sequence), "offset": F.col("offset") + F.coalesce("shift", F.lit(0))}
     return rows.join(steps, sequence, "left").withColumns(updates).drop("moved_to", "shift")

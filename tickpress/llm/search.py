@@ -28,6 +28,8 @@ from tickpress.llm.corpus import parts_for, store
 BLOCK_COMPONENTS = 1 << 19
 
 _SCORES_AT_ONCE = 1 << 20
+# Just below 2^63. No product of two vectors exceeds the greater of their squares.
+_LARGEST_SQUARE = 9.2e18
 _NO_CUTOFF = np.iinfo(np.int64).min
 _HITS = ["query_id", "vec_id", "score"]
 
@@ -77,14 +79,15 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10, lists: int = 2
         return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
     gathered = ranked(queries.withColumn("cutoff", F.lit(None).cast("long")), heads)
-    cutoffs = gathered.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("cutoff"))
+    cutoffs = gathered.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS cutoff")
     return ranked(queries.join(store(cutoffs), "vec_id", "left"), above_threshold)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
     rows = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     square = F.aggregate("vector", F.lit(0.0), lambda total, value: total + F.pow(value, 2))
-    return rows.where(F.col("vec_id").isNotNull() & (square < 9.2e18)).groupBy("vec_id").agg(F.max("vector").alias("vector"))
+    usable = rows.where(F.col("vec_id").isNotNull() & (square < _LARGEST_SQUARE))
+    return usable.groupBy("vec_id").agg(F.max("vector").alias("vector"))
 
 
 def _tiles(queries: DataFrame, candidates: DataFrame, query_blocks: int, candidate_blocks: int):

@@ -110,7 +110,8 @@ def _shared_stretches(corpus: Corpus, window: int) -> DataFrame:
         starts, ends = (block[side].flatten().to_numpy() for side in ("starts", "ends"))
         spans = map(words.span, words.bounds[rows] + starts, words.bounds[rows] + ends)
         texts = [b" ".join(span.split()) for span in spans]
-        return _spans(block["doc_id"].take(rows), starts, ends, texts).append_column("text", pa.array(texts, pa.string()))
+        stretches = _spans(block["doc_id"].take(rows), starts, ends, texts)
+        return stretches.append_column("text", pa.array(texts, pa.string()))
 
     schema = "doc_id long, starts array<long>, ends array<long>"
     places = store(with_repeats(corpus.texts, minimizers, surroundings, schema, corpus.n_bytes // (3 * choices)))
@@ -123,7 +124,8 @@ def _nonbranching_paths(stretches: DataFrame, window: int) -> DataFrame:
     visits = _node_visits(stretches, window)
     branching = visits.groupBy("node").agg((F.min("edges") != F.max("edges")).alias("branches"))
     junctions = store(branching.where("branches").select("node"))
-    cuts = visits.join(junctions, "node", "left_semi").groupBy("doc_id", "start").agg(F.collect_list("step").alias("cuts"))
+    crossings = visits.join(junctions, "node", "left_semi")
+    cuts = crossings.groupBy("doc_id", "start").agg(F.collect_list("step").alias("cuts"))
 
     def cut(block: pa.RecordBatch) -> pa.RecordBatch:
         words = Words(block["text"])

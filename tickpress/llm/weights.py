@@ -52,7 +52,8 @@ def sum_weights(
 
     common = common.toArrow()
     common_values = common["values"].combine_chunks().flatten().to_numpy()
-    shared = context.broadcast((pd.Index(common["key"].to_numpy()), common_values, _bitmap(model) if mostly_absent else None))
+    key_filter = _bitmap(model) if mostly_absent else None
+    shared = context.broadcast((pd.Index(common["key"].to_numpy()), common_values, key_filter))
 
     def ask(block: pa.RecordBatch) -> pa.RecordBatch:
         """For each document a row with the sums over its common keys, and one to each shard that may hold others."""
@@ -86,10 +87,12 @@ def sum_weights(
             cuts = run_bounds(np.cumsum(is_shard))
             for start, end in zip(cuts, cuts[1:]):
                 if is_shard[start]:
-                    index, known = pd.Index(batch["keys"][start].values.to_numpy()), batch["values"][start].values.to_numpy()
+                    index = pd.Index(batch["keys"][start].values.to_numpy())
+                    known = batch["values"][start].values.to_numpy()
                 part = batch[start + is_shard[start] : end]
                 counts = part["keys"].value_lengths().to_numpy()
-                sums = _sums(known.reshape(-1, width), index.get_indexer(part["keys"].flatten().to_numpy()), bounds_of(counts))
+                places = index.get_indexer(part["keys"].flatten().to_numpy())
+                sums = _sums(known.reshape(-1, width), places, bounds_of(counts))
                 sums[counts == 0] = part["values"].flatten().to_numpy().reshape(-1, width)
                 yield pa.record_batch([part["doc_id"], *map(pa.array, sums.T)], ["doc_id", "n_tokens", *weights])
 
