@@ -12,6 +12,8 @@ from tickpress.session import materialize, settings
 
 # A task collapses this many edges at a time, which bounds its memory whatever its partition holds.
 EDGES_PER_CHUNK = 500_000
+# Tasks are filled only in part, so that an uneven one still fits a single chunk.
+_TASKS_PER_CHUNK = 4
 
 
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
@@ -21,17 +23,20 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     got several roots, from several chunks, joins them by new edges, and these are the next pass's
     graph. Roots are drawn by a fresh hash each time, so that even a path shrinks geometrically.
     Edges are spread by both ends, so a node with a huge number of them is shared by many tasks.
+    Smaller chunks mean more passes, so a graph that has shrunk is spread over fewer tasks.
     """
     edges, levels = edges.toDF("node", "root"), []
+    count = edges.count()
     for seed in itertools.count():
+        chunks = edges.distinct().coalesce(count * _TASKS_PER_CHUNK // edges_per_chunk + 1)
         with settings(edges.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(edges_per_chunk)}):
-            roots = materialize(_collapse_chunks(edges.distinct(), seed))
+            roots = materialize(_collapse_chunks(chunks, seed))
         precedence = F.struct(F.xxhash64(F.lit(seed), "root"), "root")
         labels = roots.groupBy("node").agg(F.min_by("root", precedence).alias("component"))
         levels.append(labels)
         edges = roots.join(labels, "node").where(F.col("root") != F.col("component"))
         edges = edges.select(F.col("root").alias("node"), F.col("component").alias("root"))
-        if edges.isEmpty():
+        if not (count := edges.count()):
             break
     labels = levels.pop()
     for finer in reversed(levels):
