@@ -2,14 +2,15 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_TEXTS, documents, fold, split, with_clashes
+from tests.llm.support import ODD_TEXTS, by_id, documents, fold, split, with_clashes
 from tests.support import assert_rows, frame
 from tickpress.llm.arrays import owners_of
-from tickpress.llm.corpus import as_corpus, with_total_before
+from tickpress.llm.corpus import as_corpus, split_by_ids, with_total_before
 from tickpress.llm.frequencies import MANY, with_repeats
 from tickpress.llm.words import Words, block_slices, excerpt, word_count, word_frequencies
 
@@ -55,6 +56,14 @@ def test_a_corpus_has_one_document_for_each_id(spark):
     assert corpus.n_docs == 2
 
 
+@pytest.mark.parametrize(("bitmap_rows", "passed"), [(1 << 20, 3), (1, 60)])
+def test_a_bitmap_never_holds_back_a_listed_document(spark, monkeypatch, bitmap_rows, passed):
+    monkeypatch.setattr("tickpress.llm.corpus.BITMAP_ROWS", bitmap_rows)
+    docs = spark.range(-640, 640).toDF("doc_id")
+    maybe, others = (set(by_id(part)) for part in split_by_ids(docs, docs.where("abs(doc_id) < 2")))
+    assert maybe >= {-1, 0, 1} and len(maybe) == passed and others == set(range(-640, 640)) - maybe
+
+
 def test_a_running_total_has_no_gaps(spark):
     rows = spark.range(500).withColumns({"key": F.col("id") % 10 == 0, "value": F.col("id") % 7 + 1})
     lined_up = with_total_before(rows, "before", F.col("value"), "key", F.col("id"), 500).orderBy("before").collect()

@@ -10,6 +10,8 @@ from tickpress.session import materialize, settings
 
 # A running total sorts about this many rows together.
 ROWS_PER_RUN = 10_000
+# A bitmap of ids has at most this many rows of 64 bits, which makes it safe to broadcast.
+BITMAP_ROWS = 1 << 20
 
 
 class Corpus(NamedTuple):
@@ -55,6 +57,21 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def split_by_ids(docs: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents whose `doc_id` may be `listed`, and those whose id surely is not.
+
+    Only the first need to be shuffled for a join. They are told apart by a bitmap of fixed size, which lets
+    more documents through as it fills, and all from some hundred million ids on.
+    """
+    place, bits = spare_name(docs, "place"), spare_name(docs, "bits")
+    own_place = F.pmod(F.xxhash64(F.shiftright("doc_id", 6)), F.lit(BITMAP_ROWS))
+    own_bit = F.expr("shiftleft(1L, int(doc_id & 63))")
+    bitmap = listed.groupBy(own_place.alias(place)).agg(F.bit_or(own_bit).alias(bits))
+    looked_up = docs.join(F.broadcast(bitmap), own_place == F.col(place), "left").drop(place)
+    may_be_listed = F.coalesce(F.col(bits).bitwiseAND(own_bit) != 0, F.lit(False))
+    return looked_up.where(may_be_listed).drop(bits), looked_up.where(~may_be_listed).drop(bits)
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """A variant of the lower-case `name` that no column of the rows has."""
     taken = {column.lower() for column in rows.columns}

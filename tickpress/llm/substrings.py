@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickpress.llm.arrays import as_lists, occurrences, owners_of, run_bounds, run_starts, sequence_hashes, shifted
-from tickpress.llm.corpus import Corpus, as_corpus, spare_name, store
+from tickpress.llm.corpus import Corpus, as_corpus, spare_name, split_by_ids, store
 from tickpress.llm.frequencies import MANY, Repeats, with_repeats
 from tickpress.llm.words import BLOCK_BYTES, Words, excerpt, map_blocks
 
@@ -40,7 +40,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     corpus, work = as_corpus(docs), spare_name(docs, "spans")
     spans = _repeated_spans(corpus, window).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias(work))
-    rows = corpus.rows.join(spans, "doc_id", "left").withColumn(work, excerpt(F.col("text"), F.col(work), keep=False))
+    spans = store(spans)
+    affected, others = split_by_ids(corpus.rows, spans)
+    rows = affected.join(spans, "doc_id", "left").unionByName(others, allowMissingColumns=True)
+    rows = rows.withColumn(work, excerpt(F.col("text"), F.col(work), keep=False))
     left = F.col(work)
     results = {"text": left["text"], "n_words": left["n_words"], "n_removed": left["n_words"] - left["n_kept"]}
     return rows.withColumns(results).drop(work)
@@ -115,7 +118,8 @@ def _shared_stretches(corpus: Corpus, window: int) -> DataFrame:
 
     schema = "doc_id long, starts array<long>, ends array<long>"
     places = store(with_repeats(corpus.texts, minimizers, surroundings, schema, corpus.n_bytes // (3 * choices)))
-    return map_blocks(corpus.texts.join(places, "doc_id"), read, f"{_SPAN}, text string")
+    affected, _ = split_by_ids(corpus.texts, places)
+    return map_blocks(affected.join(places, "doc_id"), read, f"{_SPAN}, text string")
 
 
 def _nonbranching_paths(stretches: DataFrame, window: int) -> DataFrame:
