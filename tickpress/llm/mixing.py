@@ -98,7 +98,8 @@ def mix_sources(
 
     source_sizes, quotas = np.array(columns[2], np.int64), np.rint(columns[3]).astype(np.int64)
     slots = _draw_slots(spark, source_sizes, quotas, block_words, blocks_per_shard, seed)
-    placed = _cut_into_blocks(sizes, block_words, corpus.n_docs).join(slots, ["source_no", "block"])
+    # Spark would take the slots to be as few as the shards that they come from, and broadcast them.
+    placed = _cut_into_blocks(sizes, block_words, corpus.n_docs).join(slots.hint("merge"), ["source_no", "block"])
     end = F.least("size", F.col("start") + F.col("length") - F.col("offset")).alias("end")
     spans = placed.where("offset < length").select("shard", "slot", "offset", "epoch", "doc_id", "start", end)
     return Mix(corpus.rows, sizes.drop("source_no"), spans)
