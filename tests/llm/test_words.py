@@ -33,7 +33,8 @@ def test_every_byte_of_a_long_word_counts():
 
 
 def test_blocks_cover_all_texts_and_divide_none():
-    assert block_slices(pa.array(["aaaa", None, "bb", "c" * 50, "d"]), 5) == [slice(0, 3), slice(3, 4), slice(4, 5)]
+    texts = pa.array(["a" * 4000, None, "b" * 2000, "c" * 50_000, "d"])
+    assert block_slices(texts, 5000) == [slice(0, 3), slice(3, 4), slice(4, 5)]
 
 
 def test_an_excerpt_keeps_the_layout_of_what_remains(spark):

@@ -2,8 +2,9 @@
 
 There are as many n-grams as words, so a Spark row for each would be several times the corpus. Instead a
 block of documents counts its own n-grams, and sends each shard one row of packed four-byte fingerprints.
-The shard adds up all blocks' counts and answers each. An n-gram in every document thus costs one entry
-per block. Different n-grams may share a fingerprint, so a count can be too high, but never too low.
+The shard adds up all blocks' counts and sends back the repeated ones. An n-gram in every document thus
+costs one entry per block. Different n-grams may share a fingerprint, so a count can be too high, but never
+too low.
 """
 
 import pickle
@@ -24,7 +25,7 @@ KEYS_PER_SHARD = 1 << 20
 # Counts take two bytes; this one stands for itself and all above it.
 MANY = np.iinfo(np.uint16).max
 
-_MESSAGE = "shard long, block long, keys binary, counts binary"
+_MESSAGE = "shard long, block long, keys binary, counts binary, marks binary"
 
 
 class Repeats(NamedTuple):
@@ -41,66 +42,77 @@ def with_repeats(
     conclude: Callable[[Any, Repeats], pa.Table],
     schema: str,
     expected_keys: int,
+    mark_type: type = np.uint32,
 ) -> DataFrame:
     """The rows that `conclude` makes of each block of `texts`, whose ids must be distinct.
 
-    `describe` gives a block's 64-bit n-gram hashes, a small integer mark for each, and any notes that
+    `describe` gives a block's 64-bit n-gram hashes, for each a mark that fits `mark_type`, and any notes that
     `conclude` will need. The texts themselves are not shuffled.
     """
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards = max(parts_for(expected_keys, KEYS_PER_SHARD), 2 * partitions)
 
+    def ask(block: pa.RecordBatch) -> pa.RecordBatch:
+        hashes, marks, notes = describe(block)
+        return _questions(block["doc_id"][0].as_py(), hashes, marks.astype(mark_type), notes, shards)
+
+    def answer(questions: pa.Table) -> pa.Table:
+        return questions if questions["shard"][0].as_py() < 0 else _answers(questions, mark_type)
+
     def finish(messages: pa.Table) -> pa.Table:
-        return conclude(*_read_answers(messages))
+        return conclude(*_read_answers(messages, mark_type))
 
     # Sorted, a task that is run again forms the same blocks, whatever order its rows arrive in.
-    questions = map_blocks(texts.sortWithinPartitions("doc_id"), lambda block: _ask(block, describe, shards), _MESSAGE)
-    return questions.groupBy("shard").applyInArrow(_answer, _MESSAGE).groupBy("block").applyInArrow(finish, schema)
+    questions = map_blocks(texts.sortWithinPartitions("doc_id"), ask, _MESSAGE)
+    return questions.groupBy("shard").applyInArrow(answer, _MESSAGE).groupBy("block").applyInArrow(finish, schema)
 
 
-def _ask(block: pa.RecordBatch, describe: Callable, shards: int) -> pa.RecordBatch:
-    """A question to each shard, and a memo that the block sends itself under a negative shard number."""
-    hashes, marks, notes = describe(block)
+def _questions(block: int, hashes: np.ndarray, marks: np.ndarray, notes: Any, shards: int) -> pa.RecordBatch:
+    """A question to each shard, and a memo that the block sends itself under a negative shard number.
+
+    An n-gram is asked about once, with one of its marks. The memo keeps the others.
+    """
     names = ((hashes >> 32) % shards << 32) | (hashes & 0xFFFFFFFF)
     order = np.argsort(names)
-    names = names[order]
+    names, marks = names[order], marks[order]
     is_first = run_starts(names)
     counts, names = np.diff(np.flatnonzero(is_first), append=len(names)), names[is_first]
-    bounds, block_id = run_bounds(names >> 32), block["doc_id"][0].as_py()
+    bounds = run_bounds(names >> 32)
     questions = {
         "shard": (names[bounds[:-1]] >> 32).view(np.int64),
-        "block": np.full(len(bounds) - 1, block_id),
+        "block": np.full(len(bounds) - 1, block),
         "keys": as_blobs(names.astype(np.uint32), bounds),
         "counts": as_blobs(np.minimum(counts, MANY).astype(np.uint16), bounds),
+        "marks": as_blobs(marks[is_first], bounds),
     }
-    marks = marks[order].astype(np.min_scalar_type(marks.max(initial=0)))
-    content = pickle.dumps((notes, marks, np.packbits(is_first)))
-    memo = {"shard": [min(block_id, ~block_id)], "block": [block_id], "keys": [content], "counts": [b""]}
+    kept = pickle.dumps((notes, names[counts > 1], counts[counts > 1] - 1, marks[~is_first]))
+    memo = {"shard": [min(block, ~block)], "block": [block], "keys": [b""], "counts": [b""], "marks": [kept]}
     return pa.concat_batches([pa.record_batch(questions), pa.record_batch(memo)])
 
 
-def _answer(questions: pa.Table) -> pa.Table:
-    """Replace each count by the corpus's, and keep only the fingerprints that are repeated."""
-    if questions["shard"][0].as_py() < 0:
-        return questions
-    keys, counts = from_blobs(questions["keys"], np.uint32), from_blobs(questions["counts"], np.uint16)
-    bounds = bounds_of(pc.binary_length(questions["keys"]).to_numpy() // keys.itemsize)
+def _answers(questions: pa.Table, mark_type: type) -> pa.Table:
+    """The questions to one shard, with only the repeated n-grams and with the corpus's counts."""
+    keys, counts, marks, lengths = _unpacked(questions, mark_type)
     order = np.argsort(keys)
     runs = run_bounds(keys[order])
     totals = np.empty(len(keys), np.uint16)
     totals[order] = np.repeat(np.minimum(row_sums(counts[order], runs), MANY), np.diff(runs))
-    repeated = as_blobs(keys[totals > 1], bounds_of(row_sums(totals > 1, bounds)))
-    columns = [questions["shard"], questions["block"], repeated, as_blobs(totals, bounds)]
-    return pa.table(columns, questions.column_names)
+    bounds = bounds_of(row_sums(totals > 1, bounds_of(lengths)))
+    repeated = [as_blobs(values[totals > 1], bounds) for values in (keys, totals, marks)]
+    return pa.table([questions["shard"], questions["block"], *repeated], questions.column_names)
 
 
-def _read_answers(messages: pa.Table) -> tuple[Any, Repeats]:
+def _read_answers(messages: pa.Table, mark_type: type) -> tuple[Any, Repeats]:
     messages = messages.sort_by("shard")
-    (notes, marks, is_first), answers = pickle.loads(messages["keys"][0].as_py()), messages[1:]
-    totals, keys = from_blobs(answers["counts"], np.uint16), from_blobs(answers["keys"], np.uint32)
-    lengths = pc.binary_length(answers["keys"]).to_numpy() // keys.itemsize
-    names = np.zeros(len(totals), np.uint64)
-    names[totals > 1] = np.repeat(answers["shard"].to_numpy(), lengths) << 32 | keys
-    asked = np.cumsum(np.unpackbits(is_first, count=len(marks)), dtype=np.int64) - 1
-    repeated = totals[asked] > 1
-    return notes, Repeats(marks[repeated].astype(np.int64), names[asked[repeated]], totals[asked[repeated]])
+    notes, kept_names, kept_counts, kept_marks = pickle.loads(messages["marks"][0].as_py())
+    keys, totals, marks, lengths = _unpacked(messages[1:], mark_type)
+    names = np.repeat(messages["shard"][1:].to_numpy().view(np.uint64), lengths) << 32 | keys
+    entries = np.append(np.arange(len(names)), np.repeat(np.searchsorted(names, kept_names), kept_counts))
+    return notes, Repeats(np.append(marks, kept_marks).astype(np.int64), names[entries], totals[entries])
+
+
+def _unpacked(messages: pa.Table, mark_type: type) -> tuple[np.ndarray, ...]:
+    """The keys, counts and marks of all the messages, and the number of keys in each."""
+    types = {"keys": np.uint32, "counts": np.uint16, "marks": mark_type}
+    keys, counts, marks = (from_blobs(messages[name], kind) for name, kind in types.items())
+    return keys, counts, marks, pc.binary_length(messages["keys"]).to_numpy() // keys.itemsize

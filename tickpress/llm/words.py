@@ -14,6 +14,8 @@ from tickpress.llm.arrays import bounds_of, ranges, row_sums, run_bounds, scramb
 # Texts are worked on in blocks of about this size, which bounds a task's memory. A text is never divided.
 BLOCK_BYTES = 2 << 20
 
+# Each row counts as this much besides its text, so the row numbers of a block fit 16 bits.
+_ROW_BYTES = 64
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -64,7 +66,7 @@ def utf8(texts: pa.Array) -> list[bytes]:
 
 def block_slices(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> list[slice]:
     """Consecutive ranges of texts that hold about `block_bytes` each."""
-    offsets = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
+    offsets = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES)[:-1]
     cuts = run_bounds(offsets // block_bytes).tolist()
     return [slice(start, end) for start, end in zip(cuts, cuts[1:])]
 
