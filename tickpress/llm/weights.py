@@ -18,7 +18,7 @@ from tickpress.llm.arrays import as_lists, bounds_of, owners_of, row_sums, run_b
 from tickpress.llm.corpus import Corpus, parts_for
 from tickpress.llm.words import map_blocks
 
-BROADCAST_KEYS = 1 << 16
+BROADCAST_KEYS = 1 << 18
 KEYS_PER_SHARD = 1 << 18
 # One copy of one shard answers for about this many bytes of text.
 BYTES_PER_TASK = 128 << 20
