@@ -57,17 +57,17 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
-def split_by_ids(docs: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The documents whose `doc_id` may be `listed`, and those whose id surely is not.
+def split_by_ids(rows: DataFrame, listed: DataFrame, key: str = "doc_id") -> tuple[DataFrame, DataFrame]:
+    """The rows whose integer `key` may be `listed`, and those whose key surely is not.
 
     Only the first need to be shuffled for a join. They are told apart by a bitmap of fixed size, which lets
-    more documents through as it fills, and all from some hundred million ids on.
+    more rows through as it fills, and all from some hundred million keys on.
     """
-    place, bits = spare_name(docs, "place"), spare_name(docs, "bits")
-    own_place = F.pmod(F.xxhash64(F.shiftright("doc_id", 6)), F.lit(BITMAP_ROWS))
-    own_bit = F.expr("shiftleft(1L, int(doc_id & 63))")
+    place, bits = spare_name(rows, "place"), spare_name(rows, "bits")
+    own_place = F.pmod(F.xxhash64(F.shiftright(key, 6)), F.lit(BITMAP_ROWS))
+    own_bit = F.expr(f"shiftleft(1L, int({key} & 63))")
     bitmap = listed.groupBy(own_place.alias(place)).agg(F.bit_or(own_bit).alias(bits))
-    looked_up = docs.join(F.broadcast(bitmap), own_place == F.col(place), "left").drop(place)
+    looked_up = rows.join(F.broadcast(bitmap), own_place == F.col(place), "left").drop(place)
     may_be_listed = F.coalesce(F.col(bits).bitwiseAND(own_bit) != 0, F.lit(False))
     return looked_up.where(may_be_listed).drop(bits), looked_up.where(~may_be_listed).drop(bits)
 

@@ -80,9 +80,10 @@ def _shared_stretches(corpus: Corpus, window: int) -> DataFrame:
     """Spans, with their `text`, that together hold every window which two documents share.
 
     Equal windows have the same minimizer: the shorter run of words in them with the least hash. Neighbouring
-    windows mostly agree on it, so counting minimizers takes a quarter of the entries that windows would.
+    windows mostly agree on it, so counting minimizers takes two fifths of the entries that windows would.
+    Shorter ones would be fewer still, but would draw every common phrase into the graph.
     """
-    width = window // 2 + 1
+    width = window - window // 4
     choices = window - width + 1
 
     def minimizers(block: pa.RecordBatch):
@@ -128,7 +129,7 @@ def _nonbranching_paths(stretches: DataFrame, window: int) -> DataFrame:
     visits = _node_visits(stretches, window)
     branching = visits.groupBy("node").agg((F.min("edges") != F.max("edges")).alias("branches"))
     junctions = store(branching.where("branches").select("node"))
-    crossings = visits.join(junctions, "node", "left_semi")
+    crossings = split_by_ids(visits, junctions, "node")[0].join(junctions, "node", "left_semi")
     cuts = crossings.groupBy("doc_id", "start").agg(F.collect_list("step").alias("cuts"))
 
     def cut(block: pa.RecordBatch) -> pa.RecordBatch:
