@@ -71,7 +71,8 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
     """Each document's shard and slot. Shards promise level bytes; nothing is promised if their number grows."""
-    docs = read_documents(spark, data_dir).select("doc_id", "text", F.crc32("text").alias("text_crc32"))
+    checksum = F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
+    docs = read_documents(spark, data_dir).select("doc_id", "text", checksum)
     law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return sharding.assign_shards(docs, shards).select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
 
