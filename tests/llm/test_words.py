@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, fold, split, with_clashes
 from tests.support import assert_rows, frame
+from tests.test_plans import AS_IF_LARGE
+from tickpress import session
 from tickpress.llm.arrays import owners_of
-from tickpress.llm.corpus import as_corpus, split_by_ids, with_total_before
+from tickpress.llm.corpus import as_corpus, split_by_ids, with_summary, with_total_before
 from tickpress.llm.frequencies import MANY, with_repeats
 from tickpress.llm.words import Words, block_slices, excerpt, word_count, word_frequencies
 
@@ -65,6 +67,15 @@ def test_a_bitmap_never_holds_back_a_listed_document(spark, monkeypatch, bitmap_
     assert maybe >= {-1, 0, 1} and len(maybe) == passed and others == set(range(-640, 640)) - maybe
 
 
+def test_a_hot_key_is_split_when_it_meets_its_summary(spark, capsys):
+    rows = spark.range(60_000, numPartitions=8).withColumn("key", F.least(F.col("id") % 1000, F.lit(100)))
+    with session.settings(spark, AS_IF_LARGE):
+        joined = with_summary(rows, rows.groupBy("key").count(), "key")
+        assert len(joined.collect()) == 60_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_a_running_total_has_no_gaps(spark):
     rows = spark.range(500).withColumns({"key": F.col("id") % 10 == 0, "value": F.col("id") % 7 + 1})
     lined_up = with_total_before(rows, "before", F.col("value"), "key", F.col("id"), 500).orderBy("before").collect()

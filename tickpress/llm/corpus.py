@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickpress.llm.words import readable
+from tickpress.operators.shaping import computed_once
 from tickpress.session import materialize, settings
 
 # A running total sorts about this many rows together.
@@ -57,6 +58,15 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def with_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """Join rows, of which one `key` may hold any share, to an aggregate by that key.
+
+    Spark would reuse the aggregate's partitioning, and could then not split a hot key. It forgets that
+    partitioning once the key has passed through a generator.
+    """
+    return rows.join(computed_once(summary, key, F.col(key)), key)
+
+
 def split_by_ids(rows: DataFrame, listed: DataFrame, key: str = "doc_id") -> tuple[DataFrame, DataFrame]:
     """The rows whose integer `key` may be `listed`, and those whose key surely is not.
 

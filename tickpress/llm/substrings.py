@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickpress.llm.arrays import as_lists, occurrences, owners_of, run_bounds, run_starts, sequence_hashes, shifted
-from tickpress.llm.corpus import Corpus, as_corpus, spare_name, split_by_ids, store
+from tickpress.llm.corpus import Corpus, as_corpus, spare_name, split_by_ids, store, with_summary
 from tickpress.llm.frequencies import MANY, Repeats, with_repeats
 from tickpress.llm.words import BLOCK_BYTES, Words, excerpt, map_blocks
 
@@ -73,7 +73,7 @@ def _with_source(spans: DataFrame) -> DataFrame:
     """Add the first place in the corpus at which a span has the same words."""
     place = F.struct(F.col("doc_id").alias("source_id"), F.col("start").alias("source_start"))
     sources = spans.groupBy("digest").agg(F.min(place).alias("first")).select("digest", "first.*")
-    return spans.join(store(sources), "digest")
+    return with_summary(spans, sources, "digest")
 
 
 def _shared_stretches(corpus: Corpus, window: int) -> DataFrame:
