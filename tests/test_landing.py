@@ -1,5 +1,7 @@
 """The jobs on landed CSV files. The damaged files and lines are made up for the test."""
 
+import os
+
 import pytest
 
 from tests.support import assert_rows, at, csv_line, data_files, day, fail, landing_file, table, tick
@@ -141,6 +143,21 @@ def test_a_later_merge_opens_only_the_days_of_its_new_files(spark, tmp_path, his
     assert_rows(history.read().select("trade_date", "close_price"), [*(row[:2] for row in MERGED[:4]), (day(2), 7.0)])
 
 
+def test_files_that_are_done_with_are_not_opened_again(spark, tmp_path):
+    folder, path = tmp_path / "landing" / "online" / "A", f"{tmp_path}/history"
+    folder.mkdir(parents=True)
+
+    def land(number: int, merging: bool):
+        (folder / f"{number}.csv").write_text(landing_file("", csv_line("10:00", number))["file_text"])
+        os.utime(folder / f"{number}.csv", (number, number))
+        return landing.files_to_load(spark, f"{tmp_path}/landing", path, merging)
+
+    landing.merge_into_history(land(1, merging=True), path)
+    landing.ingest(land(2, merging=False), path, f"{tmp_path}/bad")
+    assert land(2, merging=False).isEmpty()
+    assert_rows(land(3, merging=True).select("file_path"), [("online/A/2.csv",), ("online/A/3.csv",)])
+
+
 def test_ticks_and_ledger_change_together(spark, tmp_path, monkeypatch):
     path, move = f"{tmp_path}/history", files.move_new
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):

@@ -149,7 +149,7 @@ def backfill(
 @command
 def ingest(spark: SparkSession, landing: str, output: str, errors: str) -> None:
     """Append to a tick history the landed files that it lacks."""
-    landing_jobs.ingest(read_landing_folder(spark, landing), output, errors)
+    landing_jobs.ingest(landing_jobs.files_to_load(spark, landing, output, merging=False), output, errors)
 
 
 @command
@@ -161,7 +161,8 @@ def publish(spark: SparkSession, landing: str, sink: MessageSink, errors: str) -
 @command
 def merge(spark: SparkSession, landing: str, history: str, misfiled_days: int | None = None) -> None:
     """Upsert the landed ticks into the tick history."""
-    landing_jobs.merge_into_history(read_landing_folder(spark, landing), history, misfiled_days)
+    landed = landing_jobs.files_to_load(spark, landing, history, merging=True)
+    landing_jobs.merge_into_history(landed, history, misfiled_days)
 
 
 @command

@@ -37,8 +37,8 @@ def sync_history(
     loaders.load_increment(quotes, state, landing)
     run_to_end(start_landing_watch(stream_landing_folder(spark, f"{landing}/online"), history, quarantine, run))
     loaders.backfill(quotes, run_date, loaders.backfill_state(spark, state), landing)
-    writers.ingest(read_landing_folder(spark, f"{landing}/history"), history, quarantine)
-    writers.merge_into_history(read_landing_folder(spark, landing), history)
+    writers.ingest(writers.files_to_load(spark, f"{landing}/history", history, merging=False), history, quarantine)
+    writers.merge_into_history(writers.files_to_load(spark, landing, history, merging=True), history)
 
 
 def relay_ticks(

@@ -29,6 +29,7 @@ from tickpress.operators.shaping import join_summary
 from tickpress.session import cached, materialize
 from tickpress.sinks.partitions import partition_values
 from tickpress.sinks.tables import FolderTable
+from tickpress.sources.landing import read_landing_folder
 from tickpress.sources.messages import MessageSink
 
 
@@ -42,6 +43,13 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     return _ledger(history_table(spark, path)).read().drop("file_day")
 
 
+def files_to_load(spark: SparkSession, folder: str, path: str, merging: bool) -> DataFrame:
+    """The files of a landing folder, without opening old ones that the history at `path` has no more use for."""
+    ledger = _ledger(history_table(spark, path))
+    known = ledger.read().where(F.col("merged") | F.lit(not merging)) if ledger.exists() else None
+    return read_landing_folder(spark, folder, known)
+
+
 def ingest(landing_files: DataFrame, path: str, quarantine: str) -> FolderTable:
     """Append the good lines of the files that the history at `path` lacks; their bad lines go to `quarantine`."""
     table = history_table(landing_files.sparkSession, path)

@@ -9,9 +9,18 @@ _OPTIONS = {"wholetext": "true", "recursiveFileLookup": "true", "pathGlobFilter"
 _ENCODED = "company="
 
 
-def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
-    """Read the finished CSV files under `root`, which holds the folders `history` and `online`."""
-    return _as_files(spark.read.format("text").options(**_OPTIONS).load(root))
+def read_landing_folder(spark: SparkSession, root: str, known: DataFrame | None = None) -> DataFrame:
+    """Read the finished CSV files under `root`, which is or holds the folders `history` and `online`.
+
+    Given the `file_path`s that are `known`, files older than the oldest other one are not even opened.
+    """
+    texts, modified = spark.read.format("text").options(**_OPTIONS).load(root), "_metadata.file_modification_time"
+    if known is not None:
+        listing = spark.read.format("binaryFile").options(**_OPTIONS).load(root)
+        new = listing.select(_file_path(), F.unix_micros(modified).alias("time")).join(known, "file_path", "left_anti")
+        oldest = F.lit(new.agg(F.min("time")).first()[0]).cast("long")
+        texts = texts.where(F.col(modified) >= F.timestamp_micros(oldest))
+    return _as_files(texts)
 
 
 def stream_landing_folder(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
@@ -28,10 +37,15 @@ def company_folder(company: Column) -> Column:
     return F.when(company.rlike(r"^[A-Za-z0-9][\w.-]*\z"), company).otherwise(encoded)
 
 
-def _as_files(texts: DataFrame) -> DataFrame:
-    """Name each file `<loader>/<folder>/<name>`. The company is decoded last, as it may hold a slash."""
+def _file_path() -> Column:
+    """A file's name as `<loader>/<folder>/<name>`."""
     address = F.replace(F.substring_index("_metadata.file_path", "/", -3), F.lit("+"), F.lit("%2B"))
-    named = texts.select(F.try_url_decode(address).alias("file_path"), F.col("value").alias("file_text"))
+    return F.try_url_decode(address).alias("file_path")
+
+
+def _as_files(texts: DataFrame) -> DataFrame:
+    """The company is decoded after the path has been split, as it may hold a slash."""
+    named = texts.select(_file_path(), F.col("value").alias("file_text"))
     folder = F.split_part("file_path", F.lit("/"), F.lit(2))
     decoded = F.when(folder.startswith(_ENCODED), F.try_url_decode(F.substr(folder, F.lit(len(_ENCODED) + 1))))
     return named.withColumn("company", F.coalesce(decoded, folder))
