@@ -15,7 +15,7 @@ from tickpress.llm.arrays import bounds_of, ranges, row_sums, run_bounds, scramb
 BLOCK_BYTES = 2 << 20
 
 # Each row counts as this much besides its text, so the row numbers of a block fit 16 bits.
-_ROW_BYTES = 64
+_ROW_BYTES = BLOCK_BYTES >> 15
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
