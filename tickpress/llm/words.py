@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickpress.llm.arrays import bounds_of, ranges, row_sums, run_bounds, scramble
@@ -66,8 +66,10 @@ def utf8(texts: pa.Array) -> list[bytes]:
 
 def block_slices(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> list[slice]:
     """Consecutive ranges of texts that hold about `block_bytes` each."""
-    offsets = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES)[:-1]
-    cuts = run_bounds(offsets // block_bytes).tolist()
+    offsets = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES)
+    # A small remainder joins the block before it.
+    last = max(round(offsets[-1] / block_bytes) - 1, 0)
+    cuts = run_bounds(np.minimum(offsets[:-1] // block_bytes, last)).tolist()
     return [slice(start, end) for start, end in zip(cuts, cuts[1:])]
 
 
@@ -76,12 +78,25 @@ def blocks(batches: Iterator[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) ->
     for batch in batches:
         for part in block_slices(batch["text"], block_bytes):
             yield batch[part]
+    # The worker lives on, and Arrow's allocator would keep this task's peak for it.
+    pa.default_memory_pool().release_unused()
+
+
+def prefer_small_batches() -> None:
+    """Have Spark send Python a few blocks at a time instead of 64 MB, unless the session says otherwise.
+
+    Both sides keep buffers as large as their largest batch. Plans run later, so the setting has to stay.
+    """
+    conf, key = SparkSession.active().conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    if conf.get(key, None) is None:
+        conf.set(key, 2 * BLOCK_BYTES)
 
 
 def map_blocks(
     rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """The rows that `function` makes of each block of rows with a `text`."""
+    prefer_small_batches()
     return rows.mapInArrow(lambda batches: map(function, blocks(batches, block_bytes)), schema)
 
 
@@ -92,6 +107,7 @@ def per_text(function: Callable[..., pa.Array], data_type: str, text: Column, *o
         parts = block_slices(columns[0]) or [slice(0, 0)]
         return pa.concat_arrays([function(*(column[part] for column in columns)) for part in parts])
 
+    prefer_small_batches()
     # Catalyst would otherwise copy the call into every filter on its result.
     return F.arrow_udf(compute, data_type).asNondeterministic()(readable(text), *others)
 
@@ -117,11 +133,12 @@ def count_words_by(texts: DataFrame, label: str) -> DataFrame:
     """Partial counts `uses` of each lower-cased `word` under each value of `label`, which is never null."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, 4 * BLOCK_BYTES):
+        for block in blocks(batches, 2 * BLOCK_BYTES):
             for value in block[label].unique():
                 words, uses = word_frequencies(block["text"].filter(pc.equal(block[label], value)))
                 yield pa.record_batch({label: pa.repeat(value, len(words)), "word": words, "uses": uses})
 
+    prefer_small_batches()
     return texts.select(label, "text").mapInArrow(count, f"{label} {dict(texts.dtypes)[label]}, word string, uses long")
 
 
