@@ -35,18 +35,18 @@ def marginal(word):
 
 def test_the_recursion_equals_the_sum_over_all_segmentations():
     counts = {"tako": 3, "takotako": 1, "a": 2, "é漢": 1, "xxxxx": 5}
-    lattice, expected = Lattice(pa.array(list(counts)), Trie(MODEL.pieces), MODEL.log_probs), Counter()
-    assert lattice.log_marginals() == pytest.approx([math.log(marginal(word)) for word in counts])
+    lattice, expected = Lattice(pa.array(list(counts)), Trie(MODEL.pieces)), Counter()
+    assert lattice.log_marginals(MODEL.log_probs) == pytest.approx([math.log(marginal(word)) for word in counts])
     for word, count in counts.items():
         for pieces, weight in weighted_segmentations(word):
             for piece in pieces:
                 expected[piece] += count * weight / marginal(word)
-    uses = lattice.expected_uses(np.array(list(counts.values())))
+    uses = lattice.expected_uses(MODEL.log_probs, np.array(list(counts.values())))
     assert uses[:-1] == pytest.approx([expected[piece] for piece in MODEL.pieces])
 
 
 def test_a_very_long_word_does_not_underflow():
-    found = Lattice(pa.array(["q" * 70_000]), Trie(MODEL.pieces), MODEL.log_probs).log_marginals()
+    found = Lattice(pa.array(["q" * 70_000]), Trie(MODEL.pieces)).log_marginals(MODEL.log_probs)
     assert found == pytest.approx([math.log(PROBABILITIES[b" "]) + 70_000 * math.log(PROBABILITIES[b"q"])])
 
 
@@ -84,6 +84,7 @@ def test_refits_make_held_out_text_likelier_and_foreign_text_less_so(spark):
     docs = documents(spark, [prose(0, 200), "the weather was fine that day", *(prose(n, 200) for n in range(2, 40))])
     before, after = (by_id(score_documents(docs, model, F.col("doc_id") >= 2, refits)) for refits in (0, 2))
     assert after[0].score > 0.6 * before[0].score and after[1].score < before[1].score
+    assert after[0].vocabulary_score == before[0].score
 
 
 def test_an_empty_table(spark):

@@ -42,7 +42,7 @@ class Trie:
 class Lattice:
     """One lattice for each of some words, over the word's bytes after a space. No piece has a space inside."""
 
-    def __init__(self, words: pa.Array, trie: Trie, log_probs: np.ndarray):
+    def __init__(self, words: pa.Array, trie: Trie):
         spaced = [b" " + word for word in utf8(words)]
         lengths = np.array([len(word) for word in spaced])
         starts, ends, self._pieces = trie.matches(b"".join(spaced))
@@ -51,27 +51,29 @@ class Lattice:
         self._tails, self._heads = starts + self._words, ends + self._words
         bounds = bounds_of(lengths + 1)
         self._firsts, self._lasts = bounds[:-1], bounds[1:] - 1
-        self._weights, self._n_pieces = log_probs[self._pieces], len(log_probs)
 
-    def log_marginals(self) -> np.ndarray:
+    def log_marginals(self, log_probs: np.ndarray) -> np.ndarray:
         """The natural logarithm of each word's probability, summed over all its segmentations."""
-        return self._forward(self._tails, self._heads, self._firsts)[self._lasts]
+        return self._forward(self._tails, self._heads, log_probs[self._pieces], self._firsts)[self._lasts]
 
-    def expected_uses(self, word_counts: np.ndarray) -> np.ndarray:
+    def expected_uses(self, log_probs: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is used, if each word occurs so often and is divided as the model expects."""
-        before = self._forward(self._tails, self._heads, self._firsts)
-        after = self._forward(self._heads, self._tails, self._lasts)
-        posterior = np.exp(before[self._tails] + self._weights + after[self._heads] - before[self._lasts][self._words])
-        return np.bincount(self._pieces, posterior * word_counts[self._words], self._n_pieces)
+        weights = log_probs[self._pieces]
+        before = self._forward(self._tails, self._heads, weights, self._firsts)
+        after = self._forward(self._heads, self._tails, weights, self._lasts)
+        posterior = np.exp(before[self._tails] + weights + after[self._heads] - before[self._lasts][self._words])
+        return np.bincount(self._pieces, posterior * word_counts[self._words], len(log_probs))
 
-    def _forward(self, sources: np.ndarray, targets: np.ndarray, origins: np.ndarray) -> np.ndarray:
+    def _forward(
+        self, sources: np.ndarray, targets: np.ndarray, weights: np.ndarray, origins: np.ndarray
+    ) -> np.ndarray:
         """The log of the total weight of all paths from its word's origin to each node.
 
         All words advance a byte at a time. The edges that leave at one step all arrive at different nodes.
         """
         steps = np.abs(sources - origins[self._words])
         order = np.argsort(steps.astype(np.min_scalar_type(steps.max())), kind="stable")
-        sources, targets, weights, cuts = sources[order], targets[order], self._weights[order], run_bounds(steps[order])
+        sources, targets, weights, cuts = sources[order], targets[order], weights[order], run_bounds(steps[order])
         totals = np.full(self._lasts[-1] + 1, -np.inf)
         totals[origins] = 0
         for step in map(slice, cuts[:-1], cuts[1:]):

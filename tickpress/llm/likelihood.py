@@ -68,11 +68,12 @@ def score_documents(docs: DataFrame, model: PieceModel, is_training: Column, ref
 
     A document's tokens are its words, with A to Z lower-cased, and an end; a null or empty text is just the end.
     The pieces stay as they are. Their probabilities are adapted to the rows that meet `is_training` by `refits`
-    steps of expectation-maximisation; with none, the vocabulary's own scores hold.
+    steps of expectation-maximisation.
 
     Returns `doc_id`, `held_out` (not a training row), `n_tokens`, `n_known` (those that the training rows have),
-    `train_tokens`, `base_score` (each token by its training count plus a half) and the piece model's `score`. Equal
-    texts score exactly alike. Other columns are dropped, and null and repeated ids are settled by `as_corpus`.
+    `train_tokens`, `base_score` (each token by its training count plus a half), the adapted piece model's `score`
+    and the unadapted one's `vocabulary_score`. Equal texts score exactly alike. Other columns are dropped, and
+    null and repeated ids are settled by `as_corpus`.
     """
     corpus = as_corpus(docs.select("doc_id", "text", F.coalesce(is_training, F.lit(False)).alias("trains")))
     partial = count_words_by(corpus.rows.withColumn("text", readable(F.col("text"))), "trains")
@@ -89,14 +90,16 @@ def score_documents(docs: DataFrame, model: PieceModel, is_training: Column, ref
         uses[-1] += n_ends
         log_probs = np.log(uses / uses.sum())
 
+    models = {"score": log_probs, "vocabulary_score": model.log_probs}
+
     def weigh(block: pa.RecordBatch) -> pa.RecordBatch:
-        counts = block["trained"].to_numpy()
+        counts, lattice = block["trained"].to_numpy(), Lattice(block["text"], trie)
         weights = {
             "key": Words(block["text"]).hashes().view(np.int64),
             "uses": block["uses"],
             "known": (counts > 0).astype(float),
             "base": np.log10(counts + 0.5) - log_total,
-            "marginal": Lattice(block["text"], trie, log_probs).log_marginals() / math.log(10),
+            **{name: lattice.log_marginals(scores) / math.log(10) for name, scores in models.items()},
         }
         return pa.record_batch(weights)
 
@@ -104,9 +107,9 @@ def score_documents(docs: DataFrame, model: PieceModel, is_training: Column, ref
         folded = Words(texts, fold=True)
         return folded.hashes(), folded.counts, folded.counts + 1
 
-    schema = "key long, uses long, known double, base double, marginal double"
+    schema = "key long, uses long, known double, base double, score double, vocabulary_score double"
     weights = store(map_blocks(words, weigh, schema, _LATTICE_BYTES))
-    sums = sum_weights(corpus, keys_of, weights, ["known", "base", "marginal"])
+    sums = sum_weights(corpus, keys_of, weights, ["known", "base", *models])
     return sums.join(corpus.rows.select("doc_id", "trains"), "doc_id").select(
         "doc_id",
         (~F.col("trains")).alias("held_out"),
@@ -114,7 +117,7 @@ def score_documents(docs: DataFrame, model: PieceModel, is_training: Column, ref
         (F.col("known").cast("long") + int(n_ends > 0)).alias("n_known"),
         F.lit(n_tokens).cast("long").alias("train_tokens"),
         (F.col("base") + (math.log10(n_ends + 0.5) - log_total)).alias("base_score"),
-        (F.col("marginal") + float(log_probs[-1]) / math.log(10)).alias("score"),
+        *((F.col(name) + float(scores[-1]) / math.log(10)).alias(name) for name, scores in models.items()),
     )
 
 
@@ -122,7 +125,7 @@ def _expected_uses(words: DataFrame, trie: Trie, log_probs: np.ndarray) -> np.nd
     """How often the training words are expected to use each piece."""
 
     def expect(block: pa.RecordBatch) -> pa.RecordBatch:
-        uses = Lattice(block["text"], trie, log_probs).expected_uses(block["trained"].to_numpy())
+        uses = Lattice(block["text"], trie).expected_uses(log_probs, block["trained"].to_numpy())
         return pa.record_batch({"piece": np.flatnonzero(uses), "uses": uses[uses != 0]})
 
     partial = map_blocks(words.select("text", "trained"), expect, "piece long, uses double", _LATTICE_BYTES)
