@@ -2,7 +2,7 @@
 
 The model is a table of any size, joined shard by shard. Its most used keys would make that join lopsided
 and are most of the traffic, so a bounded number of them is broadcast and looked up where the text is.
-Each shard is copied more often as the corpus grows, and a document asks the copy that its id selects. So
+Each shard is copied more often as the corpus grows, and a block of documents asks one of the copies. So
 even a key that is rare in the model and ubiquitous in the corpus is shared by many tasks.
 """
 
@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,8 @@ FILTER_BITS = 1 << 26
 # Weights are added as integers in this unit, so the sums do not depend on the order of the tasks.
 _UNIT = 2.0**-32
 
+_QUESTION = "shard long, block long, ids array<long>, counts array<long>, keys array<long>, values array<long>"
+
 
 def sum_weights(
     corpus: Corpus,
@@ -51,12 +54,11 @@ def sum_weights(
     copies = parts_for(corpus.n_bytes, shards * BYTES_PER_TASK)
 
     common = common.toArrow()
-    common_values = common["values"].combine_chunks().flatten().to_numpy()
     key_filter = _bitmap(model) if mostly_absent else None
-    shared = context.broadcast((pd.Index(common["key"].to_numpy()), common_values, key_filter))
+    shared = context.broadcast((pd.Index(common["key"].to_numpy()), _flat(common["values"]), key_filter))
 
     def ask(block: pa.RecordBatch) -> pa.RecordBatch:
-        """For each document a row with the sums over its common keys, and one to each shard that may hold others."""
+        """A row to each shard, with each document's keys there, and one with the sums over the common keys."""
         index, known, bitmap = shared.value
         keys, counts, tokens = keys_of(block["text"])
         keys, ids = keys.view(np.int64), block["doc_id"].to_numpy()
@@ -67,42 +69,59 @@ def sum_weights(
         sums = _sums(known.reshape(-1, width), places, bounds_of(counts))
         sums[:, 0] = tokens
         keys, rows = keys[places < 0], owners_of(counts)[places < 0]
-        addresses = rows * shards + keys % shards
+        addresses = keys % shards * len(ids) + rows
         order = np.argsort(addresses)
-        bounds = run_bounds(addresses[order])
-        rows, asked = np.divmod(addresses[order][bounds[:-1]], shards)
+        by_doc = run_bounds(addresses[order])
+        asked, rows = np.divmod(addresses[order][by_doc[:-1]], len(ids))
+        by_shard = run_bounds(asked)
+        entries = np.append(by_shard, len(rows) + len(ids))
         messages = {
-            "shard": np.concatenate([asked, ids % shards]),
-            "doc_id": np.concatenate([ids[rows], ids]),
-            "keys": as_lists(keys[order], np.pad(bounds, (0, len(ids)), "edge")),
-            "values": as_lists(sums.ravel(), np.pad(np.arange(len(ids) + 1) * width, (len(rows), 0))),
+            "shard": np.append(asked[by_shard[:-1]], ids[0] % shards),
+            "block": np.full(len(by_shard), ids[0]),
+            "ids": as_lists(np.append(ids[rows], ids), entries),
+            "counts": as_lists(np.pad(np.diff(by_doc), (0, len(ids))), entries),
+            "keys": as_lists(keys[order], np.append(by_doc[by_shard], len(keys))),
+            "values": as_lists(sums.ravel(), np.pad([sums.size], (len(by_shard), 0))),
         }
         return pa.record_batch(messages)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each shard, a row without a document, comes ahead of the questions that it is to answer."""
+        """Each shard, a row without a block, comes ahead of the questions that it is to answer."""
         index, known = pd.Index(np.empty(0, np.int64)), np.empty(0, np.int64)
         for batch in batches:
-            is_shard = batch["doc_id"].is_null().to_numpy(zero_copy_only=False)
+            is_shard = batch["block"].is_null().to_numpy(zero_copy_only=False)
             cuts = run_bounds(np.cumsum(is_shard))
             for start, end in zip(cuts, cuts[1:]):
                 if is_shard[start]:
                     index = pd.Index(batch["keys"][start].values.to_numpy())
                     known = batch["values"][start].values.to_numpy()
                 part = batch[start + is_shard[start] : end]
-                counts = part["keys"].value_lengths().to_numpy()
-                places = index.get_indexer(part["keys"].flatten().to_numpy())
-                sums = _sums(known.reshape(-1, width), places, bounds_of(counts))
-                sums[counts == 0] = part["values"].flatten().to_numpy().reshape(-1, width)
-                yield pa.record_batch([part["doc_id"], *map(pa.array, sums.T)], ["doc_id", "n_tokens", *weights])
-
-    questions = map_blocks(corpus.texts, ask, "shard long, doc_id long, keys array<long>, values array<long>")
-    questions = questions.withColumn("copy", F.pmod(F.hash("doc_id"), F.lit(copies)))
+                counts = _flat(part["counts"])
+                sums = _sums(known.reshape(-1, width), index.get_indexer(_flat(part["keys"])), bounds_of(counts))
+                sums[counts == 0] = _flat(part["values"]).reshape(-1, width)
+                per_row = bounds_of(part["ids"].value_lengths().to_numpy()) * width
+                yield part.select(["block", "ids"]).append_column("values", as_lists(sums.ravel(), per_row))
+
+    def add_up(answers: pa.Table) -> pa.Table:
+        ids, sums = _flat(answers["ids"]), _flat(answers["values"]).reshape(-1, width)
+        order = np.argsort(ids)
+        by_doc = run_bounds(ids[order])
+        tokens, *totals = row_sums(sums[order], by_doc).T
+        columns = [ids[order][by_doc[:-1]], tokens, *(total * _UNIT for total in totals)]
+        return pa.table(columns, ["doc_id", "n_tokens", *weights])
+
+    # Sorted, a task that is run again forms the same blocks, whatever order its rows arrive in.
+    questions = map_blocks(corpus.texts.sortWithinPartitions("doc_id"), ask, _QUESTION)
+    questions = questions.withColumn("copy", F.pmod(F.hash("block"), F.lit(copies)))
     messages = questions.unionByName(_shard_rows(rare, shards, copies), allowMissingColumns=True)
-    messages = messages.repartition("shard", "copy").sortWithinPartitions("shard", F.col("doc_id").isNotNull())
-    answers = messages.mapInArrow(answer, ", ".join(f"{name} long" for name in ["doc_id", "n_tokens", *weights]))
-    sums = ((F.sum(name) * _UNIT).alias(name) for name in weights)
-    return answers.groupBy("doc_id").agg(F.sum("n_tokens").alias("n_tokens"), *sums)
+    messages = messages.repartition("shard", "copy").sortWithinPartitions("shard", F.col("block").isNotNull())
+    answers = messages.mapInArrow(answer, "block long, ids array<long>, values array<long>")
+    schema = ", ".join(["doc_id long, n_tokens long", *(f"{name} double" for name in weights)])
+    return answers.groupBy("block").applyInArrow(add_up, schema)
+
+
+def _flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy()
 
 
 def _sums(values: np.ndarray, places: np.ndarray, bounds: np.ndarray) -> np.ndarray:
