@@ -29,7 +29,7 @@ SPLIT_ROWS, SPLIT_SHARDS = 100, 1.5
 PARTS_PER_SHARD = 16
 
 
-def assign_shards(docs: DataFrame, shards: int, importance: Sequence[float] = (1.0, 0.25, 0.05)) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int, importance: Sequence[float] = (1.0, 0.25, 0.01)) -> DataFrame:
     """Add to each row its `size` in bytes, its `shard`, and its `slot` there, which counts from 0 without gaps.
 
     `importance` weighs bytes, words and rows against each other where not all can be level. Rows with equal
