@@ -53,16 +53,22 @@ def test_junk_goes_and_unseen_clean_text_stays(spark, profiles):
 
     profile, counts = profiles[0], Counter(fresh[0][1].split())
     common = [counts[word] / 55 for word in profile.words]
-    shares = np.array([*common, 1 - sum(common)])
+    shares = np.array([*common, 0, 1 - sum(common)])
     assert found[100].word_distance == pytest.approx(jensen_shannon(shares, profile.word_shares))
 
 
-def test_a_third_of_junk_copies_does_not_bend_the_profile(spark):
+@pytest.mark.parametrize("junk", [JUNK[0], JUNK[2]], ids=["symbols", "menu"])
+def test_a_third_of_junk_copies_does_not_bend_the_profile(spark, junk):
     clean = [(n, prose(n, 200), None) for n in range(40)]
-    docs = documents(spark, clean + [(100 + n, JUNK[0], None) for n in range(20)])
+    docs = documents(spark, clean + [(100 + n, junk, None) for n in range(20)])
     assert_rows(apply_rules(docs, learn_profiles(docs)).where("kept").select("doc_id"), [(n,) for n in range(40)])
 
 
+def test_unlabelled_texts_of_mixed_languages_vouch_for_no_junk(spark):
+    docs = documents(spark, [*CLEAN, *((100 + n, text, None) for n, text, _ in CLEAN), (-1, JUNK[4], "aa")])
+    assert_rows(apply_rules(docs, learn_profiles(docs)).where("NOT kept").select("doc_id"), [(-1,)])
+
+
 def test_short_texts_and_unknown_languages_are_not_judged_by_their_words(spark, profiles):
     foreign = " ".join(word[::-1] + "x" for word in prose(1, 200).split())
     rows = [(0, "$$$ ###", "aa"), (1, foreign, "zz"), (2, foreign, None), (3, foreign, "aa")]

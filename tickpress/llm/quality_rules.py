@@ -6,8 +6,10 @@ own histograms are compared with the nearest profile by Jensen-Shannon distance,
 """
 
 import functools
+import string
 import sys
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickpress.llm.arrays import occurrences, owners_of, row_sums, scramble, sequence_hashes, shifted
+from tickpress.llm.arrays import as_lists, occurrences, owners_of, row_sums, scramble, sequence_hashes, shifted
 from tickpress.llm.corpus import spare_name
 from tickpress.llm.words import Words, count_words_by, per_text, readable, utf8
 
@@ -51,7 +53,7 @@ class Limits:
 
 
 class Profile(NamedTuple):
-    """A language's share of each of the `CLASSES`, and of each of its common `words` followed by all others."""
+    """A language's share of each of the `CLASSES`; and of its common `words`, of lone signs and of all other words."""
 
     lang: str
     class_shares: np.ndarray
@@ -64,37 +66,40 @@ def learn_profiles(
 ) -> list[Profile]:
     """Profile each `lang` that has `min_docs` texts of `min_words`; a null `lang` is the language `und`.
 
-    All documents count. Class shares are medians, which junk cannot move unless it is the majority. The
+    All documents count. Shares are medians over them, which junk cannot move unless it is the majority. The
     profiles go to every task, hence `max_languages`: the smallest languages beyond it go without.
     """
     lang = F.coalesce(readable(F.col("lang")), F.lit(UNLABELLED))
     texts, table = docs.select(lang.alias("lang"), readable(F.col("text")).alias("text")), _class_table()
-
-    def shares(block: pa.Array) -> pa.Array:
+    sizes = texts.groupBy("lang").count().where(F.col("count") >= min_docs).orderBy(F.desc("count"), "lang")
+    vocabularies = {row.lang: [] for row in sizes.take(max_languages)}
+    texts = texts.where(F.col("lang").isin(list(vocabularies)))
+    vocabularies |= _commonest_words(texts, common_words)
+    width = len(CLASSES) + common_words + 1
+
+    def measure(block: pa.Array, langs: pa.Array) -> pa.Array:
+        words, shares = Words(block, fold=True), np.zeros((len(block), width))
+        shares[:, : len(CLASSES)] = _shares(_class_counts(block, table))
+        names = langs.to_numpy(zero_copy_only=False)
+        present = list(set(names))
+        for name, histograms in zip(present, _word_histograms(words, [vocabularies[name] for name in present])):
+            own = names == name
+            shares[own, len(CLASSES) : len(CLASSES) + len(vocabularies[name]) + 1] = histograms[own, :-1]
         # With three decimals, an exact median needs at most 1,001 counters however large the language.
-        columns = _shares(_class_counts(block, table)).round(3).T
-        return pa.StructArray.from_arrays([Words(block).counts, *map(pa.array, columns)], ["n_words", *CLASSES])
-
-    schema = ", ".join(["n_words long", *(f"{name} double" for name in CLASSES)])
-    measured = texts.select("lang", per_text(shares, schema, F.col("text")).alias("shares")).select("lang", "shares.*")
-    languages = measured.where(F.col("n_words") >= min_words).groupBy("lang")
-    languages = languages.agg(F.count("*").alias("docs"), F.array(*map(F.median, CLASSES)).alias("medians"))
-    largest = languages.where(F.col("docs") >= min_docs).orderBy(F.desc("docs"), "lang").limit(max_languages)
-    medians = {row.lang: row.medians for row in largest.collect()}
+        rounded = as_lists(shares.round(3).ravel(), np.arange(len(block) + 1) * width)
+        return pa.StructArray.from_arrays([words.counts, rounded], ["n_words", "shares"])
 
-    uses = count_words_by(texts.where(F.col("lang").isin(list(medians))), "lang")
-    # The null word of each language holds its total, and so ranks first.
-    uses = uses.groupingSets([["lang", "word"], ["lang"]], "lang", "word").agg(F.sum("uses").alias("uses"))
-    ranked = uses.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("uses"), "word")))
-    commonest = sorted(ranked.where(F.col("rank") <= common_words + 1).collect(), key=lambda row: row.rank)
+    measures = per_text(measure, "n_words long, shares array<double>", F.col("text"), F.col("lang"))
+    measured = texts.select("lang", measures.alias("own")).where(F.col("own.n_words") >= max(min_words, 1))
+    medians = F.array(*(F.median(F.col("own.shares")[place]) for place in range(width))).alias("medians")
+    languages = measured.groupBy("lang").agg(medians, F.count("*").alias("docs")).where(F.col("docs") >= min_docs)
 
-    def profile(name: str) -> Profile:
-        total, *rows = (row for row in commonest if row.lang == name)
-        counts = [row.uses for row in rows]
-        word_shares = _shares(np.array([*counts, total.uses - sum(counts)]))
-        return Profile(name, _shares(np.array(medians[name])), [row.word for row in rows], word_shares)
+    def profile(name: str, shares: list[float]) -> Profile:
+        classes, common = shares[: len(CLASSES)], shares[len(CLASSES) :][: len(vocabularies[name]) + 1]
+        word_shares = np.array([*common, max(1 - sum(common), 0)])
+        return Profile(name, _shares(np.array(classes)), vocabularies[name], _shares(word_shares))
 
-    return [profile(name) for name in sorted(medians)]
+    return [profile(row.lang, row.medians) for row in sorted(languages.collect())]
 
 
 def apply_rules(docs: DataFrame, profiles: list[Profile], limits: Limits = Limits()) -> DataFrame:
@@ -153,8 +158,12 @@ def _divergence(texts: pa.Array, langs: pa.Array, classes: np.ndarray, profiles:
         return pa.nulls(len(texts), pa.string()), unknown, unknown, np.zeros(len(texts), bool)
     words, names = Words(texts, fold=True), pa.array([profile.lang for profile in profiles])
     by_chars = np.array([jensen_shannon(_shares(classes), profile.class_shares) for profile in profiles])
-    by_words = np.array(list(_word_distances(words, profiles)))
-    nearest, rows, n_chars = np.argmin(by_chars + by_words, axis=0), np.arange(len(texts)), classes.sum(axis=1)
+    histograms = _word_histograms(words, [profile.words for profile in profiles])
+    by_words = np.array([jensen_shannon(own, profile.word_shares) for own, profile in zip(histograms, profiles)])
+    # The profile of unlabelled texts may blur several languages, so it vouches for no labelled one.
+    barred = np.outer([profile.lang == UNLABELLED for profile in profiles], np.asarray(langs.is_valid()))
+    nearest = np.where(barred, np.inf, by_chars + by_words).argmin(axis=0)
+    rows, n_chars = np.arange(len(texts)), classes.sum(axis=1)
     profiled = pc.is_in(langs.fill_null(UNLABELLED), names).to_numpy(zero_copy_only=False)
     by_chars = np.where(n_chars >= limits.min_chars_to_compare, by_chars[nearest, rows], np.nan)
     by_words = np.where(profiled & (words.counts >= limits.min_words_to_compare), by_words[nearest, rows], np.nan)
@@ -169,18 +178,31 @@ def _divergence(texts: pa.Array, langs: pa.Array, classes: np.ndarray, profiles:
     return names.take(pa.array(nearest, mask=np.isnan(by_chars) & np.isnan(by_words))), by_chars, by_words, diverges
 
 
-def _word_distances(words: Words, profiles: list[Profile]):
-    """For each profile, the distance of every text's histogram over that profile's words."""
-    vocabularies = [pa.array(Words(pa.array(profile.words, pa.string())).hashes()) for profile in profiles]
+def _commonest_words(texts: DataFrame, count: int) -> dict[str, list[str]]:
+    uses = count_words_by(texts, "lang").groupBy("lang", "word").agg(F.sum("uses").alias("uses"))
+    uses = uses.where(~F.col("word").isin(list(string.punctuation)))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("uses"), "word")).alias("rank")
+    vocabularies = {}
+    for lang, _, word in sorted(uses.select("lang", rank, "word").where(F.col("rank") <= count).collect()):
+        vocabularies.setdefault(lang, []).append(word)
+    return vocabularies
+
+
+def _word_histograms(words: Words, vocabularies: list[list[str]]) -> Iterator[np.ndarray]:
+    """For each vocabulary, every text's share of each of its words, of signs that stand alone, and of the rest."""
+    listed = [pa.array(Words(pa.array(vocabulary, pa.string())).hashes()) for vocabulary in vocabularies]
     hashes = words.hashes()
-    common = pc.is_in(hashes, pa.concat_arrays(vocabularies)).to_numpy(zero_copy_only=False)
+    common = pc.is_in(hashes, pa.concat_arrays(listed)).to_numpy(zero_copy_only=False)
     hashes, rows = hashes[common], owners_of(words.counts)[common]
-    for profile, vocabulary in zip(profiles, vocabularies):
-        bins = len(vocabulary) + 1
+    is_single = words.ends - words.starts == 1
+    is_sign = np.isin(np.frombuffer(words.data, np.uint8)[words.starts], list(string.punctuation.encode()))
+    for vocabulary in listed:
+        bins = len(vocabulary) + 2
         found = pc.index_in(hashes, vocabulary).fill_null(bins - 1).to_numpy()
         counts = np.bincount(rows * bins + found, minlength=len(words.counts) * bins).reshape(-1, bins)
+        counts[:, -2] = row_sums(is_single & is_sign, words.bounds)
         counts[:, -1] = words.counts - counts[:, :-1].sum(axis=1)
-        yield jensen_shannon(_shares(counts), profile.word_shares)
+        yield _shares(counts)
 
 
 def _shares(counts: np.ndarray) -> np.ndarray:
