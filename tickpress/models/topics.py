@@ -29,23 +29,23 @@ _PASSES, _SPARE_DIRECTIONS = 6, 8
 
 
 def telling_words(articles: DataFrame, excluded: DataFrame) -> DataFrame:
-    """Each `article_no` with its distinct `words`, one `word` a row, and a `weight` that grows with its rarity.
+    """Each `text_id` with its distinct `words`, one `word` a row, and a `weight` that grows with its rarity.
 
     Left out are the commonest words, any `word` of `excluded`, and those that link an article to no other.
     """
-    total, uses = articles.count(), articles.select("article_no", F.explode(F.array_distinct("words")).alias("word"))
+    total, uses = articles.count(), articles.select("text_id", F.explode(F.array_distinct("words")).alias("word"))
     counts = uses.groupBy("word").count().where(F.col("count").between(2, _COMMON_SHARE * total))
     weights = counts.join(excluded, "word", "left_anti").select("word", F.log(total / F.col("count")).alias("weight"))
     return join_summary(uses, weights, ["word"])
 
 
 def assign_topics(uses: DataFrame, count: int, seed: int = 1) -> DataFrame:
-    """Learn up to `count` themes from `telling_words`, and give each `article_no` its `topic_no`, counted from 1."""
+    """Learn up to `count` themes from `telling_words`, and give each `text_id` its `topic_no`, counted from 1."""
     entry = F.struct(F.pmod(F.xxhash64("word"), F.lit(FEATURES)).alias("feature"), "weight")
-    vectors = materialize(uses.groupBy("article_no").agg(F.sort_array(F.collect_list(entry)).alias("entries")))
+    vectors = materialize(uses.groupBy("text_id").agg(F.sort_array(F.collect_list(entry)).alias("entries")))
     total = vectors.count()
     if not total:
-        return vectors.select("article_no", F.lit(0).alias("topic_no"))
+        return vectors.select("text_id", F.lit(0).alias("topic_no"))
     project = _principal_projection(vectors, total, count, seed)
 
     def direction(entries: pa.Array) -> pa.Array:
@@ -54,14 +54,14 @@ def assign_topics(uses: DataFrame, count: int, seed: int = 1) -> DataFrame:
         return pa.FixedSizeListArray.from_arrays(points.ravel(), points.shape[1]).cast(pa.list_(pa.float64()))
 
     point = F.arrow_udf(direction, "array<double>")("entries").alias("point")
-    points = materialize(vectors.select("article_no", point)).withColumn("features", array_to_vector("point"))
+    points = materialize(vectors.select("text_id", point)).withColumn("features", array_to_vector("point"))
     clustered = KMeans(k=count, seed=seed, tol=0.01, initSteps=3).fit(points).transform(points)
-    return materialize(clustered.select("article_no", (F.col("prediction") + 1).alias("topic_no")))
+    return materialize(clustered.select("text_id", (F.col("prediction") + 1).alias("topic_no")))
 
 
 def topic_labels(uses: DataFrame, topics: DataFrame) -> DataFrame:
     """Each theme's `top_words`: those that many of its articles use, and few others."""
-    counts = uses.join(topics, "article_no").groupBy("word", "topic_no").count()
+    counts = uses.join(topics, "text_id").groupBy("word", "topic_no").count()
     scored = counts.withColumn("merit", F.col("count") ** 2 / F.sum("count").over(Window.partitionBy("word")))
     place = F.row_number().over(Window.partitionBy("topic_no").orderBy(F.desc("merit"), "word"))
     best = scored.withColumn("place", place).where(F.col("place") <= _LABEL_WORDS)
@@ -75,8 +75,8 @@ def company_topics(articles: DataFrame, topics: DataFrame, labels: DataFrame, al
     Theme 0 holds the articles without a telling word.
     """
     totals = (
-        articles.select("article_no", "sentiment", F.explode("mentioned").alias("company_alias"))
-        .join(topics, "article_no", "left")
+        articles.select("text_id", "sentiment", F.explode("mentioned").alias("company_alias"))
+        .join(topics, "text_id", "left")
         .groupBy("company_alias", F.coalesce("topic_no", F.lit(0)).alias("topic_no"))
         .agg(F.count("*").alias("article_count"), F.avg("sentiment").alias("mean_sentiment"))
     )

@@ -10,6 +10,7 @@ from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickpress.functions.expressions import digest
 from tickpress.functions.text import words
 from tickpress.functions.times import moment
 from tickpress.models.direction import direction_quality, fit_direction, labelled_days, predict_direction
@@ -46,15 +47,16 @@ def discover_topics(
 ) -> DataFrame:
     """Learn `count` themes from all articles, and return each company's coverage and tone by theme.
 
-    Company names and words of praise or blame take no part, or they would become the themes.
+    Company names and words of praise or blame take no part, or they would become the themes. Reprints
+    count once in learning, or one widely carried story would become a theme too.
     """
     texts = cleaned(distinct_articles(items.where(F.isnotnull("description"))))
     scored = lexicon.score_words(matcher.tag(texts))
-    number = F.monotonically_increasing_id().alias("article_no")
-    articles = materialize(scored.select(number, "mentioned", "sentiment", words(F.col("description")).alias("words")))
+    worded = scored.select("mentioned", "sentiment", words(F.col("description")).alias("words"))
+    articles = materialize(worded.withColumn("text_id", digest(F.array_join("words", " "))))
     names = matcher.patterns.select(F.explode(words(F.col("name_pattern"))).alias("word"))
     charged = lexicon.entries.where(F.col("polarity") != 0).select("word")
-    uses = telling_words(articles, names.union(charged))
+    uses = telling_words(materialize(articles.select("text_id", "words").distinct()), names.union(charged))
     topics = assign_topics(uses, count)
     return company_topics(articles, topics, topic_labels(uses, topics), aliases)
 
