@@ -1,11 +1,17 @@
 """The queries on the sample data: against SQL where the result is exact, and against the labels elsewhere."""
 
+import zlib
+
 import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
+from tests.llm.support import by_id, split
 from tests.support import assert_rows
 from tickpress.llm import queries, queries_sql
+from tickpress.llm.tokens import tokenizer_file
 
 
 def share(rows, condition):
@@ -38,3 +44,42 @@ def test_the_filters_agree_with_the_labels(spark, data_root, query, length, caug
     judged = query(spark, f"{data_root}/sf0.01").join(labels, "doc_id").where(F.col(length) > 50)
     assert share(judged.where("quality = 1"), "kept") > 0.99
     assert share(judged.where("quality = 0"), "NOT kept") > caught
+
+
+@pytest.fixture(scope="module")
+def sample(spark, data_root):
+    """The smallest data folder, and its texts by id."""
+    folder = f"{data_root}/sf0.001"
+    return folder, {number: row.text for number, row in by_id(queries.read_documents(spark, folder)).items()}
+
+
+def test_the_mix_is_as_large_as_the_corpus(spark, sample):
+    folder, texts = sample
+    found = by_id(queries.source_mix(spark, folder))
+    assert {number: row.size for number, row in found.items()} == {n: len(split(text)) for n, text in texts.items()}
+    sources = {row.source for row in found.values()}
+    assert abs(sum(row.taken - row.size for row in found.values())) <= len(sources) / 2
+
+
+def test_every_document_has_a_slot_and_its_checksum(spark, sample):
+    folder, texts = sample
+    found = by_id(queries.balanced_shards(spark, folder))
+    assert {n: row.text_crc32 for n, row in found.items()} == {n: zlib.crc32(t.encode()) for n, t in texts.items()}
+    assert {row.shard for row in found.values()} == set(range(24))
+
+
+def test_a_fifth_of_the_documents_is_held_out_from_the_scorer(spark, sample):
+    folder, texts = sample
+    training = {number for number in texts if zlib.crc32(str(number).encode()) % 5 != 1}
+    tokens = sum(len(split(texts[number])) + 1 for number in training)
+    scores = queries.lattice_scores(spark, folder).select("doc_id", "held_out", "train_tokens")
+    assert_rows(scores, [(number, number not in training, tokens) for number in texts])
+
+
+def test_packed_pieces_have_the_checksums_of_their_tokens(spark, sample):
+    folder, texts = sample
+    tokenizer, expected = Tokenizer.from_file(str(tokenizer_file(queries.PACKING_TOKENIZER))), []
+    for number, text in texts.items():
+        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], "<u4")
+        expected += [(number, zlib.crc32(ids[max(end - 1024, 0) : end])) for end in range(len(ids), 0, -1024)]
+    assert_rows(queries.packed_sequences(spark, folder).select("doc_id", "ids_crc32"), expected)
