@@ -4,12 +4,13 @@ Consumers know a file by its path, and let the greatest name win where files dis
 the time of the poll behind it, follows from the content, and is never written to a second time.
 """
 
+from typing import BinaryIO
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickpress import files, schemas
+from tickpress import files, mounted, schemas
 from tickpress.operators.shaping import join_summary
 from tickpress.session import settings
 from tickpress.sinks.partitions import PARALLEL_WRITE
@@ -18,6 +19,8 @@ from tickpress.sources.landing import company_folder
 # Landing files are read whole, so a busy company's load is split into files of a few megabytes.
 TICKS_PER_FILE = 100_000
 
+_HEADER_LINE = ",".join(schemas.CSV_HEADER.values()).encode() + b"\n"
+
 
 def time_in_name(time: Column) -> Column:
     """A time as text that sorts like it, without the colons that some file systems refuse."""
@@ -38,7 +41,12 @@ def stage_landing_files(ticks: DataFrame, keys: list[str], name: Column, stage:
     cells = (F.col(column).cast("string").alias(header) for column, header in schemas.CSV_HEADER.items())
     lines = named.repartition("file").sortWithinPartitions("file", *schemas.CSV_HEADER).select(*cells, "file")
     with settings(ticks.sparkSession, PARALLEL_WRITE):
-        lines.write.options(**files.NO_CHECKSUM_FILES).partitionBy("file").csv(stage, header=True)
+        if mounted.mounted_path(ticks.sparkSession, stage):
+            # Cells are times and numbers, so none needs quotes.
+            line = F.array_join(F.array(*schemas.CSV_HEADER.values()), ",", null_replacement="")
+            mounted.stage_files(lines.select("file", line.alias("line")), stage, _write_csv)
+        else:
+            lines.write.options(**files.NO_CHECKSUM_FILES).partitionBy("file").csv(stage, header=True)
 
 
 def release_landing_files(spark: SparkSession, stage: str, folder: str) -> None:
@@ -47,4 +55,13 @@ def release_landing_files(spark: SparkSession, stage: str, folder: str) -> None:
     def final_path(staged: str) -> str:
         return unquote(staged.partition("/")[0].removeprefix("file="))
 
-    files.move_new(spark, stage, folder, 2, final_path)
+    if mounted.is_staged(spark, stage):
+        mounted.release_files(spark, stage, folder)
+    else:
+        files.move_new(spark, stage, folder, 2, final_path)
+
+
+def _write_csv(batches: mounted.Batches, stream: BinaryIO) -> None:
+    stream.write(_HEADER_LINE)
+    for batch in batches:
+        stream.write("\n".join(batch["line"].to_pylist()).encode() + b"\n")
