@@ -86,3 +86,40 @@ def test_a_release_replaces_nothing_and_can_be_repeated(spark, tmp_path):
     for _ in range(2):
         mounted.release_files(spark, stage, f"{tmp_path}/landed")
         assert contents(tmp_path / "landed") == {"A/1.csv": b"old", "B/1.csv": b"new"}
+
+
+@contextmanager
+def no_task_per_company(spark):
+    """Fail if a stage that runs within the block has as many tasks as there are companies."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    first_job = context.dagScheduler().numTotalJobs()
+    yield
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+    assert max(tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds) < len(COMPANIES)
+
+
+def test_syncing_takes_no_task_per_company(spark, quotes, tmp_path):
+    places = [f"{tmp_path}/{name}" for name in ("marks", "landing", "history", "bad")]
+    with no_task_per_company(spark):
+        chains.sync_history(quotes, day(10), *places, Run(f"{tmp_path}/run"))
+    assert_rows(spark.read.parquet(places[2]).select("company"), zip(COMPANIES))
+
+
+def test_tasks_find_the_files_that_the_text_reader_would(spark, tmp_path):
+    wanted = ["online/A/1.csv", "history/company=A%2FB/a b+c.csv", "history/_k=v/1.csv", "online/A/deep/er/1.csv"]
+    skipped = ["online/_pending/1/1.csv", "online/A/.1.csv", "online/A/_1.csv", "online/A/1.csv.tmp"]
+    for name in [*wanted, *skipped]:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        # Broken UTF-8, made up for the test.
+        (tmp_path / name).write_bytes(b"Time\r\n\xff" + name.encode())
+    (tmp_path / "online" / "A" / "empty.csv").touch()
+
+    def read():
+        return read_landing_folder(spark, f"{tmp_path}/").withColumn("file_text", F.hex("file_text"))
+
+    with unmounted():
+        expected = read().collect()
+    found = read()
+    assert_rows(found, expected)
+    assert len(expected) == len(wanted) and not any(name.endswith(".csv") for name in found.inputFiles())

@@ -29,7 +29,7 @@ from tickpress.plans.market import FIRST_TRADE_DATE
 from tickpress.plans.messages import write_decoded
 from tickpress.plans.rebuild import rebuild
 from tickpress.queries import catalogue
-from tickpress.session import materialize
+from tickpress.session import materialize, reading_small_files
 from tickpress.sinks.tables import open_table, read_stored
 from tickpress.sources.config import read_dictionary, read_feed_lines, read_tickers
 from tickpress.sources.landing import read_landing_folder, stream_landing_folder
@@ -400,7 +400,8 @@ def stream_archive(spark: SparkSession, source: MessageSource, output: str, erro
 @command
 def stream_landing(spark: SparkSession, landing: str, output: str, errors: str, run: Run) -> None:
     """Watch the landing folder and append each new file to a tick history."""
-    run_to_end(start_landing_watch(stream_landing_folder(spark, landing), output, errors, run))
+    with reading_small_files(spark):
+        run_to_end(start_landing_watch(stream_landing_folder(spark, landing), output, errors, run))
 
 
 @command

@@ -1,4 +1,4 @@
-"""Writing very many small files in tasks, on a file system that every executor has mounted.
+"""Writing, listing and reading very many small files in tasks, on a file system that every executor has mounted.
 
 Spark's own sources cost milliseconds for each file there: without its native library, Hadoop starts a process
 for every file and folder that it makes. They also send the driver an entry for each. Here files are rows of a
@@ -10,6 +10,7 @@ import os
 import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from operator import itemgetter
 from typing import BinaryIO
 
@@ -17,8 +18,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickpress import files
+from tickpress.session import materialize
 
 # Task code travels with the task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -26,7 +29,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Batches = Iterator[pa.RecordBatch]
 
 _MANIFEST = "staged string, file string"
+_ENTRIES = "path binary, is_folder boolean, size long"
 _ROWS_PER_BATCH = 10_000
+_BYTES_PER_BATCH = 4 << 20
+_BYTES_PER_TASK = 32 << 20
 
 
 def mounted_path(spark: SparkSession, path: str) -> str | None:
@@ -86,6 +92,54 @@ def release_files(spark: SparkSession, stage: str, folder: str) -> None:
     manifest.mapInArrow(move, _MANIFEST).write.format("noop").mode("append").save()
 
 
+def list_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+    """The `path` and `size` of the files with this suffix, at any depth, that are neither hidden nor empty."""
+
+    def entries(path: bytes, recursive: bool) -> Iterator[dict]:
+        for entry in os.scandir(path):
+            if entry.name.startswith(b".") or (entry.name.startswith(b"_") and b"=" not in entry.name):
+                continue
+            if entry.is_dir() and recursive:
+                yield from entries(entry.path, recursive)
+            elif entry.is_dir():
+                yield {"path": entry.path, "is_folder": True, "size": 0}
+            elif entry.name.endswith(suffix.encode()) and entry.is_file():
+                yield {"path": entry.path, "is_folder": False, "size": entry.stat().st_size}
+
+    def descend(batches: Batches, recursive: bool) -> Batches:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        below = (entries(row["path"], recursive) if row["is_folder"] else [row] for row in rows)
+        return _as_batches(itertools.chain.from_iterable(below))
+
+    root = F.lit(mounted_path(spark, folder)).cast("binary")
+    found = spark.range(1, numPartitions=1).select(root.alias("path"), F.lit(True).alias("is_folder"))
+    # What the two top levels hold is dealt out, so that the folders below are searched in parallel.
+    for _ in range(2):
+        found = found.mapInArrow(partial(descend, recursive=False), _ENTRIES)
+        found = found.repartition(spark.sparkContext.defaultParallelism, "path")
+    return found.mapInArrow(partial(descend, recursive=True), _ENTRIES).where("size > 0").select("path", "size")
+
+
+def read_files(listing: DataFrame) -> DataFrame:
+    """The `path` and `content` of those files of `list_files` that are there now. Each use reads them anew."""
+
+    def read(batches: Batches) -> Batches:
+        held, size = [], 0
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            with open(path, "rb") as stream:
+                held.append({"path": path, "content": stream.read()})
+                size += stream.tell()
+            if size >= _BYTES_PER_BATCH:
+                yield from _as_batches(held)
+                held, size = [], 0
+        yield from _as_batches(held)
+
+    listing = materialize(listing.select("path", "size"))
+    total = listing.agg(F.sum("size")).first()[0] or 0
+    tasks = max(listing.sparkSession.sparkContext.defaultParallelism, total // _BYTES_PER_TASK)
+    return listing.select("path").repartition(tasks, "path").mapInArrow(read, "path binary, content binary")
+
+
 def _runs(batches: Batches) -> Iterator[tuple[str, pa.RecordBatch]]:
     """Each value of `file` with its other columns, once for every batch that it reaches into."""
     for batch in batches:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tickpress.plans import articles, loaders, market
 from tickpress.plans import landing as writers
-from tickpress.session import materialize
+from tickpress.session import materialize, reading_small_files
 from tickpress.sources.landing import read_landing_folder, stream_landing_folder
 from tickpress.sources.messages import MessageSink
 from tickpress.streaming.landing import start_landing_watch, start_publishing
@@ -35,7 +35,8 @@ def sync_history(
     """
     spark = quotes.sparkSession
     loaders.load_increment(quotes, state, landing)
-    run_to_end(start_landing_watch(stream_landing_folder(spark, f"{landing}/online"), history, quarantine, run))
+    with reading_small_files(spark):
+        run_to_end(start_landing_watch(stream_landing_folder(spark, f"{landing}/online"), history, quarantine, run))
     loaders.backfill(quotes, run_date, loaders.backfill_state(spark, state), landing)
     writers.ingest(writers.files_to_load(spark, f"{landing}/history", history, merging=False), history, quarantine)
     writers.merge_into_history(writers.files_to_load(spark, landing, history, merging=True), history)

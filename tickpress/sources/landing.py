@@ -1,9 +1,13 @@
 """Reading a landing folder as one row per file: `file_path`, `file_text` and `company`."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickpress import mounted
 from tickpress.files import NO_CHECKSUM_FILES
+from tickpress.session import reading_small_files
 
 _OPTIONS = {"wholetext": "true", "recursiveFileLookup": "true", "pathGlobFilter": "*.csv", **NO_CHECKSUM_FILES}
 _ENCODED = "company="
@@ -13,22 +17,39 @@ def read_landing_folder(spark: SparkSession, root: str, known: DataFrame | None
     """Read the finished CSV files under `root`, which is or holds the folders `history` and `online`.
 
     Given the `file_path`s that are `known`, files older than the oldest other one are not even opened.
+    A mounted folder is listed by tasks, so that the driver hears of none of its files.
     """
+    if os.path.isdir(mounted.mounted_path(spark, root) or ""):
+        return _as_files(_mounted_texts(spark, root, known))
+    with reading_small_files(spark):
+        return _as_files(_named(_hadoop_texts(spark, root, known)))
+
+
+def _mounted_texts(spark: SparkSession, root: str, known: DataFrame | None) -> DataFrame:
+    listing, name = mounted.list_files(spark, root, ".csv"), F.substring_index(F.col("path").cast("string"), "/", -3)
+    if known is not None:
+        listing = listing.withColumn("file_path", name).join(known, "file_path", "left_anti")
+    text = F.col("content").cast("string")
+    return mounted.read_files(listing).select(name.alias("file_path"), text.alias("file_text"))
+
+
+def _hadoop_texts(spark: SparkSession, root: str, known: DataFrame | None) -> DataFrame:
     texts, modified = spark.read.format("text").options(**_OPTIONS).load(root), "_metadata.file_modification_time"
     if known is not None:
         listing = spark.read.format("binaryFile").options(**_OPTIONS).load(root)
         new = listing.select(_file_path(), F.unix_micros(modified).alias("time")).join(known, "file_path", "left_anti")
         oldest = F.lit(new.agg(F.min("time")).first()[0]).cast("long")
         texts = texts.where(F.col(modified) >= F.timestamp_micros(oldest))
-    return _as_files(texts)
+    return texts
 
 
 def stream_landing_folder(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read the finished CSV files under `root` as they appear."""
+    """Read the finished CSV files under `root` as they appear. Best run within `reading_small_files`."""
     reader = spark.readStream.format("text").options(**_OPTIONS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_files(reader.load(root))
+    with reading_small_files(spark):
+        return _as_files(_named(reader.load(root)))
 
 
 def company_folder(company: Column) -> Column:
@@ -43,9 +64,12 @@ def _file_path() -> Column:
     return F.try_url_decode(address).alias("file_path")
 
 
-def _as_files(texts: DataFrame) -> DataFrame:
+def _named(texts: DataFrame) -> DataFrame:
+    return texts.select(_file_path(), F.col("value").alias("file_text"))
+
+
+def _as_files(named: DataFrame) -> DataFrame:
     """The company is decoded after the path has been split, as it may hold a slash."""
-    named = texts.select(_file_path(), F.col("value").alias("file_text"))
     folder = F.split_part("file_path", F.lit("/"), F.lit(2))
     decoded = F.when(folder.startswith(_ENCODED), F.try_url_decode(F.substr(folder, F.lit(len(_ENCODED) + 1))))
     return named.withColumn("company", F.coalesce(decoded, folder))
