@@ -123,3 +123,30 @@ def test_tasks_find_the_files_that_the_text_reader_would(spark, tmp_path):
     found = read()
     assert_rows(found, expected)
     assert len(expected) == len(wanted) and not any(name.endswith(".csv") for name in found.inputFiles())
+
+
+def assert_small_partitions_come_back(spark, location):
+    stored = open_table(spark, location, ["day", "code"], small_partitions=True)
+    rows = [(1, day(1), code) for code in [*ODD_COMPANIES, None]] + [(number, None, "a") for number in range(500)]
+    for content in (rows, rows[:2], []):
+        with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "60"}):
+            stored.overwrite(frame(spark, "amount bigint, day date, code string", content))
+        assert_rows(stored.read(), content)
+    stored.overwrite(frame(spark, "amount bigint, day date, code string", rows))
+    changed = [(amount + 1, *partition) for amount, *partition in rows]
+    stored.replace_partitions(frame(spark, "amount bigint, day date, code string", changed))
+    assert_rows(stored.read(), changed)
+
+
+def test_small_partitions_in_the_catalog_come_back_and_can_be_replaced(spark):
+    assert_small_partitions_come_back(spark, "small_amounts")
+
+
+def test_a_joined_table_in_the_catalog_takes_no_task_per_company(spark, rules, tmp_path):
+    ticks = table(spark, "tick_history", [tick("10:00", company=name) for name in ["A", *COMPANIES]])
+    enriched = enriched_articles(table(spark, "rss_items", [item("Alpha")]), rules.matcher, rules.scorer)
+    with no_task_per_company(spark):
+        joined = market.write_joined(ticks, enriched, rules.aliases, "many_bars")
+        market.write_aggregates(joined.read(), f"{tmp_path}/media", f"{tmp_path}/financial")
+    assert spark.sql("SHOW PARTITIONS many_bars").count() == len(COMPANIES) + 1
+    assert_rows(spark.read.parquet(f"{tmp_path}/financial").select("company"), zip(["A", *COMPANIES]))

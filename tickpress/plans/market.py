@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickpress.functions.expressions import among
 from tickpress.operators.bars import daily_bars, price_spreads
 from tickpress.operators.market_news import NewsRules, bars_with_articles, company_days, media_aggregates, media_market
-from tickpress.session import cached, materialize
+from tickpress.session import cached, materialize, reading_small_files
 from tickpress.sinks.partitions import partition_values
 from tickpress.sinks.tables import Table, open_table
 
@@ -18,7 +18,7 @@ FIRST_TRADE_DATE = dt.date(2024, 1, 8)
 
 def joined_table(spark: SparkSession, location: str) -> Table:
     """The table of bars with articles, partitioned by copies of date and company, so that files keep both."""
-    return open_table(spark, location, ["partition_by_date", "partition_by_company"])
+    return open_table(spark, location, ["partition_by_date", "partition_by_company"], small_partitions=True)
 
 
 def aggregate_table(spark: SparkSession, location: str) -> Table:
@@ -41,7 +41,8 @@ def write_joined(
     """
     table = joined_table(ticks.sparkSession, output)
     articles = enriched.where(F.col("feed_day") >= since)
-    table.overwrite(_joined_rows(daily_bars(ticks, since), articles, aliases, pool_newsless))
+    with reading_small_files(ticks.sparkSession):
+        table.overwrite(_joined_rows(daily_bars(ticks, since), articles, aliases, pool_newsless))
     return table
 
 
@@ -68,7 +69,8 @@ def write_joined_days(
 
 def write_aggregates(joined: DataFrame, media: str, financial: str) -> None:
     """Replace the media and the financial aggregate table, in one reading of the joined table."""
-    days = materialize(company_days(joined))
+    with reading_small_files(joined.sparkSession):
+        days = materialize(company_days(joined))
     aggregate_table(joined.sparkSession, media).overwrite(media_aggregates(days))
     aggregate_table(joined.sparkSession, financial).overwrite(price_spreads(days))
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickpress import files
+from tickpress import files, mounted
 from tickpress.functions.expressions import among, quoted
 from tickpress.operators.shaping import rows_if_few, with_matches, without_matches
 from tickpress.session import cached, settings
@@ -23,6 +23,7 @@ from tickpress.sinks.partitions import (
     listing_settings,
     partition_values,
     restore_empty_texts,
+    staged_partitions,
     write_folder,
 )
 from tickpress.sources.tables import conform, is_path, read_table
@@ -40,13 +41,15 @@ class FolderTable:
     `_table.json` records the columns after each write, so that an empty table stays readable and
     partition columns keep their types and places. A folder that holds anything but a table with the
     same partitioning is never written to. The `lookup` column gets Parquet's Bloom filters, so that a
-    search for a few of its values skips most files.
+    search for a few of its values skips most files. With `small_partitions`, a table in a mounted
+    folder is overwritten by tasks that make the files themselves, at a fraction of the cost for each.
     """
 
     spark: SparkSession
     path: str
     partition_by: tuple[str, ...] = ()
     lookup: str | None = None
+    small_partitions: bool = False
 
     def side_table(self, name: str, partition_by: tuple[str, ...], lookup: str | None = None) -> "FolderTable":
         """A table for this one's bookkeeping. It lies in its folder, where readers do not see it."""
@@ -272,11 +275,15 @@ SideRows = tuple[FolderTable, DataFrame]
 
 @dataclass(frozen=True)
 class CatalogTable:
-    """A managed Parquet table in the session's catalog, such as a Hive metastore."""
+    """A managed Parquet table in the session's catalog, such as a Hive metastore.
+
+    `small_partitions` is as in `FolderTable`.
+    """
 
     spark: SparkSession
     name: str
     partition_by: tuple[str, ...] = ()
+    small_partitions: bool = False
 
     def exists(self) -> bool:
         """Whether the catalog knows the table."""
@@ -332,10 +339,30 @@ class CatalogTable:
             self.spark.sql(statement, rows=arrange(self._aligned(rows).drop(first), rest))
 
     def _save(self, rows: DataFrame) -> None:
+        if self.small_partitions and mounted.mounted_path(self.spark, self._database_folder()):
+            self._save_in_tasks(rows)
+        else:
+            self._create(rows)
+
+    def _create(self, rows: DataFrame) -> None:
         writer = arrange(rows, self.partition_by).write
-        with settings(self.spark, PARALLEL_WRITE):
+        with settings(self.spark, PARALLEL_WRITE | listing_settings(self.spark, self.partition_by)):
             writer.saveAsTable(self.name, "parquet", "overwrite", list(self.partition_by) or None)
 
+    def _save_in_tasks(self, rows: DataFrame) -> None:
+        with staged_partitions(rows, self._database_folder(), self.partition_by) as stage:
+            self._create(rows.limit(0))
+            details = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()}
+            mounted.release_files(self.spark, stage, details["Location"])
+        # Only a Hive metastore has a use for each partition's file count, which takes another listing.
+        is_hive = self.spark.conf.get("spark.sql.catalogImplementation") == "hive"
+        with settings(self.spark, {} if is_hive else {"spark.sql.hive.gatherFastStats": "false"}):
+            self.spark.catalog.recoverPartitions(self.name)
+
+    def _database_folder(self) -> str:
+        database = self.name.rpartition(".")[0] or self.spark.catalog.currentDatabase()
+        return self.spark.catalog.getDatabase(database).locationUri
+
     def _journal(self) -> Journal:
         full_name = self.name if "." in self.name else f"{self.spark.catalog.currentDatabase()}.{self.name}"
         folder = f"{self.spark.conf.get('spark.sql.warehouse.dir')}/_pending/{full_name.lower()}"
@@ -355,10 +382,12 @@ class CatalogTable:
 Table = FolderTable | CatalogTable
 
 
-def open_table(spark: SparkSession, location: str, partition_by: Sequence[str] = ()) -> Table:
+def open_table(
+    spark: SparkSession, location: str, partition_by: Sequence[str] = (), small_partitions: bool = False
+) -> Table:
     """The table at a path, or in the catalog if the location has no slash."""
     kind = FolderTable if is_path(location) else CatalogTable
-    return kind(spark, location, tuple(partition_by))
+    return kind(spark, location, tuple(partition_by), small_partitions=small_partitions)
 
 
 def read_stored(spark: SparkSession, location: str, columns: Mapping[str, str]) -> DataFrame:
