@@ -150,3 +150,10 @@ def test_a_joined_table_in_the_catalog_takes_no_task_per_company(spark, rules, t
         market.write_aggregates(joined.read(), f"{tmp_path}/media", f"{tmp_path}/financial")
     assert spark.sql("SHOW PARTITIONS many_bars").count() == len(COMPANIES) + 1
     assert_rows(spark.read.parquet(f"{tmp_path}/financial").select("company"), zip(["A", *COMPANIES]))
+
+
+def test_relaying_takes_no_task_per_company(spark, quotes, tmp_path):
+    topic, sink, run = JsonLinesFolder(f"{tmp_path}/topic"), JsonLinesFolder(f"{tmp_path}/sink"), Run(f"{tmp_path}/run")
+    with no_task_per_company(spark):
+        chains.relay_ticks(quotes, f"{tmp_path}/marks", f"{tmp_path}/landing", topic, sink, run, rehearse_retry=True)
+    assert topic.read(spark).count() == len(COMPANIES)
