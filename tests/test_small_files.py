@@ -157,3 +157,17 @@ def test_relaying_takes_no_task_per_company(spark, quotes, tmp_path):
     with no_task_per_company(spark):
         chains.relay_ticks(quotes, f"{tmp_path}/marks", f"{tmp_path}/landing", topic, sink, run, rehearse_retry=True)
     assert topic.read(spark).count() == len(COMPANIES)
+
+
+def test_tasks_finish_an_increment_that_was_half_released(spark, quotes, tmp_path, monkeypatch, moved_by_driver):
+    state, online = f"{tmp_path}/marks", tmp_path / "online"
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(loaders, "release_landing_files", fail)
+        loaders.load_increment(quotes, state, str(tmp_path))
+    [stage] = online.glob("_pending/*/files")
+    for staged, name in spark.read.parquet(f"{stage}/manifest").collect()[::2]:
+        os.renames(stage / staged, online / name)
+    early = data_files(online)
+    assert loaders.load_increment(quotes, state, str(tmp_path)).isEmpty()
+    assert early.items() < data_files(online).items() and str(online) not in moved_by_driver
+    assert sorted(path.parent.name for path in online.rglob("*.csv")) == sorted(COMPANIES)
