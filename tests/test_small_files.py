@@ -171,3 +171,11 @@ def test_tasks_finish_an_increment_that_was_half_released(spark, quotes, tmp_pat
     assert loaders.load_increment(quotes, state, str(tmp_path)).isEmpty()
     assert early.items() < data_files(online).items() and str(online) not in moved_by_driver
     assert sorted(path.parent.name for path in online.rglob("*.csv")) == sorted(COMPANIES)
+
+
+def test_tasks_land_the_files_of_the_running_loader(spark, quotes, tmp_path, moved_by_driver):
+    quotes.write.parquet(f"{tmp_path}/polls")
+    polls, state = stream_table(spark, f"{tmp_path}/polls", schemas.TABLES["quote_polls"]), f"{tmp_path}/marks"
+    run_to_end(start_online_loader(polls, None, state, str(tmp_path), Run(f"{tmp_path}/run")))
+    assert len(data_files(tmp_path / "online")) == len(COMPANIES) and f"{tmp_path}/online" not in moved_by_driver
+    assert_rows(loaders.read_marks(spark, state), [(name, str(at("15:59"))) for name in COMPANIES])
