@@ -179,3 +179,17 @@ def test_tasks_land_the_files_of_the_running_loader(spark, quotes, tmp_path, mov
     run_to_end(start_online_loader(polls, None, state, str(tmp_path), Run(f"{tmp_path}/run")))
     assert len(data_files(tmp_path / "online")) == len(COMPANIES) and f"{tmp_path}/online" not in moved_by_driver
     assert_rows(loaders.read_marks(spark, state), [(name, str(at("15:59"))) for name in COMPANIES])
+
+
+def test_small_partitions_in_a_folder_come_back_and_can_be_replaced(spark, tmp_path):
+    assert_small_partitions_come_back(spark, f"{tmp_path}/table")
+
+
+def test_a_rebuild_gives_a_bar_without_news_a_lean_file(spark, rules, tmp_path):
+    landed = table(spark, "tick_files", [landing_file("online/Z/1.csv", csv_line("10:00"))])
+    inputs = landed, table(spark, "tick_history", [tick("10:00")]), table(spark, "rss_items", [item("Alpha")]), rules
+    with unmounted():
+        expected = rebuild(*inputs, f"{tmp_path}/hadoop", "full")
+    assert_rows(rebuild(*inputs, f"{tmp_path}/tasks", "full"), expected)
+    [usual], [lean] = ((tmp_path / name).glob("joined/*/*=Z/part-*") for name in ("hadoop", "tasks"))
+    assert lean.stat().st_size < 0.75 * usual.stat().st_size

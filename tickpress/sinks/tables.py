@@ -99,7 +99,10 @@ class FolderTable:
     def overwrite(self, rows: DataFrame) -> None:
         """Make `rows`, which must not be read from this table, its whole content."""
         self._check_layout()
-        self._write(rows, self.path, "all")
+        if self.small_partitions and mounted.mounted_path(self.spark, self.path):
+            self._overwrite_in_tasks(rows)
+        else:
+            self._write(rows, self.path, "all")
         self._describe(rows)
 
     def append(self, rows: DataFrame, load_id: str | None = None, also: "SideRows | None" = None) -> None:
@@ -212,6 +215,13 @@ class FolderTable:
         options = {f"parquet.bloom.filter.{name}": value for name, value in bloom.items() if self.lookup}
         write_folder(rows, path, self.partition_by, replace, counts, **options)
 
+    def _overwrite_in_tasks(self, rows: DataFrame) -> None:
+        unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+        write_folder(rows.limit(0), self.path, self.partition_by, "all", **unmarked)
+        with staged_partitions(rows, self.path, self.partition_by) as stage:
+            mounted.release_files(self.spark, stage, self.path)
+        files.write_text(self.spark, f"{self.path}/_SUCCESS", "")
+
     def _write_day(self, rows: DataFrame, day: str) -> None:
         first, *rest = self.partition_by
         write_folder(rows.drop(first), f"{self.path}/{first}={day}", rest, replace="all")
