@@ -29,6 +29,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
+        # Some tests add up their stages' metrics. Past this many stages, Spark forgets skipped ones at once.
+        .config("spark.ui.retainedStages", "1000000")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

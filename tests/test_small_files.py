@@ -193,3 +193,29 @@ def test_a_rebuild_gives_a_bar_without_news_a_lean_file(spark, rules, tmp_path):
     assert_rows(rebuild(*inputs, f"{tmp_path}/tasks", "full"), expected)
     [usual], [lean] = ((tmp_path / name).glob("joined/*/*=Z/part-*") for name in ("hadoop", "tasks"))
     assert lean.stat().st_size < 0.75 * usual.stat().st_size
+
+
+def test_tasks_lay_out_the_joined_table_as_the_parquet_writer_would(spark, rules, tmp_path):
+    ticks = table(spark, "tick_history", [tick("10:00", company=name) for name in ["A", None, *ODD_COMPANIES]])
+    enriched = enriched_articles(table(spark, "rss_items", [item("Alpha")]), rules.matcher, rules.scorer)
+    usual, lean = tmp_path / "hadoop", tmp_path / "tasks"
+    with unmounted():
+        market.write_joined(ticks, enriched, rules.aliases, str(usual))
+    market.write_joined(ticks, enriched, rules.aliases, str(lean))
+    assert sorted(os.listdir(lean)) == sorted(os.listdir(usual))
+    assert sorted(map(os.path.dirname, data_files(lean))) == sorted(map(os.path.dirname, data_files(usual)))
+    assert not any(b"parquet-mr" in content for content in contents(lean).values())
+    found, expected = (spark.read.parquet(str(folder)) for folder in (lean, usual))
+    assert found.schema == expected.schema
+    assert_rows(found, expected)
+
+
+def test_small_partitions_are_skipped_without_being_discovered(spark, tmp_path):
+    stored = open_table(spark, str(tmp_path), ["day", "code"], small_partitions=True)
+    rows = [(1, day(1), "a/b"), (2, day(1), "c"), (3, day(2), "a/b")]
+    stored.overwrite(frame(spark, "amount bigint, day date, code string", rows))
+    for path in [*tmp_path.glob("*/code=c/part-*"), *tmp_path.glob(f"day={day(2)}/*/part-*")]:
+        path.write_text("Damage made up for the test: opening this file would fail.")
+    found = stored.read().where((F.col("day") == day(1)) & (F.col("code") == "a/b"))
+    assert_rows(found, rows[:1])
+    assert found._jdf.queryExecution().analyzed().collectLeaves().head().relation().partitionSchema().isEmpty()

@@ -24,6 +24,7 @@ from tickpress.sinks.partitions import (
     partition_values,
     restore_empty_texts,
     staged_partitions,
+    values_from_folders,
     write_folder,
 )
 from tickpress.sources.tables import conform, is_path, read_table
@@ -201,7 +202,13 @@ class FolderTable:
             return reader.parquet(root)
         schema, paths = StructType.fromJson(description["schema"]), [root] if folders is None else folders
         with settings(self.spark, listing_settings(self.spark, description["partition_by"])):
-            rows = reader.schema(schema).option("basePath", root).parquet(*paths)
+            if self.small_partitions:
+                # Spark's partition discovery runs on the driver, and takes ever longer for each further partition.
+                rows = reader.schema(schema).parquet(*paths, recursiveFileLookup=True)
+                values = values_from_folders(description["partition_by"])
+                rows = rows.withColumns({name: text.cast(schema[name].dataType) for name, text in values.items()})
+            else:
+                rows = reader.schema(schema).option("basePath", root).parquet(*paths)
         if rows.columns != schema.names:
             rows = rows.select(*map(quoted, schema.names))
         return restore_empty_texts(rows, description["partition_by"])
