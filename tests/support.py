@@ -9,6 +9,7 @@ from typing import NoReturn
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -104,6 +105,19 @@ def fail(*args, **kwargs) -> NoReturn:
     raise RuntimeError("breakdown")
 
 
+def count_values(spark: SparkSession, monkeypatch, module, name: str) -> Accumulator:
+    """From now on, count the texts that tasks put through this column function of `module`."""
+    counter, function = spark.sparkContext.accumulator(0), getattr(module, name)
+
+    @F.udf("string")
+    def counted(text):
+        counter.add(1)
+        return text
+
+    monkeypatch.setattr(module, name, lambda text: function(counted(text)))
+    return counter
+
+
 def write_data_set(folder, **tables: Iterable[dict | tuple]) -> str:
     """A data folder with these tables; all others are empty."""
     for name in schemas.TABLES:

@@ -2,6 +2,7 @@
 
 import os
 from contextlib import contextmanager
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import (
     assert_rows,
     at,
+    count_values,
     csv_line,
     data_files,
     day,
@@ -25,6 +27,7 @@ from tickpress.operators.articles import enriched_articles
 from tickpress.plans import chains, loaders, market
 from tickpress.plans.rebuild import rebuild
 from tickpress.session import settings
+from tickpress.sinks import landing as landing_sink
 from tickpress.sinks.tables import open_table
 from tickpress.sources.landing import read_landing_folder
 from tickpress.sources.messages import JsonLinesFolder
@@ -88,6 +91,24 @@ def test_a_release_replaces_nothing_and_can_be_repeated(spark, tmp_path):
         assert contents(tmp_path / "landed") == {"A/1.csv": b"old", "B/1.csv": b"new"}
 
 
+def test_a_release_searches_no_folder_that_is_missing(spark, quotes, tmp_path, monkeypatch):
+    def exists(path):
+        return os.path.basename(path) in os.listdir(os.path.dirname(path))
+
+    paths = SimpleNamespace(exists=exists, dirname=os.path.dirname)
+    monkeypatch.setattr(mounted, "os", SimpleNamespace(path=paths, makedirs=os.makedirs, rename=os.rename))
+    loaders.load_increment(quotes, f"{tmp_path}/marks", str(tmp_path))
+    assert sorted(map(os.path.dirname, data_files(tmp_path / "online"))) == sorted(COMPANIES)
+
+
+def test_a_folder_is_named_once_for_all_ticks_of_a_load(spark, tmp_path, monkeypatch):
+    named = count_values(spark, monkeypatch, landing_sink, "company_folder")
+    rows = [quote("20:00", f"09:{minute:02}", company=name) for minute in range(30) for name in ("A", "BRK/B")]
+    loaders.load_increment(table(spark, "quote_polls", rows), f"{tmp_path}/marks", str(tmp_path))
+    lines = {os.path.dirname(name): text.count(b"\n") for name, text in contents(tmp_path / "online").items()}
+    assert lines == {"A": 31, "company=BRK%2FB": 31} and named.value == 2
+
+
 @contextmanager
 def no_task_per_company(spark):
     """Fail if a stage that runs within the block has as many tasks as there are companies."""

@@ -82,8 +82,9 @@ def release_files(spark: SparkSession, stage: str, folder: str) -> None:
         for batch in batches:
             for entry in batch.to_pylist():
                 path = f"{target}/{entry['file']}".encode(encoding, "replace")
+                # The folder comes first: a search for a missing one waits for the lock on the parent of them all.
+                os.makedirs(os.path.dirname(path), exist_ok=True)
                 if not os.path.exists(path):
-                    os.makedirs(os.path.dirname(path), exist_ok=True)
                     os.rename(f"{source}/{entry['staged']}", path)
             yield batch.slice(0, 0)
 

@@ -35,8 +35,9 @@ def stage_landing_files(ticks: DataFrame, keys: list[str], name: Column, stage:
     last, which makes that line the winner.
     """
     loads = ticks.groupBy(*keys).agg(name.alias("load"), F.ceil(F.count("*") / TICKS_PER_FILE).alias("parts"))
+    loads = loads.withColumn("load", F.concat(company_folder(F.col("company")), F.lit("/"), "load"))
     part = F.pmod(F.xxhash64("tick_time"), "parts")
-    path = F.concat(company_folder(F.col("company")), F.lit("/"), "load", F.lit("_"), part, F.lit(".csv"))
+    path = F.concat("load", F.lit("_"), part, F.lit(".csv"))
     named = join_summary(ticks, loads, keys).withColumn("file", path)
     cells = (F.col(column).cast("string").alias(header) for column, header in schemas.CSV_HEADER.items())
     lines = named.repartition("file").sortWithinPartitions("file", *schemas.CSV_HEADER).select(*cells, "file")
@@ -64,4 +65,4 @@ def release_landing_files(spark: SparkSession, stage: str, folder: str) -> None:
 def _write_csv(batches: mounted.Batches, stream: BinaryIO) -> None:
     stream.write(_HEADER_LINE)
     for batch in batches:
-        stream.write("\n".join(batch["line"].to_pylist()).encode() + b"\n")
+        stream.write("\n".join(batch["line"].to_numpy(zero_copy_only=False)).encode() + b"\n")
