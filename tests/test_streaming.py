@@ -11,6 +11,7 @@ from tests.support import (
     DICTIONARIES,
     assert_rows,
     at,
+    count_values,
     csv_line,
     data_files,
     day,
@@ -23,6 +24,7 @@ from tests.support import (
     table,
 )
 from tickpress import schemas
+from tickpress.operators import quotes as quote_operators
 from tickpress.operators.bars import flatten_window, window_stats
 from tickpress.operators.market_news import NewsRules
 from tickpress.operators.mentions import CompanyMatcher
@@ -283,6 +285,22 @@ def test_the_online_loader_carries_its_marks_across_a_restart(spark, tmp_path, r
     assert_rows(read_marks(spark, state), [("A", "2024-01-09 16:01:00"), ("UNPOLLED", "1000-01-01 00:00:00")])
 
 
+@pytest.mark.parametrize(("shift", "hour"), [(quote_operators.TICK_CLOCK_SHIFT, 15), (None, 14)])
+def test_the_online_loader_reads_and_parses_each_quote_once(spark, tmp_path, monkeypatch, output, run, shift, hour):
+    polls, state = Inbox(spark, tmp_path, "quote_polls"), f"{tmp_path}/marks"
+    rows = [quote("16:00", "09:58"), quote("16:05", "09:58"), quote("16:05", "09:59")]
+    # An unreadable time, made up for the test.
+    rows.append(quote("16:05", "no time at all", company="B"))
+    polls.deliver(*rows)
+    parsed = count_values(spark, monkeypatch, quote_operators, "quoted_wall_clock")
+    query = landing.start_online_loader(polls.stream, None, state, f"{tmp_path}/landing", run, shift, log=output)
+    run_to_end(query)
+    landed = FolderTable(spark, output).read().select("polled_at", "tick_time")
+    assert_rows(landed, [(at("16:00"), at(f"{hour}:58")), (at("16:05"), at(f"{hour}:59"))])
+    assert_rows(read_marks(spark, state), [("A", f"2024-01-09 {hour}:59:00"), ("B", quote_operators.NEVER_LOADED)])
+    assert parsed.value == sum(batch.numInputRows for batch in query.recentProgress) == len(rows)
+
+
 def rows_scanned(spark, query) -> int:
     """How many rows the jobs of one run of a stream have read."""
     context = spark.sparkContext

@@ -43,9 +43,19 @@ def saved_mark() -> Column:
     return F.coalesce(clock_time(F.col("last_time")), moment(NEVER_LOADED))
 
 
+def timed_quotes(quotes: DataFrame, shift: dt.timedelta | None = TICK_CLOCK_SHIFT) -> DataFrame:
+    """The quotes with a `tick_time` in place of their `bar_time`, unless it has been replaced already.
+
+    `poll_summaries` and `new_ticks` take either form, so a job that keeps its quotes need not parse them twice.
+    """
+    if "bar_time" not in quotes.columns:
+        return quotes
+    return computed_once(quotes, "tick_time", quote_time(shift)).drop("bar_time")
+
+
 def poll_summaries(quotes: DataFrame, shift: dt.timedelta | None = TICK_CLOCK_SHIFT) -> DataFrame:
     """A stored row for each poll, with the `newest` of its ticks that are not after its own time, if any."""
-    timed = computed_once(quotes, "tick_time", quote_time(shift))
+    timed = timed_quotes(quotes, shift)
     due_time = F.when(F.col("tick_time") <= F.col("polled_at"), F.col("tick_time"))
     return materialize(timed.groupBy("company", "polled_at").agg(F.max(due_time).alias("newest")))
 
@@ -63,7 +73,7 @@ def new_ticks(
     polls = with_max_before(polls, "mark", "newest", ["company"], "polled_at", ["poll_day"])
     polls = polls.join(marks, "company", "left").withColumn("mark", F.greatest("mark", saved_mark()))
     landing = polls.where(F.col("newest") > F.col("mark")).select("company", "polled_at", "mark")
-    due = computed_once(quotes, "tick_time", quote_time(shift)).where(F.col("tick_time") <= F.col("polled_at"))
+    due = timed_quotes(quotes, shift).where(F.col("tick_time") <= F.col("polled_at"))
     rows = join_summary(due, landing, ["company", "polled_at"])
     return rows.where(F.col("tick_time") > F.col("mark")).select("company", "polled_at", "tick_time", *schemas.MEASURES)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tickpress.operators.landing import landing_lines, online_files, tick_payloads
-from tickpress.operators.quotes import TICK_CLOCK_SHIFT
+from tickpress.operators.quotes import TICK_CLOCK_SHIFT, timed_quotes
 from tickpress.operators.shaping import spread
 from tickpress.plans import loaders
 from tickpress.plans.landing import ingest
@@ -35,8 +35,8 @@ def start_online_loader(
         loaders.add_initial_marks(tickers, state)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            landed = loaders.load_increment(batch, state, landing, shift)
+        with cached(timed_quotes(batch, shift)) as quotes:
+            landed = loaders.load_increment(quotes, state, landing, shift)
         if log:
             FolderTable(batch.sparkSession, log).append(landed)
 
